@@ -1,0 +1,78 @@
+"""Small marker files and scratch folders on any file system that Spark can reach."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all its content or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+class WorkFolder:
+    """A folder under a fresh name, which only the run that named it can discard."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A fresh folder inside the shared one that the cluster names in ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="epitide-"))
+        shared = context.getCheckpointDir()
+    return WorkFolder(spark, f"{shared.rstrip('/')}/epitide-{context.applicationId}", label)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once into a scratch table, which outlives any executor."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, label).path
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
