@@ -14,7 +14,12 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _MARK = "_"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # The parser reads on after a syntax error inside a field, and admits it only here.
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
@@ -23,19 +28,20 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     Of a repeated field the last counts. Read the values with ``as_string`` and ``as_strings``.
     """
     names = [_MARK + name for name in fields] + ["closing"]
-    schema = ArrayType(StructType([StructField(name, StringType()) for name in names]))
+    item = StructType([StructField(name, StringType()) for name in names])
+    schema = StructType().add("items", ArrayType(item)).add("damaged", StringType())
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    listed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"closing":1}]')), schema, _STRICT)
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":1}]}'))
 
-    def only_object(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
+    def only_object(parsed: Column) -> Column:
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
         return F.when(
-            first.isNotNull() & second["closing"].isNotNull(),
+            parsed["damaged"].isNull() & first.isNotNull() & second["closing"].isNotNull(),
             F.struct(*(first[_MARK + name].alias(name) for name in fields)),
         )
 
     # Going through a one-element list binds the parsed value, so the text is parsed once.
-    return F.get(F.transform(F.array(listed), only_object), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_object), 0)
 
 
 def as_string(value: Column) -> Column:

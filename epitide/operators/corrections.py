@@ -41,9 +41,9 @@ def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """The national rows that the changes insert, update or delete, with old and new values."""
     replaced = changes.select(*REPORT_KEY).distinct().withColumn("replaced", F.lit(True))
     old = null_safe_join(_inside(reports, touched_groups(changes)), replaced, REPORT_KEY, "left")
-    sides = old.select(
-        *_REPORT_COLUMNS, F.lit(True).alias("before"), F.col("replaced").isNull().alias("after")
-    ).unionByName(_replacements(changes).withColumns({"before": F.lit(False), "after": F.lit(True)}))
+    kept = F.col("replaced").isNull()
+    new = _replacements(changes).withColumns({"before": F.lit(False), "after": F.lit(True)})
+    sides = old.withColumns({"before": F.lit(True), "after": kept}).select(*new.columns).union(new)
 
     measures = {
         "iso3166_1": (F.max, "iso3166_1"),

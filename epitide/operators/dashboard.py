@@ -2,13 +2,13 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.dates import trailing
 from epitide.functions.numbers import percent
 from epitide.model import CONFIRMED, DEATHS, WINDOW
-from epitide.operators.series import COVERAGE, of_type, vaccination_series
+from epitide.operators.series import COVERAGE, daily_coverage, of_type
 
 # Days that each preset reaches back from the data's last date. Both ends are included.
 PRESET_DAYS = {"30d": 30, "90d": 90, "1y": 365}
@@ -57,10 +57,13 @@ def dashboard_panels(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 def _chart_days(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row per reporting country and day on which it has confirmed cases or coverage."""
-    cases = daily.where(F.col("country_region").isNotNull()).withColumn("is_report", F.lit(True))
-    coverage = vaccination_series(vaccinations).withColumn("is_report", F.lit(False))
+    named = daily.where(F.col("country_region").isNotNull())
+    cases = named.where(F.col("case_type").isin(CONFIRMED, DEATHS))
+    countries = named.select("country_region").distinct()
+    coverage = daily_coverage(vaccinations).join(countries, "country_region")
     days = (
         cases.unionByName(coverage, allowMissingColumns=True)
+        .repartition("country_region")
         .groupBy("country_region", "date")
         .agg(
             of_type(CONFIRMED, "new_cases").alias("new_cases"),
@@ -68,11 +71,7 @@ def _chart_days(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
             of_type(DEATHS, "total_cases").alias("deaths"),
             F.max(COVERAGE).alias(COVERAGE),
             F.bool_or(F.col("case_type").eqNullSafe(CONFIRMED)).alias("has_cases"),
-            F.bool_or(~F.col("is_report")).alias("has_coverage"),
-            F.bool_or("is_report").alias("has_report"),
+            F.bool_or(F.col("case_type").isNull()).alias("has_coverage"),
         )
     )
-    reporting = F.bool_or("has_report").over(Window.partitionBy("country_region"))
-    return days.withColumn("reporting", reporting).where(
-        F.col("reporting") & (F.col("has_cases") | F.col("has_coverage"))
-    )
+    return days.where(F.col("has_cases") | F.col("has_coverage"))

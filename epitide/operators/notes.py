@@ -47,7 +47,8 @@ def annotate_cases(annotations: DataFrame, daily: DataFrame) -> DataFrame:
     """Each annotation with the national figures it comments on, matched by code, not by name."""
     keys = ["iso3166_1", "date", "case_type"]
     figures = ["case_country_region", "total_cases", "new_cases"]
-    points = series_rows(daily).withColumnRenamed("country_region", "case_country_region")
+    noted = series_rows(daily).join(annotations.select(*keys).distinct(), keys)
+    points = noted.withColumnRenamed("country_region", "case_country_region")
     return annotations.join(points, keys, "left").select(
         "annotation_id", *keys, "comment_text", *figures
     )

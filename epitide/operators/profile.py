@@ -72,7 +72,7 @@ class Profile:
     def numeric(self) -> DataFrame:
         """Counts, moments and exact percentiles of the finite values of each numeric column."""
         values = self._finite(NUMBER)
-        percentiles = materialize(exact_quantiles(values, "column_name", PERCENTILES), "percentiles")
+        percentiles = materialize(exact_quantiles(values, "column_name", PERCENTILES), "quantiles")
         distances = values.join(_per_column(percentiles), "column_name").withColumn(
             "value", F.abs(F.col("value") - F.col("p50"))
         )
@@ -143,7 +143,8 @@ class Profile:
             "skewed": F.when(F.abs(skewness) > thresholds.skewness, skewness),
         }
         columns = self.overview().join(_per_column(self._moments), "column_name", "left")
-        alerts = columns.withColumns(measures).unpivot("column_name", [*measures], "alert", "measure")
+        measured = columns.withColumns(measures)
+        alerts = measured.unpivot("column_name", [*measures], "alert", "measure")
         return alerts.where(F.col("measure").isNotNull())
 
     @cached_property

@@ -1,6 +1,8 @@
 """Reading a statement log to see what the national table saves over the raw reports."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.operators.ranking import top
@@ -13,12 +15,15 @@ def case_statements(
 ) -> DataFrame:
     """The statements that fetch daily totals, with their ``access_path``: 'rollup' or 'raw'.
 
-    The table names are LIKE patterns, matched anywhere in the text and in any letter case.
+    Names are found anywhere in the text and in any letter case. As in LIKE, an underscore
+    stands for any one character.
     """
-    text = F.col("query_text")
-    access_path = F.when(text.ilike(f"%{rollup_table}%"), "rollup").when(
-        text.ilike("%group by date%") & text.ilike(f"%{raw_table}%"), "raw"
-    )
+
+    def mentions(phrase: str) -> Column:
+        return F.col("query_text").rlike("(?is)" + re.escape(phrase).replace("_", "."))
+
+    aggregates_raw = mentions("group by date") & mentions(raw_table)
+    access_path = F.when(mentions(rollup_table), "rollup").when(aggregates_raw, "raw")
     return log.withColumn("access_path", access_path).where(F.col("access_path").isNotNull())
 
 

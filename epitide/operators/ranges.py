@@ -53,7 +53,8 @@ def locate_ranges(
     """
     start, end = F.col("start"), F.col("end")
     before = F.when(start.isNotNull(), _rows_through(F.date_sub(start, 1))).otherwise(0)
-    through = F.when(end.isNotNull(), _rows_through(end)).otherwise(F.element_at("_rows_by_day", -1))
+    all_rows = F.element_at("_rows_by_day", -1)
+    through = F.when(end.isNotNull(), _rows_through(end)).otherwise(all_rows)
     return (
         salted_join(ranges, packed, keys, how)
         .withColumn("rows_before", before)

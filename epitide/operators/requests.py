@@ -52,7 +52,7 @@ def answer_case_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     wanted = parse_reads(requests).where(F.col("valid") & (F.col("endpoint") != VACCINATIONS))
     packed = ranges.pack_series(
-        series_rows(daily),
+        _requested(daily, wanted),
         SERIES_KEY,
         values=["date", "total_cases", "new_cases"],
         sums={"sum": F.col("new_cases"), "count": F.col("new_cases").isNotNull().cast("int")},
@@ -114,7 +114,8 @@ def answer_vaccination_requests(requests: DataFrame, vaccinations: DataFrame) ->
 def request_status(requests: DataFrame, daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Whether each request is 'invalid', 'not_found' or 'ok', and the size of its answer."""
     keys = ["is_coverage", *SERIES_KEY]
-    case_days = series_rows(daily).select(
+    reads = parse_reads(requests)
+    case_days = _requested(daily, reads).select(
         F.lit(False).alias("is_coverage"), *SERIES_KEY, "date", F.lit(1).alias("rows")
     )
     coverage_days = (
@@ -128,7 +129,7 @@ def request_status(requests: DataFrame, daily: DataFrame, vaccinations: DataFram
 
     is_coverage = F.col("endpoint") == VACCINATIONS
     case_type = F.when(is_coverage, "").otherwise(F.col("case_type"))
-    reads = parse_reads(requests).withColumns({"is_coverage": is_coverage, "case_type": case_type})
+    reads = reads.withColumns({"is_coverage": is_coverage, "case_type": case_type})
     rows = F.when(F.col("valid"), F.zeroifnull(ranges.sum_within("rows")))
     status = F.when(rows > 0, "ok").when(rows == 0, "not_found").otherwise("invalid")
     return ranges.locate_ranges(reads, packed, keys).select(
@@ -136,5 +137,11 @@ def request_status(requests: DataFrame, daily: DataFrame, vaccinations: DataFram
     )
 
 
+def _requested(daily: DataFrame, reads: DataFrame) -> DataFrame:
+    """The days of just the series that some request names."""
+    named = reads.select(*SERIES_KEY).distinct()
+    return series_rows(daily).join(named, [*SERIES_KEY])
+
+
 def _block(day: str) -> Column:
     return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY
+from epitide.operators.ranking import top_per_group
 
 
 def _report_sums() -> list[Column]:
@@ -22,23 +23,28 @@ def daily_totals(reports: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame
     return reports.groupBy(*area, "case_type", "date").agg(*_report_sums())
 
 
-def national_daily(reports: DataFrame) -> DataFrame:
-    """The national table: ``daily_totals`` with each group's greatest country code.
+def national_parts(reports: DataFrame) -> DataFrame:
+    """``daily_totals`` kept apart by country code, ready for ``combine_national``.
 
-    Spark can only take the maximum of a string by sorting. Grouping by the code first keeps the
-    raw rows in a hash aggregate and leaves just the summed rows to be sorted.
+    Spark can take the maximum of a string only by sorting. Grouping by the code first keeps the
+    raw rows in a hash aggregate and leaves just these sums to be sorted.
     """
-    return combine_national(reports.groupBy(*NATIONAL_KEY, "iso3166_1").agg(*_report_sums()))
+    return reports.groupBy(*NATIONAL_KEY, "iso3166_1").agg(*_report_sums())
 
 
-def combine_national(parts: DataFrame) -> DataFrame:
+def combine_national(parts: DataFrame, keys: Sequence[str] = NATIONAL_KEY) -> DataFrame:
     """Reduce national rows that were summed from separate reports to one per key."""
-    combined = parts.groupBy("date", "country_region", "case_type").agg(
+    return parts.groupBy(*keys).agg(
         F.max("iso3166_1").alias("iso3166_1"),
         F.sum("total_cases").alias("total_cases"),
         F.sum("new_cases").alias("new_cases"),
     )
-    return combined.select(*NATIONAL_KEY, "iso3166_1", "total_cases", "new_cases")
+
+
+def national_daily(reports: DataFrame) -> DataFrame:
+    """The national table: ``daily_totals`` with each group's greatest country code."""
+    # The parts are nearly unique already, so sorting them before the shuffle would gain nothing.
+    return combine_national(national_parts(reports).repartition(*COUNTRY))
 
 
 def series_rows(
@@ -58,13 +64,7 @@ def confirmed_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def combine_confirmed(parts: DataFrame) -> DataFrame:
-    """``combine_national`` for rows in the shape of ``confirmed_daily``."""
-    typed = parts.withColumns({"case_type": F.lit(CONFIRMED), "total_cases": F.col("cases")})
-    return confirmed_daily(combine_national(typed))
-
-
 def list_countries(rows: DataFrame) -> DataFrame:
     """Each country of the reports or of the national table, with its greatest code."""
     pairs = rows.select("country_region", "iso3166_1").distinct()
-    return pairs.groupBy("country_region").agg(F.max("iso3166_1").alias("iso3166_1"))
+    return top_per_group(pairs, COUNTRY, [F.desc("iso3166_1")], 1).drop("position")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from epitide.model import CONFIRMED
 from epitide.operators import corrections, rollup, series
-from epitide.session import cached
+from epitide.session import cached, run_together
 from epitide.sources import RawSources, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,8 +25,8 @@ def build_national(sources: RawSources, warehouse: Warehouse) -> BuildCounts:
     raw = reports = sources.read("case_reports")
     if warehouse.corrections.is_ready():
         reports = corrections.corrected_reports(raw, warehouse.corrections.read())
-    stored = warehouse.national_daily.replace(rollup.national_daily(reports))
-    counts = BuildCounts(raw.count(), stored.count())
+    stored = warehouse.national_daily.replace(rollup.national_parts(reports))
+    counts = BuildCounts(*run_together(warehouse.spark, raw.count, stored.count))
     log.info("rolled %d reports up to %d national rows", *counts)
     return counts
 

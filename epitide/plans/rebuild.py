@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from epitide.model import CONFIRMED
+from epitide.operators.documents import KINDS
 from epitide.operators.exploration import row_counts
 from epitide.plans import audit, documents, enrichment, models, national, waves
 from epitide.session import run_together
@@ -16,7 +17,7 @@ from epitide.sources.tables import Collection, Table
 
 log = logging.getLogger(__name__)
 
-INPUTS = (*enrichment.INPUTS, "demographics", "annotations", "external_sources", "starter_documents")
+INPUTS = (*enrichment.INPUTS, "demographics", *KINDS, "starter_documents")
 
 
 class Stage(NamedTuple):
@@ -61,7 +62,7 @@ def full_rebuild(sources: RawSources, warehouse: Warehouse, run_id: str = "initi
         spark,
         national_and_dependants,
         lambda: build(audit.SCORECARD),
-        lambda: build("annotations", "external_sources"),
+        lambda: build(*KINDS),
     )
     return row_counts({name: stage.table.read() for name, stage in stages.items()})
 

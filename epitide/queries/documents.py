@@ -61,7 +61,8 @@ _POSTS = rf"""
     SELECT *, CASE WHEN object IS NULL THEN ['body']
                    WHEN endpoint = 'annotations'
                    THEN {_faults(*_NOTE_TEXTS, "date", "case_type", "tags")}
-                   ELSE {_faults(*_LINK_TEXTS, "related_countries", open_days=_RANGE)} END AS errors,
+                   ELSE {_faults(*_LINK_TEXTS, "related_countries", open_days=_RANGE)}
+              END AS errors,
            len(errors) = 0 AS valid
     FROM decoded"""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.model import DEATHS
 from epitide.operators import exploration, query_log
 from epitide.queries.common import COUNTY_COUNTRY, reports, source
 from epitide.sources import RawSources, catalog
@@ -31,8 +32,22 @@ SOURCE_CATALOG_SQL = f"""
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the published sources as views and list their columns, types and sizes."""
-    catalog.register_sources(RawSources(spark, data_dir), _PUBLISHED)
-    return catalog.describe_tables(spark, _PUBLISHED)
+    return catalog.describe_sources(RawSources(spark, data_dir), _PUBLISHED)
+
+
+WEEKLY_DEATHS_SQL = """
+    SELECT country_region, date - (isodow(date) - 1)::INT AS week,
+           sum(difference)::BIGINT AS new_deaths
+    FROM case_reports WHERE case_type = 'Deaths' GROUP BY ALL"""
+
+
+def weekly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New deaths per country and week, asked in SQL with the case type and period bound."""
+    catalog.register_sources(RawSources(spark, data_dir), ["case_reports"])
+    statement = """
+        SELECT country_region, trunc(date, :period) AS week, sum(difference) AS new_deaths
+        FROM case_reports WHERE case_type = :case_type GROUP BY ALL"""
+    return catalog.bound_query(spark, statement, case_type=DEATHS, period="week")
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

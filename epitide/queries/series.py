@@ -29,6 +29,10 @@ def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_average(daily(spark, data_dir))
 
 
+CONFIRMED_ROLLING_AVERAGE_SQL = f"""
+    SELECT * EXCLUDE (case_type) FROM ({ROLLING_AVERAGE_SQL}) WHERE case_type = 'Confirmed'"""
+
+
 def case_series_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the smoothed confirmed series as strict JSON lines and read every line back."""
     rows = series.rolling_average(daily(spark, data_dir), case_type=CONFIRMED).drop("case_type")

@@ -1,6 +1,6 @@
 """Making tables available to SQL by name, and describing them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,18 @@ def list_tables(spark: SparkSession, like: str = "%", database: str | None = Non
     return names.where(F.col("table_name").ilike(like))
 
 
-def describe_tables(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """One row per column of each named table, with its position, type and the table's size."""
-    return reduce(DataFrame.unionByName, (_describe(spark.table(name), name) for name in names))
+def describe_sources(sources: RawSources, names: Sequence[str], like: str = "%") -> DataFrame:
+    """Register sources, then give one row per column of those whose name matches ``like``."""
+    spark = sources.spark
+    register_sources(sources, names)
+    listed = {row["table_name"] for row in list_tables(spark, like).collect()}
+    columns = reduce(DataFrame.unionByName, (describe_table(spark, name) for name in names))
+    return columns.where(F.col("table_name").isin(listed))
 
 
-def _describe(table: DataFrame, name: str) -> DataFrame:
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """The position and type of each column of a table or view, and its number of rows."""
+    table = spark.table(name)
     columns = [
         F.struct(
             F.lit(column.lower()).alias("column_name"),

@@ -9,12 +9,17 @@ from epitide.functions.numbers import is_finite
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_records(rows: DataFrame, path: str) -> None:
-    """Export flat records with every field present. JSON has no NaN or infinity: they are null."""
+def to_records(rows: DataFrame) -> DataFrame:
+    """Each row as a JSON object with every field. JSON has no NaN or infinity: they are null."""
     fractions = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in fractions}
-    writer = rows.withColumns(finite).write.option("timestampNTZFormat", _MICROSECONDS)
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": _MICROSECONDS}
+    return rows.withColumns(finite).select(F.to_json(F.struct("*"), options).alias("record"))
+
+
+def write_records(rows: DataFrame, path: str) -> None:
+    """Export ``to_records`` as one object per line, replacing the last export."""
+    to_records(rows).write.mode("overwrite").text(path)
 
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitide.operators.joins import matching, not_matching
+from epitide.operators.joins import not_matching
+from epitide.session import run_together
 from epitide.sources import files
 
 
@@ -23,10 +24,13 @@ class TableNotReady(RuntimeError):
 class Table:
     """A table that is replaced as a whole or a few partitions at a time.
 
-    ``partitions`` maps folder names to SQL expressions over the rows. They are derived instead
-    of being data columns because folder names cannot tell null from empty text. With
-    ``sort_by``, every file covers a narrow range of those columns, so filters skip the rest.
-    An unpartitioned table may leave its ``schema`` to be read from the files.
+    Attributes:
+        schema: The columns. An unpartitioned table may leave them to be read from its files.
+        partitions: Folder names and the SQL expressions that fill them. They are derived, not
+            data columns, because a folder name cannot tell null from empty text.
+        sort_by: Columns of which every file covers a narrow range, so that filters skip the rest.
+        combine: Reduces rows that agree in the given columns to one. It is applied to
+            ``sort_by`` within the layout's own shuffle and sort, where it costs next to nothing.
     """
 
     spark: SparkSession
@@ -34,6 +38,10 @@ class Table:
     schema: str | None = None
     partitions: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
 
     def is_ready(self) -> bool:
         """Whether the last write finished."""
@@ -46,7 +54,7 @@ class Table:
         return self._scan(F.lit(True) if partitions is None else partitions)
 
     def create_if_absent(self) -> None:
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             self._record_layout()
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -59,28 +67,15 @@ class Table:
         self, groups: DataFrame, rows: DataFrame, update_id: str | None = None
     ) -> None:
         """Put ``rows`` in place of the stored rows that belong to one of ``groups``."""
-        self._update(groups, lambda old: not_matching(old, groups).unionByName(rows), update_id)
+        self.update(groups, lambda old: not_matching(old, groups).unionByName(rows), update_id)
 
-    def upsert(
+    def update(
         self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
+        groups: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
         update_id: str | None = None,
     ) -> None:
-        """Merge rows in; ``combine`` reduces them and their stored namesakes to one per key."""
-        groups = rows.select(*keys)
-
-        def merge(old: DataFrame) -> DataFrame:
-            versions = matching(old, groups).select(*rows.columns).unionByName(rows)
-            return not_matching(old, groups).unionByName(combine(versions))
-
-        self._update(groups, merge, update_id)
-
-    def _update(
-        self, groups: DataFrame, merge: Callable[[DataFrame], DataFrame], update_id: str | None
-    ) -> None:
-        """Rewrite the partitions that hold ``groups``, at most once per ``update_id``.
+        """Pass the partitions that hold ``groups`` through ``merge``, once per ``update_id``.
 
         Overwriting several partitions is not atomic. Their new content is therefore staged
         first, and an update that stopped midway is published again before the next one starts.
@@ -109,9 +104,11 @@ class Table:
             return
         pending = json.loads(text)
         rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        self._write(rows, "dynamic")
+        filled, _ = run_together(
+            self.spark, lambda: self._folders(rows), lambda: self._write(rows, "dynamic")
+        )
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for emptied in set(pending["folders"]) - set(self._folders(rows)):
+        for emptied in set(pending["folders"]) - set(filled):
             rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         files.rename(self.spark, self._marker("pending"), self._marker(pending["id"]))
 
@@ -119,7 +116,10 @@ class Table:
         rows = rows.withColumns(self._partition_values())
         if self.sort_by:
             order = [*self.partitions, *self.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = rows.repartitionByRange(*order)
+            if self.combine is not None:
+                rows = self.combine(rows, order).select(*rows.columns)
+            rows = rows.sortWithinPartitions(*order)
         elif self.partitions:
             rows = rows.hint("rebalance", *self.partitions)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.model import CASE_TYPES
+from epitide.operators.rollup import combine_national
 from epitide.sources import files, schemas
 from epitide.sources.tables import Collection, Table
 
@@ -58,6 +59,7 @@ class Warehouse:
             schemas.NATIONAL_DAILY,
             partitions=by_type | self._by_period(),
             sort_by=("case_type", "country_region", "date"),
+            combine=combine_national,
         )
 
     def national_partitions(

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from epitide.sources import RawSources, Warehouse, files
 from epitide.sources.schemas import SOURCES
 
+_ROWS_PER_COPIED_FILE = 300_000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None
@@ -22,10 +24,10 @@ def read_arrivals(
 
 
 def read_backlog(sources: RawSources, source: str, batches: int = 3) -> DataFrame:
-    """A whole stored source as a stream of about ``batches`` batches, for a backfill.
+    """A whole stored source as a stream of at least ``batches`` batches, for a backfill.
 
     Spark cannot split a file between batches, so a source with too few files is first copied
-    into more.
+    into more. Any other source is read in place.
     """
     if batches < 2:
         raise ValueError(f"batches must be at least 2: {batches!r}")
@@ -33,9 +35,12 @@ def read_backlog(sources: RawSources, source: str, batches: int = 3) -> DataFram
     spark, rows, folder = sources.spark, sources.read(source), sources.path(source)
     if len(rows.inputFiles()) < batches:
         folder = files.scratch_folder(spark, source).path
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, source, math.ceil(file_count / batches))
+        rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_COPIED_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    file_count = len(rows.inputFiles())
+    per_batch = min(math.ceil(file_count / batches), (file_count - 1) // (batches - 1))
+    return read_arrivals(spark, folder, source, max(per_batch, 1))
 
 
 def for_each_batch(

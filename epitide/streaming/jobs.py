@@ -5,7 +5,7 @@ copy of the whole table in executor state. Instead each batch is reduced on its
 into the partitions it touches: the stored table is the only state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ def stream_national_daily(
         table.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
-        with cached(rollup.national_daily(batch)) as added:
-            national.upsert(added, NATIONAL_KEY, rollup.combine_national, update_id)
+        with cached(rollup.national_parts(batch)) as added:
+            national.update(added, lambda stored: stored.unionByName(added), update_id)
             if with_waves:
                 redo_countries(warehouse, added, update_id)
 
@@ -60,19 +60,25 @@ def stream_corrections(
 def stream_enriched_cases(
     reports: DataFrame, sources: RawSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving reports to the enriched table; changed rows are enriched anew."""
+    """Add arriving reports to the enriched table; a row whose code changes gets a new area."""
     sources.check("vaccinations", "geo_index", "indicators")
     vaccinations = sources.read("vaccinations")
     by_code = materialize(figures_by_code(sources), "figures-by-code")
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return rollup.confirmed_daily(rollup.national_daily(batch))
-
     def combine(parts: DataFrame) -> DataFrame:
-        return enrichment.enrich_cases(rollup.combine_confirmed(parts), vaccinations, by_code)
+        days = parts.repartition(*COUNTRY, "date").groupBy(*COUNTRY, "date")
+        totals = days.agg(
+            F.max("iso3166_1").alias("iso3166_1"),
+            F.sum("cases").alias("cases"),
+            F.sum("new_cases").alias("new_cases"),
+        )
+        return enrichment.enrich_cases(totals, vaccinations, by_code)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return rollup.confirmed_daily(rollup.national_parts(batch))
 
     confirmed = reports.where(F.col("case_type") == CONFIRMED).select(*_ROLLUP_INPUT)
-    apply = _upserts(warehouse.enriched_cases, (*COUNTRY, "date"), summarize, combine)
+    apply = _upserts(warehouse.enriched_cases, summarize, combine)
     return for_each_batch(confirmed, warehouse, "enriched_cases", apply, every)
 
 
@@ -81,9 +87,7 @@ def stream_quality_counters(
 ) -> StreamingQuery:
     """Add arriving reports to the per-country quality counters."""
     checked = reports.select(*NATIONAL_KEY, "fips", "cases")
-    apply = _upserts(
-        warehouse.quality_counters, COUNTRY, quality.quality_counters, quality.combine_counters
-    )
+    apply = _upserts(warehouse.quality_counters, quality.quality_counters, quality.combine_counters)
     return for_each_batch(checked, warehouse, "quality_counters", apply, every)
 
 
@@ -92,7 +96,7 @@ def stream_latest_indicators(
 ) -> StreamingQuery:
     """Keep the newest observation per area and variable, in whatever order they arrive."""
     newest = enrichment.latest_indicators
-    apply = _upserts(warehouse.latest_indicators, ("geo_id", "variable"), newest, newest)
+    apply = _upserts(warehouse.latest_indicators, newest, newest)
     return for_each_batch(observations, warehouse, "latest_indicators", apply, every)
 
 
@@ -106,13 +110,12 @@ def stream_posts(
     )
 
 
-def _upserts(
-    table: Table, keys: Sequence[str], summarize: Step, combine: Step
-) -> Callable[[DataFrame, str], None]:
+def _upserts(table: Table, summarize: Step, combine: Step) -> Callable[[DataFrame, str], None]:
+    """A batch handler; ``combine`` reduces stored rows and a batch's summary to one per key."""
     table.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
-        with cached(summarize(batch)) as summary:
-            table.upsert(summary, keys, combine, update_id)
+        with cached(summarize(batch)) as new:
+            table.update(new, lambda old: combine(old.select(*new.columns).union(new)), update_id)
 
     return apply
