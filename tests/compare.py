@@ -23,8 +23,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted by their exact columns first and nulls last."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = _as_arrow(table)
     rows = zip(*(column.to_pylist() for column in table.columns))
     fractional = [pa.types.is_floating(column.type) for column in table.columns]
 
@@ -36,7 +35,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    actual, expected = (it.toArrow() if isinstance(it, DataFrame) else it for it in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
@@ -47,6 +46,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, run_sql(data_dir, sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
