@@ -194,7 +194,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     warehouse = Warehouse(spark, options.target, options.period, options.buckets)
     try:
         summary = options.run(RawSources(spark, options.source), warehouse, options)
-    except (SourceError, TableNotReady) as error:
+    except (SourceError, TableNotReady, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if summary is not None:
         for (record,) in json_lines.to_records(summary).collect():

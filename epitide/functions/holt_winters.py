@@ -87,10 +87,10 @@ def _fit(
     values: np.ndarray, lengths: np.ndarray, opening: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Try all weights in steps of 0.1, then refine each series' best by compass search."""
-    each = np.arange(len(lengths))
-    losses, states = _best_starts(values[:, None], lengths[None], opening[:, None], _GRID)
+    each, grid = np.arange(len(lengths)), _admissible(_GRID)
+    losses, states = _best_starts(values[:, None], lengths[None], opening[:, None], grid)
     best = _first_least(losses)
-    weights, loss, state = _GRID[best], losses[best, each], states[:, best, each]
+    weights, loss, state = grid[best], losses[best, each], states[:, best, each]
 
     step = np.full(len(lengths), 0.05)
     tiled = np.tile(each, len(_MOVES))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from epitide.model import CLUSTERS, COUNTRY
 from epitide.operators import kmeans
 from epitide.operators.outcomes import FEATURES, standardize
-from epitide.session import cached
 from epitide.sources.files import materialize
 
 STARTS = 10
@@ -31,8 +30,8 @@ def cluster_areas(
     rows = _with_points(features)
     if rows.count() < n_clusters:
         return _no_rows(rows, features.columns, cluster="int")
-    with cached(kmeans.distinct_points(rows, area)) as points:
-        best = kmeans.best_of_starts(points, [n_clusters], starts, seed)[n_clusters]
+    points = kmeans.distinct_points(rows, area)
+    best = kmeans.best_of_starts(points, [n_clusters], starts, seed)[n_clusters]
     cluster = kmeans.nearest_centres([best.centres])[0]
     return rows.select(*features.columns, cluster.alias("cluster"))
 
@@ -49,12 +48,10 @@ def sweep_cluster_counts(
     for count in counts:
         CLUSTERS.check(count)
     rows = _with_points(features)
-    with cached(kmeans.distinct_points(rows, area)) as points:
-        distinct = points.count()
-        feasible = [count for count in counts if count <= distinct]
-        best = kmeans.best_of_starts(points, feasible, starts, seed) if feasible else {}
-
-    if best:
+    points = kmeans.distinct_points(rows, area)
+    distinct = points.count()
+    if feasible := [count for count in counts if count <= distinct]:
+        best = kmeans.best_of_starts(points, feasible, starts, seed)
         runs = F.arrays_zip(
             F.lit([*best]).alias("n_clusters"),
             kmeans.nearest_centres([run.centres for run in best.values()]).alias("cluster"),
@@ -74,8 +71,8 @@ def repeatable_clusters(features: DataFrame, n_clusters: int = CLUSTERS.default)
         return _no_rows(rows, COUNTRY, cluster="int", cluster_size="bigint")
     mildest = rows.orderBy("cases_per_100k", "country_region").first()["point"]
     first_centres = kmeans.farthest_first(rows, mildest, n_clusters, tie="country_region")
-    with cached(kmeans.distinct_points(rows, COUNTRY)) as points:
-        (result,) = kmeans.refine(points, [first_centres], tolerance=1e-12)
+    points = kmeans.distinct_points(rows, COUNTRY)
+    (result,) = kmeans.refine(points, [first_centres], tolerance=1e-12)
 
     cluster = kmeans.nearest_centres([result.centres])[0]
     size = F.lit(result.sizes.tolist()).cast("array<bigint>")[F.col("cluster")]
@@ -83,10 +80,8 @@ def repeatable_clusters(features: DataFrame, n_clusters: int = CLUSTERS.default)
 
 
 def _with_points(features: DataFrame) -> DataFrame:
-    """Store the points, so that every pass sees the same ones down to the last bit."""
     scaled = standardize(materialize(features, "features"))
-    point = F.array(*FEATURES.values()).alias("point")
-    return materialize(scaled.select(*features.columns, point), "points")
+    return scaled.select(*features.columns, F.array(*FEATURES.values()).alias("point"))
 
 
 def _no_rows(rows: DataFrame, kept: Sequence[str], **added: str) -> DataFrame:

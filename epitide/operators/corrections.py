@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.model import NATIONAL_KEY, REPORT_KEY
-from epitide.operators.joins import matching, not_matching, null_safe_join
-from epitide.operators.rollup import national_daily
+from epitide.operators.joins import matching, null_safe_join, screen
+from epitide.operators.rollup import national_parts
 
-_REPORT_COLUMNS = (*REPORT_KEY, "iso3166_1", "cases", "difference")
+_FIGURES = {"iso3166_1": F.max, "total_cases": F.sum, "new_cases": F.sum}
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:
@@ -26,43 +26,32 @@ def touched_groups(changes: DataFrame) -> DataFrame:
     return changes.select(*NATIONAL_KEY).distinct()
 
 
-def corrected_reports(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reports as they stand once the changes are applied."""
-    kept = not_matching(reports, changes.select(*REPORT_KEY).distinct())
-    return kept.select(*_REPORT_COLUMNS).unionByName(_replacements(changes))
+def corrected_parts(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """``national_parts`` of the reports as they stand once the changes are applied."""
+    return _before_and_after(reports, changes).where("after").select(*NATIONAL_KEY, *_FIGURES)
 
 
 def corrected_groups(reports: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The national rows of ``groups`` after the changes. Emptied groups have no row."""
-    return national_daily(corrected_reports(_inside(reports, groups), _inside(changes, groups)))
+    """The ``corrected_parts`` of some national keys only. Emptied groups have no row."""
+    return matching(corrected_parts(_near(reports, groups), _near(changes, groups)), groups)
 
 
 def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """The national rows that the changes insert, update or delete, with old and new values."""
-    replaced = changes.select(*REPORT_KEY).distinct().withColumn("replaced", F.lit(True))
-    old = null_safe_join(_inside(reports, touched_groups(changes)), replaced, REPORT_KEY, "left")
-    kept = F.col("replaced").isNull()
-    new = _replacements(changes).withColumns({"before": F.lit(False), "after": F.lit(True)})
-    sides = old.withColumns({"before": F.lit(True), "after": kept}).select(*new.columns).union(new)
-
-    measures = {
-        "iso3166_1": (F.max, "iso3166_1"),
-        "total_cases": (F.sum, "cases"),
-        "new_cases": (F.sum, "difference"),
-    }
     values = {
-        f"{side}_{name}": reduce(F.when(F.col(side), F.col(column)))
-        for name, (reduce, column) in measures.items()
+        f"{side}_{name}": combine(F.when(F.col(side), F.col(name)))
+        for name, combine in _FIGURES.items()
         for side in ("before", "after")
     }
-    groups = sides.groupBy(*NATIONAL_KEY).agg(
+    parts = _before_and_after(_near(reports, touched_groups(changes)), changes)
+    groups = parts.groupBy(*NATIONAL_KEY).agg(
         F.bool_or("before").alias("existed"),
         F.bool_or("after").alias("exists"),
         *(value.alias(name) for name, value in values.items()),
     )
 
     def figures(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in measures))
+        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in _FIGURES))
 
     kind = (
         F.when(~F.col("existed"), "insert")
@@ -73,11 +62,33 @@ def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
     return differing.where(F.col("change_kind").isNotNull())
 
 
-def _replacements(changes: DataFrame) -> DataFrame:
-    return effective_changes(changes).where(F.col("op") != "delete").select(*_REPORT_COLUMNS)
+def _before_and_after(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """National parts, flagged by whether they count ``before`` and ``after`` the changes.
+
+    Only reports that may have been changed keep their province and county. All others are
+    summed where they are read, so the raw table is never shuffled to meet the changes.
+    """
+    latest = effective_changes(changes)
+    suspect = F.col("suspect")
+    unit = [F.when(suspect, F.col(name)).alias(name) for name in ("province_state", "fips")]
+    summed = national_parts(screen(reports, changes.select(*REPORT_KEY), "suspect"), suspect, *unit)
+    changed_keys = latest.select(*REPORT_KEY, F.lit(True).alias("suspect"), "op")
+    old = null_safe_join(summed, changed_keys, [*REPORT_KEY, "suspect"], "left").select(
+        *NATIONAL_KEY, *_FIGURES, F.lit(True).alias("before"), F.isnull("op").alias("after")
+    )
+    new = latest.where(F.col("op") != "delete").select(
+        *NATIONAL_KEY,
+        "iso3166_1",
+        F.col("cases").alias("total_cases"),
+        F.col("difference").alias("new_cases"),
+        F.lit(False).alias("before"),
+        F.lit(True).alias("after"),
+    )
+    return old.unionByName(new)
 
 
-def _inside(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of the given groups. The date bound lets the scan skip all older row groups."""
+def _near(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """All rows of the given groups, and those of a few more. The scan skips older row groups."""
     oldest = groups.agg(F.min("date")).scalar()
-    return matching(rows.where(F.col("date").isNull() | (F.col("date") >= oldest)), groups)
+    recent = rows.where(F.col("date").isNull() | (F.col("date") >= oldest))
+    return screen(recent, groups, "near").where("near").drop("near")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.numbers import nan_to_null, percent
+from epitide.operators.joins import lookup_join
 from epitide.operators.ranking import top_per_group
 from epitide.operators.series import COVERAGE, daily_coverage
 
@@ -70,6 +71,11 @@ def indicators_by_code(geo_index: DataFrame, indicators: DataFrame) -> DataFrame
     )
 
 
+def join_by_code(rows: DataFrame, by_code: DataFrame, how: str = "left") -> DataFrame:
+    """Join case rows to areas by code. Many countries can share a code, or have none."""
+    return lookup_join(rows, by_code, F.col("iso3166_1") == F.col("iso_alpha2"), how)
+
+
 def join_vaccinations(confirmed: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Add the coverage published for the same name and day; nothing is carried forward."""
     return confirmed.join(daily_coverage(vaccinations), ["country_region", "date"], "left")
@@ -78,9 +84,7 @@ def join_vaccinations(confirmed: DataFrame, vaccinations: DataFrame) -> DataFram
 def enrich_cases(confirmed: DataFrame, vaccinations: DataFrame, by_code: DataFrame) -> DataFrame:
     """``confirmed_daily`` rows with coverage and the figures of ``indicators_by_code``."""
     covered = join_vaccinations(confirmed, vaccinations)
-    return covered.join(by_code, F.col("iso3166_1") == F.col("iso_alpha2"), "left").select(
-        *confirmed.columns, COVERAGE, *by_code.columns
-    )
+    return join_by_code(covered, by_code).select(*confirmed.columns, COVERAGE, *by_code.columns)
 
 
 def match_counts(confirmed: DataFrame, geo_index: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def match_counts(confirmed: DataFrame, geo_index: DataFrame) -> DataFrame:
     codes = _country_rows(geo_index).select("iso_alpha2").distinct()
     unmatched = F.when(F.col("iso_alpha2").isNull(), F.col("rows")).otherwise(0)
     return (
-        rows.join(codes, F.col("iso3166_1") == F.col("iso_alpha2"), "left")
+        join_by_code(rows, codes)
         .groupBy("country_region")
         .agg(F.sum(unmatched).alias("unmatched_rows"), F.sum("rows").alias("total_rows"))
     )

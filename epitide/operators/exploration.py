@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.model import CONFIRMED, COUNTRY
+from epitide.operators.joins import lookup_join
 from epitide.operators.ranking import top, top_per_group
 
 
@@ -97,7 +98,7 @@ def census_matches(counties: DataFrame, demographics: DataFrame) -> DataFrame:
     census = demographics.groupBy("fips").agg(F.count("*").alias("census_rows"))
     rows = F.col("total_rows")
     return (
-        counties.join(census, "fips", "left")
+        lookup_join(counties, census, "fips", "left")
         .groupBy("country_region")
         .agg(
             F.sum(rows).alias("report_rows"),

@@ -1,11 +1,16 @@
 """Joins on keys that may be null or may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 256
+from epitide.session import task_count
+
+_SHARDS_PER_TASK = 8
+_MIN_ROWS_PER_SHARD = 256
+_FILTER_WORDS = 2**21
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -25,25 +30,60 @@ def not_matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return null_safe_join(rows, groups, groups.columns, "left_anti")
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows ``matching`` the keys, and for few others.
+
+    This is a Bloom filter with all of a key's bits in one word (Putze et al. 2007). It has at
+    most ``_FILTER_WORDS`` rows however many keys there are, so it can always be broadcast and the
+    rows are not shuffled. About one other row in a hundred is flagged at ten million keys.
+    """
+    digest, one = _digest(rows, keys, keys.columns), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in (32, 40, 48))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, it) for it in places))
+    word = F.pmod(digest, _FILTER_WORDS)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), word == F.col("_word"), "left").select(
+        *rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(flag)
+    )
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Column | str, how: str) -> DataFrame:
+    """Join rows that are costly to count to a lookup that was just reduced by the join key.
+
+    Adaptive execution broadcasts the lookup if it proves small. Otherwise it splits hot keys,
+    but only if both sides are shuffled for the join, so the lookup gives up its partitioning.
+    """
+    return rows.join(lookup.hint("rebalance"), on, how)
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join that cuts each hot key of ``many`` into shards of similar size.
 
     Adaptive execution splits a partition by the bytes going in, so it misses a key whose small
     rows each produce a whole series. Here a key gets shards in proportion to its rows, and only
     its rows of ``few`` are copied. The shard is a hash of the row, so retried tasks agree.
     """
-    keys = list(keys)
-    shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
-    hot_keys = many.groupBy(*keys).agg(shards).where(F.col("_shards") > 1)
+    digest, size = _digest(many, few, keys), F.col("count")
+    sizes = many.groupBy(digest.alias("_key")).count()
+    all_shards = _SHARDS_PER_TASK * task_count(many.sparkSession)
+    fair_share = sizes.agg(F.sum(size) / all_shards).scalar()
+    shards = F.ceil(size / F.greatest(fair_share, F.lit(_MIN_ROWS_PER_SHARD))).alias("_shards")
+    # Only so many keys can exceed a fair share: the cluster's size bounds this, not the data's.
+    hot_keys = F.broadcast(sizes.select("_key", shards).where(F.col("_shards") > 1))
     shard_count = F.coalesce("_shards", F.lit(1))
 
-    spread = many.join(hot_keys, keys, "left").select(
-        *many.columns, F.pmod(F.xxhash64(*many.columns), shard_count).alias("_shard")
-    )
-    copied = few.join(hot_keys, keys, "left").select(
-        *few.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard")
-    )
-    # A broadcast of either side would leave all shards of a key in one task again.
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        sized = rows.join(hot_keys, digest == F.col("_key"), "left")
+        return sized.select(*rows.columns, shard.alias("_shard"))
+
+    spread = with_shard(many, F.pmod(F.xxhash64(*many.columns), shard_count))
+    copied = with_shard(few, F.explode(F.sequence(F.lit(0), shard_count - 1)))
+    # A broadcast of either side could leave all shards of a key in one task again.
     return spread.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+
+
+def _digest(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that agrees on both sides, which it would not across types."""
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"both sides must have the same types for {', '.join(keys)}")
+    return F.xxhash64(*keys)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions import centroids
+from epitide.sources.files import materialize
 
 MAX_PASSES = 300
 
@@ -33,10 +34,11 @@ class Clustering:
 
 
 def distinct_points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each point once, with its ``weight`` in rows and an ``identity`` that reruns agree on."""
-    return rows.groupBy("point").agg(
+    """Store each point once, with its ``weight`` in rows and an ``identity`` for random draws."""
+    points = rows.groupBy("point").agg(
         F.count("*").alias("weight"), F.min(F.xxhash64(*keys)).alias("identity")
     )
+    return materialize(points, "points")
 
 
 def nearest_centres(centre_sets: Sequence[np.ndarray]) -> Column:

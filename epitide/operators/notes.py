@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitide.functions.text import equals_if_given
 from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators import ranges
+from epitide.operators.joins import salted_join, screen
 from epitide.operators.rollup import series_rows
 
 
@@ -47,11 +48,10 @@ def annotate_cases(annotations: DataFrame, daily: DataFrame) -> DataFrame:
     """Each annotation with the national figures it comments on, matched by code, not by name."""
     keys = ["iso3166_1", "date", "case_type"]
     figures = ["case_country_region", "total_cases", "new_cases"]
-    noted = series_rows(daily).join(annotations.select(*keys).distinct(), keys)
+    comments = annotations.select("annotation_id", *keys, "comment_text")
+    noted = screen(series_rows(daily), comments.select(*keys), "noted").where("noted")
     points = noted.withColumnRenamed("country_region", "case_country_region")
-    return annotations.join(points, keys, "left").select(
-        "annotation_id", *keys, "comment_text", *figures
-    )
+    return salted_join(comments, points, keys, "left").select(*comments.columns, *figures)
 
 
 def source_case_context(sources: DataFrame, daily: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from epitide.functions.numbers import is_finite, per_100k, percent
 from epitide.model import CONFIRMED, COUNTRY, COUNTY, DEATHS
+from epitide.operators.enrichment import join_by_code
+from epitide.operators.joins import lookup_join
 from epitide.operators.rollup import series_rows
 from epitide.operators.series import COVERAGE, of_type, vaccination_series
 
@@ -32,7 +34,7 @@ def country_outcomes(daily: DataFrame, by_code: DataFrame) -> DataFrame:
     )
     population = F.col("population_total")
     populated = by_code.where((population > 0) & is_finite(population))
-    return countries.join(populated, F.col("iso3166_1") == F.col("iso_alpha2")).select(
+    return join_by_code(countries, populated, "inner").select(
         *countries.columns, "population_total", "gdp_per_capita_ppp"
     )
 
@@ -45,30 +47,25 @@ def country_features(outcomes: DataFrame) -> DataFrame:
 def county_features(county_daily: DataFrame, demographics: DataFrame) -> DataFrame:
     """Totals and outcome rates of the counties that the census gives a population."""
     census = demographics.groupBy("fips").agg(F.max("total_population").alias("population"))
-    counties = _maxima(county_daily, COUNTY).join(census.where(F.col("population") > 0), "fips")
+    populated = census.where(F.col("population") > 0)
+    counties = lookup_join(_maxima(county_daily, COUNTY), populated, "fips", "inner")
     return _with_rates(counties, "population").select(*COUNTY, "population", *_TOTALS, *FEATURES)
 
 
 def standardize(rows: DataFrame, columns: Mapping[str, str] = FEATURES) -> DataFrame:
     """Add z-scores by the population standard deviation; a constant column scores 0.
 
-    The rows are read twice, so pass stored ones.
+    Means and deviations are measured at once and then fixed, so pass rows that are stored.
     """
     summaries = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("spread"),
-        ).alias(name)
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
         for name in columns
     ]
-    summary = rows.agg(F.struct(*summaries)).scalar()
-
-    def score(name: str) -> Column:
-        own = F.col("_summary")[name]
-        return F.zeroifnull(F.try_divide(F.col(name) - own["mean"], own["spread"]))
-
-    scores = [score(name).alias(scaled) for name, scaled in columns.items()]
-    return rows.withColumn("_summary", summary).select(*rows.columns, *scores)
+    scores = {
+        scaled: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for (name, scaled), (mean, deviation) in zip(columns.items(), rows.agg(*summaries).first())
+    }
+    return rows.withColumns(scores)
 
 
 def country_context(outcomes: DataFrame, vaccinations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from epitide.functions.dates import parse_day
 from epitide.functions.text import parse_count
 from epitide.model import CONFIRMED, SERIES_KEY, WINDOW
 from epitide.operators import ranges
-from epitide.operators.joins import salted_join
+from epitide.operators.joins import lookup_join, salted_join
 from epitide.operators.rollup import series_rows
 from epitide.operators.series import COVERAGE, vaccination_series
 
@@ -90,10 +90,9 @@ def answer_vaccination_requests(requests: DataFrame, vaccinations: DataFrame) ->
     spans = published.groupBy("country_region").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    reads = parse_reads(requests).where(F.col("valid") & (F.col("endpoint") == VACCINATIONS))
     wanted = (
-        parse_reads(requests)
-        .where(F.col("valid") & (F.col("endpoint") == VACCINATIONS))
-        .join(spans, "country_region")
+        lookup_join(reads, spans, "country_region", "inner")
         .select(
             "request_id",
             "country_region",
@@ -106,6 +105,7 @@ def answer_vaccination_requests(requests: DataFrame, vaccinations: DataFrame) ->
         wanted.withColumn("block", F.explode(F.sequence(_block("start"), _block("end")))),
         published.withColumn("block", _block("date")),
         ["country_region", "block"],
+        "inner",
     )
     in_range = F.col("date").between(F.col("start"), F.col("end"))
     return answers.where(in_range).select("request_id", "date", COVERAGE)

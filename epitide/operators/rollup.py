@@ -23,13 +23,13 @@ def daily_totals(reports: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame
     return reports.groupBy(*area, "case_type", "date").agg(*_report_sums())
 
 
-def national_parts(reports: DataFrame) -> DataFrame:
-    """``daily_totals`` kept apart by country code, ready for ``combine_national``.
+def national_parts(reports: DataFrame, *apart_by: Column | str) -> DataFrame:
+    """``daily_totals`` kept apart by country code and ``apart_by``, ready for ``combine_national``.
 
     Spark can take the maximum of a string only by sorting. Grouping by the code first keeps the
     raw rows in a hash aggregate and leaves just these sums to be sorted.
     """
-    return reports.groupBy(*NATIONAL_KEY, "iso3166_1").agg(*_report_sums())
+    return reports.groupBy(*NATIONAL_KEY, "iso3166_1", *apart_by).agg(*_report_sums())
 
 
 def combine_national(parts: DataFrame, keys: Sequence[str] = NATIONAL_KEY) -> DataFrame:

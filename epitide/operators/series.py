@@ -38,9 +38,9 @@ def case_series(
         & (F.col("case_type") == F.lit(case_type))
         & within(F.col("date"), start, end)
     )
-    series = rows.select("date", F.col("total_cases").alias("cases"), "new_cases")
-    # One row per day fits one task, and orderBy would scan twice to sample its range bounds.
-    return series.repartition(1).sortWithinPartitions("date")
+    # One series is one partition, whereas orderBy would scan twice to sample its range bounds.
+    ordered = rows.repartition(*SERIES_KEY).sortWithinPartitions("date")
+    return ordered.select("date", F.col("total_cases").alias("cases"), "new_cases")
 
 
 def vaccination_series(

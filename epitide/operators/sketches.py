@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitide.session import task_count
+
 
 def distinct_estimates(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Exact row and null counts and a HyperLogLog distinct count per column.
@@ -27,7 +29,8 @@ def distinct_estimates(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
-    return rows.agg(F.array(*map(summary, rows.columns)).alias("all")).select(F.inline("all"))
+    summaries = F.array(*map(summary, rows.columns))
+    return _in_long_tasks(rows).agg(summaries.alias("all")).select(F.inline("all"))
 
 
 def quantile_estimates(
@@ -49,7 +52,8 @@ def quantile_estimates(
     ]
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate")
     return (
-        rows.groupBy(key)
+        _in_long_tasks(rows)
+        .groupBy(key)
         .agg(F.array(*summaries).alias("all"))
         .select(key, F.inline("all"))
         .select(key, "column_name", "value_count", F.inline(pairs))
@@ -75,7 +79,8 @@ def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
         if data_type == "string"
     ]
     items = (
-        rows.agg(F.count("*").alias("row_count"), F.array(*summaries).alias("all"))
+        _in_long_tasks(rows)
+        .agg(F.count("*").alias("row_count"), F.array(*summaries).alias("all"))
         .select("row_count", F.inline("all"))
         .select("row_count", "column_name", F.inline("items"))
     )
@@ -83,3 +88,8 @@ def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     return items.where(F.col("item").isNotNull() & frequent).select(
         "column_name", F.col("item").alias("text_value"), F.col("count").alias("frequency_estimate")
     )
+
+
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all sketches, so their number follows the cluster, not the input files."""
+    return rows.coalesce(4 * task_count(rows.sparkSession))

@@ -10,6 +10,7 @@ from epitide.functions.dates import parse_day
 from epitide.functions.strict_json import as_string, as_strings, parse_object
 from epitide.functions.text import no_strings, split_tags
 from epitide.model import CONFIRMED
+from epitide.operators.joins import lookup_join
 
 ANNOTATIONS, EXTERNAL_SOURCES = "annotations", "external_sources"
 
@@ -107,7 +108,7 @@ def check_forms(forms: DataFrame, countries: DataFrame) -> DataFrame:
     }
     added = F.col("status") == "added"
     fields = [F.when(added, value).alias(name) for name, value in annotation.items()]
-    entries = forms.join(codes, "country", "left").withColumn("status", status)
+    entries = lookup_join(forms, codes, "country", "left").withColumn("status", status)
     return entries.select("entry_id", "status", *fields)
 
 

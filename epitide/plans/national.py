@@ -22,11 +22,13 @@ class BuildCounts(NamedTuple):
 def build_national(sources: RawSources, warehouse: Warehouse) -> BuildCounts:
     """Replace the national table with a full rollup, keeping the corrections received so far."""
     sources.check("case_reports")
-    raw = reports = sources.read("case_reports")
+    reports = sources.read("case_reports")
     if warehouse.corrections.is_ready():
-        reports = corrections.corrected_reports(raw, warehouse.corrections.read())
-    stored = warehouse.national_daily.replace(rollup.national_parts(reports))
-    counts = BuildCounts(*run_together(warehouse.spark, raw.count, stored.count))
+        parts = corrections.corrected_parts(reports, warehouse.corrections.read())
+    else:
+        parts = rollup.national_parts(reports)
+    stored = warehouse.national_daily.replace(parts)
+    counts = BuildCounts(*run_together(warehouse.spark, reports.count, stored.count))
     log.info("rolled %d reports up to %d national rows", *counts)
     return counts
 

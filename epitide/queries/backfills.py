@@ -7,6 +7,7 @@ end with the same table as their batch counterpart.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.model import CONFIRMED
 from epitide.plans.national import build_national
 from epitide.queries.common import workspace
 from epitide.queries.documents import (
@@ -37,7 +38,7 @@ def national_daily_change_stream(spark: SparkSession, data_dir: str) -> DataFram
 def waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's waves, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    reports = read_backlog(sources, "case_reports")
+    reports = read_backlog(sources, "case_reports").where(F.col("case_type") == CONFIRMED)
     jobs.stream_national_daily(reports, warehouse, with_waves=True).awaitTermination()
     return warehouse.waves.read()
 

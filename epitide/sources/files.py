@@ -1,5 +1,6 @@
 """Small marker files and scratch folders on any file system that Spark can reach."""
 
+import posixpath
 import tempfile
 import uuid
 
@@ -46,6 +47,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Reserve a folder for output that later runs may replace; refuse one made by anything else."""
+    parent, name = posixpath.split(folder.rstrip("/"))
+    marker = posixpath.join(parent, f"_{name}.owned")
+    if not exists(spark, marker):
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} was not written by epitide and will not be replaced")
+        write_text(spark, marker, "")
+
+
 class WorkFolder:
     """A folder under a fresh name, which only the run that named it can discard."""
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.functions.numbers import is_finite
+from epitide.sources import files
 
 # Spark's default keeps only milliseconds.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -19,6 +20,7 @@ def to_records(rows: DataFrame) -> DataFrame:
 
 def write_records(rows: DataFrame, path: str) -> None:
     """Export ``to_records`` as one object per line, replacing the last export."""
+    files.claim(rows.sparkSession, path)
     to_records(rows).write.mode("overwrite").text(path)
 
 
@@ -31,6 +33,7 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """Dump nested documents, leaving out their null fields."""
+    files.claim(documents.sparkSession, path)
     writer = documents.write.option("timestampNTZFormat", _MICROSECONDS)
     writer.json(path, mode="overwrite", ignoreNullFields=True)
 

@@ -55,10 +55,12 @@ class Table:
 
     def create_if_absent(self) -> None:
         if not self.exists():
+            files.claim(self.spark, self.path)
             self._record_layout()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
+        files.claim(self.spark, self.path)
         self._write(rows, "static")
         self._record_layout()
         return self.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitide.operators import joins, requests
 from epitide.plans.national import build_national, lookup_series
 from epitide.queries import documents, enrichment, models, national, notes, series, serving, waves
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.datasets import daily_counts, day, frame, request
 
 
@@ -77,14 +77,57 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_same_rows(joins.salted_join(many, few, ["key"], how), many.join(few, ["key"], how))
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_keys_that_would_hash_differently_are_refused(spark):
+    narrow = spark.range(3).select(F.col("id").cast("int"))
+    with pytest.raises(TypeError, match="same types"):
+        joins.salted_join(spark.range(3), narrow, ["id"], "inner")
+
 
+def test_a_screen_flags_every_match_and_hardly_anything_else(spark):
+    rows = spark.range(400_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
+    flagged = joins.screen(rows, rows.where("id % 2 = 0").select("key"), "flag").where("flag")
+    counts = dict(flagged.groupBy(F.col("id") % 2).count().collect())
+    assert counts[0] == 200_000 and counts.get(1, 0) < 200
 
-def test_the_answers_for_one_hot_country_are_spread_over_tasks(spark, fixed_partitions):
+
+@pytest.fixture
+def configure(spark):
+    """Change SQL settings for one test."""
+    changed = []
+
+    def configure(name, value):
+        changed.append(f"spark.sql.{name}")
+        spark.conf.set(changed[-1], value)
+
+    yield configure
+    for name in changed:
+        spark.conf.unset(name)
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
+    configure("autoBroadcastJoinThreshold", "-1")
+    configure("adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("adaptive.advisoryPartitionSizeInBytes", "1k")
+    lookup = spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()
+    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(49)))
+    joined = joins.lookup_join(rows, lookup, "key", "left")
+    assert len(joined.collect()) == 50_000 and "skew=true" in plan_of(joined)
+
+
+def test_corrections_stay_exact_when_the_screen_is_full_and_nothing_fits_a_broadcast(
+    spark, awkward_dir, configure, monkeypatch
+):
+    configure("autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 16)
+    for query, sql in {
+        national.national_daily_changeset: national.NATIONAL_DAILY_CHANGESET_SQL,
+        national.national_daily_refresh: national.CORRECTED_NATIONAL_DAILY_SQL,
+    }.items():
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+def test_the_answers_for_one_hot_country_are_spread_over_tasks(spark, configure):
+    configure("adaptive.coalescePartitions.enabled", "false")
     calls = frame(spark, "api_requests", [request(n, "cases", country="A") for n in range(20_000)])
     answers = requests.answer_case_requests(calls, daily_counts(spark, {"A": range(10)}))
     sizes = [row["count"] for row in answers.groupBy(F.spark_partition_id()).count().collect()]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitide.plans.national import build_national
-from epitide.sources import RawSources, SourceError, catalog, files, json_lines
+from epitide.sources import RawSources, SourceError, Warehouse, catalog, files, json_lines
 from tests.compare import rows_of
 from tests.datasets import INFINITY, NAN, NOON
 
@@ -19,6 +19,16 @@ def test_a_missing_or_mistyped_column_fails_the_job_before_it_writes(sources, wa
     assert not warehouse.national_daily.exists()
 
 
+def test_a_folder_made_by_something_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "audit").mkdir()
+    (tmp_path / "audit" / "minutes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).save("audit", spark.range(1))
+    with pytest.raises(FileExistsError):
+        json_lines.write_records(spark.range(1), str(tmp_path / "audit"))
+    assert (tmp_path / "audit" / "minutes.txt").read_text() == "keep"
+
+
 def test_an_absent_source_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="vaccinations: not found"):
         RawSources(spark, str(tmp_path)).check("vaccinations")
