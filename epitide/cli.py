@@ -13,7 +13,7 @@ from epitide.plans import audit, documents, enrichment, models, national, rebuil
 from epitide.session import get_session
 from epitide.sources import RawSources, SourceError, Warehouse, catalog, json_lines
 from epitide.sources.tables import TableNotReady
-from epitide.sources.warehouse import PERIODS
+from epitide.sources.warehouse import PERIODS, Layout
 from epitide.streaming import jobs
 from epitide.streaming.arrivals import read_arrivals
 
@@ -146,8 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitide", description=__doc__)
     parser.add_argument("--source", default=".", help="folder of the raw <name>.parquet tables")
     parser.add_argument("--target", required=True, help="warehouse folder")
-    parser.add_argument("--period", choices=PERIODS, default=Warehouse.period)
-    parser.add_argument("--buckets", type=int, default=Warehouse.buckets)
+    layout = parser.add_argument_group("layout of a new warehouse (default: by the source's size)")
+    layout.add_argument("--period", choices=PERIODS)
+    layout.add_argument("--buckets", type=int)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -183,6 +184,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open_warehouse(sources: RawSources, options: Options) -> Warehouse:
+    if options.run in (_lookup, _export, _waves):
+        return Warehouse.open(sources.spark, options.target)
+    sized = Layout.for_size(sources.size("case_reports"))
+    layout = Layout(options.period or sized.period, options.buckets or sized.buckets)
+    return Warehouse.open(sources.spark, options.target, if_new=layout)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its summary, if it has one, is printed as JSON lines."""
     parser = build_parser()
@@ -190,10 +199,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("epitide").setLevel(logging.INFO)
 
-    spark = get_session()
-    warehouse = Warehouse(spark, options.target, options.period, options.buckets)
+    sources = RawSources(get_session(), options.source)
     try:
-        summary = options.run(RawSources(spark, options.source), warehouse, options)
+        summary = options.run(sources, _open_warehouse(sources, options), options)
     except (SourceError, TableNotReady, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if summary is not None:

@@ -140,7 +140,7 @@ def request_status(requests: DataFrame, daily: DataFrame, vaccinations: DataFram
 def _requested(daily: DataFrame, reads: DataFrame) -> DataFrame:
     """The days of just the series that some request names."""
     named = reads.select(*SERIES_KEY).distinct()
-    return series_rows(daily).join(named, [*SERIES_KEY])
+    return series_rows(daily).join(named, [*SERIES_KEY], "left_semi")
 
 
 def _block(day: str) -> Column:

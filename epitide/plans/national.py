@@ -55,6 +55,6 @@ def lookup_series(
     start: datetime.date | None = None,
     end: datetime.date | None = None,
 ) -> DataFrame:
-    """One country's series. Folders rule out other types and periods, file statistics the rest."""
-    partitions = warehouse.national_partitions(case_type, start, end)
+    """One country's series. Folders narrow the read, and Parquet statistics narrow it further."""
+    partitions = warehouse.national_partitions(case_type, country, start, end)
     return series.case_series(partitions, country, case_type, start, end)

@@ -29,7 +29,12 @@ def coded_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[RawSources, Warehouse]:
     """The sources, and an empty warehouse for a job to write to."""
-    return RawSources(spark, data_dir), Warehouse.scratch(spark)
+    sources = RawSources(spark, data_dir)
+    return sources, Warehouse.scratch(sources)
+
+
+def scratch(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.scratch(RawSources(spark, data_dir))
 
 
 def rollup_sql(table: str = "case_reports", area: str = "country_region") -> str:

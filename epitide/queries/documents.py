@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitide.operators import documents, rollup, validation
 from epitide.operators.validation import ANNOTATIONS, EXTERNAL_SOURCES
 from epitide.plans import documents as jobs
-from epitide.queries.common import day_sql, source, workspace
+from epitide.queries.common import day_sql, scratch, source, workspace
 from epitide.queries.national import COUNTRY_LIST_SQL
 from epitide.sources import Warehouse, json_lines, schemas
 
@@ -174,7 +174,7 @@ FLAT_EXTERNAL_SOURCES_SQL = """
 
 def external_sources_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the external sources as nested JSON and read them back without their ids."""
-    folder = Warehouse.scratch(spark).path("exports/external_sources")
+    folder = scratch(spark, data_dir).path("exports/external_sources")
     json_lines.write_documents(source(spark, data_dir, EXTERNAL_SOURCES), folder)
     restored = json_lines.read_documents(spark, folder, schemas.EXTERNAL_SOURCE)
     return documents.flatten_date_range(restored)

@@ -6,14 +6,14 @@ from epitide.model import COUNTY
 from epitide.operators import clusters, forecast
 from epitide.operators.outcomes import FEATURES
 from epitide.plans import models
-from epitide.queries.common import coded_daily, daily, workspace
+from epitide.queries.common import coded_daily, daily, scratch, workspace
 from epitide.queries.enrichment import county_outcome_features
-from epitide.sources import RawSources, Warehouse
+from epitide.sources import RawSources
 
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every country's history and forecast its new confirmed cases for 14 days."""
-    return models.build_forecasts(daily(spark, data_dir), Warehouse.scratch(spark))
+    return models.build_forecasts(daily(spark, data_dir), scratch(spark, data_dir))
 
 
 def county_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

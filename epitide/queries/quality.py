@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import quality
 from epitide.plans import audit
-from epitide.queries.common import COUNTY_COUNTRY, SERIES_SQL, daily, reports, workspace
+from epitide.queries.common import COUNTY_COUNTRY, SERIES_SQL, daily, reports, scratch, workspace
 from epitide.queries.exploration import VACCINATION_NAME_COVERAGE_SQL
-from epitide.sources import Warehouse
 
 _STEPS = f"""
     SELECT *, lag(total_cases) OVER series AS previous_total, lag(date) OVER series AS previous_date
@@ -60,7 +59,7 @@ CUMULATIVE_DECREASES_SQL = f"""
 
 def cumulative_decreases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a national running total fell. The 50 newest are also stored apart."""
-    return audit.report_decreases(daily(spark, data_dir), Warehouse.scratch(spark))
+    return audit.report_decreases(daily(spark, data_dir), scratch(spark, data_dir))
 
 
 REPORTING_GAPS_SQL = f"""
@@ -73,7 +72,7 @@ REPORTING_GAPS_SQL = f"""
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every national series with missing days. The 20 worst are also stored apart."""
-    return audit.report_gaps(daily(spark, data_dir), Warehouse.scratch(spark))
+    return audit.report_gaps(daily(spark, data_dir), scratch(spark, data_dir))
 
 
 QUALITY_SUMMARY_SQL = f"""

@@ -10,10 +10,11 @@ from epitide.queries.common import (
     SERIES_SQL,
     daily,
     rounded_percent_sql,
+    scratch,
     source,
     trailing_week_sql,
 )
-from epitide.sources import Warehouse, json_lines
+from epitide.sources import json_lines
 
 _WEEK = trailing_week_sql("country_region, case_type")
 _LAST_DATE = "(SELECT max(date) FROM case_reports)"
@@ -36,7 +37,7 @@ CONFIRMED_ROLLING_AVERAGE_SQL = f"""
 def case_series_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the smoothed confirmed series as strict JSON lines and read every line back."""
     rows = series.rolling_average(daily(spark, data_dir), case_type=CONFIRMED).drop("case_type")
-    folder = Warehouse.scratch(spark).path("exports/case_series")
+    folder = scratch(spark, data_dir).path("exports/case_series")
     json_lines.write_records(rows, folder)
     return json_lines.read_records(spark, folder, rows.schema.toDDL())
 

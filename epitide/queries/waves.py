@@ -6,9 +6,16 @@ from epitide.model import CONFIRMED, COUNTY
 from epitide.operators import notes, rollup, waves
 from epitide.plans.national import build_national
 from epitide.plans.waves import build_flags, build_waves, refresh_waves
-from epitide.queries.common import daily, reports, series_sql, source, trailing_week_sql, workspace
+from epitide.queries.common import (
+    daily,
+    reports,
+    scratch,
+    series_sql,
+    source,
+    trailing_week_sql,
+    workspace,
+)
 from epitide.queries.national import CORRECTED_REPORTS_SQL, COUNTRY_LIST_SQL
-from epitide.sources import Warehouse
 
 
 def _flags_sql(table: str = "case_reports", area: str = "country_region") -> str:
@@ -52,7 +59,7 @@ TREND_FLAGS_SQL = _flags_sql()
 
 def trend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each country's smoothed new cases with flags for rising and falling days."""
-    return build_flags(daily(spark, data_dir), Warehouse.scratch(spark))
+    return build_flags(daily(spark, data_dir), scratch(spark, data_dir))
 
 
 WAVES_SQL = _waves_sql()

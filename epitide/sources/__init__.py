@@ -1,6 +1,6 @@
 """Reading the raw sources and writing the derived tables."""
 
 from epitide.sources.raw import RawSources, SourceError
-from epitide.sources.warehouse import Warehouse
+from epitide.sources.warehouse import Layout, Warehouse
 
-__all__ = ["RawSources", "SourceError", "Warehouse"]
+__all__ = ["Layout", "RawSources", "SourceError", "Warehouse"]

@@ -1,10 +1,12 @@
 """The read-only source tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.session import run_together
 from epitide.sources import files
 from epitide.sources.schemas import SOURCES
 
@@ -23,6 +25,9 @@ class RawSources:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def size(self, name: str) -> int:
+        return files.size(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A source under its declared schema."""
         return self.spark.read.schema(SOURCES[name]).parquet(self.path(name))
@@ -36,7 +41,8 @@ class RawSources:
 
         Parquet reads a missing column as nulls, so jobs check before they write anything.
         """
-        problems = [f"{name}: {problem}" for name in names for problem in self._problems(name)]
+        found = run_together(self.spark, *(partial(self._problems, name) for name in names))
+        problems = [f"{name}: {problem}" for name, own in zip(names, found) for problem in own]
         if problems:
             raise SourceError("; ".join(problems))
 

@@ -47,11 +47,12 @@ class Table:
         """Whether the last write finished."""
         return self._has_layout() and not files.exists(self.spark, self._marker("pending"))
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows, optionally only those of the partitions that meet a condition."""
-        if not self.is_ready():
-            raise TableNotReady(f"{self.path} is absent, half written or laid out differently")
-        return self._scan(F.lit(True) if partitions is None else partitions)
+    def read(self, folder: str = "", partitions: Column | None = None) -> DataFrame:
+        """The rows, or those under a partition ``folder`` whose ``partitions`` meet a condition."""
+        self._require(self.is_ready())
+        if not files.exists(self.spark, f"{self.path}/{folder}"):
+            return _empty(self.spark, self.schema)
+        return self._scan(folder, F.lit(True) if partitions is None else partitions)
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -82,8 +83,7 @@ class Table:
         Overwriting several partitions is not atomic. Their new content is therefore staged
         first, and an update that stopped midway is published again before the next one starts.
         """
-        if not self._has_layout():
-            raise TableNotReady(f"{self.path} is absent, half written or laid out differently")
+        self._require(self._has_layout())
         self._publish_pending()
         update_id = update_id or uuid.uuid4().hex
         if files.exists(self.spark, self._marker(update_id)):
@@ -94,7 +94,7 @@ class Table:
 
         staging = files.WorkFolder(self.spark, f"{self.path}/_updates", "rows")
         stored_folder = self._folder({name: F.col(name) for name in self.partitions})
-        merge(self._scan(stored_folder.isin(touched))).write.parquet(staging.path)
+        merge(self._scan("", stored_folder.isin(touched))).write.parquet(staging.path)
         pending = {"id": update_id, "rows": staging.path, "folders": touched}
         files.write_text(self.spark, self._marker("pending"), json.dumps(pending))
         self._publish_pending()
@@ -127,12 +127,12 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partitions).parquet(self.path)
 
-    def _scan(self, partitions: Column) -> DataFrame:
-        reader = self.spark.read
+    def _scan(self, folder: str, partitions: Column) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             folder_fields = [f"{name} string" for name in self.partitions]
             reader = reader.schema(", ".join([self.schema, *folder_fields]))
-        return reader.parquet(self.path).where(partitions).drop(*self.partitions)
+        return reader.parquet(f"{self.path}/{folder}").where(partitions).drop(*self.partitions)
 
     def _partition_values(self) -> dict[str, Column]:
         return {name: F.expr(sql) for name, sql in self.partitions.items()}
@@ -147,6 +147,10 @@ class Table:
         levels = [F.concat(F.lit(f"{name}="), value) for name, value in values.items()]
         return F.concat_ws("/", *levels)
 
+    def _require(self, usable: bool) -> None:
+        if not usable:
+            raise TableNotReady(f"{self.path} is absent, half written or laid out differently")
+
     def _marker(self, name: str) -> str:
         return f"{self.path}/_updates/{name}.json"
 
@@ -174,7 +178,7 @@ class Collection:
     def read(self) -> DataFrame:
         """The records; a collection that was never written to is empty."""
         if not self.is_ready():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return _empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def add(self, records: DataFrame, among: Column | None = None) -> None:
@@ -188,3 +192,8 @@ class Collection:
         absent = records.join(known.select(self.id_column), self.id_column, "left_anti")
         conformed = stored.limit(0).unionByName(absent, allowMissingColumns=True)
         conformed.select(*stored.columns).write.mode("append").parquet(self.path)
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows. The limit lets the optimiser see that, so no task is started to find out."""
+    return spark.createDataFrame([], schema).limit(0)

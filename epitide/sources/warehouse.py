@@ -1,7 +1,10 @@
 """The folder of derived tables, and how each of them is laid out."""
 
 import datetime
-from dataclasses import dataclass
+import json
+import math
+import zlib
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +12,23 @@ from pyspark.sql import functions as F
 from epitide.model import CASE_TYPES
 from epitide.operators.rollup import combine_national
 from epitide.sources import files, schemas
-from epitide.sources.tables import Collection, Table
+from epitide.sources.raw import RawSources
+from epitide.sources.tables import Collection, Table, TableNotReady
 
 PERIODS = ("week", "month", "quarter", "year")
 
+_GIB = 2**30
+
 
 @dataclass(frozen=True)
-class Warehouse:
-    """A root folder with one subfolder per derived table.
+class Layout:
+    """How finely tables are partitioned: by ``period`` of date and into ``buckets`` of areas.
 
-    Updates rewrite whole partitions, so larger data wants a shorter ``period`` for the dated
-    tables and more ``buckets`` for the keyed ones. Changing either takes a rebuild.
+    Updates rewrite whole partitions, while too many partitions make for tiny files.
     """
 
-    spark: SparkSession
-    root: str
-    period: str = "quarter"
-    buckets: int = 16
+    period: str = "year"
+    buckets: int = 4
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS:
@@ -34,9 +37,35 @@ class Warehouse:
             raise ValueError(f"buckets must be positive: {self.buckets!r}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, files.scratch_folder(spark, "warehouse").path)
+    def for_size(cls, report_bytes: int) -> "Layout":
+        """A layout whose national partitions stay within a few GiB for so many raw bytes."""
+        period = "year" if report_bytes < 64 * _GIB else "month"
+        return cls(period, max(cls.buckets, math.ceil(report_bytes / (1024 * _GIB))))
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A root folder with one subfolder per derived table."""
+
+    spark: SparkSession
+    root: str
+    layout: Layout = Layout()
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, if_new: Layout | None = None) -> "Warehouse":
+        """A warehouse with the layout it was created with; ``if_new`` allows creating it."""
+        settings = f"{root}/_warehouse.json"
+        if not files.exists(spark, settings):
+            if if_new is None:
+                raise TableNotReady(f"there is no warehouse at {root}")
+            files.write_text(spark, settings, json.dumps(asdict(if_new)))
+        return cls(spark, root, Layout(**json.loads(files.read_text(spark, settings))))
+
+    @classmethod
+    def scratch(cls, sources: RawSources) -> "Warehouse":
+        """An empty warehouse, sized for some sources, in the cluster's checkpoint folder."""
+        root = files.scratch_folder(sources.spark, "warehouse").path
+        return cls(sources.spark, root, Layout.for_size(sources.size("case_reports")))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -57,21 +86,28 @@ class Warehouse:
             self.spark,
             self.path("national_daily"),
             schemas.NATIONAL_DAILY,
-            partitions=by_type | self._by_period(),
+            partitions=by_type | self._by_bucket("country_region") | self._by_period(),
             sort_by=("case_type", "country_region", "date"),
             combine=combine_national,
         )
 
     def national_partitions(
-        self, case_type: str, start: datetime.date | None = None, end: datetime.date | None = None
+        self,
+        case_type: str,
+        country: str | None = None,
+        start: datetime.date | None = None,
+        end: datetime.date | None = None,
     ) -> DataFrame:
-        """The partitions of the national table that can hold a case type between two days."""
-        wanted = F.col("case_group") == (case_type if case_type in CASE_TYPES else "other")
+        """The partitions of the national table that can hold some rows; no others are listed."""
+        folder = f"case_group={case_type if case_type in CASE_TYPES else 'other'}"
+        if country is not None:
+            folder += f"/bucket={zlib.crc32(country.encode()) % self.layout.buckets}"
+        periods = F.lit(True)
         if start is not None:
-            wanted &= F.col("period") >= F.trunc(F.lit(start), self.period).cast("string")
+            periods &= F.col("period") >= F.trunc(F.lit(start), self.layout.period).cast("string")
         if end is not None:
-            wanted &= F.col("period") <= end.isoformat()
-        return self.national_daily.read(wanted)
+            periods &= F.col("period") <= end.isoformat()
+        return self.national_daily.read(folder, periods)
 
     @property
     def enriched_cases(self) -> Table:
@@ -112,8 +148,10 @@ class Warehouse:
         return Collection(self.spark, self.path(collection), schema, id_column)
 
     def _by_period(self) -> dict[str, str]:
-        return {"period": f"coalesce(string(trunc(date, '{self.period}')), 'undated')"}
+        return {"period": f"coalesce(string(trunc(date, '{self.layout.period}')), 'undated')"}
+
+    def _by_bucket(self, key: str) -> dict[str, str]:
+        return {"bucket": f"string(crc32(coalesce({key}, '')) % {self.layout.buckets})"}
 
     def _bucketed(self, name: str, schema: str, key: str) -> Table:
-        by_key = {"bucket": f"string(pmod(xxhash64({key}), {self.buckets}))"}
-        return Table(self.spark, self.path(name), schema, by_key)
+        return Table(self.spark, self.path(name), schema, self._by_bucket(key))

@@ -55,4 +55,4 @@ def sources(spark, awkward_dir) -> RawSources:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
+    return Warehouse(spark, str(tmp_path / "warehouse"))

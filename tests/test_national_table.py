@@ -11,17 +11,15 @@ from epitide.plans.national import build_national, lookup_series, refresh_nation
 from epitide.plans.waves import build_flags, build_waves, refresh_waves
 from epitide.queries.national import CORRECTED_NATIONAL_DAILY_SQL, NATIONAL_DAILY_SQL
 from epitide.queries.waves import CORRECTED_WAVES_SQL
-from epitide.sources import RawSources, Warehouse, files
+from epitide.sources import Layout, RawSources, Warehouse, files
 from epitide.sources.tables import Table, TableNotReady
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import change, day, frame, report, write_sources
 from tests.faults import data_files, stops_at
 
-AUTUMN, WINTER = "case_group=Confirmed/period=2022-10-01", "case_group=Confirmed/period=2023-01-01"
-
 
 @pytest.fixture
-def two_quarters(spark, tmp_path, warehouse) -> RawSources:
+def two_years(spark, tmp_path, warehouse) -> RawSources:
     reports = [report("A", 0, 1, 1), report("A", 0, 2, 2, fips="1"), report("A", 60, 5, 2)]
     sources = RawSources(spark, write_sources(tmp_path / "raw", case_reports=reports))
     assert build_national(sources, warehouse) == (3, 2)
@@ -48,7 +46,7 @@ def test_every_file_is_sorted_for_lookups_also_after_a_refresh(spark, sources, w
 
 @pytest.mark.parametrize("period", ["week", "year"])
 def test_lookups_find_their_days_under_any_period(spark, sources, tmp_path, period):
-    warehouse = Warehouse(spark, str(tmp_path), period=period)
+    warehouse = Warehouse(spark, str(tmp_path), Layout(period, buckets=3))
     build_national(sources, warehouse)
     new_year = datetime.date(2023, 1, 1)
     for case_type, start, end in ("Deaths", new_year, None), ("", day(3), new_year):
@@ -73,19 +71,19 @@ def test_order_batching_and_redelivery_of_changes_do_not_matter(sources, warehou
     assert_matches_sql(stored.read(), sources.folder, CORRECTED_NATIONAL_DAILY_SQL)
 
 
-def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, two_quarters, warehouse):
+def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, two_years, warehouse):
     before = data_files(warehouse.national_daily.path)
     changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 0, 10, 10))])
-    refresh_national(two_quarters, warehouse, changes)
+    refresh_national(two_years, warehouse, changes)
 
     assert totals(warehouse) == [(day(0), 12), (day(60), 5)]
     changed = before ^ data_files(warehouse.national_daily.path)
-    assert {str(path.parent) for path in changed} == {AUTUMN}
+    assert {path.parent.name for path in changed} == {"period=2022-01-01"}
 
 
-def test_a_partition_can_be_emptied_and_filled_again(spark, two_quarters, warehouse):
+def test_a_partition_can_be_emptied_and_filled_again(spark, two_years, warehouse):
     def apply(*changes):
-        refresh_national(two_quarters, warehouse, frame(spark, "report_changes", changes))
+        refresh_national(two_years, warehouse, frame(spark, "report_changes", changes))
         return totals(warehouse)
 
     assert apply(change(5, "delete", report("A", 60))) == [(day(0), 3)]
@@ -98,40 +96,55 @@ def test_a_partition_can_be_emptied_and_filled_again(spark, two_quarters, wareho
     [(files, "write_text", False), (Table, "_write", False), (Table, "_write", True)],
     ids=["while staging", "before publishing", "after publishing"],
 )
-def test_a_stopped_refresh_can_be_rerun(spark, two_quarters, warehouse, owner, step, after):
+def test_a_stopped_refresh_can_be_rerun(spark, two_years, warehouse, owner, step, after):
     rows = [change(1, "upsert", report("A", 1, 4)), change(2, "delete", report("A", 60))]
     changes = frame(spark, "report_changes", rows)
     with stops_at(owner, step, after=after):
-        refresh_national(two_quarters, warehouse, changes)
-    refresh_national(two_quarters, warehouse, changes)
+        refresh_national(two_years, warehouse, changes)
+    refresh_national(two_years, warehouse, changes)
     assert totals(warehouse) == [(day(0), 3), (day(1), 4)]
 
 
-def test_a_partition_lost_while_publishing_is_restored(spark, two_quarters, warehouse):
+def test_a_partition_lost_while_publishing_is_restored(spark, two_years, warehouse):
     changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 61, 6))])
     with stops_at(Table, "_write"):
-        refresh_national(two_quarters, warehouse, changes)
-    for path in Path(warehouse.national_daily.path, WINTER).glob("*.parquet"):
+        refresh_national(two_years, warehouse, changes)
+    for path in Path(warehouse.national_daily.path).glob("*/*/period=2023-01-01/*.parquet"):
         path.unlink()
 
     with pytest.raises(TableNotReady):
         warehouse.national_daily.read()
-    refresh_national(two_quarters, warehouse, changes)
+    refresh_national(two_years, warehouse, changes)
     assert totals(warehouse) == [(day(0), 3), (day(60), 5), (day(61), 6)]
 
 
-def test_a_half_written_table_is_neither_read_nor_updated(two_quarters, warehouse):
+def test_a_half_written_table_is_neither_read_nor_updated(two_years, warehouse):
     with stops_at(Table, "_write", after=True):
-        build_national(two_quarters, warehouse)
+        build_national(two_years, warehouse)
     with pytest.raises(TableNotReady):
         lookup_series(warehouse, "A")
     with pytest.raises(TableNotReady):
-        refresh_national(two_quarters, warehouse, two_quarters.read("report_changes"))
+        refresh_national(two_years, warehouse, two_years.read("report_changes"))
 
 
-def test_a_table_is_not_opened_with_another_layout(spark, two_quarters, warehouse):
+def test_a_table_is_not_opened_with_another_layout(spark, two_years, warehouse):
     with pytest.raises(TableNotReady):
-        lookup_series(Warehouse(spark, warehouse.root, period="month"), "A")
+        lookup_series(Warehouse(spark, warehouse.root, Layout("month")), "A")
+
+
+def test_a_warehouse_keeps_the_layout_it_was_created_with(spark, tmp_path):
+    large = Layout.for_size(100 * 2**40)
+    assert large == Layout("month", 100) and Layout.for_size(0) == Layout()
+    Warehouse.open(spark, str(tmp_path), if_new=large)
+    assert Warehouse.open(spark, str(tmp_path), if_new=Layout()).layout == large
+
+
+def test_every_country_is_found_in_its_own_bucket(sources, warehouse):
+    build_national(sources, warehouse)
+    dated = warehouse.national_partitions(CONFIRMED).dropna(subset=["country_region", "date"])
+    for country, days in dated.groupBy("country_region").count().collect():
+        assert lookup_series(warehouse, country).count() == days
+    assert lookup_series(warehouse, "Arvo", "Recovered").isEmpty()
 
 
 def test_a_stopped_wave_refresh_ends_right_and_spares_other_countries(spark, sources, warehouse):

@@ -7,7 +7,7 @@ from epitide import cli
 from epitide.plans import waves as wave_jobs
 from epitide.plans.rebuild import full_rebuild
 from epitide.queries import enrichment, national, quality, rebuild, waves
-from epitide.sources import RawSources, SourceError
+from epitide.sources import Layout, RawSources, SourceError, Warehouse
 from tests.compare import assert_matches_sql
 from tests.datasets import report, write_file
 from tests.faults import data_files, stops_at
@@ -48,6 +48,11 @@ def test_a_rebuild_checks_all_sources_before_it_writes(spark, warehouse, tmp_pat
     assert not Path(warehouse.root).exists()
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), Layout(period="month"))
+
+
 @pytest.fixture
 def run(spark, sources, warehouse, capsys, monkeypatch):
     """Run a command line in the tests' session and return what it printed."""
@@ -55,7 +60,7 @@ def run(spark, sources, warehouse, capsys, monkeypatch):
     folders = ["--source", sources.folder, "--target", warehouse.root]
 
     def run(*arguments):
-        cli.main([*folders, "--buckets", str(warehouse.buckets), *arguments])
+        cli.main([*folders, "--period", "month", *arguments])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return run

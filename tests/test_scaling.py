@@ -64,8 +64,10 @@ def test_each_series_is_fitted_once(spark, sample_dir, plan_of):
 
 def test_a_lookup_prunes_folders_and_pushes_its_filters_down(sources, warehouse, plan_of):
     build_national(sources, warehouse)
-    plan = plan_of(lookup_series(warehouse, "Arvo", start=day(50)), "formatted")
-    assert re.search(r"PartitionFilters: .*= Confirmed.*>= 2023-01-01", plan)
+    lookup = lookup_series(warehouse, "Arvo", start=day(50))
+    plan = plan_of(lookup, "formatted")
+    assert len({path.split("/period=")[0] for path in lookup.inputFiles()}) == 1
+    assert re.search(r"PartitionFilters: .*>= 2023-01-01", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(country_region,Arvo\)", plan)
 
 
