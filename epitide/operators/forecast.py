@@ -98,6 +98,16 @@ def backtest(
     )
 
 
+def accuracy(tested: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame:
+    """Each area's mean absolute errors in a ``backtest``. Below 1, ``relative_error`` says that
+    the model beat repeating the last week; it is null where that was exact."""
+    naive_error = F.abs(F.col("naive_new_cases") - F.col("actual_new_cases"))
+    errors = tested.groupBy(*area).agg(
+        F.avg("abs_error").alias("forecast_error"), F.avg(naive_error).alias("naive_error")
+    )
+    return errors.withColumn("relative_error", F.try_divide("forecast_error", "naive_error"))
+
+
 def _days_ahead(series: DataFrame, horizon: int, weights: Weights | None) -> DataFrame:
     fitted = series.where(F.col("reported_days") >= MIN_REPORTED_DAYS).withColumn(
         "fit", _fit(F.col("counts"), horizon, weights)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.model import DEATHS
-from epitide.operators import exploration, query_log
+from epitide.operators import exploration, query_log, repairs
 from epitide.queries.common import COUNTY_COUNTRY, reports, source
 from epitide.sources import RawSources, catalog
 from epitide.sources.schemas import SOURCES
@@ -159,6 +159,41 @@ def vaccination_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.key_coverage(vaccinations, reports(spark, data_dir), "country_region")
 
 
+def _repairs_sql(rows: str, known: str, key: str, loose: str) -> str:
+    return f"""
+        WITH lost AS (
+            SELECT {key}, {loose} AS loose, count(*) AS lost_rows
+            FROM {rows} ANTI JOIN {known} USING ({key}) WHERE {key} IS NOT NULL GROUP BY ALL)
+        SELECT {key}, lost_rows, count(other) AS candidates,
+               if(candidates = 1, any_value(other), NULL) AS suggestion
+        FROM lost LEFT JOIN (SELECT DISTINCT {key} AS other, {loose} AS loose FROM {known})
+            USING (loose)
+        GROUP BY {key}, lost_rows"""
+
+
+VACCINATION_NAME_REPAIRS_SQL = _repairs_sql(
+    "vaccinations",
+    "case_reports",
+    "country_region",
+    r"lower(strip_accents(regexp_replace(country_region, '[\pZ\s]', '', 'g')))",
+)
+
+
+def vaccination_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccination names that a join would lose, with the spelling that would save them."""
+    return repairs.name_repairs(source(spark, data_dir, "vaccinations"), reports(spark, data_dir))
+
+
+FIPS_REPAIRS_SQL = _repairs_sql(
+    "case_reports", "demographics", "fips", "ltrim(if(fips LIKE '%.0', fips[:-3], fips), '0')"
+)
+
+
+def fips_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county codes that miss the census, with the format in which they would match."""
+    return repairs.fips_repairs(reports(spark, data_dir), source(spark, data_dir, "demographics"))
+
+
 _CASE_STATEMENTS = """
     SELECT *, CASE WHEN regexp_matches(query_text, 'national.daily.cases', 'is') THEN 'rollup'
                    WHEN regexp_matches(query_text, 'group by date', 'is')

@@ -33,6 +33,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(forecast.histories(daily(spark, data_dir)))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the model's error on held-out days relative to repeating the last week."""
+    return forecast.accuracy(forecast_backtest(spark, data_dir))
+
+
 def _country_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.country_features(coded_daily(spark, data_dir), RawSources(spark, data_dir))
 

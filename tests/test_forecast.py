@@ -10,7 +10,7 @@ from epitide.plans.models import build_forecasts
 from epitide.queries import models
 from epitide.queries.common import series_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import daily_counts, day
+from tests.datasets import daily_counts, day, report, write_sources
 
 WEEKLY = [3, 1, 0, -1, -2, -5, 4]
 GRID = [
@@ -169,3 +169,17 @@ def test_backtest_query_fits_every_countrys_own_training_days(spark, sample_dir)
         assert [row["actual_new_cases"] for row in rows] == values[-14:]
         assert [row["forecast_new_cases"] for row in rows] == pytest.approx(path, abs=0.501)
         assert rows[0]["fit_rmse"] == pytest.approx(rmse, rel=1e-6, abs=1e-6)
+
+
+def test_on_held_out_days_the_model_beats_a_repeat_that_misses_the_trend(spark, tmp_path):
+    series = {"Rising": planted(42), "Steady": [5] * 42}
+    reports = [
+        report(country, offset, difference=count)
+        for country, counts in series.items()
+        for offset, count in enumerate(counts)
+    ]
+    data_dir = write_sources(tmp_path, case_reports=[*reports, report(None, 3), report("X", None)])
+    assert rows_of(models.forecast_accuracy(spark, data_dir)) == [
+        ("Rising", 0, 21, 0),
+        ("Steady", 0, 0, None),
+    ]

@@ -60,6 +60,8 @@ STATED_IN_SQL = {
     exploration.fips_match_counts: exploration.FIPS_MATCH_COUNTS_SQL,
     exploration.fips_key_samples: exploration.FIPS_KEY_SAMPLES_SQL,
     exploration.vaccination_name_coverage: exploration.VACCINATION_NAME_COVERAGE_SQL,
+    exploration.vaccination_name_repairs: exploration.VACCINATION_NAME_REPAIRS_SQL,
+    exploration.fips_repairs: exploration.FIPS_REPAIRS_SQL,
     exploration.query_log_search: exploration.QUERY_LOG_SEARCH_SQL,
     exploration.query_cost_comparison: exploration.QUERY_COST_COMPARISON_SQL,
     quality.null_counts: quality.NULL_COUNTS_SQL,
