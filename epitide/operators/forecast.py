@@ -16,7 +16,6 @@ from epitide.functions import holt_winters
 from epitide.functions.holt_winters import PERIOD
 from epitide.model import COUNTRY, HORIZON
 from epitide.operators.series import regular_series
-from epitide.session import task_count
 
 MIN_REPORTED_DAYS = 2 * PERIOD
 FIT_COLUMNS = ("alpha", "beta", "gamma", "fit_rmse")
@@ -34,10 +33,9 @@ class Weights(NamedTuple):
 
 def histories(daily: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame:
     """One row per area with its gap-free daily ``counts`` and which days were ``reported``."""
-    spread = daily.repartition(task_count(daily.sparkSession), *area)
     days = F.sort_array(F.collect_list(F.struct("date", "new_cases", "reported")))
     return (
-        regular_series(spread, area)
+        regular_series(daily, area)
         .groupBy(*area)
         .agg(
             F.max("date").alias("last_date"),
@@ -109,9 +107,10 @@ def accuracy(tested: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame:
 
 
 def _days_ahead(series: DataFrame, horizon: int, weights: Weights | None) -> DataFrame:
-    fitted = series.where(F.col("reported_days") >= MIN_REPORTED_DAYS).withColumn(
-        "fit", _fit(F.col("counts"), horizon, weights)
-    )
+    long_enough = series.where(F.col("reported_days") >= MIN_REPORTED_DAYS)
+    # A packed series is few bytes but much work, so they are dealt out evenly to all cores.
+    dealt = long_enough.repartition(series.sparkSession.sparkContext.defaultParallelism)
+    fitted = dealt.withColumn("fit", _fit(F.col("counts"), horizon, weights))
     steps = fitted.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     cases = F.bround(F.greatest(F.get("fit.path", "step"), F.lit(0.0))).cast("bigint")
     return steps.select(

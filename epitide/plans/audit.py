@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from epitide.model import COUNTY
 from epitide.operators import exploration, quality
 from epitide.operators.rollup import daily_totals
-from epitide.session import cached, run_together
+from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 SCORECARD = "audit"
 
@@ -33,8 +34,8 @@ def audit_sources(sources: RawSources, warehouse: Warehouse) -> DataFrame:
     sources.check("case_reports", "demographics", "vaccinations")
     reports = sources.read("case_reports")
     with (
-        cached(daily_totals(reports).drop("new_cases")) as daily,
-        cached(quality.quality_counters(reports, COUNTY)) as counters,
+        materialized(daily_totals(reports).drop("new_cases"), "daily") as daily,
+        materialized(quality.quality_counters(reports, COUNTY), "counters") as counters,
     ):
         lost = exploration.unmatched_keys(sources.read("vaccinations"), counters, "country_region")
         duplicates, decreases, gaps, lost_names, _ = run_together(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from epitide.operators import documents, validation
 from epitide.operators.documents import FORM, KINDS, POST
 from epitide.operators.exploration import row_counts
-from epitide.session import cached, run_together
+from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def set_up_collections(
 
 def ingest_posts(requests: DataFrame, warehouse: Warehouse) -> None:
     """Append each valid post to its collection, and set the others aside with their faults."""
-    with cached(validation.validate_posts(requests)) as posts:
+    with materialized(validation.validate_posts(requests), "posts") as posts:
         first, last = posts.agg(F.min("request_id"), F.max("request_id")).first()
         if first is None:
             return

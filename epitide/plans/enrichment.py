@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from epitide.operators import enrichment
 from epitide.operators.profile import AlertThresholds, Profile
 from epitide.operators.rollup import confirmed_daily, national_daily
-from epitide.session import cached, run_together
+from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,8 @@ def build_eda_report(
 def _report_match(
     enriched: DataFrame, sources: RawSources, warehouse: Warehouse, folder: str
 ) -> None:
-    with cached(enrichment.match_counts(enriched, sources.read("geo_index"))) as counts:
+    by_country = enrichment.match_counts(enriched, sources.read("geo_index"))
+    with materialized(by_country, "match-counts") as counts:
         unmatched = enrichment.unenriched_countries(counts)
         rate, _ = run_together(
             warehouse.spark,

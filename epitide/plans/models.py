@@ -9,8 +9,8 @@ from epitide.operators import forecast, outcomes
 from epitide.operators.clusters import cluster_areas
 from epitide.operators.rollup import daily_totals
 from epitide.plans.enrichment import figures_by_code
-from epitide.session import cached
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 
 def build_forecasts(
@@ -44,7 +44,8 @@ def build_clusters(
 def _build_forecasts(
     daily: DataFrame, warehouse: Warehouse, horizon: int, area: Sequence[str], name: str
 ) -> DataFrame:
-    with cached(forecast.histories(daily, area)) as series:
+    HORIZON.check(horizon)
+    with materialized(forecast.histories(daily, area), "histories") as series:
         forecasts = warehouse.save(name, forecast.forecast_cases(series, horizon, area))
         warehouse.save(f"findings/skipped_{name}", forecast.short_histories(series, area))
     return forecasts

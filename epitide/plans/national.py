@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from epitide.model import CONFIRMED
 from epitide.operators import corrections, rollup, series
-from epitide.session import cached, run_together
+from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def refresh_national(
     may therefore come in any order, in any batches and any number of times.
     """
     warehouse.corrections.add(changes)
-    with cached(corrections.touched_groups(changes)) as groups:
+    with materialized(corrections.touched_groups(changes), "groups") as groups:
         reports, received = sources.read("case_reports"), warehouse.corrections.read()
         rows = corrections.corrected_groups(reports, received, groups)
         warehouse.national_daily.replace_groups(groups, rows, update_id)

@@ -6,8 +6,8 @@ from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators.rollup import series_rows
 from epitide.operators.waves import detect_waves, trend_flags
 from epitide.plans.national import refresh_national
-from epitide.session import cached, run_together
 from epitide.sources import RawSources, Warehouse
+from epitide.sources.files import materialized
 
 
 def build_flags(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -25,14 +25,16 @@ def redo_countries(warehouse: Warehouse, changed: DataFrame, update_id: str | No
 
     One old figure can move, split or renumber all later waves, so a country is redone whole.
     """
-    with cached(series_rows(changed, CONFIRMED).select(*COUNTRY).distinct()) as countries:
-        daily = warehouse.national_partitions(CONFIRMED).join(countries, [*COUNTRY], "left_semi")
-        with cached(trend_flags(daily)) as flags:
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.trend_flags.replace_groups(countries, flags, update_id),
-                lambda: warehouse.waves.replace_groups(countries, detect_waves(flags), update_id),
-            )
+    touched = series_rows(changed, CONFIRMED).select(*COUNTRY).distinct()
+    with materialized(touched, "countries") as countries:
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return rows.join(countries, [*COUNTRY], "left_semi")
+
+        flags = trend_flags(theirs(warehouse.national_partitions(CONFIRMED)))
+        warehouse.trend_flags.replace_groups(countries, flags, update_id)
+        waves = detect_waves(theirs(warehouse.trend_flags.read()))
+        warehouse.waves.replace_groups(countries, waves, update_id)
 
 
 def refresh_waves(sources: RawSources, warehouse: Warehouse, changes: DataFrame) -> None:

@@ -1,11 +1,10 @@
 """Creating a Spark session and sharing it between the steps of a job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str = "epitide") -> SparkSession:
@@ -19,21 +18,11 @@ def get_session(app_name: str = "epitide") -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a CPU-bound stage, which Spark would otherwise size by its few bytes."""
+    """The number of tasks that the session spreads a large stage over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Lost partitions are recomputed from lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order.
 

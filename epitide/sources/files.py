@@ -3,6 +3,8 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,11 @@ class WorkFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
 
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Write a frame to the folder and return it as stored."""
+        frame.write.parquet(self.path)
+        return self._spark.read.schema(frame.schema).parquet(self.path)
+
     def discard(self) -> None:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
@@ -89,7 +96,14 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into a scratch table, which outlives any executor."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label).path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return scratch_folder(frame.sparkSession, label).store(frame)
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the table is removed."""
+    folder = scratch_folder(frame.sparkSession, label)
+    try:
+        yield folder.store(frame)
+    finally:
+        folder.discard()

@@ -17,9 +17,8 @@ from epitide.plans.documents import ingest_posts
 from epitide.plans.enrichment import figures_by_code
 from epitide.plans.national import refresh_national
 from epitide.plans.waves import redo_countries
-from epitide.session import cached
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialize
+from epitide.sources.files import materialize, materialized
 from epitide.sources.tables import Table
 from epitide.streaming.arrivals import for_each_batch
 
@@ -38,7 +37,7 @@ def stream_national_daily(
         table.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
-        with cached(rollup.national_parts(batch)) as added:
+        with materialized(rollup.national_parts(batch), "batch") as added:
             national.update(added, lambda stored: stored.unionByName(added), update_id)
             if with_waves:
                 redo_countries(warehouse, added, update_id)
@@ -115,7 +114,7 @@ def _upserts(table: Table, summarize: Step, combine: Step) -> Callable[[DataFram
     table.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
-        with cached(summarize(batch)) as new:
+        with materialized(summarize(batch), "batch") as new:
             table.update(new, lambda old: combine(old.select(*new.columns).union(new)), update_id)
 
     return apply

@@ -44,7 +44,7 @@ def test_joins_are_equi_joins_and_run_without_python(spark, sample_dir, plan_of,
 
 @pytest.mark.parametrize(
     "query",
-    [series.rolling_average, series.peak_days, waves.top_waves, models.forecast_backtest],
+    [series.rolling_average, series.peak_days, series.regular_daily_series, waves.top_waves],
 )
 def test_series_work_takes_one_shuffle_after_the_rollup(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
