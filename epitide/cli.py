@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from epitide.model import CLUSTERS, CONFIRMED, HORIZON, WINDOW, Parameter
 from epitide.operators import rollup, series
-from epitide.plans import audit, documents, enrichment, models, national, rebuild, waves
+from epitide.plans import audit, documents, enrichment, models, national, rebuild, refresh, waves
 from epitide.session import get_session
 from epitide.sources import RawSources, SourceError, Warehouse, catalog, json_lines
 from epitide.sources.tables import TableNotReady
@@ -46,8 +46,7 @@ def _national(sources: RawSources, warehouse: Warehouse, options: Options) -> No
 def _refresh(sources: RawSources, warehouse: Warehouse, _: Options) -> None:
     """Apply report_changes to the national table, and to the waves if there are any."""
     sources.check("case_reports", "report_changes")
-    refresh = waves.refresh_waves if warehouse.waves.exists() else national.refresh_national
-    refresh(sources, warehouse, sources.read("report_changes"))
+    refresh.apply_corrections(sources, warehouse, sources.read("report_changes"))
 
 
 def _audit(sources: RawSources, warehouse: Warehouse, _: Options) -> DataFrame:
@@ -122,7 +121,7 @@ def _stream(sources: RawSources, warehouse: Warehouse, options: Options) -> None
     rows = read_arrivals(warehouse.spark, options.arrivals, source, options.files_per_batch)
     starters = {
         "national": lambda: jobs.stream_national_daily(rows, warehouse, every),
-        "waves": lambda: jobs.stream_national_daily(rows, warehouse, every, with_waves=True),
+        "waves": lambda: jobs.stream_waves(rows, warehouse, every),
         "enriched": lambda: jobs.stream_enriched_cases(rows, sources, warehouse, every),
         "quality": lambda: jobs.stream_quality_counters(rows, warehouse, every),
         "corrections": lambda: jobs.stream_corrections(rows, sources, warehouse, every),

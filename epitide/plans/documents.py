@@ -49,8 +49,13 @@ def set_up_collections(
 
 
 def ingest_posts(requests: DataFrame, warehouse: Warehouse) -> None:
+    """Validate and store the documents posted among some requests."""
+    store_posts(validation.validate_posts(requests), warehouse)
+
+
+def store_posts(validated: DataFrame, warehouse: Warehouse) -> None:
     """Append each valid post to its collection, and set the others aside with their faults."""
-    with materialized(validation.validate_posts(requests), "posts") as posts:
+    with materialized(validated, "posts") as posts:
         first, last = posts.agg(F.min("request_id"), F.max("request_id")).first()
         if first is None:
             return
@@ -68,7 +73,7 @@ def ingest_posts(requests: DataFrame, warehouse: Warehouse) -> None:
         run_together(warehouse.spark, reject, *(partial(accept, name) for name in KINDS))
 
 
-def stored_posts(warehouse: Warehouse, collection: str) -> DataFrame:
+def read_posted(warehouse: Warehouse, collection: str) -> DataFrame:
     """The posted documents of a collection, with their ids and the requests they came from."""
     posted = warehouse.documents(collection).read().where(F.col("origin") == POST)
     return posted.select(F.col("origin_no").alias("request_id"), "*").drop("origin", "origin_no")

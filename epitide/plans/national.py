@@ -1,4 +1,4 @@
-"""Building, correcting and reading the stored national daily table."""
+"""Building and reading the stored national daily table."""
 
 import datetime
 import logging
@@ -10,7 +10,6 @@ from epitide.model import CONFIRMED
 from epitide.operators import corrections, rollup, series
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +20,7 @@ class BuildCounts(NamedTuple):
 
 
 def build_national(sources: RawSources, warehouse: Warehouse) -> BuildCounts:
-    """Replace the national table with a full rollup, keeping the corrections received so far."""
+    """Replace the national table with a full rollup, keeping the corrections applied so far."""
     sources.check("case_reports")
     reports = sources.read("case_reports")
     if warehouse.corrections.is_ready():
@@ -34,21 +33,6 @@ def build_national(sources: RawSources, warehouse: Warehouse) -> BuildCounts:
     return counts
 
 
-def refresh_national(
-    sources: RawSources, warehouse: Warehouse, changes: DataFrame, update_id: str | None = None
-) -> None:
-    """Recompute just the national rows that a batch of changes touches.
-
-    The rows are recomputed from the reports and from all corrections received so far. Changes
-    may therefore come in any order, in any batches and any number of times.
-    """
-    warehouse.corrections.add(changes)
-    with materialized(corrections.touched_groups(changes), "groups") as groups:
-        reports, received = sources.read("case_reports"), warehouse.corrections.read()
-        rows = corrections.corrected_groups(reports, received, groups)
-        warehouse.national_daily.replace_groups(groups, rows, update_id)
-
-
 def lookup_series(
     warehouse: Warehouse,
     country: str,

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame
 from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators.rollup import series_rows
 from epitide.operators.waves import detect_waves, trend_flags
-from epitide.plans.national import refresh_national
-from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
+from epitide.sources import Warehouse
 
 
 def build_flags(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -20,24 +18,22 @@ def build_waves(warehouse: Warehouse) -> DataFrame:
     return warehouse.waves.replace(detect_waves(warehouse.trend_flags.read()))
 
 
-def redo_countries(warehouse: Warehouse, changed: DataFrame, update_id: str | None = None) -> None:
-    """Redo the flags and waves of the countries that have confirmed rows in ``changed``.
+def redo_countries(warehouse: Warehouse, changed: DataFrame) -> None:
+    """Redo any stored flags and waves of the countries with confirmed rows in ``changed``.
 
     One old figure can move, split or renumber all later waves, so a country is redone whole.
     """
-    touched = series_rows(changed, CONFIRMED).select(*COUNTRY).distinct()
-    with materialized(touched, "countries") as countries:
+    countries = series_rows(changed, CONFIRMED).select(*COUNTRY).distinct()
 
-        def theirs(rows: DataFrame) -> DataFrame:
-            return rows.join(countries, [*COUNTRY], "left_semi")
+    def theirs(rows: DataFrame) -> DataFrame:
+        return rows.join(countries, [*COUNTRY], "left_semi")
 
-        flags = trend_flags(theirs(warehouse.national_partitions(CONFIRMED)))
-        warehouse.trend_flags.replace_groups(countries, flags, update_id)
-        waves = detect_waves(theirs(warehouse.trend_flags.read()))
-        warehouse.waves.replace_groups(countries, waves, update_id)
+    def new_flags() -> DataFrame:
+        return trend_flags(theirs(warehouse.national_partitions(CONFIRMED)))
 
-
-def refresh_waves(sources: RawSources, warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply changes to the national table, then to the flags and waves that depend on it."""
-    refresh_national(sources, warehouse, changes)
-    redo_countries(warehouse, changes)
+    has_flags = warehouse.trend_flags.exists()
+    if has_flags:
+        warehouse.trend_flags.replace_groups(countries, new_flags())
+    if warehouse.waves.exists():
+        flags = theirs(warehouse.trend_flags.read()) if has_flags else new_flags()
+        warehouse.waves.replace_groups(countries, detect_waves(flags))

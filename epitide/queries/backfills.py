@@ -39,7 +39,7 @@ def waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's waves, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
     reports = read_backlog(sources, "case_reports").where(F.col("case_type") == CONFIRMED)
-    jobs.stream_national_daily(reports, warehouse, with_waves=True).awaitTermination()
+    jobs.stream_waves(reports, warehouse).awaitTermination()
     return warehouse.waves.read()
 
 

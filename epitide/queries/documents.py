@@ -80,7 +80,7 @@ def _ingest(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
     jobs.copy_collection(sources, warehouse, collection)
     posts = sources.read("api_requests").where(F.col("endpoint") == collection)
     jobs.ingest_posts(posts, warehouse)
-    return jobs.stored_posts(warehouse, collection)
+    return jobs.read_posted(warehouse, collection)
 
 
 POSTED_ANNOTATIONS_SQL = f"""

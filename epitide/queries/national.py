@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import corrections, rollup
-from epitide.plans.national import build_national, lookup_series, refresh_national
+from epitide.plans.national import build_national, lookup_series
+from epitide.plans.refresh import apply_corrections
 from epitide.queries.common import (
     CONFIRMED_SERIES_SQL,
     coded_daily,
@@ -40,7 +41,7 @@ def national_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, warehouse = workspace(spark, data_dir)
     sources.check("report_changes")
     build_national(sources, warehouse)
-    refresh_national(sources, warehouse, sources.read("report_changes"))
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
     return warehouse.national_daily.read()
 
 

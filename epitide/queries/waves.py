@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from epitide.model import CONFIRMED, COUNTY
 from epitide.operators import notes, rollup, waves
 from epitide.plans.national import build_national
-from epitide.plans.waves import build_flags, build_waves, refresh_waves
+from epitide.plans.refresh import apply_corrections
+from epitide.plans.waves import build_flags, build_waves
 from epitide.queries.common import (
     daily,
     reports,
@@ -102,7 +103,7 @@ def waves_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     build_national(sources, warehouse)
     build_flags(warehouse.national_partitions(CONFIRMED), warehouse)
     build_waves(warehouse)
-    refresh_waves(sources, warehouse, sources.read("report_changes"))
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
     return warehouse.waves.read()
 
 

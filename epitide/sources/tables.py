@@ -66,11 +66,9 @@ class Table:
         self._record_layout()
         return self.read()
 
-    def replace_groups(
-        self, groups: DataFrame, rows: DataFrame, update_id: str | None = None
-    ) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that belong to one of ``groups``."""
-        self.update(groups, lambda old: not_matching(old, groups).unionByName(rows), update_id)
+        self.update(groups, lambda old: not_matching(old, groups).unionByName(rows))
 
     def update(
         self,
@@ -181,17 +179,23 @@ class Collection:
             return _empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def add(self, records: DataFrame, among: Column | None = None) -> None:
-        """Append the records whose id is not stored, so a stopped append can simply be repeated.
+    def absent(self, records: DataFrame, among: Column | None = None) -> DataFrame:
+        """The records whose id is not stored, in the collection's columns.
 
         ``among`` is a condition that any stored copy of the records must meet. It lets the scan
         for their ids skip most of a large collection.
         """
         stored = self.read()
         known = stored if among is None else stored.where(among)
-        absent = records.join(known.select(self.id_column), self.id_column, "left_anti")
-        conformed = stored.limit(0).unionByName(absent, allowMissingColumns=True)
-        conformed.select(*stored.columns).write.mode("append").parquet(self.path)
+        new = records.join(known.select(self.id_column), self.id_column, "left_anti")
+        return stored.limit(0).unionByName(new, allowMissingColumns=True).select(*stored.columns)
+
+    def append(self, absent: DataFrame) -> None:
+        absent.write.mode("append").parquet(self.path)
+
+    def add(self, records: DataFrame, among: Column | None = None) -> None:
+        """Append the ``absent`` records, so that a stopped load can simply be repeated."""
+        self.append(self.absent(records, among))
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

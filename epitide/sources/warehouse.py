@@ -132,7 +132,7 @@ class Warehouse:
 
     @property
     def corrections(self) -> Collection:
-        """The corrections received so far; the raw reports themselves are never altered."""
+        """The corrections applied so far; the raw reports themselves are never altered."""
         schema = schemas.SOURCES["report_changes"]
         return Collection(self.spark, self.path("corrections"), schema, "change_id")
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY
-from epitide.operators import enrichment, quality, rollup
-from epitide.plans.documents import ingest_posts
+from epitide.operators import enrichment, quality, rollup, validation
+from epitide.plans.documents import store_posts
 from epitide.plans.enrichment import figures_by_code
-from epitide.plans.national import refresh_national
-from epitide.plans.waves import redo_countries
+from epitide.plans.refresh import apply_corrections
+from epitide.plans.waves import build_flags, build_waves, redo_countries
 from epitide.sources import RawSources, Warehouse
 from epitide.sources.files import materialize, materialized
 from epitide.sources.tables import Table
@@ -29,29 +29,39 @@ _ROLLUP_INPUT = (*NATIONAL_KEY, "iso3166_1", "cases", "difference")
 
 
 def stream_national_daily(
-    reports: DataFrame, warehouse: Warehouse, every: str | None = None, with_waves: bool = False
+    reports: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving reports to the national table, and optionally redo the waves they touch."""
+    """Add arriving reports to the national table, and redo any stored waves that they touch."""
     national = warehouse.national_daily
-    for table in (national, warehouse.trend_flags, warehouse.waves) if with_waves else (national,):
-        table.create_if_absent()
+    national.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
         with materialized(rollup.national_parts(batch), "batch") as added:
             national.update(added, lambda stored: stored.unionByName(added), update_id)
-            if with_waves:
-                redo_countries(warehouse, added, update_id)
+            redo_countries(warehouse, added)
 
     return for_each_batch(reports.select(*_ROLLUP_INPUT), warehouse, "national_daily", apply, every)
 
 
+def stream_waves(
+    reports: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """``stream_national_daily``, after making sure that there are waves to keep current."""
+    if not warehouse.national_daily.exists():
+        warehouse.waves.create_if_absent()
+    elif not warehouse.waves.exists():
+        build_flags(warehouse.national_partitions(CONFIRMED), warehouse)
+        build_waves(warehouse)
+    return stream_national_daily(reports, warehouse, every)
+
+
 def stream_corrections(
     changes: DataFrame, sources: RawSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Apply arriving corrections to a national table that was built from ``sources``."""
 
-    def apply(batch: DataFrame, update_id: str) -> None:
-        refresh_national(sources, warehouse, batch, update_id)
+    def apply(batch: DataFrame, _update_id: str) -> None:
+        apply_corrections(sources, warehouse, batch)
 
     return for_each_batch(changes, warehouse, "corrections", apply, every)
 
@@ -103,10 +113,11 @@ def stream_posts(
     requests: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Store each arriving post in its collection or among the rejects. Ids make replays safe."""
-    posts = requests.select("request_id", "received_at", "endpoint", "body")
-    return for_each_batch(
-        posts, warehouse, "posts", lambda batch, _: ingest_posts(batch, warehouse), every
-    )
+
+    def apply(batch: DataFrame, _update_id: str) -> None:
+        store_posts(batch, warehouse)
+
+    return for_each_batch(validation.validate_posts(requests), warehouse, "posts", apply, every)
 
 
 def _upserts(table: Table, summarize: Step, combine: Step) -> Callable[[DataFrame, str], None]:

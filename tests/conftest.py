@@ -2,7 +2,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from epitide.sources import RawSources, Warehouse
@@ -14,6 +13,10 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
@@ -21,8 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC and with daylight saving, to expose any dependence on the time zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    builder = SparkSession.builder.master("local[*]")
-    session = builder.config(conf=SparkConf().setAll(list(settings.items()))).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -98,13 +98,13 @@ _COUNTRIES = {
     "Arvo": ["AR"],
     None: ["KK", None],
 }
-_TEXTS = ["Peak.", "peak. ", "", " ", '100% of %s\n"all"\r \\', "\U0001f600", "long " * 4000]
+_TEXTS = ["Peak.", "peak. ", "", " ", '100% of %s\n"all"\r\u2028\\', "\U0001f600", "long " * 4000]
 _DAY_TEXTS = [
     *(day(offset).isoformat() for offset in (-400, 0, 10, 35, 36, 70, 99, 500)),
     *("0001-01-01", "9999-12-31", "0000-01-01", "2023-02-29", "2023-1-05", "2023-01-05\n"),
-    *("2023", "", "２０２３-01-05"),
+    *("2023", "", "\uff12\uff10\uff12\uff13-01-05"),
 ]
-_WINDOW_TEXTS = [None, None, "1", "3", "007", "30", "0", "31", "+7", "7 ", ".5", "٣", "9" * 20]
+_WINDOW_TEXTS = [None, None, "1", "3", "007", "30", "0", "31", "+7", "7 ", ".5", "\u0663", "9" * 20]
 _UNITS = [(None, None), ("", "01003"), ("North", "1003"), ("North", None), ("South", "02001")]
 
 

@@ -63,10 +63,13 @@ def test_clusters_are_settled_and_as_tight_as_many_restarts(spark, request, data
     assert_good_clustering(scaled(result), result["cluster"].to_numpy(), 4)
 
 
-def test_the_sweep_reports_the_inertia_of_each_count(spark, larger_dir):
-    features = run_sql(larger_dir, enrichment.OUTCOME_FEATURES_SQL).sort_by("country_region")
-    swept = models.cluster_count_sweep(spark, larger_dir).toPandas().sort_values("country_region")
-    assert set(swept["n_clusters"]) == set(range(2, 11))
+@pytest.mark.parametrize("data", ["larger_dir", "awkward_dir"])
+def test_the_sweep_reports_the_inertia_of_each_count(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    features = run_sql(data_dir, enrichment.OUTCOME_FEATURES_SQL).sort_by("country_region")
+    swept = models.cluster_count_sweep(spark, data_dir).toPandas().sort_values("country_region")
+    distinct = len(np.unique(scaled(features), axis=0))
+    assert set(swept["n_clusters"]) == set(range(2, min(distinct, 10) + 1))
     for count, rows in swept.groupby("n_clusters"):
         labels = rows["cluster"].to_numpy()
         assert_good_clustering(scaled(features), labels, count)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitide.model import CONFIRMED
-from epitide.plans.national import build_national, lookup_series, refresh_national
-from epitide.plans.waves import build_flags, build_waves, refresh_waves
+from epitide.plans.national import build_national, lookup_series
+from epitide.plans.refresh import apply_corrections
+from epitide.plans.waves import build_flags, build_waves
 from epitide.queries.national import CORRECTED_NATIONAL_DAILY_SQL, NATIONAL_DAILY_SQL
 from epitide.queries.waves import CORRECTED_WAVES_SQL
 from epitide.sources import Layout, RawSources, Warehouse, files
@@ -37,7 +38,7 @@ def test_a_second_build_leaves_the_same_table(sources, warehouse):
 
 def test_every_file_is_sorted_for_lookups_also_after_a_refresh(spark, sources, warehouse):
     build_national(sources, warehouse)
-    refresh_national(sources, warehouse, sources.read("report_changes"))
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
     table = warehouse.national_daily
     for path in table.read().inputFiles():
         keys = spark.read.parquet(path).select(*table.sort_by).dropna().collect()
@@ -63,7 +64,7 @@ def test_order_batching_and_redelivery_of_changes_do_not_matter(sources, warehou
     changes = sources.read("report_changes")
     later = F.col("change_id") > 100
     for batch in later, ~later, F.col("change_id") < 50:
-        refresh_national(sources, warehouse, changes.where(batch))
+        apply_corrections(sources, warehouse, changes.where(batch))
     stored = warehouse.national_daily
     assert_matches_sql(stored.read(), sources.folder, CORRECTED_NATIONAL_DAILY_SQL)
 
@@ -74,16 +75,19 @@ def test_order_batching_and_redelivery_of_changes_do_not_matter(sources, warehou
 def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, two_years, warehouse):
     before = data_files(warehouse.national_daily.path)
     changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 0, 10, 10))])
-    refresh_national(two_years, warehouse, changes)
+    apply_corrections(two_years, warehouse, changes)
 
     assert totals(warehouse) == [(day(0), 12), (day(60), 5)]
-    changed = before ^ data_files(warehouse.national_daily.path)
-    assert {path.parent.name for path in changed} == {"period=2022-01-01"}
+    after = data_files(warehouse.national_daily.path)
+    assert {path.parent.name for path in before ^ after} == {"period=2022-01-01"}
+
+    apply_corrections(two_years, warehouse, changes)
+    assert data_files(warehouse.national_daily.path) == after
 
 
 def test_a_partition_can_be_emptied_and_filled_again(spark, two_years, warehouse):
     def apply(*changes):
-        refresh_national(two_years, warehouse, frame(spark, "report_changes", changes))
+        apply_corrections(two_years, warehouse, frame(spark, "report_changes", changes))
         return totals(warehouse)
 
     assert apply(change(5, "delete", report("A", 60))) == [(day(0), 3)]
@@ -100,21 +104,21 @@ def test_a_stopped_refresh_can_be_rerun(spark, two_years, warehouse, owner, step
     rows = [change(1, "upsert", report("A", 1, 4)), change(2, "delete", report("A", 60))]
     changes = frame(spark, "report_changes", rows)
     with stops_at(owner, step, after=after):
-        refresh_national(two_years, warehouse, changes)
-    refresh_national(two_years, warehouse, changes)
+        apply_corrections(two_years, warehouse, changes)
+    apply_corrections(two_years, warehouse, changes)
     assert totals(warehouse) == [(day(0), 3), (day(1), 4)]
 
 
 def test_a_partition_lost_while_publishing_is_restored(spark, two_years, warehouse):
     changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 61, 6))])
     with stops_at(Table, "_write"):
-        refresh_national(two_years, warehouse, changes)
+        apply_corrections(two_years, warehouse, changes)
     for path in Path(warehouse.national_daily.path).glob("*/*/period=2023-01-01/*.parquet"):
         path.unlink()
 
     with pytest.raises(TableNotReady):
         warehouse.national_daily.read()
-    refresh_national(two_years, warehouse, changes)
+    apply_corrections(two_years, warehouse, changes)
     assert totals(warehouse) == [(day(0), 3), (day(60), 5), (day(61), 6)]
 
 
@@ -124,7 +128,7 @@ def test_a_half_written_table_is_neither_read_nor_updated(two_years, warehouse):
     with pytest.raises(TableNotReady):
         lookup_series(warehouse, "A")
     with pytest.raises(TableNotReady):
-        refresh_national(two_years, warehouse, two_years.read("report_changes"))
+        apply_corrections(two_years, warehouse, two_years.read("report_changes"))
 
 
 def test_a_table_is_not_opened_with_another_layout(spark, two_years, warehouse):
@@ -152,12 +156,12 @@ def test_a_stopped_wave_refresh_ends_right_and_spares_other_countries(spark, sou
     build_flags(warehouse.national_partitions(CONFIRMED), warehouse)
     build_waves(warehouse)
     with stops_at(Table, "_write", call=2):
-        refresh_waves(sources, warehouse, sources.read("report_changes"))
-    refresh_waves(sources, warehouse, sources.read("report_changes"))
+        apply_corrections(sources, warehouse, sources.read("report_changes"))
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
     assert_matches_sql(warehouse.waves.read(), sources.folder, CORRECTED_WAVES_SQL)
 
     before = data_files(warehouse.trend_flags.path)
     rows = [report("Kelmarra", 3, 1, 1), report("Short", 3, 1, 1, case_type="Deaths")]
     changes = [change(10_000 + number, "upsert", row) for number, row in enumerate(rows)]
-    refresh_waves(sources, warehouse, frame(spark, "report_changes", changes))
+    apply_corrections(sources, warehouse, frame(spark, "report_changes", changes))
     assert len({path.parent for path in before ^ data_files(warehouse.trend_flags.path)}) == 1

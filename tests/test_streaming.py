@@ -25,8 +25,6 @@ def deliver(sources: RawSources, name: str, inbox: Path, third: int) -> None:
 def start_job(table, arrivals, sources, warehouse):
     if table == "enriched_cases":
         return jobs.stream_enriched_cases(arrivals, sources, warehouse)
-    if table == "waves":
-        return jobs.stream_national_daily(arrivals, warehouse, with_waves=True)
     return getattr(jobs, f"stream_{table}")(arrivals, warehouse)
 
 
@@ -66,7 +64,7 @@ def test_corrections_survive_a_stop(spark, sources, warehouse, tmp_path):
     build_national(sources, warehouse)
     for third in range(3):
         deliver(sources, "report_changes", tmp_path / "inbox", third)
-    with stops_at(Collection, "add", call=2, after=True):
+    with stops_at(Collection, "append", call=2):
         catch_up()
     catch_up()
     stored = warehouse.national_daily.read()
