@@ -44,6 +44,15 @@ def best_fit(values, weights):
     return np.sqrt(np.mean(errors**2)), np.maximum(path, 0)
 
 
+def least_rmse_on_grid(values):
+    """The least RMSE of ``best_fit`` over the grid, with all weights smoothed at once."""
+    weights, starts = np.array(GRID).T[:, :, None], np.ones((len(GRID), 1)) * np.eye(9)[:, None]
+    free = smooth(values, weights, 0 * starts)[0][:, :, 0].T
+    responses = smooth(np.zeros(len(values)), weights, starts)[0].swapaxes(0, 1)
+    errors = [y - x @ np.linalg.lstsq(x, y, rcond=1e-10)[0] for x, y in zip(responses, free)]
+    return np.sqrt(np.square(errors).mean(axis=1).min())
+
+
 def long_enough_series(data_dir, area="country_region"):
     """Each forecastable area's last date and gap-free values, worked out without Spark."""
     days = defaultdict(dict)
@@ -86,7 +95,7 @@ def test_each_fit_is_a_true_model_and_beats_the_whole_grid(spark, request, data,
         assert [row["date"].toordinal() - last_day for row in rows] == list(range(1, 15))
         assert [row["forecast_new_cases"] for row in rows] == pytest.approx(path, abs=0.501)
         assert rmse == pytest.approx(own_rmse, rel=1e-6, abs=1e-6)
-        assert rmse <= min(best_fit(values, weights)[0] for weights in GRID) + 1e-3
+        assert rmse <= least_rmse_on_grid(values) + 1e-3
 
 
 def test_fixed_weights_follow_the_recurrences_from_the_first_two_weeks(spark, awkward_dir):

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,8 +20,9 @@ from epitide.queries import (
     serving,
     waves,
 )
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
+DATA_SETS = ["sample_dir", "awkward_dir", "empty_dir"]
 STATED_IN_SQL = {
     national.national_daily_build: national.NATIONAL_DAILY_SQL,
     national.national_daily_refresh: national.CORRECTED_NATIONAL_DAILY_SQL,
@@ -111,14 +113,36 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the selected comparisons' queries side by side, as tiny jobs leave most cores idle.
+
+    Each data set has its own session, so that views of the same name do not collide.
+    """
+    folders = {name: request.getfixturevalue(name) for name in DATA_SETS}
+    sessions = {folder: spark.newSession() for folder in folders.values()}
+    selected = [
+        (item.callspec.params["query"], folders[item.callspec.params["data_dir"]])
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+
+    def run(query, folder):
+        return query(sessions[folder], folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_rows(results[query, data_dir].result(), run_sql(data_dir, STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize(
