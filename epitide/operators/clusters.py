@@ -9,10 +9,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide.files import materialize
 from epitide.model import CLUSTERS, COUNTRY
 from epitide.operators import kmeans
 from epitide.operators.outcomes import FEATURES, standardize
-from epitide.sources.files import materialize
 
 STARTS = 10
 SEED = 42

@@ -66,7 +66,7 @@ def _before_and_after(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """National parts, flagged by whether they count ``before`` and ``after`` the changes.
 
     Only reports that may have been changed keep their province and county. All others are
-    summed where they are read, so the raw table is never shuffled to meet the changes.
+    summed where they are read instead of being shuffled to meet the changes.
     """
     latest = effective_changes(changes)
     suspect = F.col("suspect")

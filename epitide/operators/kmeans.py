@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitide.files import materialize
 from epitide.functions import centroids
-from epitide.sources.files import materialize
 
 MAX_PASSES = 300
 

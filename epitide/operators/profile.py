@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructField
 
+from epitide.files import materialize
 from epitide.functions.numbers import is_finite, nan_to_null
 from epitide.operators.quantiles import exact_quantiles
 from epitide.operators.ranking import top_per_group
-from epitide.sources.files import materialize
 
 TEXT, DATE, NUMBER = "text", "date", "number"
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epitide.sources.files import materialize
+from epitide.files import materialize
 
 
 def exact_quantiles(counts: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -25,12 +25,12 @@ def exact_quantiles(counts: DataFrame, key: str, fractions: Mapping[str, float])
         "ranked-values",
     )
     wanted = _wanted_ranks(values, key, fractions)
-    rank, first = F.col("rank"), F.col("first_rank")
+    rank, first = F.col("rank_in_block"), F.col("first_rank")
     in_block = Window.partitionBy(key, "block").orderBy("value")
     found = (
-        values.join(wanted, [key, "block"])
-        .withColumn("first_rank", F.col("block_rank") + _sum_before("frequency", in_block))
-        .select(key, "value", "frequency", "first_rank", F.inline("ranks"))
+        values.join(wanted, [key, "block"], "left_semi")
+        .withColumn("first_rank", _sum_before("frequency", in_block))
+        .join(wanted, [key, "block"])
         .where((rank >= first) & (rank < first + F.col("frequency")))
     )
 
@@ -43,7 +43,7 @@ def exact_quantiles(counts: DataFrame, key: str, fractions: Mapping[str, float])
 
 
 def _wanted_ranks(values: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
-    """The blocks that hold a neighbour of some quantile, with those zero-based ranks."""
+    """For both neighbours of each quantile, their block and zero-based rank within it."""
     of_key = Window.partitionBy(key)
     blocks = (
         values.groupBy(key, "block")
@@ -51,17 +51,15 @@ def _wanted_ranks(values: DataFrame, key: str, fractions: Mapping[str, float]) -
         .withColumn("block_rank", _sum_before("size", of_key.orderBy("block")))
         .withColumn("last_rank", F.sum("size").over(of_key) - 1)
     )
-    places = {name: F.col("last_rank") * fraction for name, fraction in fractions.items()}
-    neighbours = [
-        F.struct(F.lit(name).alias("name"), side(place).alias("rank"), (place % 1).alias("weight"))
-        for name, place in places.items()
-        for side in (F.floor, F.ceil)
-    ]
-    first = F.col("block_rank")
-    held = F.filter(
-        F.array(*neighbours), lambda it: it["rank"].between(first, first + F.col("size") - 1)
+    named = F.map_from_arrays(F.lit([*fractions]), F.lit([*fractions.values()]))
+    place = F.col("last_rank") * F.col("fraction")
+    rank = F.col("rank") - F.col("block_rank")
+    return (
+        blocks.select("*", F.explode(named).alias("name", "fraction"))
+        .withColumn("rank", F.explode(F.array(F.floor(place), F.ceil(place))))
+        .where((rank >= 0) & (rank < F.col("size")))
+        .select(key, "block", "name", rank.alias("rank_in_block"), (place % 1).alias("weight"))
     )
-    return blocks.select(key, "block", first, held.alias("ranks")).where(F.size("ranks") > 0)
 
 
 def _sum_before(column: str, order: WindowSpec) -> Column:

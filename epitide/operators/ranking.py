@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows, numbered by ``position``. Each task passes on only its own best."""
+    """The first ``n`` rows, numbered by ``position``.
+
+    Each task passes on only its own best, so the unpartitioned window that Spark warns about
+    sees no more than ``n`` rows.
+    """
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias("position"), "*")
 

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitide.files import materialized
 from epitide.model import COUNTY
 from epitide.operators import exploration, quality
 from epitide.operators.rollup import daily_totals
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 SCORECARD = "audit"
 

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitide.files import materialized
 from epitide.operators import documents, validation
 from epitide.operators.documents import FORM, KINDS, POST
 from epitide.operators.exploration import row_counts
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from epitide.files import materialized
 from epitide.operators import enrichment
 from epitide.operators.profile import AlertThresholds, Profile
 from epitide.operators.rollup import confirmed_daily, national_daily
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 log = logging.getLogger(__name__)
 

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from epitide.files import materialized
 from epitide.model import CLUSTERS, COUNTRY, COUNTY, HORIZON
 from epitide.operators import forecast, outcomes
 from epitide.operators.clusters import cluster_areas
 from epitide.operators.rollup import daily_totals
 from epitide.plans.enrichment import figures_by_code
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 
 def build_forecasts(

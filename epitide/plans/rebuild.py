@@ -7,12 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from epitide import files
 from epitide.model import CONFIRMED
 from epitide.operators.documents import KINDS
 from epitide.operators.exploration import row_counts
 from epitide.plans import audit, documents, enrichment, models, national, waves
 from epitide.session import run_together
-from epitide.sources import RawSources, Warehouse, files
+from epitide.sources import RawSources, Warehouse
 from epitide.sources.tables import Collection, Table
 
 log = logging.getLogger(__name__)

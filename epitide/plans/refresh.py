@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from epitide.files import materialized
 from epitide.operators.corrections import corrected_groups, touched_groups
 from epitide.plans.waves import redo_countries
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialized
 
 
 def apply_corrections(sources: RawSources, warehouse: Warehouse, changes: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.files import materialize
 from epitide.model import COUNTY
 from epitide.operators import enrichment, outcomes, rollup
 from epitide.plans import models
@@ -16,7 +17,6 @@ from epitide.queries.common import (
 )
 from epitide.queries.national import CONFIRMED_DAILY_SQL, confirmed_daily
 from epitide.sources import RawSources
-from epitide.sources.files import materialize
 
 LATEST_INDICATORS_SQL = """
     SELECT DISTINCT ON (geo_id, variable) *

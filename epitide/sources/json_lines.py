@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.functions.numbers import is_finite
-from epitide.sources import files
 
 # Spark's default keeps only milliseconds.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

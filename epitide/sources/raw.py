@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide import files
 from epitide.session import run_together
-from epitide.sources import files
 from epitide.sources.schemas import SOURCES
 
 

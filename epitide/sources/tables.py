@@ -11,9 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.operators.joins import not_matching
 from epitide.session import run_together
-from epitide.sources import files
 
 
 class TableNotReady(RuntimeError):
@@ -30,7 +30,7 @@ class Table:
             data columns, because a folder name cannot tell null from empty text.
         sort_by: Columns of which every file covers a narrow range, so that filters skip the rest.
         combine: Reduces rows that agree in the given columns to one. It is applied to
-            ``sort_by`` within the layout's own shuffle and sort, where it costs next to nothing.
+            ``sort_by`` within the layout's own shuffle and sort, which saves one of each.
     """
 
     spark: SparkSession

@@ -9,9 +9,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.model import CASE_TYPES
 from epitide.operators.rollup import combine_national
-from epitide.sources import files, schemas
+from epitide.sources import schemas
 from epitide.sources.raw import RawSources
 from epitide.sources.tables import Collection, Table, TableNotReady
 

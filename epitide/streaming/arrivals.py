@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from epitide.sources import RawSources, Warehouse, files
+from epitide import files
+from epitide.sources import RawSources, Warehouse
 from epitide.sources.schemas import SOURCES
 
 _ROWS_PER_COPIED_FILE = 300_000

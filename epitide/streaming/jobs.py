@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epitide.files import materialize, materialized
 from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY
 from epitide.operators import enrichment, quality, rollup, validation
 from epitide.plans.documents import store_posts
@@ -18,7 +19,6 @@ from epitide.plans.enrichment import figures_by_code
 from epitide.plans.refresh import apply_corrections
 from epitide.plans.waves import build_flags, build_waves, redo_countries
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.files import materialize, materialized
 from epitide.sources.tables import Table
 from epitide.streaming.arrivals import for_each_batch
 

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.model import CONFIRMED
 from epitide.plans.national import build_national, lookup_series
 from epitide.plans.refresh import apply_corrections
 from epitide.plans.waves import build_flags, build_waves
 from epitide.queries.national import CORRECTED_NATIONAL_DAILY_SQL, NATIONAL_DAILY_SQL
 from epitide.queries.waves import CORRECTED_WAVES_SQL
-from epitide.sources import Layout, RawSources, Warehouse, files
+from epitide.sources import Layout, RawSources, Warehouse
 from epitide.sources.tables import Table, TableNotReady
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import change, day, frame, report, write_sources

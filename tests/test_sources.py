@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.plans.national import build_national
-from epitide.sources import RawSources, SourceError, Warehouse, catalog, files, json_lines
+from epitide.sources import RawSources, SourceError, Warehouse, catalog, json_lines
 from tests.compare import rows_of
 from tests.datasets import INFINITY, NAN, NOON
 
