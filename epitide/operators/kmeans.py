@@ -2,8 +2,8 @@
 
 MLlib fits one start at a time and cannot be given its first centres, so ten starts for nine
 cluster counts would be ninety separate loops over the data. Here every pass serves all runs,
-and only sums per centre leave the executors. Frames carry their coordinates in an array column
-``point``.
+and only sums per centre and a fixed number of seed candidates leave the executors. Frames carry
+their coordinates in an array column ``point``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

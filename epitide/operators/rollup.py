@@ -64,6 +64,13 @@ def confirmed_daily(daily: DataFrame) -> DataFrame:
     )
 
 
+def combine_confirmed(parts: DataFrame) -> DataFrame:
+    """``combine_national`` for rows in the shape of ``confirmed_daily``."""
+    keys = (*COUNTRY, "date")
+    national = parts.withColumnRenamed("cases", "total_cases").repartition(*keys)
+    return combine_national(national, keys).withColumnRenamed("total_cases", "cases")
+
+
 def list_countries(rows: DataFrame) -> DataFrame:
     """Each country of the reports or of the national table, with its greatest code."""
     pairs = rows.select("country_region", "iso3166_1").distinct()

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-Each runs an operator or a whole job with its usual parameters over the sources in ``data_dir``.
-Jobs write to a fresh warehouse in the cluster's checkpoint folder and return what they stored.
+Each runs an operator or a whole job over the sources in ``data_dir``; further parameters have
+defaults. Jobs write to a fresh warehouse in the cluster's checkpoint folder and return what they
+stored.
 
 Where SQL can state a query's result, the ``*_SQL`` constant beside it does so in DuckDB's
 dialect, over views named after the sources. The tests compare the two.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitide.operators import rollup
 from epitide.sources import RawSources, Warehouse
 
-# The country that reports by county, which the single-country queries look at.
+# The country that reports by county, which the single-country queries look at by default.
 COUNTY_COUNTRY = "Kelmarra"
 
 

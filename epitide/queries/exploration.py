@@ -30,9 +30,9 @@ SOURCE_CATALOG_SQL = f"""
     WHERE table_name IN {_PUBLISHED}"""
 
 
-def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_catalog(spark: SparkSession, data_dir: str, like: str = "%") -> DataFrame:
     """Register the published sources as views and list their columns, types and sizes."""
-    return catalog.describe_sources(RawSources(spark, data_dir), _PUBLISHED)
+    return catalog.describe_sources(RawSources(spark, data_dir), _PUBLISHED, like)
 
 
 WEEKLY_DEATHS_SQL = """
@@ -135,9 +135,11 @@ FIPS_KEY_SAMPLES_SQL = f"""
     QUALIFY sample_no <= 10"""
 
 
-def fips_key_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten county codes each from the reports and from the census, to compare their formats."""
-    by_county = (F.col("country_region") == COUNTY_COUNTRY) & F.col("fips").isNotNull()
+def fips_key_samples(
+    spark: SparkSession, data_dir: str, country: str = COUNTY_COUNTRY
+) -> DataFrame:
+    """Ten county codes each from a country's reports and from the census, to compare formats."""
+    by_county = (F.col("country_region") == country) & F.col("fips").isNotNull()
     tables = {
         "case_reports": reports(spark, data_dir).where(by_county),
         "demographics": source(spark, data_dir, "demographics"),

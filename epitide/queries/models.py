@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitide.model import COUNTY
+from epitide.model import CLUSTERS, COUNTY, HORIZON
 from epitide.operators import clusters, forecast
 from epitide.operators.outcomes import FEATURES
 from epitide.plans import models
@@ -11,14 +11,16 @@ from epitide.queries.enrichment import county_outcome_features
 from epitide.sources import RawSources
 
 
-def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every country's history and forecast its new confirmed cases for 14 days."""
-    return models.build_forecasts(daily(spark, data_dir), scratch(spark, data_dir))
+def case_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON.default) -> DataFrame:
+    """Fit every country's history and forecast its new confirmed cases for ``horizon`` days."""
+    return models.build_forecasts(daily(spark, data_dir), scratch(spark, data_dir), horizon)
 
 
-def county_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every county's history and forecast its new confirmed cases for 14 days."""
-    return models.build_county_forecasts(*workspace(spark, data_dir))
+def county_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON.default
+) -> DataFrame:
+    """Fit every county's history and forecast its new confirmed cases for ``horizon`` days."""
+    return models.build_county_forecasts(*workspace(spark, data_dir), horizon)
 
 
 def case_forecast_fixed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +44,18 @@ def _country_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.country_features(coded_daily(spark, data_dir), RawSources(spark, data_dir))
 
 
-def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries in four clusters by cases per head, peak cases per head and fatality rate."""
-    return clusters.cluster_areas(_country_features(spark, data_dir))
+def country_clusters(
+    spark: SparkSession, data_dir: str, n_clusters: int = CLUSTERS.default
+) -> DataFrame:
+    """Countries in clusters by cases per head, peak cases per head and fatality rate."""
+    return clusters.cluster_areas(_country_features(spark, data_dir), n_clusters)
 
 
-def country_clusters_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries in four clusters that are found without any randomness."""
-    return clusters.repeatable_clusters(_country_features(spark, data_dir))
+def country_clusters_repeatable(
+    spark: SparkSession, data_dir: str, n_clusters: int = CLUSTERS.default
+) -> DataFrame:
+    """Countries in clusters that are found without any randomness."""
+    return clusters.repeatable_clusters(_country_features(spark, data_dir), n_clusters)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,9 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.sweep_cluster_counts(_country_features(spark, data_dir))
 
 
-def county_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counties in four clusters by cases per head, peak cases per head and fatality rate."""
+def county_clusters(
+    spark: SparkSession, data_dir: str, n_clusters: int = CLUSTERS.default
+) -> DataFrame:
+    """Counties in clusters by cases per head, peak cases per head and fatality rate."""
     features = county_outcome_features(spark, data_dir).select(*COUNTY, *FEATURES)
-    return clusters.cluster_areas(features, area=COUNTY)
+    return clusters.cluster_areas(features, n_clusters, COUNTY)

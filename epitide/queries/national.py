@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.model import CONFIRMED
 from epitide.operators import corrections, rollup
 from epitide.plans.national import build_national, lookup_series
 from epitide.plans.refresh import apply_corrections
@@ -73,12 +74,18 @@ CASE_SERIES_LOOKUP_SQL = f"""
     WHERE country_region = 'Sant''Orèle' AND date BETWEEN '2022-12-15' AND '2023-02-28'"""
 
 
-def case_series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the national table and fetch one country's confirmed cases for one winter from it."""
+def case_series_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = "Sant'Orèle",
+    case_type: str = CONFIRMED,
+    start: datetime.date | None = datetime.date(2022, 12, 15),
+    end: datetime.date | None = datetime.date(2023, 2, 28),
+) -> DataFrame:
+    """Store the national table and fetch one country's series between two days from it."""
     sources, warehouse = workspace(spark, data_dir)
     build_national(sources, warehouse)
-    start, end = datetime.date(2022, 12, 15), datetime.date(2023, 2, 28)
-    return lookup_series(warehouse, "Sant'Orèle", start=start, end=end)
+    return lookup_series(warehouse, country, case_type, start, end)
 
 
 COUNTRY_LIST_SQL = """

@@ -20,28 +20,35 @@ FIND_ANNOTATIONS_SQL = f"""
     WHERE country_region = '{COUNTY_COUNTRY}' AND case_type = 'Confirmed'"""
 
 
-def find_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotations on one country's confirmed cases."""
-    return notes.find_annotations(source(spark, data_dir, "annotations"), COUNTY_COUNTRY, CONFIRMED)
+def find_annotations(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = COUNTY_COUNTRY,
+    case_type: str | None = CONFIRMED,
+) -> DataFrame:
+    """The annotations on one country and case type; None leaves out a filter."""
+    return notes.find_annotations(source(spark, data_dir, "annotations"), country, case_type)
 
 
 ANNOTATIONS_BY_TAG_SQL = """
     SELECT * EXCLUDE (annotation_id) FROM annotations WHERE list_contains(tags, 'peak')"""
 
 
-def annotations_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotations tagged 'peak'."""
-    return notes.annotations_by_tag(source(spark, data_dir, "annotations"), "peak")
+def annotations_by_tag(spark: SparkSession, data_dir: str, tag: str = "peak") -> DataFrame:
+    """The annotations that carry a tag."""
+    return notes.annotations_by_tag(source(spark, data_dir, "annotations"), tag)
 
 
 FIND_EXTERNAL_SOURCES_SQL = f"""
     {FLAT_EXTERNAL_SOURCES_SQL} WHERE list_contains(related_countries, '{COUNTY_COUNTRY}')"""
 
 
-def find_external_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The external sources that relate to one country."""
+def find_external_sources(
+    spark: SparkSession, data_dir: str, country: str | None = COUNTY_COUNTRY
+) -> DataFrame:
+    """The external sources that relate to one country, or all of them for None."""
     sources = source(spark, data_dir, "external_sources")
-    return flatten_date_range(notes.find_external_sources(sources, COUNTY_COUNTRY))
+    return flatten_date_range(notes.find_external_sources(sources, country))
 
 
 ANNOTATION_LABELS_SQL = """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import sketches
-from epitide.operators.profile import PERCENTILES, Profile
+from epitide.operators.profile import PERCENTILES, AlertThresholds, Profile
 from epitide.operators.series import COVERAGE
 from epitide.plans.enrichment import build_eda_report, enriched_cases
 from epitide.queries.common import reports, workspace
@@ -124,9 +124,11 @@ PROFILE_ALERTS_SQL = f"""
     WHERE measure IS NOT NULL"""
 
 
-def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_alerts(
+    spark: SparkSession, data_dir: str, thresholds: AlertThresholds = AlertThresholds()
+) -> DataFrame:
     """The enriched columns that are constant, unique, gappy, often zero, skewed or very varied."""
-    return _profile(spark, data_dir).alerts()
+    return _profile(spark, data_dir).alerts(thresholds)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

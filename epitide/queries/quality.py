@@ -85,9 +85,11 @@ QUALITY_SUMMARY_SQL = f"""
     FROM case_reports"""
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_summary(
+    spark: SparkSession, data_dir: str, county_country: str = COUNTY_COUNTRY
+) -> DataFrame:
     """The one-row health check to rerun after every fix."""
-    return quality.quality_summary(reports(spark, data_dir), COUNTY_COUNTRY)
+    return quality.quality_summary(reports(spark, data_dir), county_country)
 
 
 GRANULARITY_PERIODS_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitide.model import CONFIRMED
+from epitide.model import CONFIRMED, WINDOW
 from epitide.operators import leaders, series
 from epitide.queries.common import (
     CONFIRMED_SERIES_SQL,
@@ -25,9 +25,9 @@ ROLLING_AVERAGE_SQL = f"""
     FROM ({SERIES_SQL})"""
 
 
-def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported daily counts of every national series with their 7-day average."""
-    return series.rolling_average(daily(spark, data_dir))
+def rolling_average(spark: SparkSession, data_dir: str, window: int = WINDOW.default) -> DataFrame:
+    """The reported daily counts of every national series with their rolling average."""
+    return series.rolling_average(daily(spark, data_dir), window)
 
 
 CONFIRMED_ROLLING_AVERAGE_SQL = f"""

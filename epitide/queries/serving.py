@@ -46,9 +46,9 @@ DATE_PRESET_SQL = f"""
     WHERE date >= (SELECT max(date) - 90 FROM case_reports)"""
 
 
-def date_preset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national figures of all countries and case types that the '90d' preset shows."""
-    return dashboard.date_preset(daily(spark, data_dir), "90d")
+def date_preset(spark: SparkSession, data_dir: str, preset: str = "90d") -> DataFrame:
+    """The national figures of all countries and case types that a date preset shows."""
+    return dashboard.date_preset(daily(spark, data_dir), preset)
 
 
 _READS = f"""

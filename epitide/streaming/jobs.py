@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epitide.files import materialize, materialized
-from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY
+from epitide.model import CONFIRMED, NATIONAL_KEY
 from epitide.operators import enrichment, quality, rollup, validation
 from epitide.plans.documents import store_posts
 from epitide.plans.enrichment import figures_by_code
@@ -75,13 +75,7 @@ def stream_enriched_cases(
     by_code = materialize(figures_by_code(sources), "figures-by-code")
 
     def combine(parts: DataFrame) -> DataFrame:
-        days = parts.repartition(*COUNTRY, "date").groupBy(*COUNTRY, "date")
-        totals = days.agg(
-            F.max("iso3166_1").alias("iso3166_1"),
-            F.sum("cases").alias("cases"),
-            F.sum("new_cases").alias("new_cases"),
-        )
-        return enrichment.enrich_cases(totals, vaccinations, by_code)
+        return enrichment.enrich_cases(rollup.combine_confirmed(parts), vaccinations, by_code)
 
     def summarize(batch: DataFrame) -> DataFrame:
         return rollup.confirmed_daily(rollup.national_parts(batch))
