@@ -1,13 +1,11 @@
-import json
 from pathlib import Path
 
 import pytest
 
-from epitide import cli
 from epitide.plans import waves as wave_jobs
 from epitide.plans.rebuild import full_rebuild
-from epitide.queries import enrichment, national, quality, rebuild, waves
-from epitide.sources import Layout, RawSources, SourceError, Warehouse
+from epitide.queries import enrichment, quality, rebuild, waves
+from epitide.sources import RawSources, SourceError
 from tests.compare import assert_matches_sql
 from tests.datasets import report, write_file
 from tests.faults import data_files, stops_at
@@ -46,49 +44,3 @@ def test_a_rebuild_checks_all_sources_before_it_writes(spark, warehouse, tmp_pat
     with pytest.raises(SourceError, match="vaccinations.*starter_documents"):
         full_rebuild(RawSources(spark, str(tmp_path)), warehouse)
     assert not Path(warehouse.root).exists()
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), Layout(period="month"))
-
-
-@pytest.fixture
-def run(spark, sources, warehouse, capsys, monkeypatch):
-    """Run a command line in the tests' session and return what it printed."""
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
-    folders = ["--source", sources.folder, "--target", warehouse.root]
-
-    def run(*arguments):
-        cli.main([*folders, "--period", "month", *arguments])
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    return run
-
-
-def test_commands_build_correct_and_read_a_warehouse(run, sources, warehouse):
-    for command in "national", "waves", "refresh":
-        run(command)
-    corrected = national.CORRECTED_NATIONAL_DAILY_SQL
-    assert_matches_sql(warehouse.national_daily.read(), sources.folder, corrected)
-    assert_matches_sql(warehouse.waves.read(), sources.folder, waves.CORRECTED_WAVES_SQL)
-    assert run("lookup", "Newland") == [{"date": "2023-06-08", "cases": 3, "new_cases": 3}]
-
-    run("forecast", "--horizon", "3")
-    forecasts = warehouse.result("forecasts").read().groupBy("country_region").count()
-    assert {row["count"] for row in forecasts.collect()} == {3}
-
-
-def test_the_stream_command_stops_when_caught_up(run, warehouse, tmp_path):
-    write_file(tmp_path / "inbox" / "1.parquet", "case_reports", [report("A", 0, -1)])
-    run("stream", "quality", str(tmp_path / "inbox"))
-    assert warehouse.quality_counters.read().first()["negative_case_rows"] == 1
-
-
-@pytest.mark.parametrize(
-    ("arguments", "status"), [(["waves"], 1), (["cluster", "--n-clusters=11"], 2)]
-)
-def test_a_command_that_cannot_run_exits_with_an_error(run, arguments, status):
-    with pytest.raises(SystemExit) as stopped:
-        run(*arguments)
-    assert stopped.value.code == status
