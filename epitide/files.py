@@ -1,10 +1,12 @@
 """Small marker files and scratch folders on any file system that Spark can reach."""
 
+import functools
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,16 +84,57 @@ class WorkFolder:
         system.delete(location, True)
 
 
+class ScratchScope:
+    """The scratch folders made inside a ``scratch_scope`` block."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.folders: list[WorkFolder] = []
+
+    def keep(self, frame: DataFrame, label: str) -> DataFrame:
+        """Store a result so that it outlives this block and goes with the one around it."""
+        folder = scratch_folder(frame.sparkSession, label)
+        stored = folder.store(frame)
+        self.folders.remove(folder)
+        if self._outer is not None:
+            self._outer.folders.append(folder)
+        return stored
+
+
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Remove the scratch folders that a block makes when it ends."""
+    scope = ScratchScope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        for folder in scope.folders:
+            folder.discard()
+
+
+@functools.cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a local master, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="epitide-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A fresh folder inside the shared one that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="epitide-"))
-        shared = context.getCheckpointDir()
-    return WorkFolder(spark, f"{shared.rstrip('/')}/epitide-{context.applicationId}", label)
+        shared = _local_scratch().name
+    folder = WorkFolder(spark, f"{shared.rstrip('/')}/epitide-{context.applicationId}", label)
+    if (scope := _current_scope.get()) is not None:
+        scope.folders.append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
