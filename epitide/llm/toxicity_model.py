@@ -13,8 +13,9 @@ from epitide.llm.batches import Words, hash_grams, hash_strings, offsets_of, ran
 _GRAM_SIZES = (3, 4, 5)
 _WINDOWS_AT_ONCE = 256
 
+_LONGEST_FIRST_VECTOR = 3.0
 _DENSE_RATE = 0.01
-_EMBEDDING_RATE = 0.1
+_EMBEDDING_RATE = 0.01
 _EMBEDDING_DAMPING = 1e-5
 
 
@@ -25,7 +26,7 @@ class NetworkSettings:
     Attributes:
         window: Words per window; a new one starts every ``stride`` words.
         embedding: The size of a word's own vector, and of that of its characters.
-        min_count: How often a word or character n-gram must occur in training to get a vector.
+        min_count: In how many training texts a word or n-gram must occur to get a vector.
         steps: Gradient steps, each on ``batch_texts`` texts of which half are toxic.
     """
 
@@ -34,7 +35,7 @@ class NetworkSettings:
     embedding: int = 8
     hidden: int = 12
     min_count: int = 3
-    steps: int = 500
+    steps: int = 300
     batch_texts: int = 16
     seed: int = 0
 
@@ -157,11 +158,10 @@ def fit(
     random = np.random.default_rng(settings.seed)
     words = _read(texts)
     features = _features(words.vocabulary)
-    occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
-    known = [_frequent(bags, occurrences, settings.min_count) for bags in features]
-    tables = [np.zeros((settings.embedding, len(hashes) + 1), np.float32) for hashes in known]
+    usage = _texts_per_word(words, toxic)
+    known, tables = zip(*(_initial_table(bags, usage, settings) for bags in features))
     weights = gru.initial_weights(len(tables) * settings.embedding, settings.hidden, random)
-    model = ToxicityModel(settings, known, tables, weights)
+    model = ToxicityModel(settings, list(known), list(tables), weights)
 
     classes = np.flatnonzero(~toxic), np.flatnonzero(toxic)
     if all(map(len, classes)):
@@ -178,10 +178,34 @@ def fit(
     return model
 
 
-def _frequent(bags: _Bags, occurrences: np.ndarray, min_count: int) -> np.ndarray:
+def _texts_per_word(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean texts (row 0) and toxic texts (row 1) each word occurs."""
+    usage = np.zeros((2, len(words.vocabulary)))
+    for label, codes in zip(toxic, np.split(words.codes, words.offsets[1:-1])):
+        usage[int(label), codes] += 1
+    return usage
+
+
+def _initial_table(
+    bags: _Bags, usage: np.ndarray, settings: NetworkSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that get a vector, and their first vectors.
+
+    Each starts out as long as the evidence, by the likelihood-ratio test, that it leans towards
+    toxic texts. From zero, a few dozen toxic texts would sooner be learnt by heart than explained.
+    """
     encoded = pa.array(bags.rows).dictionary_encode()
-    counts = np.bincount(encoded.indices.to_numpy(), np.repeat(occurrences, np.diff(bags.offsets)))
-    return encoded.dictionary.to_numpy()[counts >= min_count]
+    rows, sizes = encoded.indices.to_numpy(), np.diff(bags.offsets)
+    counts = np.stack([np.bincount(rows, np.repeat(texts, sizes)) for texts in usage])
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
+    evidence = (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    purity = counts[1] / np.maximum(counts.sum(axis=0), 1)
+    strength = np.sqrt(np.maximum(evidence, 0) * purity) * (counts[1] > expected[1])
+
+    frequent = counts.sum(axis=0) >= settings.min_count
+    table = np.zeros((settings.embedding, frequent.sum() + 1), np.float32)
+    table[0, 1:] = _LONGEST_FIRST_VECTOR * strength[frequent] / max(strength.max(), 1)
+    return encoded.dictionary.to_numpy()[frequent], table
 
 
 class _Trainer:
