@@ -9,7 +9,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that hold running text, and those that group such blocks into regions of a page.
 PROSE = HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
-_CONTAINERS = frozenset("article body center div html main section".split())
+_CONTAINERS = frozenset("article body center div html main section td".split())
 
 # Elements whose content is never shown as text, and those that are never the article.
 _UNSEEN = frozenset(
@@ -19,6 +19,7 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 _BLOCKS = PROSE | _CONTAINERS | _FURNITURE
 _BLOCKS |= set("address br details dl fieldset figure hgroup hr ol summary table tr ul".split())
+_ENDED_BY_THE_NEXT = frozenset("dd dt li td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Words in a class, id or role that name page furniture.
@@ -28,8 +29,11 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-# A class such as "has-sidebar" describes the page and not the element.
-_PAGE_STATE = re.compile(r"\S*(?<![a-z])(?:has|no|with)[-_]\S*")
+# A class such as "has-sidebar" or "tag-social" does not say what its element is.
+_NO_ROLE = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The parser would fail to convert such a number, which is far beyond any code point.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -89,8 +93,10 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            if tag != "br" and self._open[-1].block in ({"p", tag} & {"p", "li", "dd", "dt", "td"}):
-                self._close(self._open[-1].block)
+            if tag != "br" and self._open[-1].block == "p":
+                self._close("p")
+            if tag in _ENDED_BY_THE_NEXT and self._open[-1].block == tag:
+                self._close(tag)
         elif tag == "a" and self._open[-1].tag == "a":
             self._close(tag)
         self._tags += 1
@@ -138,7 +144,7 @@ class _LineReader(HTMLParser):
         )
         if tag in _CONTAINERS:
             element.inner = Container(tag, attributes.get("class", ""), parent.inner, len(self.lines))
-            if tag != "div":
+            if tag not in ("div", "td"):
                 element.home = element.inner
 
         roles = set() if tag in ("html", "body", "main") else _furniture_roles(tag, attributes)
@@ -167,15 +173,15 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _furniture_roles(tag: str, attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower().split()
-    own = " ".join(name for name in names if not _PAGE_STATE.match(name))
-    return ({tag} & _FURNITURE) | (set(re.findall("[a-z]+", own)) & _FURNITURE_WORDS)
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    parts = _NAME_PART.findall(" ".join(name for name in names if not _NO_ROLE.search(name)))
+    return ({tag} & _FURNITURE) | (set(map(str.lower, parts)) & _FURNITURE_WORDS)
 
 
 def read_lines(html: str) -> list[Line]:
     """The visible blocks of a page, with references decoded and white space collapsed."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_line()
     return reader.lines
