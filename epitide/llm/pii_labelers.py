@@ -186,12 +186,17 @@ def _announced_by(cues: str, span: Column) -> Column:
     return F.translate(span["before"], "_", " ").rlike(rf"(?i){_any_word(cues)}(?:\W+\w+)?\W*$")
 
 
+def _is_filler(span: Column) -> Column:
+    """Whether a value is blanked out or a stand-in, such as 000-000-0000."""
+    return span["value"].rlike(r"(\w)(?:\W?\1){5}|\W{3}")
+
+
 LABELERS = (
     Labeler("regex_format", 1, lambda k, s: k.well_formed and k.well_formed(s["value"])),
-    Labeler("regex_filler", -1, lambda _, s: s["value"].rlike(r"(\w)(?:\W?\1){5}|\W{3}")),
+    Labeler("regex_filler", -1, lambda _, s: _is_filler(s)),
     Labeler("gazetteer_term", 1, lambda k, s: k.known_terms and s["value"].rlike(k.known_terms)),
     Labeler("gazetteer_common", -1, lambda _, s: s["value"].rlike(f"(?i){_any_word(_COMMON_WORDS)}")),
-    Labeler("context_cue", 1, lambda k, s: _announced_by(k.cues, s)),
+    Labeler("context_cue", 1, lambda k, s: _announced_by(k.cues, s) & ~_is_filler(s)),
     Labeler("context_decoy", -1, lambda _, s: _announced_by(_DECOY_CUES, s)),
 )
 
