@@ -77,7 +77,7 @@ class WordwiseEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that cannot merge with their neighbours are strung together to save calls."""
-        chains = pc.match_substring_regex(words, r"^[ \n][^\pZ\pC]+$").to_numpy(zero_copy_only=False)
+        chains = np.asarray(pc.match_substring_regex(words, r"^[ \n][^\pZ\pC]+$"))
         order = np.argsort(~chains, kind="stable")
         ordered = words.take(order)
         strings = ordered.to_numpy(zero_copy_only=False)
@@ -102,6 +102,8 @@ def _cut_before_words(texts: pa.Array, opens_word: np.ndarray) -> tuple[pa.Array
     blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[blanks[opens_word[content[blanks + 1]]]] = True
+    # A blank that ends a text stands before no word, whatever the next text begins with.
+    is_cut[bounds - bounds[0] - 1] = False
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
