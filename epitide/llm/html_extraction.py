@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from epitide.llm.batches import text_slices
 from epitide.llm.html_lines import HEADINGS, PROSE, Container, Line, read_lines
 
+_LEAST_SECTION_SHARE = 0.2
+
 
 def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag. Links, and what the markup itself calls furniture, count as no text."""
@@ -75,16 +77,21 @@ def _content_region(lines: list[Line], dense: list[int]) -> list[Line]:
             end += 1
         return lines[first:end]
 
-    looks = best.parent, best.tag, best.style
-    sections = [c for c in {line.container for line in lines} if (c.parent, c.tag, c.style) == looks]
+    sections = [it for it in {line.container for line in lines} if _is_next_of_kin(it, best)]
     if not (best.style or best.tag == "section"):
-        sections = [section for section in sections if section in mass]
+        # Bare elements all look alike, so only their share of the dense text can tie them together.
+        sections = [it for it in sections if mass[it] >= _LEAST_SECTION_SHARE * mass[best]]
     first = min(section.first for section in sections)
     while first and lines[first - 1].block in HEADINGS:
         first -= 1
     return lines[first : max(section.end or len(lines) for section in sections)]
 
 
+def _is_next_of_kin(container: Container, other: Container) -> bool:
+    same_looks = (container.tag, container.style) == (other.tag, other.style)
+    return same_looks and container.parent is other.parent
+
+
 def _continues(line: Line, container: Container) -> bool:
     return line.container is container and line.block in PROSE and _is_content(line)
 
@@ -101,8 +108,9 @@ def extract_main_text(
     """The columns to ``keep`` and the main ``text`` of each row's whole ``html``; no shuffle.
 
     The text is empty for null or empty HTML and for a page of only furniture and links. Broken
-    markup is read as far as it goes. Other nulls pass through. Each row, repeated or not, gives
-    one row; no rows give none.
+    markup is read as far as it goes. Of equally dense regions the first wins. Other nulls pass
+    through and other columns are ignored. Each row, repeated or not, gives one row; no rows give
+    none.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

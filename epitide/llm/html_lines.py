@@ -19,9 +19,15 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 _BLOCKS = PROSE | _CONTAINERS | _FURNITURE
 _BLOCKS |= set("address br details dl fieldset figure hgroup hr ol summary table tr ul".split())
-_ENDED_BY_THE_NEXT = frozenset("dd dt li td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Start tags that end the open block, if that is one of these.
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th", "tr"), {"td", "th"}),
+}
+
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment
@@ -95,8 +101,8 @@ class _LineReader(HTMLParser):
             self.end_line()
             if tag != "br" and self._open[-1].block == "p":
                 self._close("p")
-            if tag in _ENDED_BY_THE_NEXT and self._open[-1].block == tag:
-                self._close(tag)
+            if self._open[-1].block in _IMPLIED_ENDS.get(tag, ()):
+                self._close(self._open[-1].block)
         elif tag == "a" and self._open[-1].tag == "a":
             self._close(tag)
         self._tags += 1
@@ -125,7 +131,9 @@ class _LineReader(HTMLParser):
         if text:
             at = self._open[-1]
             furniture = at.furniture or (at.in_title_area and at.block not in HEADINGS)
-            self.lines.append(Line(text, self._tags, self._link_chars, at.block, at.home, furniture))
+            self.lines.append(
+                Line(text, self._tags, self._link_chars, at.block, at.home, furniture)
+            )
             self._tags = 0
         self._parts, self._link_chars = [], 0
 
@@ -143,7 +151,9 @@ class _LineReader(HTMLParser):
             parent.in_title_area,
         )
         if tag in _CONTAINERS:
-            element.inner = Container(tag, attributes.get("class", ""), parent.inner, len(self.lines))
+            element.inner = Container(
+                tag, attributes.get("class", ""), parent.inner, len(self.lines)
+            )
             if tag not in ("div", "td"):
                 element.home = element.inner
 
