@@ -35,7 +35,8 @@ def fit_label_model(
     """Estimate by expectation-maximisation how often each labeler fires on either class.
 
     ``groups`` marks each row's group, which has its own share of positives. A row that no labeler
-    supports is taken as negative, which settles which class is which.
+    supports is taken as negative, which settles which class is which. A labeler may prove
+    worthless, but is never read as saying the opposite of its vote.
     """
     supported = fired[:, votes > 0].any(axis=1)
     prior = np.where(votes > 0, np.c_[list(_PRIOR_RATES)], np.c_[list(_PRIOR_RATES[::-1])])
@@ -55,7 +56,11 @@ def fit_label_model(
             right = np.where(votes > 0, firings[1], firings[0])
             return LabelModel(posteriors[:, 1], right / firings.sum(axis=0))
 
-        rates = firings / (expected.sum(axis=1, keepdims=True) + _PRIOR_EXAMPLES)
+        sizes = expected.sum(axis=1, keepdims=True) + _PRIOR_EXAMPLES
+        rates = firings / sizes
+        rates = np.where(
+            votes * (rates[1] - rates[0]) > 0, rates, firings.sum(axis=0) / sizes.sum()
+        )
         shares = (expected @ groups + 1) / (counts @ groups + 2)
         previous = objective
 
