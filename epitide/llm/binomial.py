@@ -34,7 +34,7 @@ def lower_tail(k: Column, n: Column, rate: Column) -> Column:
 
 
 def upper_bound(k: Column, n: Column, level: float) -> Column:
-    """The Clopper-Pearson bound: the rate under which at most ``k`` events have chance ``level``."""
+    """The Clopper-Pearson bound: the rate that gives at most ``k`` events the chance ``level``."""
 
     def halve(high: Column, step: Column) -> Column:
         middle = high - (1 - k / n) / F.pow(2, step)

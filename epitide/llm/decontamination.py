@@ -33,6 +33,7 @@ def find_contamination(
     Null and empty texts have no words, on either side, and are never contaminated. Long texts are
     indexed whole. An item without an id hits words but is not listed; a repeated item counts once.
     Each row, repeated or without an id, gets its own result; no rows give none.
+    Other columns are ignored.
     """
     with staged_job(docs.sparkSession) as job:
         windows = files.materialize(benchmark_windows(benchmark, window_words), "windows")
@@ -51,12 +52,13 @@ def find_contamination(
             )
         )
         positions = F.flatten(F.transform("spans", lambda span: F.sequence(span[0], span[1])))
+        only_near = F.array_except("near", "exact")
         counted = index.lengths().join(found, "row_key", "left").select(
             "row_key.doc_id",
             "n_words",
-            F.coalesce(F.array_size(F.array_distinct(positions)), F.lit(0)).cast("long").alias("n_hit"),
+            F.zeroifnull(F.array_size(F.array_distinct(positions))).cast("long").alias("n_hit"),
             F.sort_array(F.coalesce("exact", F.array())).alias("item_ids"),
-            F.sort_array(F.coalesce(F.array_except("near", "exact"), F.array())).alias("near_item_ids"),
+            F.sort_array(F.coalesce(only_near, F.array())).alias("near_item_ids"),
             "row_key",
         )
         hit = F.col("n_hit")

@@ -1,4 +1,4 @@
-"""Word classes by distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
+"""Word classes by exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
 The things clustered are numbered units. A pass offers half of them every other class, and each
 takes the one under which the class bigram model fits the corpus best. The units' bigram counts stay
@@ -82,7 +82,9 @@ def _contexts(
     """Each unit with the class counts after and before it, and how often it follows itself."""
     columns = np.concatenate([assignment, assignment + classes])
     for batch in batches:
-        for unit, others, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
+        for unit, others, counts in zip(
+            batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]
+        ):
             others, counts = others.values.to_numpy(), counts.values.to_numpy()
             sides = np.bincount(columns[others], counts, 2 * classes).reshape(2, classes)
             loops = counts[others == unit].sum()

@@ -86,7 +86,8 @@ class Activations:
         """A loss's gradients by the weights and by the inputs, given those by the logits."""
         weights, d_logits = self.weights, d_logits[None]
         d_pooled = weights["output"].T @ d_logits
-        d_relevance = self.attention * (d_pooled * (self.states - self.pooled)).sum(1, keepdims=True)
+        pull = (d_pooled * (self.states - self.pooled)).sum(axis=1, keepdims=True)
+        d_relevance = self.attention * pull
         d_keys = weights["attention_query"].T * d_relevance * (1 - self.keys**2)
         d_states = self.attention * d_pooled + weights["attention_keys"].T @ d_keys
         gradients = {

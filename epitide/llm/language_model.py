@@ -62,7 +62,9 @@ class ModelSettings:
         """Each word's rank among the broadcast ones, or -1, and the unit it is clustered in."""
         ranks = pc.index_in(words, head["word"]).fill_null(-1).to_numpy()
         endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
-        hashes = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()])
+        hashes = np.array(
+            [zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()]
+        )
         groups = (self.frequent_words + hashes % self.ending_groups)[endings.indices.to_numpy()]
         return ranks, np.where((ranks >= 0) & (ranks < self.frequent_words), ranks, groups)
 
@@ -161,7 +163,11 @@ def _unit_bigrams(texts: DataFrame, head: Broadcast, settings: ModelSettings) ->
         bounds = run_bounds(pairs)
         left, right = np.divmod(pairs[bounds[:-1]], settings.units)
         return pa.record_batch(
-            {"left": left.astype(np.int32), "right": right.astype(np.int32), "count": np.diff(bounds)}
+            {
+                "left": left.astype(np.int32),
+                "right": right.astype(np.int32),
+                "count": np.diff(bounds),
+            }
         )
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +206,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     A null or empty text is just its end token, and long texts are scored whole. A model trained on
     no rows knows no word. Each row, repeated or without an id, gets its own score; no rows give
-    none.
+    none. Other columns are ignored.
     """
     with staged_job(docs.sparkSession) as job:
         # Serial numbers are stable, also after the loss of an executor, once they are stored.

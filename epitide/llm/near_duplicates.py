@@ -126,7 +126,7 @@ def find_near_duplicates(
 
     Rows without words or without an id are linked with nothing and kept. Rows that share an id
     are versions of one document, linked with whatever any of them is. Every row is returned,
-    repeated ones too; no rows give none.
+    repeated ones too; no rows give none. Other columns are ignored.
     """
     doc_id = F.col("row_key.doc_id")
     with staged_job(docs.sparkSession) as job:
@@ -159,7 +159,9 @@ def _confirm(
 ) -> DataFrame:
     """The links that the full texts bear out within each neighbourhood, named by its ``root``."""
     weight = 1 + F.col("n_shingles") / _SHINGLES_AT_ONCE
-    members = suspects.select("row_key", F.col("root").alias("group"), "node", weight.alias("weight"))
+    members = suspects.select(
+        "row_key", F.col("root").alias("group"), "node", weight.alias("weight")
+    )
     texts = docs.select(row_key(), F.col("text").alias("payload"))
     once = members.join(texts, "row_key").dropDuplicates(["row_key"]).drop("row_key")
     loaded = files.materialize(once, "suspects")

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.llm.batches import offsets_of, ranges, text_slices
-from epitide.llm.frames import staged_job
 from epitide.llm.tokenization import WordwiseEncoder, check_definition
 
 SEQUENCE_TOKENS = 2048
@@ -39,7 +39,7 @@ def cut_into_pieces(
     The tokenizer file is read where the job is submitted, by default from ``$TOKENIZER_DIR``.
 
     A null or empty text is one piece, the end id alone. Each row, repeated or without an id, gives
-    its own pieces; no rows give none.
+    its own pieces; no rows give none. Other columns are ignored.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
@@ -111,8 +111,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to pieces of any ``length`` up to capacity.
 
-    Pieces are dealt evenly into shards of about ``shard_pieces``, each packed longest first. A
-    shard wastes one or two sequences. Only lengths reach the packer, never the other columns.
+    Pieces are dealt evenly into shards of about ``shard_pieces``, each packed longest first and
+    equal lengths in input order. A shard wastes one or two sequences. Only lengths reach the
+    packer; the other columns are carried along, whatever their names.
     """
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -122,21 +123,21 @@ def pack_pieces(
             raise ValueError(f"every piece must have 1 to {capacity} tokens")
         sequences, offsets = sum_of_squares(lengths, capacity)
         sequence_ids = np.array(sequences) + (shard["shard"][0].as_py() << 32)
-        return pa.table({"serial": ordered["serial"], "sequence_id": sequence_ids, "offset": offsets})
-
-    with staged_job(pieces.sparkSession) as job:
-        row = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
-        # Serial numbers are stable, also after the loss of an executor, once they are stored.
-        numbered = pieces.select(F.monotonically_increasing_id().alias("serial"), row)
-        stored = job.keep(numbered, "pieces")
-        shards = max(math.ceil(stored.count() / shard_pieces), 1)
-        places = (
-            stored.select("serial", "row.length", F.pmod(F.xxhash64("serial"), shards).alias("shard"))
-            .groupBy("shard")
-            .applyInArrow(pack_shard, "serial long, sequence_id long, offset long")
+        return pa.table(
+            {"serial": ordered["serial"], "sequence_id": sequence_ids, "offset": offsets}
         )
-        packed = stored.join(job.keep(places, "places"), "serial")
-        return packed.select("row.*", "sequence_id", "offset")
+
+    # Serial numbers are stable, also after the loss of an executor, once they are stored.
+    row = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
+    numbered = pieces.select(F.monotonically_increasing_id().alias("serial"), row)
+    stored = files.materialize(numbered, "pieces")
+    shard = F.pmod(F.xxhash64("serial"), max(math.ceil(stored.count() / shard_pieces), 1))
+    places = (
+        stored.select("serial", "row.length", shard.alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(pack_shard, "serial long, sequence_id long, offset long")
+    )
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def match_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[d
                     yield part
 
 
-def _divide(passage: dict, words: list[bytes], statistics: list[int], window: int) -> Iterator[dict]:
+def _divide(
+    passage: dict, words: list[bytes], statistics: list[int], window: int
+) -> Iterator[dict]:
     """A passage's maximal stretches of windows that matched, and of those that did not."""
     matched = np.array(statistics[window - 1 :]) >= window
     for first, after in pairwise(run_bounds(matched).tolist()):
@@ -115,7 +117,9 @@ def _divide(passage: dict, words: list[bytes], statistics: list[int], window: in
 
 def _part(passage: dict, words: list[bytes], begin: int, end: int, is_repeat: bool) -> dict:
     text = None if is_repeat else b" ".join(words[begin:end])
-    return {**passage, "start": passage["start"] + begin, "end": passage["start"] + end, "text": text}
+    return {
+        **passage, "start": passage["start"] + begin, "end": passage["start"] + end, "text": text
+    }
 
 
 def as_batches(passages: Iterable[dict]) -> Iterator[pa.RecordBatch]:

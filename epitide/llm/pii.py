@@ -36,7 +36,9 @@ class SpanClassifier:
     reliabilities: Mapping[str, float]
 
     def probability(self, span: Column) -> Column:
-        log_odds = F.coalesce(*(F.when(span["kind"] == k.name, self.weights[k.name]) for k in KINDS))
+        log_odds = F.coalesce(
+            *(F.when(span["kind"] == k.name, self.weights[k.name]) for k in KINDS)
+        )
         inputs = {"fired": [labeler.name for labeler in LABELERS], "traits": TRAITS}
         for field, names in inputs.items():
             for place, name in enumerate(names):
@@ -106,6 +108,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
     Null and empty texts have no spans, and long ones are searched whole. Spans of different kinds
     may overlap. Each row, repeated or without an id, gets its own result; no rows give none.
+    Other columns are ignored.
     """
     classifier = classifier or train_span_classifier(docs)
     return docs.select("doc_id", personal_spans(text_or_empty(), classifier).alias("spans"))

@@ -195,7 +195,9 @@ LABELERS = (
     Labeler("regex_format", 1, lambda k, s: k.well_formed and k.well_formed(s["value"])),
     Labeler("regex_filler", -1, lambda _, s: _is_filler(s)),
     Labeler("gazetteer_term", 1, lambda k, s: k.known_terms and s["value"].rlike(k.known_terms)),
-    Labeler("gazetteer_common", -1, lambda _, s: s["value"].rlike(f"(?i){_any_word(_COMMON_WORDS)}")),
+    Labeler(
+        "gazetteer_common", -1, lambda _, s: s["value"].rlike(f"(?i){_any_word(_COMMON_WORDS)}")
+    ),
     Labeler("context_cue", 1, lambda k, s: _announced_by(k.cues, s) & ~_is_filler(s)),
     Labeler("context_decoy", -1, lambda _, s: _announced_by(_DECOY_CUES, s)),
 )
@@ -237,7 +239,7 @@ def locate(text: Column, pattern: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """The proposed spans: ``kind``, ``start``, ``end``, which labelers ``fired``, and ``traits``."""
+    """The proposed spans: ``kind``, ``start``, ``end``, which labelers ``fired``, ``traits``."""
 
     def describe(kind: Kind, span: Column) -> Column:
         fired = (labeler.fires(kind, span) for labeler in LABELERS)

@@ -124,7 +124,9 @@ def _all(conditions) -> Column:
     return functools.reduce(operator.and_, conditions)
 
 
-def calibrate(signals: DataFrame, labels: DataFrame, budget: RiskBudget = RiskBudget()) -> DataFrame:
+def calibrate(
+    signals: DataFrame, labels: DataFrame, budget: RiskBudget = RiskBudget()
+) -> DataFrame:
     """Per stratum, the certified cutoffs that reject the most bad documents less good ones.
 
     Ties go to the most lenient cutoffs. Switching all rules off rejects nothing and needs no
@@ -138,14 +140,18 @@ def calibrate(signals: DataFrame, labels: DataFrame, budget: RiskBudget = RiskBu
         steps = _cutoff_steps(F.col("candidate"))
         rejected = ~_all(step < F.col(rule.name) for rule, step in zip(RULES, steps))
         good = F.col("good")
-        tallies = {"n_good": good, "good_rejected": good & rejected, "bad_rejected": ~good & rejected}
+        tallies = {
+            "n_good": good, "good_rejected": good & rejected, "bad_rejected": ~good & rejected
+        }
         outcomes = (
             cells.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(_CANDIDATES - 1))))
             .groupBy("stratum", "candidate")
             .agg(*(F.sum(F.col("count") * c.cast("long")).alias(n) for n, c in tallies.items()))
         )
 
-        errors, trials, risk = F.col("good_rejected"), F.col("n_good"), F.lit(budget.false_rejection)
+        errors, trials, risk = F.col("good_rejected"), F.col("n_good"), F.lit(
+            budget.false_rejection
+        )
         p_value = F.when(errors < trials * risk, binomial.lower_tail(errors, trials, risk))
         is_off = F.col("candidate") == 0
         preference = F.struct(errors - F.col("bad_rejected"), sum(steps), "candidate")
@@ -203,6 +209,7 @@ def judge_quality(
 
     Null and empty texts have no words and fail. Long texts are read whole. A value equal to a
     cutoff passes. Each row, repeated or without an id, gets its own verdict; no rows give none.
+    Other columns are ignored.
     """
     with staged_job(docs.sparkSession) as job:
         signals = files.materialize(measure(docs, stratum), "signals")

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 @dataclass
 class SuffixAutomaton:
-    """Recognises every run of words in the sequences added so far, with two states per word at most.
+    """Recognises every run of words in the sequences added so far, in up to two states a word.
 
     Attributes:
         moves: Per state, the state that each word leads to.

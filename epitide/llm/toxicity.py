@@ -75,7 +75,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     All overlapping windows are scored, however long the text; of equal ones the first is reported.
     Null and empty texts score 0. Each row, repeated or without an id, gets its own score; no rows
-    give none.
+    give none. Other columns are ignored.
     """
     parts = (model.known, model.tables, model.weights)
     shared, settings = docs.sparkSession.sparkContext.broadcast(parts), model.settings

@@ -220,7 +220,8 @@ class _Trainer:
     def step(self, windows: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, step: int) -> None:
         model = self._model
         bags, codes = self._narrow(windows)
-        bags, codes = self._narrow(windows[_peaks(model._logits(model._embed(bags), codes), offsets)])
+        worst = _peaks(model._logits(model._embed(bags), codes), offsets)
+        bags, codes = self._narrow(windows[worst])
         vectors = model._embed(bags)
         activations = model._apply(vectors, codes)
         d_logits = (gru.sigmoid(activations.logits) - toxic) / len(toxic)

@@ -8,8 +8,11 @@ from epitide.llm.frames import staged_job
 
 _ENTRY = ["list_name", "domain", "path"]
 
-# An optional scheme and user, then the host, an optional port and the path.
-_URL = r"^\s*+(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
+_URL = (
+    r"^\s*+(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"  # scheme and user, both optional
+    r"(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+"  # host and port
+    r"([^?#\s]*+)"  # path
+)
 
 
 def _host_labels(url: Column) -> Column:
@@ -47,7 +50,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .agg(F.max_by("action", strictness).alias("action"))
         .withColumn("previous", F.lag("action").over(history))
         .where(~F.col("action").eqNullSafe(F.col("previous")))
-        .select(*_ENTRY, "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to"))
+        .select(
+            *_ENTRY, "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to")
+        )
         .where(F.col("action") != "remove")
     )
 
@@ -66,7 +71,7 @@ def judge_captures(
     split a host that has most of them.
 
     A capture without a host or a time is covered by nothing and is not blocked. Each row, repeated
-    or not, gets its own verdict; no rows give none.
+    or not, gets its own verdict; no rows give none. Columns not to ``keep`` are ignored.
     """
     with staged_job(captures.sparkSession) as job:
         intervals = files.materialize(validity_intervals(entries), "intervals")
