@@ -1,7 +1,7 @@
 """Looking up many date ranges in daily series without pairing every range with every day.
 
-A series is packed into one row of arrays, whose length the calendar bounds. Each range then
-meets exactly one row and finds its days, and any sum over them, by position.
+A series is packed into one row of arrays, with one entry per reported day. Each range then meets
+exactly one row, finds its days by binary search, and any sum over them by position.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitide.functions.dates import by_date, so_far
+from epitide.functions.dates import so_far
 from epitide.operators.joins import salted_join
 
 
@@ -21,11 +21,8 @@ def pack_series(
     Each of ``values`` becomes an array in date order, and each of ``sums`` an array of running
     totals that starts with 0.
     """
-    order = by_date(keys)
-    days_to_next = F.coalesce(F.datediff(F.lead("date").over(order), "date"), F.lit(1))
     entry = F.struct(
         F.col("date").alias("_date"),
-        F.array_repeat(F.row_number().over(order), days_to_next).alias("_rows_by_day"),
         *values,
         *(F.sum(F.zeroifnull(term)).over(so_far(keys)).alias(name) for name, term in sums.items()),
     )
@@ -36,8 +33,7 @@ def pack_series(
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(
             *keys,
-            entries[0]["_date"].alias("_first_date"),
-            F.flatten(entries["_rows_by_day"]).alias("_rows_by_day"),
+            entries["_date"].alias("_dates"),
             *(entries[name].alias(name) for name in values),
             *(F.concat(F.array(F.lit(0)), entries[name]).alias(name) for name in sums),
         )
@@ -53,7 +49,7 @@ def locate_ranges(
     """
     start, end = F.col("start"), F.col("end")
     before = F.when(start.isNotNull(), _rows_through(F.date_sub(start, 1))).otherwise(0)
-    all_rows = F.element_at("_rows_by_day", -1)
+    all_rows = F.array_size("_dates")
     through = F.when(end.isNotNull(), _rows_through(end)).otherwise(all_rows)
     return (
         salted_join(ranges, packed, keys, how)
@@ -85,6 +81,11 @@ def window_edges(running: str, window: Column) -> Column:
 
 
 def _rows_through(day: Column) -> Column:
-    offset = F.datediff(day, "_first_date")
-    index = F.least(offset, F.size("_rows_by_day") - 1)
-    return F.when(offset >= 0, F.get("_rows_by_day", index)).otherwise(0)
+    """How many packed dates are not after a day, found one binary digit at a time."""
+
+    def extend(rows: Column, digit: Column) -> Column:
+        more = rows + F.call_function("shiftleft", F.lit(1), digit)
+        return F.when(F.get("_dates", more - 1) <= day, more).otherwise(rows)
+
+    highest = F.ceil(F.log2(F.greatest(F.array_size("_dates"), F.lit(1)))).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), extend)
