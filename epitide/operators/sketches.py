@@ -1,15 +1,16 @@
 """One-pass approximate profiles for tables too large to count value by value.
 
-Each task ships a sketch of fixed size, whatever the number of rows or distinct values.
+Each task ships a sketch of fixed size, whatever the number of rows or distinct values. Sketches
+are merged in two levels, so that no task has to read those of all others.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitide.session import task_count
+_MERGE_GROUPS = 1024
 
 
 def distinct_estimates(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -18,19 +19,21 @@ def distinct_estimates(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     The standard error is ``1.04 / sqrt(2 ** precision_bits)``, 0.8% by default.
     """
 
-    def summary(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch ignores empty text and takes few types, so it is fed hashes.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, precision_bits)
+        return _counted(name, F.hll_sketch_agg(hashed, precision_bits))
+
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("missing_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            _total("_rows").alias("row_count"),
+            (_total("_rows") - _total(f"{name}.count")).alias("missing_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("distinct_estimate"),
         )
 
-    summaries = F.array(*map(summary, rows.columns))
-    return _in_long_tasks(rows).agg(summaries.alias("all")).select(F.inline("all"))
+    groups = _sketch_groups(rows, map(sketch, rows.columns))
+    return groups.agg(F.array(*map(summary, rows.columns)).alias("all")).select(F.inline("all"))
 
 
 def quantile_estimates(
@@ -38,23 +41,31 @@ def quantile_estimates(
     key: str,
     columns: Sequence[str],
     percents: Sequence[int] = (5, 25, 50, 75, 95),
-    accuracy: int = 4000,
+    sketch_size: int = 8000,
 ) -> DataFrame:
-    """Percentiles of columns per group, each off by at most ``1 / accuracy`` of the ranks."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
+    """Percentiles of whole-number columns per group, from KLL sketches.
+
+    With 99% confidence each is off by less than ``3 / sketch_size`` of the ranks.
+    """
+    fractions = F.lit([percent / 100 for percent in percents])
+
+    def summary(name: str) -> Column:
+        merged = F.kll_merge_agg_bigint(f"{name}.sketch", sketch_size)
+        count = _total(f"{name}.count")
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).alias("estimate"),
+            count.alias("value_count"),
+            F.when(
+                count > 0, F.kll_sketch_get_quantile_bigint(merged, fractions)
+            ).alias("estimate"),
         )
-        for name in columns
-    ]
+
+    sketches = (_counted(name, F.kll_sketch_agg_bigint(name, sketch_size)) for name in columns)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate")
     return (
-        _in_long_tasks(rows)
+        _sketch_groups(rows, sketches, key)
         .groupBy(key)
-        .agg(F.array(*summaries).alias("all"))
+        .agg(F.array(*map(summary, columns)).alias("all"))
         .select(key, F.inline("all"))
         .select(key, "column_name", "value_count", F.inline(pairs))
         .select(key, "column_name", "percent", "value_count", "estimate")
@@ -70,17 +81,21 @@ def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     if not 0.001 <= min_share <= 1:
         raise ValueError(f"min_share must be from 0.001 to 1: {min_share!r}")
     listed, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(40 / min_share))
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), listed, tracked).alias("items"),
-        )
-        for name, data_type in rows.dtypes
-        if data_type == "string"
-    ]
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
+
+    def summary(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, listed)
+        return F.struct(F.lit(name).alias("column_name"), top.alias("items"))
+
+    # Spark cannot merge zero sketches; under a constant key, no rows give no group.
     items = (
-        _in_long_tasks(rows)
-        .agg(F.count("*").alias("row_count"), F.array(*summaries).alias("all"))
+        _sketch_groups(rows, map(sketch, texts))
+        .groupBy(F.lit(True))
+        .agg(_total("_rows").alias("row_count"), F.array(*map(summary, texts)).alias("all"))
         .select("row_count", F.inline("all"))
         .select("row_count", "column_name", F.inline("items"))
     )
@@ -90,6 +105,15 @@ def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all sketches, so their number follows the cluster, not the input files."""
-    return rows.coalesce(4 * task_count(rows.sparkSession))
+def _sketch_groups(rows: DataFrame, sketches: Iterable[Column], *keys: str) -> DataFrame:
+    """The first level: the row count and the merged sketches of each group of input partitions."""
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy("_group", *keys).agg(F.count("*").alias("_rows"), *sketches)
+
+
+def _counted(name: str, sketch: Column) -> Column:
+    return F.struct(F.count(name).alias("count"), sketch.alias("sketch")).alias(name)
+
+
+def _total(counts: str) -> Column:
+    return F.zeroifnull(F.sum(counts))
