@@ -37,15 +37,14 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, new_scratch):
     """Document 3 stays, because its near copy with a smaller id has already gone as too short."""
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     packed = corpus_pipeline.run(spark, corpus_dir).collect()
     kept = [ROWS[3], ROWS[4], (7, MASKED), *ROWS[-2:]]
     assert in_order(
         (*row[:4], bytes(row.ids)) for row in packed
     ) == in_order(expected_pieces(kept, 2048))
-    assert len(list(tmp_path.glob("*/*"))) == 1
+    assert len(new_scratch()) == 1
 
 
 @pytest.mark.parametrize(
