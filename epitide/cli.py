@@ -7,9 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from epitide.files import scratch_scope
 from epitide.model import CLUSTERS, CONFIRMED, HORIZON, WINDOW, Parameter
 from epitide.operators import rollup, series
-from epitide.plans import audit, documents, enrichment, models, national, rebuild, refresh, waves
+from epitide.plans import (
+    audit,
+    documents,
+    enrichment,
+    models,
+    national,
+    rebuild,
+    refresh,
+    repairs,
+    serving,
+    waves,
+)
 from epitide.session import get_session
 from epitide.sources import RawSources, SourceError, Warehouse, catalog, json_lines
 from epitide.sources.tables import TableNotReady
@@ -38,13 +50,24 @@ def _rebuild(sources: RawSources, warehouse: Warehouse, options: Options) -> Dat
 
 def _national(sources: RawSources, warehouse: Warehouse, options: Options) -> None:
     """Build the national daily table."""
-    national.build_national(sources, warehouse)
-    if options.database:
-        catalog.publish(warehouse.national_daily.read(), options.database, "national_daily_cases")
+    national.build_national(sources, warehouse, options.keep_reports)
+
+
+def _publish(_: RawSources, warehouse: Warehouse, options: Options) -> None:
+    """Copy the national table as it is now to a database of the catalog."""
+    table = warehouse.national_daily
+    catalog.publish(table.read(), options.database, "national_daily_cases", table.sort_by)
+
+
+def _compact(_sources: RawSources, warehouse: Warehouse, _: Options) -> DataFrame:
+    """Fold all updates into whole tables, and list the folders that are no longer read."""
+    refresh.compact(warehouse)
+    unused = [(folder,) for folder in warehouse.unused_folders()]
+    return warehouse.spark.createDataFrame(unused, "unused_folder string")
 
 
 def _refresh(sources: RawSources, warehouse: Warehouse, _: Options) -> None:
-    """Apply report_changes to the national table, and to the waves if there are any."""
+    """Apply report_changes to the national table and to the tables that depend on it."""
     sources.check("case_reports", "report_changes")
     refresh.apply_corrections(sources, warehouse, sources.read("report_changes"))
 
@@ -54,6 +77,11 @@ def _audit(sources: RawSources, warehouse: Warehouse, _: Options) -> DataFrame:
     return audit.audit_sources(sources, warehouse)
 
 
+def _repair(sources: RawSources, warehouse: Warehouse, _: Options) -> DataFrame:
+    """Store copies of the sources with near-miss names and codes repaired, and audit them."""
+    return repairs.repair_sources(sources, warehouse)
+
+
 def _enrich(sources: RawSources, warehouse: Warehouse, _: Options) -> None:
     """Add coverage, GDP and population to the national table's confirmed cases."""
     enrichment.build_enriched(sources, warehouse, warehouse.national_partitions(CONFIRMED))
@@ -109,6 +137,28 @@ def _lookup(_: RawSources, warehouse: Warehouse, options: Options) -> DataFrame:
     )
 
 
+def _serve(sources: RawSources, warehouse: Warehouse, _: Options) -> DataFrame:
+    """Answer the reads in api_requests, and prepare the dashboard, from the national table."""
+    sources.check("api_requests", "vaccinations")
+    responses = serving.serve(sources.read("api_requests"), sources.read("vaccinations"), warehouse)
+    return responses.select("request_id", "status").distinct().groupBy("status").count()
+
+
+def _chart(_: RawSources, warehouse: Warehouse, options: Options) -> None:
+    """Prepare every country's infection chart from the national table."""
+    serving.build_infection_panel(warehouse, options.forecast)
+
+
+def _notes(_: RawSources, warehouse: Warehouse, options: Options) -> DataFrame:
+    """Print the stored annotations that meet the filters."""
+    return documents.search_annotations(warehouse, options.country, options.case_type, options.tag)
+
+
+def _links(_: RawSources, warehouse: Warehouse, options: Options) -> DataFrame:
+    """Print the stored external sources, or those of one country."""
+    return documents.search_sources(warehouse, options.country)
+
+
 def _export(_: RawSources, warehouse: Warehouse, options: Options) -> None:
     """Export all national series with their rolling average as JSON lines."""
     smoothed = series.rolling_average(warehouse.national_daily.read(), options.window)
@@ -120,8 +170,8 @@ def _stream(sources: RawSources, warehouse: Warehouse, options: Options) -> None
     every, source = options.every, _STREAM_INPUTS[options.job]
     rows = read_arrivals(warehouse.spark, options.arrivals, source, options.files_per_batch)
     starters = {
-        "national": lambda: jobs.stream_national_daily(rows, warehouse, every),
-        "waves": lambda: jobs.stream_waves(rows, warehouse, every),
+        "national": lambda: jobs.stream_national_daily(rows, sources, warehouse, every),
+        "waves": lambda: jobs.stream_waves(rows, sources, warehouse, every),
         "enriched": lambda: jobs.stream_enriched_cases(rows, sources, warehouse, every),
         "quality": lambda: jobs.stream_quality_counters(rows, warehouse, every),
         "corrections": lambda: jobs.stream_corrections(rows, sources, warehouse, every),
@@ -131,6 +181,14 @@ def _stream(sources: RawSources, warehouse: Warehouse, options: Options) -> None
     starters[options.job]().awaitTermination()
 
 
+def _upkeep(sources: RawSources, warehouse: Warehouse, options: Options) -> None:
+    """Keep the case tables current from both arriving reports and arriving corrections."""
+    spark, per_batch = warehouse.spark, options.files_per_batch
+    reports = read_arrivals(spark, options.reports, "case_reports", per_batch)
+    changes = read_arrivals(spark, options.changes, "report_changes", per_batch)
+    jobs.stream_upkeep(reports, changes, sources, warehouse, options.every).awaitTermination()
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: Parameter) -> None:
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
@@ -145,9 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitide", description=__doc__)
     parser.add_argument("--source", default=".", help="folder of the raw <name>.parquet tables")
     parser.add_argument("--target", required=True, help="warehouse folder")
-    layout = parser.add_argument_group("layout of a new warehouse (default: by the source's size)")
-    layout.add_argument("--period", choices=PERIODS)
-    layout.add_argument("--buckets", type=int)
+    layout = parser.add_argument_group("layout of a new warehouse")
+    layout.add_argument("--period", choices=PERIODS, default=Layout.period)
+    layout.add_argument("--buckets", type=int, default=Layout.buckets)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -156,7 +214,12 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("rebuild", _rebuild).add_argument("--run-id", default="initial")
-    command("national", _national).add_argument("--database", help="also copy it to the catalog")
+    command("national", _national).add_argument(
+        "--keep-reports", action="store_true", help="keep a partitioned copy for corrections"
+    )
+    command("publish", _publish).add_argument("database")
+    command("compact", _compact)
+    command("repair", _repair)
     command("refresh", _refresh)
     command("audit", _audit)
     command("enrich", _enrich)
@@ -174,23 +237,33 @@ def build_parser() -> argparse.ArgumentParser:
     lookup.add_argument("--case-type", default=CONFIRMED)
     lookup.add_argument("--start", type=datetime.date.fromisoformat)
     lookup.add_argument("--end", type=datetime.date.fromisoformat)
+    command("serve", _serve)
+    chart = command("chart", _chart)
+    chart.add_argument("--forecast", action=argparse.BooleanOptionalAction, default=True)
+    notes = command("notes", _notes)
+    for name in "--country", "--case-type", "--tag":
+        notes.add_argument(name)
+    command("links", _links).add_argument("--country")
     _add_parameter(command("export", _export), WINDOW)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAM_INPUTS)
     stream.add_argument("arrivals", help="folder in which new files appear")
-    stream.add_argument("--every", help="an interval such as '1 hour'; else stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
+    upkeep = command("upkeep", _upkeep)
+    upkeep.add_argument("reports", help="folder in which new reports appear")
+    upkeep.add_argument("changes", help="folder in which corrections appear")
+    for job in stream, upkeep:
+        job.add_argument("--every", help="an interval such as '1 hour'; else stop when caught up")
+        job.add_argument("--files-per-batch", type=int)
     return parser
 
 
 def _open_warehouse(sources: RawSources, options: Options) -> Warehouse:
-    if options.run in (_lookup, _export, _waves):
-        return Warehouse.open(sources.spark, options.target)
-    sized = Layout.for_size(sources.size("case_reports"))
-    layout = Layout(options.period or sized.period, options.buckets or sized.buckets)
+    readers = _lookup, _export, _waves, _publish, _compact, _serve, _chart, _notes, _links
+    layout = None if options.run in readers else Layout(options.period, options.buckets)
     return Warehouse.open(sources.spark, options.target, if_new=layout)
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its summary, if it has one, is printed as JSON lines."""
     parser = build_parser()
@@ -204,5 +277,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (SourceError, TableNotReady, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if summary is not None:
-        for (record,) in json_lines.to_records(summary).collect():
+        for (record,) in json_lines.to_records(summary).toLocalIterator():
             print(record)

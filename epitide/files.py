@@ -4,7 +4,7 @@ import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,10 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder; 0 if there is none."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -41,7 +42,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears with all its content or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
@@ -72,7 +73,8 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Write a frame to the folder and return it as stored."""
@@ -123,15 +125,20 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="epitide-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A fresh folder inside the shared one that the cluster names in ``spark.checkpoint.dir``."""
+def scratch_root(spark: SparkSession) -> str:
+    """The application's part of the folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = _local_scratch().name
-    folder = WorkFolder(spark, f"{shared.rstrip('/')}/epitide-{context.applicationId}", label)
+    return f"{shared.rstrip('/')}/epitide-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A fresh folder under ``scratch_root``, which goes with the enclosing ``scratch_scope``."""
+    folder = WorkFolder(spark, scratch_root(spark), label)
     if (scope := _current_scope.get()) is not None:
         scope.folders.append(folder)
     return folder
@@ -150,3 +157,14 @@ def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
         yield folder.store(frame)
     finally:
         folder.discard()
+
+
+def stores_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result, and release the scratch tables it needed on the way."""
+
+    @functools.wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as scope:
+            return scope.keep(operator(*args, **kwargs), operator.__name__)
+
+    return run

@@ -1,9 +1,8 @@
-"""Column expressions, and the two NumPy kernels that run inside Spark tasks."""
+"""Column expressions, and the NumPy kernels for smoothing and for seeding clusters."""
 
 from pyspark import cloudpickle
 
-from epitide.functions import centroids, holt_winters
+from epitide.functions import holt_winters
 
-# The kernels travel with the tasks that use them, so executors need not install this package.
-cloudpickle.register_pickle_by_value(centroids)
+# The kernel travels with the tasks that use it, so executors need not install this package.
 cloudpickle.register_pickle_by_value(holt_winters)

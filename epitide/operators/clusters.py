@@ -1,7 +1,7 @@
 """Grouping areas by their outcome rates.
 
 The rates differ by orders of magnitude, so distances are taken between their z-scores. These
-operators fit when they are called; the frame they return only looks up the nearest centres.
+operators fit when they are called, and return their result as stored.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,15 +9,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitide.files import materialize
+from epitide.files import materialize, stores_result
 from epitide.model import CLUSTERS, COUNTRY
 from epitide.operators import kmeans
 from epitide.operators.outcomes import FEATURES, standardize
 
 STARTS = 10
 SEED = 42
+REPEATABLE_PASSES = 300
 
 
+@stores_result
 def cluster_areas(
     features: DataFrame,
     n_clusters: int = CLUSTERS.default,
@@ -36,6 +38,7 @@ def cluster_areas(
     return rows.select(*features.columns, cluster.alias("cluster"))
 
 
+@stores_result
 def sweep_cluster_counts(
     features: DataFrame,
     counts: Iterable[int] = range(CLUSTERS.least, CLUSTERS.most + 1),
@@ -63,8 +66,12 @@ def sweep_cluster_counts(
     return assigned.select("n_clusters", *area, "cluster", "inertia")
 
 
+@stores_result
 def repeatable_clusters(features: DataFrame, n_clusters: int = CLUSTERS.default) -> DataFrame:
-    """Cluster countries without randomness, starting from the one with fewest cases per head."""
+    """Cluster countries without randomness, starting from the one with fewest cases per head.
+
+    By definition it stops after ``REPEATABLE_PASSES`` passes, settled or not.
+    """
     CLUSTERS.check(n_clusters)
     rows = _with_points(features)
     if rows.count() < n_clusters:
@@ -72,7 +79,7 @@ def repeatable_clusters(features: DataFrame, n_clusters: int = CLUSTERS.default)
     mildest = rows.orderBy("cases_per_100k", "country_region").first()["point"]
     first_centres = kmeans.farthest_first(rows, mildest, n_clusters, tie="country_region")
     points = kmeans.distinct_points(rows, COUNTRY)
-    (result,) = kmeans.refine(points, [first_centres], tolerance=1e-12)
+    (result,) = kmeans.refine(points, [first_centres], 1e-12, max_passes=REPEATABLE_PASSES)
 
     cluster = kmeans.nearest_centres([result.centres])[0]
     size = F.lit(result.sizes.tolist()).cast("array<bigint>")[F.col("cluster")]

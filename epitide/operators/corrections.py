@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.model import NATIONAL_KEY, REPORT_KEY
-from epitide.operators.joins import matching, null_safe_join, screen
+from epitide.operators.joins import matching, not_matching, null_safe_join
 from epitide.operators.rollup import national_parts
 
 _FIGURES = {"iso3166_1": F.max, "total_cases": F.sum, "new_cases": F.sum}
+_REPORT = (*REPORT_KEY, "iso3166_1", "cases", "difference")
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:
@@ -22,18 +23,27 @@ def effective_changes(changes: DataFrame) -> DataFrame:
 
 
 def touched_groups(changes: DataFrame) -> DataFrame:
-    """The keys of the national rows that the changes can affect."""
+    """The keys of the national rows that some changes or reports can affect."""
     return changes.select(*NATIONAL_KEY).distinct()
 
 
+def uncorrected(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports whose key no change overrides."""
+    return not_matching(reports.select(*_REPORT), changes.select(*REPORT_KEY))
+
+
 def corrected_parts(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """``national_parts`` of the reports as they stand once the changes are applied."""
-    return _before_and_after(reports, changes).where("after").select(*NATIONAL_KEY, *_FIGURES)
+    return national_parts(uncorrected(reports, changes).union(_replacements(changes)))
 
 
 def corrected_groups(reports: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``corrected_parts`` of some national keys only. Emptied groups have no row."""
-    return matching(corrected_parts(_near(reports, groups), _near(changes, groups)), groups)
+    on_their_days = _on_days_of(groups)
+    return corrected_parts(
+        matching(reports.where(on_their_days), groups),
+        matching(changes.where(on_their_days), groups),
+    )
 
 
 def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
@@ -43,7 +53,8 @@ def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
         for name, combine in _FIGURES.items()
         for side in ("before", "after")
     }
-    parts = _before_and_after(_near(reports, touched_groups(changes)), changes)
+    affected = matching(reports.where(_on_days_of(changes)), touched_groups(changes))
+    parts = national_parts(_before_and_after(affected, changes), "before", "after")
     groups = parts.groupBy(*NATIONAL_KEY).agg(
         F.bool_or("before").alias("existed"),
         F.bool_or("after").alias("exists"),
@@ -62,33 +73,21 @@ def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
     return differing.where(F.col("change_kind").isNotNull())
 
 
+def _replacements(changes: DataFrame) -> DataFrame:
+    return effective_changes(changes).where(F.col("op") != "delete").select(*_REPORT)
+
+
 def _before_and_after(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """National parts, flagged by whether they count ``before`` and ``after`` the changes.
-
-    Only reports that may have been changed keep their province and county. All others are
-    summed where they are read instead of being shuffled to meet the changes.
-    """
-    latest = effective_changes(changes)
-    suspect = F.col("suspect")
-    unit = [F.when(suspect, F.col(name)).alias(name) for name in ("province_state", "fips")]
-    summed = national_parts(screen(reports, changes.select(*REPORT_KEY), "suspect"), suspect, *unit)
-    changed_keys = latest.select(*REPORT_KEY, F.lit(True).alias("suspect"), "op")
-    old = null_safe_join(summed, changed_keys, [*REPORT_KEY, "suspect"], "left").select(
-        *NATIONAL_KEY, *_FIGURES, F.lit(True).alias("before"), F.isnull("op").alias("after")
-    )
-    new = latest.where(F.col("op") != "delete").select(
-        *NATIONAL_KEY,
-        "iso3166_1",
-        F.col("cases").alias("total_cases"),
-        F.col("difference").alias("new_cases"),
-        F.lit(False).alias("before"),
-        F.lit(True).alias("after"),
+    """Old and new reports, flagged by whether they count ``before`` and ``after`` the changes."""
+    latest = effective_changes(changes).select(*REPORT_KEY, "op")
+    old = null_safe_join(reports, latest, REPORT_KEY, "left").select(
+        *_REPORT, F.lit(True).alias("before"), F.isnull("op").alias("after")
     )
-    return old.unionByName(new)
+    return old.union(_replacements(changes).select("*", F.lit(False), F.lit(True)))
 
 
-def _near(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """All rows of the given groups, and those of a few more. The scan skips older row groups."""
-    oldest = groups.agg(F.min("date")).scalar()
-    recent = rows.where(F.col("date").isNull() | (F.col("date") >= oldest))
-    return screen(recent, groups, "near").where("near").drop("near")
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter with which a scan skips the files of other days. The calendar bounds its size."""
+    days = [day for (day,) in rows.select(F.unix_date("date")).distinct().collect()]
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    return F.expr(f"date IN ({listed or 'NULL'})") | (F.lit(None in days) & F.isnull("date"))

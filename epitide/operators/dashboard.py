@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epitide.functions.dates import trailing
 from epitide.functions.numbers import percent
 from epitide.model import CONFIRMED, DEATHS, WINDOW
+from epitide.operators.rollup import series_rows
 from epitide.operators.series import COVERAGE, daily_coverage, of_type
 
 # Days that each preset reaches back from the data's last date. Both ends are included.
@@ -26,21 +27,10 @@ def date_preset(rows: DataFrame, preset: str, end: datetime.date | None = None)
 def dashboard_panels(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """New cases, their rolling mean, fatality rate and coverage per preset, country and day.
 
-    The mean starts afresh in each preset, as it does on the chart.
+    The mean starts afresh in each preset, as it does on the chart. ``daily`` is read three
+    times, so pass rows that are stored.
     """
-    extent = daily.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
-    first, last = F.col("extent.first"), F.col("extent.last")
-    starts = {name: F.date_sub(last, days) for name, days in PRESET_DAYS.items()} | {"all": first}
-    presets = [
-        F.struct(F.lit(name).alias("preset"), start.alias("start"))
-        for name, start in starts.items()
-    ]
-    points = (
-        _chart_days(daily, vaccinations)
-        .withColumn("extent", extent.scalar())
-        .select("*", F.inline(F.array(*presets)))
-        .where(F.col("date").between(F.col("start"), last))
-    )
+    points = _in_presets(_chart_days(daily, vaccinations), daily)
     # Days that have only a coverage figure get a window of their own, where the mean is null.
     case_days = trailing(["country_region", "preset", "has_cases"], WINDOW.default)
     confirmed = F.col("confirmed")
@@ -55,6 +45,49 @@ def dashboard_panels(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
+def infection_panel(daily: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
+    """Per preset and country, its 'observed' days with their mean, then its whole 'forecast'."""
+    confirmed = series_rows(daily, CONFIRMED).repartition("country_region")
+    mean = F.avg("new_cases").over(trailing(["country_region", "preset"], WINDOW.default))
+    panel = _in_presets(confirmed, daily).select(
+        "preset",
+        "country_region",
+        "date",
+        F.lit("observed").alias("kind"),
+        "new_cases",
+        mean.alias("rolling_avg_new_cases"),
+        F.lit(None).cast("bigint").alias("forecast_new_cases"),
+        F.lit(None).cast("double").alias("fit_rmse"),
+    )
+    if forecasts is None:
+        return panel
+    ahead = forecasts.select(
+        F.explode(F.lit([*PRESET_DAYS, "all"])).alias("preset"),
+        "country_region",
+        "date",
+        F.lit("forecast").alias("kind"),
+        "forecast_new_cases",
+        "fit_rmse",
+    )
+    return panel.unionByName(ahead, allowMissingColumns=True)
+
+
+def _in_presets(days: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each row once for every ``preset`` that shows its date; ``daily`` gives their bounds."""
+    extent = daily.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
+    first, last = F.col("extent.first"), F.col("extent.last")
+    starts = {name: F.date_sub(last, days) for name, days in PRESET_DAYS.items()} | {"all": first}
+    presets = [
+        F.struct(F.lit(name).alias("preset"), start.alias("start"))
+        for name, start in starts.items()
+    ]
+    return (
+        days.withColumn("extent", extent.scalar())
+        .select("*", F.inline(F.array(*presets)))
+        .where(F.col("date").between(F.col("start"), last))
+    )
+
+
 def _chart_days(daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row per reporting country and day on which it has confirmed cases or coverage."""
     named = daily.where(F.col("country_region").isNotNull())

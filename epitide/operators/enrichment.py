@@ -5,6 +5,8 @@ multiply case rows. The lookups grow with the number of countries and carry no b
 Spark broadcasts them only after measuring them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,12 @@ def _country_rows(geo_index: DataFrame) -> DataFrame:
     return geo_index.where(F.col("level") == "Country").select("geo_id", "iso_alpha2")
 
 
-def latest_indicators(indicators: DataFrame) -> DataFrame:
+def latest_indicators(
+    indicators: DataFrame, keys: Sequence[str] = ("geo_id", "variable")
+) -> DataFrame:
     """The newest observation per area and variable, even if its value is null."""
-    newest = indicators.groupBy("geo_id", "variable").agg(F.max(_observation()).alias("newest"))
-    return newest.select("geo_id", "variable", "newest.*")
+    newest = indicators.groupBy(*keys).agg(F.max(_observation()).alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def country_indicators(geo_index: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -87,6 +91,18 @@ def enrich_cases(confirmed: DataFrame, vaccinations: DataFrame, by_code: DataFra
     return join_by_code(covered, by_code).select(*confirmed.columns, COVERAGE, *by_code.columns)
 
 
+def combine_enriched(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce rows enriched from separate reports to one per key, with its greatest code's area."""
+    area = F.struct("iso3166_1", "iso_alpha2", "gdp_per_capita_ppp", "population_total")
+    combined = parts.groupBy(*keys).agg(
+        F.sum("cases").alias("cases"),
+        F.sum("new_cases").alias("new_cases"),
+        F.max(COVERAGE).alias(COVERAGE),
+        F.max(area).alias("area"),
+    )
+    return combined.select("*", "area.*").drop("area")
+
+
 def match_counts(confirmed: DataFrame, geo_index: DataFrame) -> DataFrame:
     """Per country, its confirmed rows and how many of them have no area in the index."""
     rows = confirmed.groupBy("country_region", "iso3166_1").agg(F.count("*").alias("rows"))

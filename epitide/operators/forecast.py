@@ -4,6 +4,7 @@ Spark fills the gaps and packs each series into one row, whose length the calend
 then fit their series in small blocks, so memory does not grow with the number of areas.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ MIN_REPORTED_DAYS = 2 * PERIOD
 FIT_COLUMNS = ("alpha", "beta", "gamma", "fit_rmse")
 
 _SERIES_PER_BLOCK = 48
+_LEAST_SERIES_PER_TASK = 16
 
 
 class Weights(NamedTuple):
@@ -61,7 +63,8 @@ def forecast_cases(
 ) -> DataFrame:
     """Forecast each long enough row of ``histories`` for the days after its own last one.
 
-    The weights are fitted per area unless they are given, which is far cheaper.
+    The weights are fitted per area unless they are given, which is far cheaper. The series are
+    counted first, here as in ``backtest``, so pass rows that are stored.
     """
     HORIZON.check(horizon)
     return _days_ahead(series, horizon, weights).select(
@@ -106,10 +109,17 @@ def accuracy(tested: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame:
     return errors.withColumn("relative_error", F.try_divide("forecast_error", "naive_error"))
 
 
+def fit_tasks(series_count: int) -> int:
+    """A packed series is few bytes but much work, so tasks follow the count and not the size.
+
+    Tasks and series per task both grow as its root, which keeps either within reason.
+    """
+    return max(math.ceil(series_count / max(math.isqrt(series_count), _LEAST_SERIES_PER_TASK)), 1)
+
+
 def _days_ahead(series: DataFrame, horizon: int, weights: Weights | None) -> DataFrame:
     long_enough = series.where(F.col("reported_days") >= MIN_REPORTED_DAYS)
-    # A packed series is few bytes but much work, so they are dealt out evenly to all cores.
-    dealt = long_enough.repartition(series.sparkSession.sparkContext.defaultParallelism)
+    dealt = long_enough.repartition(fit_tasks(long_enough.count()))
     fitted = dealt.withColumn("fit", _fit(F.col("counts"), horizon, weights))
     steps = fitted.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     cases = F.bround(F.greatest(F.get("fit.path", "step"), F.lit(0.0))).cast("bigint")

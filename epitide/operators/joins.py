@@ -1,7 +1,6 @@
 """Joins on keys that may be null or may hold a large share of all rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from epitide.session import task_count
 
 _SHARDS_PER_TASK = 8
 _MIN_ROWS_PER_SHARD = 256
-_FILTER_WORDS = 2**21
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -30,23 +28,6 @@ def not_matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return null_safe_join(rows, groups, groups.columns, "left_anti")
 
 
-def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a ``flag`` that is true for all rows ``matching`` the keys, and for few others.
-
-    This is a Bloom filter with all of a key's bits in one word (Putze et al. 2007). It has at
-    most ``_FILTER_WORDS`` rows however many keys there are, so it can always be broadcast and the
-    rows are not shuffled. About one other row in a hundred is flagged at ten million keys.
-    """
-    digest, one = _digest(rows, keys, keys.columns), F.lit(1).cast("bigint")
-    places = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in (32, 40, 48))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, it) for it in places))
-    word = F.pmod(digest, _FILTER_WORDS)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), word == F.col("_word"), "left").select(
-        *rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(flag)
-    )
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Column | str, how: str) -> DataFrame:
     """Join rows that are costly to count to a lookup that was just reduced by the join key.
 

@@ -6,22 +6,22 @@ and only sums per centre and a fixed number of seed candidates leave the executo
 their coordinates in an array column ``point``.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import itertools
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.files import materialize
 from epitide.functions import centroids
 
-MAX_PASSES = 300
-
 _CANDIDATE_DRAWS = 4
 _CANDIDATES_PER_DRAW = 64
 _SEEDINGS_PER_START = 4
+_SEEDING_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,8 @@ def distinct_points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def nearest_centres(centre_sets: Sequence[np.ndarray]) -> Column:
     """For a row's point, the number of its nearest centre in each of the sets."""
-
-    @F.pandas_udf("array<int>")
-    def assign(points: pd.Series) -> pd.Series:
-        batch = np.stack(points)
-        labels = [centroids.nearest(batch, centres)[0] for centres in centre_sets]
-        return pd.Series(list(np.column_stack(labels).astype(np.int32)))
-
-    return assign("point")
+    dimensions = centre_sets[0].shape[1]
+    return F.transform(_literal(centre_sets), lambda it: _nearest(it, dimensions)["centre"])
 
 
 def best_of_starts(
@@ -84,12 +78,19 @@ def farthest_first(rows: DataFrame, first: Sequence[float], count: int, tie: str
 
 
 def refine(
-    points: DataFrame, first_centres: Sequence[np.ndarray], tolerance: float
+    points: DataFrame,
+    first_centres: Sequence[np.ndarray],
+    tolerance: float,
+    max_passes: int | None = None,
 ) -> list[Clustering]:
-    """Run Lloyd's iteration from each set of centres until none moves by over ``tolerance``."""
+    """Run Lloyd's iteration from each set of centres until none moves by over ``tolerance``.
+
+    Every pass lowers the inertia, so that point is reached. Only a caller that sets ``max_passes``
+    can get runs that have not settled.
+    """
     moving = dict(enumerate(first_centres))
     results: dict[int, Clustering] = {}
-    for _ in range(MAX_PASSES):
+    for _ in itertools.islice(itertools.count(), max_passes):
         for (run, centres), sums in zip([*moving.items()], _tally(points, [*moving.values()])):
             results[run] = Clustering(centres, sums[:, 0].astype(int), centroids.inertia(sums))
             shifts = centroids.shifts(sums)
@@ -106,30 +107,41 @@ def _merit(clustering: Clustering) -> tuple[int, float]:
     return -np.count_nonzero(clustering.sizes), float(f"{clustering.inertia:.9g}")
 
 
-def _squared_distance(centres: np.ndarray) -> Column:
-    @F.pandas_udf("double")
-    def distance(points: pd.Series) -> pd.Series:
-        return pd.Series(centroids.nearest(np.stack(points), centres)[1])
+def _literal(centre_sets: Sequence[np.ndarray]) -> Column:
+    """One constant for all centres, so that every pass runs the same generated code."""
+    text = json.dumps([centres.tolist() for centres in centre_sets])
+    return F.from_json(F.lit(text), "array<array<array<double>>>")
 
-    return distance("point")
 
+def _nearest(centres: Column, dimensions: int) -> Column:
+    """The ``squared`` distance from a row's point to its nearest ``centre``, the first on a tie."""
 
-def _tally(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """One pass over the points that gives ``centroids.tally`` for every set of centres."""
-    sizes = [len(centres) for centres in centre_sets]
-    names = [f"sum_{index}" for index in range(2 + centre_sets[0].shape[1])]
+    def measure(centre: Column, number: Column) -> Column:
+        offsets = (F.col("point")[axis] - centre[axis] for axis in range(dimensions))
+        return F.struct(sum(it * it for it in offsets).alias("squared"), number.alias("centre"))
 
-    def tally_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((sum(sizes), len(names)))
-        for batch in batches:
-            coordinates, weights = np.stack(batch["point"]), batch["weight"].to_numpy()
-            sums += np.vstack([centroids.tally(coordinates, weights, it) for it in centre_sets])
-        yield pd.DataFrame(sums, columns=names).reset_index(names="centre")
+    return F.array_min(F.transform(centres, measure))
 
-    schema = ", ".join(["centre bigint", *(f"{name} double" for name in names)])
-    partial = points.select("point", "weight").mapInPandas(tally_partition, schema)
-    totals = np.array(sorted(partial.groupBy("centre").sum(*names).collect()))
-    return np.split(totals[:, 1:], np.cumsum(sizes)[:-1])
+
+def _squared_distance(centres: np.ndarray) -> Column:
+    return _nearest(_literal([centres])[0], centres.shape[1])["squared"]
+
+
+def _tally(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pass over the points that gives ``centroids.tally`` for every set of centres."""
+    dimensions = centre_sets[0].shape[1]
+    runs = points.select("point", "weight", F.posexplode(_literal(centre_sets)).alias("run", "set"))
+    assigned = runs.select("*", F.inline(F.array(_nearest(F.col("set"), dimensions))))
+    terms = [
+        "1", "squared", *(f"point[{axis}] - set[centre][{axis}]" for axis in range(dimensions))
+    ]
+    totals = assigned.groupBy("run", "centre").agg(
+        *(F.expr(f"sum(weight * ({it}))") for it in terms)
+    )
+    tallies = [np.zeros((len(centres), len(terms))) for centres in centre_sets]
+    for run, centre, *sums in totals.collect():
+        tallies[run][centre] = sums
+    return tallies
 
 
 def _candidates(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +175,7 @@ def _seed(
             chosen.append(random.choice(len(candidates), p=pull / pull.sum()))
             pull = weights * centroids.nearest(candidates, candidates[chosen])[1]
         centres = candidates[chosen]
-        for _ in range(MAX_PASSES):
+        for _ in range(_SEEDING_PASSES):
             sums = centroids.tally(candidates, weights, centres)
             shifts = centroids.shifts(sums)
             if np.abs(shifts).max() < 1e-9:

@@ -1,12 +1,12 @@
 """Finding annotations and external sources, and tying them to the case data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.text import equals_if_given
 from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators import ranges
-from epitide.operators.joins import salted_join, screen
+from epitide.operators.joins import salted_join
 from epitide.operators.rollup import series_rows
 
 
@@ -32,16 +32,48 @@ def find_external_sources(sources: DataFrame, country: str | None = None) -> Dat
     return sources.drop("source_id")
 
 
-def annotation_labels(annotations: DataFrame) -> DataFrame:
-    """The one-line label shown for each annotation beside the charts."""
-    label = F.format_string(
+def annotation_label() -> Column:
+    """The one-line label shown for an annotation beside the charts."""
+    return F.format_string(
         "[%s] %s — %s (tags: %s)",
         F.coalesce(F.col("date").cast("string"), F.lit("")),
         F.coalesce("comment_text", F.lit("")),
         F.coalesce("author", F.lit("unknown")),
         F.concat_ws(", ", "tags"),
     )
-    return annotations.select("annotation_id", "country_region", label.alias("label"))
+
+
+def annotation_labels(annotations: DataFrame) -> DataFrame:
+    """Each annotation's id, country and ``annotation_label``."""
+    return annotations.select("annotation_id", "country_region", annotation_label().alias("label"))
+
+
+def documents_by_country(annotations: DataFrame, sources: DataFrame) -> DataFrame:
+    """Stored documents of both kinds, once for each country they name, or once with none."""
+
+    def provenance(collection: str, id_column: str) -> list[Column]:
+        return [
+            F.lit(collection).alias("collection"),
+            F.coalesce("origin", F.lit("existing")).alias("origin"),
+            F.coalesce(F.col("origin_no").cast("string"), id_column).alias("origin_id"),
+        ]
+
+    noted = annotations.select(
+        *provenance("annotations", "annotation_id"),
+        "country_region",
+        "case_type",
+        annotation_label().alias("label"),
+        F.col("author").alias("written_by"),
+    )
+    countries = F.explode_outer(F.array_distinct(F.array_compact("related_countries")))
+    linked = sources.select(
+        *provenance("external_sources", "source_id"),
+        countries.alias("country_region"),
+        F.col("title").alias("label"),
+        F.col("added_by").alias("written_by"),
+        "url",
+    )
+    return noted.unionByName(linked, allowMissingColumns=True)
 
 
 def annotate_cases(annotations: DataFrame, daily: DataFrame) -> DataFrame:
@@ -49,7 +81,7 @@ def annotate_cases(annotations: DataFrame, daily: DataFrame) -> DataFrame:
     keys = ["iso3166_1", "date", "case_type"]
     figures = ["case_country_region", "total_cases", "new_cases"]
     comments = annotations.select("annotation_id", *keys, "comment_text")
-    noted = screen(series_rows(daily), comments.select(*keys), "noted").where("noted")
+    noted = series_rows(daily).join(comments.select(*keys).distinct(), keys, "left_semi")
     points = noted.withColumnRenamed("country_region", "case_country_region")
     return salted_join(comments, points, keys, "left").select(*comments.columns, *figures)
 

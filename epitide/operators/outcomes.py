@@ -5,14 +5,14 @@ Totals are the maxima of their series, not the last values, since revisions can
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.functions.numbers import is_finite, per_100k, percent
 from epitide.model import CONFIRMED, COUNTRY, COUNTY, DEATHS
 from epitide.operators.enrichment import join_by_code
 from epitide.operators.joins import lookup_join
-from epitide.operators.rollup import series_rows
+from epitide.operators.rollup import list_countries, series_rows
 from epitide.operators.series import COVERAGE, of_type, vaccination_series
 
 # The outcome rates, each with the name of its standardised form.
@@ -24,14 +24,14 @@ FEATURES = {
 _TOTALS = ("total_cases", "peak_new_cases", "total_deaths")
 
 
-def country_outcomes(daily: DataFrame, by_code: DataFrame) -> DataFrame:
-    """Cases, worst day, deaths and the figures of ``indicators_by_code`` per populated country."""
-    code = F.when(F.col("case_type") == CONFIRMED, F.col("iso3166_1")).alias("iso3166_1")
-    countries = (
-        _maxima(daily, COUNTRY, code)
-        .groupBy("country_region")
-        .agg(*(F.max(name).alias(name) for name in ("iso3166_1", *_TOTALS)))
-    )
+def country_outcomes(daily: DataFrame, coded: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Cases, worst day, deaths and the figures of ``indicators_by_code`` per populated country.
+
+    ``daily`` needs no codes, which would take a sort of its rows. They come from the distinct
+    pairs of country and code in ``coded``: the reports, or a national table.
+    """
+    codes = list_countries(series_rows(coded, CONFIRMED))
+    countries = codes.join(_maxima(daily, COUNTRY), [*COUNTRY])
     population = F.col("population_total")
     populated = by_code.where((population > 0) & is_finite(population))
     return join_by_code(countries, populated, "inner").select(
@@ -87,9 +87,9 @@ def country_context(outcomes: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
-def _maxima(daily: DataFrame, area: Sequence[str], *split_by: Column) -> DataFrame:
+def _maxima(daily: DataFrame, area: Sequence[str]) -> DataFrame:
     rows = series_rows(daily, area=area).where(F.col("case_type").isin(CONFIRMED, DEATHS))
-    return rows.groupBy(*area, *split_by).agg(
+    return rows.groupBy(*area).agg(
         of_type(CONFIRMED, "total_cases").alias("total_cases"),
         of_type(CONFIRMED, "new_cases").alias("peak_new_cases"),
         of_type(DEATHS, "total_cases").alias("total_deaths"),

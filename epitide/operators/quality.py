@@ -36,9 +36,9 @@ def quality_counters(reports: DataFrame, area: Sequence[str] = COUNTRY) -> DataF
     )
 
 
-def combine_counters(counters: DataFrame) -> DataFrame:
-    """Reduce counters that were taken over separate reports to one row per country."""
-    return counters.groupBy("country_region").agg(
+def combine_counters(counters: DataFrame, area: Sequence[str] = COUNTRY) -> DataFrame:
+    """Reduce counters that were taken over separate reports to one row per area."""
+    return counters.groupBy(*area).agg(
         F.sum("total_rows").alias("total_rows"),
         F.min("earliest_date").alias("earliest_date"),
         F.max("latest_date").alias("latest_date"),

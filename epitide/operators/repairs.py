@@ -1,6 +1,6 @@
 """Suggesting fixes for join keys that miss only because of how they are written.
 
-All jobs compare keys exactly. These lists are for a person to check and apply at the source.
+All jobs compare keys exactly. These lists are for a person to check, or to apply to a copy.
 """
 
 from collections.abc import Callable
@@ -31,6 +31,13 @@ def fips_repairs(reports: DataFrame, demographics: DataFrame) -> DataFrame:
     return _repairs(reports, demographics, "fips", loose_code)
 
 
+def apply_repairs(rows: DataFrame, repairs: DataFrame, key: str) -> DataFrame:
+    """The same rows, with each key replaced that has a ``suggestion``."""
+    suggested = repairs.where(F.col("suggestion").isNotNull()).select(key, "suggestion")
+    repaired = rows.join(suggested, key, "left").withColumn(key, F.coalesce("suggestion", key))
+    return repaired.select(*rows.columns)
+
+
 def _repairs(
     rows: DataFrame, known: DataFrame, key: str, loosen: Callable[[Column], Column]
 ) -> DataFrame:

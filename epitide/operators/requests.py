@@ -4,6 +4,8 @@ Parameters arrive as typed text and stay data: they are parsed by expressions an
 bad request affects only its own row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def parse_reads(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_case_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
+def answer_case_requests(
+    requests: DataFrame, daily: DataFrame, keep: Sequence[str] = ("request_id",)
+) -> DataFrame:
     """The days that each valid 'cases' or 'rolling_average' request asks for.
 
     Means come from differences of running sums, so each request can have its own window and
@@ -66,13 +70,13 @@ def answer_case_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         ranges.window_edges("count", window).alias("count"),
     )
     answers = ranges.locate_ranges(wanted, packed, SERIES_KEY, "inner").select(
-        "request_id", "window", F.inline(days)
+        *keep, "window", F.inline(days)
     )
     mean = F.try_divide(
         F.col("sum.after") - F.col("sum.before"), F.col("count.after") - F.col("count.before")
     )
     return answers.select(
-        "request_id",
+        *keep,
         "date",
         "cases",
         "new_cases",
@@ -137,6 +141,17 @@ def request_status(requests: DataFrame, daily: DataFrame, vaccinations: DataFram
     )
 
 
+def responses(requests: DataFrame, daily: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Every read request with its ``status``: its answer's rows if 'ok', else one bare row."""
+    ok = F.lit("ok")
+    cases = answer_case_requests(requests, daily, keep=("request_id", "endpoint"))
+    coverage = answer_vaccination_requests(requests, vaccinations)
+    coverage = coverage.withColumn("endpoint", F.lit(VACCINATIONS))
+    answered = cases.unionByName(coverage, allowMissingColumns=True).withColumn("status", ok)
+    failed = request_status(requests, daily, vaccinations).where(F.col("status") != ok)
+    return failed.drop("result_rows").unionByName(answered, allowMissingColumns=True)
+
+
 def _requested(daily: DataFrame, reads: DataFrame) -> DataFrame:
     """The days of just the series that some request names."""
     named = reads.select(*SERIES_KEY).distinct()

@@ -44,7 +44,8 @@ def combine_national(parts: DataFrame, keys: Sequence[str] = NATIONAL_KEY) -> Da
 def national_daily(reports: DataFrame) -> DataFrame:
     """The national table: ``daily_totals`` with each group's greatest country code."""
     # The parts are nearly unique already, so sorting them before the shuffle would gain nothing.
-    return combine_national(national_parts(reports).repartition(*COUNTRY))
+    # Dealing them by day as well splits the null country, and suits the join with vaccinations.
+    return combine_national(national_parts(reports).repartition(*COUNTRY, "date"))
 
 
 def series_rows(
@@ -64,13 +65,6 @@ def confirmed_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def combine_confirmed(parts: DataFrame) -> DataFrame:
-    """``combine_national`` for rows in the shape of ``confirmed_daily``."""
-    keys = (*COUNTRY, "date")
-    national = parts.withColumnRenamed("cases", "total_cases").repartition(*keys)
-    return combine_national(national, keys).withColumnRenamed("total_cases", "cases")
-
-
 def list_countries(rows: DataFrame) -> DataFrame:
     """Each country of the reports or of the national table, with its greatest code."""
     pairs = rows.select("country_region", "iso3166_1").distinct()

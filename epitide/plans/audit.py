@@ -31,13 +31,20 @@ def report_gaps(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def audit_sources(sources: RawSources, warehouse: Warehouse) -> DataFrame:
     """Run all checks on the raw sources, replace the stored findings and return the scorecard."""
-    sources.check("case_reports", "demographics", "vaccinations")
-    reports = sources.read("case_reports")
+    names = "case_reports", "vaccinations", "demographics"
+    sources.check(*names)
+    return audit_tables(*map(sources.read, names), warehouse)
+
+
+def audit_tables(
+    reports: DataFrame, vaccinations: DataFrame, demographics: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """``audit_sources`` for tables from anywhere."""
     with (
         materialized(daily_totals(reports).drop("new_cases"), "daily") as daily,
         materialized(quality.quality_counters(reports, COUNTY), "counters") as counters,
     ):
-        lost = exploration.unmatched_keys(sources.read("vaccinations"), counters, "country_region")
+        lost = exploration.unmatched_keys(vaccinations, counters, "country_region")
         duplicates, decreases, gaps, lost_names, _ = run_together(
             warehouse.spark,
             lambda: warehouse.save("findings/duplicate_keys", quality.duplicate_keys(reports)),
@@ -46,7 +53,7 @@ def audit_sources(sources: RawSources, warehouse: Warehouse) -> DataFrame:
             lambda: warehouse.save("findings/unmatched_names", lost),
             lambda: warehouse.save("findings/negative_rows", quality.negative_reports(reports)),
         )
-        census = exploration.census_matches(counters, sources.read("demographics"))
+        census = exploration.census_matches(counters, demographics)
         scores = [
             _totals(
                 counters,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.files import materialized
-from epitide.operators import documents, validation
+from epitide.operators import documents, notes, validation
 from epitide.operators.documents import FORM, KINDS, POST
 from epitide.operators.exploration import row_counts
 from epitide.session import run_together
@@ -85,3 +85,21 @@ def submit_forms(forms: DataFrame, countries: DataFrame, warehouse: Warehouse) -
     store = warehouse.documents(validation.ANNOTATIONS)
     store.add(documents.form_documents(outcomes), among=F.col("origin") == FORM)
     return outcomes
+
+
+def search_annotations(
+    warehouse: Warehouse,
+    country: str | None = None,
+    case_type: str | None = None,
+    tag: str | None = None,
+) -> DataFrame:
+    """The stored annotations that meet all filters; an absent or empty one lets all through."""
+    stored = warehouse.documents(validation.ANNOTATIONS).read()
+    found = notes.find_annotations(stored, country, case_type)
+    return notes.annotations_by_tag(found, tag) if tag else found
+
+
+def search_sources(warehouse: Warehouse, country: str | None = None) -> DataFrame:
+    """The stored external sources: all of them, or those that list a country."""
+    stored = warehouse.documents(validation.EXTERNAL_SOURCES).read()
+    return notes.find_external_sources(stored, country)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from epitide.files import materialized
+from epitide.files import materialized, scratch_scope
 from epitide.operators import enrichment
 from epitide.operators.profile import AlertThresholds, Profile
 from epitide.operators.rollup import confirmed_daily, national_daily
@@ -39,6 +39,15 @@ def build_enriched(
     return stored
 
 
+def redo_enriched(
+    sources: RawSources, warehouse: Warehouse, groups: DataFrame, daily: DataFrame
+) -> None:
+    """Replace any stored enriched rows of some confirmed groups, given their national rows."""
+    if warehouse.enriched_cases.exists():
+        warehouse.enriched_cases.replace_groups(groups, enriched_cases(sources, daily))
+
+
+@scratch_scope()
 def build_eda_report(
     sources: RawSources, warehouse: Warehouse, thresholds: AlertThresholds = AlertThresholds()
 ) -> DataFrame:

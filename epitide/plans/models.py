@@ -1,11 +1,9 @@
 """Fitting and storing forecasts and clusters."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from epitide.files import materialized
-from epitide.model import CLUSTERS, COUNTRY, COUNTY, HORIZON
+from epitide.files import materialized, scratch_scope
+from epitide.model import CLUSTERS, COUNTY, HORIZON
 from epitide.operators import forecast, outcomes
 from epitide.operators.clusters import cluster_areas
 from epitide.operators.rollup import daily_totals
@@ -17,35 +15,61 @@ def build_forecasts(
     daily: DataFrame, warehouse: Warehouse, horizon: int = HORIZON.default
 ) -> DataFrame:
     """Replace and return the countries' forecasts. Those with too little history are listed."""
-    return _build_forecasts(daily, warehouse, horizon, COUNTRY, "forecasts")
+    HORIZON.check(horizon)
+    with materialized(forecast.histories(daily), "histories") as series:
+        warehouse.skipped_forecasts.replace(forecast.short_histories(series))
+        return warehouse.forecasts.replace(
+            forecast.forecast_cases(series, horizon), horizon=horizon
+        )
+
+
+def redo_forecasts(warehouse: Warehouse, countries: DataFrame, daily: DataFrame) -> None:
+    """Refit any stored forecasts of some countries, given all their national rows."""
+    stored = warehouse.forecasts
+    if stored.exists():
+        with materialized(forecast.histories(daily), "histories") as series:
+            warehouse.skipped_forecasts.replace_groups(countries, forecast.short_histories(series))
+            stored.replace_groups(countries, forecast.forecast_cases(series, **stored.settings()))
 
 
 def build_county_forecasts(
     sources: RawSources, warehouse: Warehouse, horizon: int = HORIZON.default
 ) -> DataFrame:
     """Replace and return the counties' forecasts. Those with too little history are listed."""
+    HORIZON.check(horizon)
     sources.check("case_reports")
     daily = daily_totals(sources.read("case_reports"), COUNTY)
-    return _build_forecasts(daily, warehouse, horizon, COUNTY, "county_forecasts")
+    with materialized(forecast.histories(daily, COUNTY), "histories") as series:
+        warehouse.save(
+            "findings/skipped_county_forecasts", forecast.short_histories(series, COUNTY)
+        )
+        return warehouse.save("county_forecasts", forecast.forecast_cases(series, horizon, COUNTY))
 
 
-def country_features(daily: DataFrame, sources: RawSources) -> DataFrame:
-    """The outcome rates of a national table's countries, by their latest populations."""
-    return outcomes.country_features(outcomes.country_outcomes(daily, figures_by_code(sources)))
+def country_outcomes(sources: RawSources, daily: DataFrame | None = None) -> DataFrame:
+    """The outcomes of a national table's countries, by default of those of the reports."""
+    if daily is None:
+        reports = sources.read("case_reports")
+        return outcomes.country_outcomes(daily_totals(reports), reports, figures_by_code(sources))
+    return outcomes.country_outcomes(daily, daily, figures_by_code(sources))
+
+
+def country_features(sources: RawSources, daily: DataFrame | None = None) -> DataFrame:
+    """The rates of ``country_outcomes``, by the latest populations."""
+    return outcomes.country_features(country_outcomes(sources, daily))
 
 
 def build_clusters(
     daily: DataFrame, sources: RawSources, warehouse: Warehouse, n_clusters: int = CLUSTERS.default
 ) -> DataFrame:
     """Replace and return the countries' unscaled outcome rates with their clusters."""
-    return warehouse.save("clusters", cluster_areas(country_features(daily, sources), n_clusters))
+    with scratch_scope():
+        clustered = cluster_areas(country_features(sources, daily), n_clusters)
+        return warehouse.result("clusters").replace(clustered, n_clusters=n_clusters)
 
 
-def _build_forecasts(
-    daily: DataFrame, warehouse: Warehouse, horizon: int, area: Sequence[str], name: str
-) -> DataFrame:
-    HORIZON.check(horizon)
-    with materialized(forecast.histories(daily, area), "histories") as series:
-        forecasts = warehouse.save(name, forecast.forecast_cases(series, horizon, area))
-        warehouse.save(f"findings/skipped_{name}", forecast.short_histories(series, area))
-    return forecasts
+def redo_clusters(sources: RawSources, warehouse: Warehouse) -> None:
+    """Cluster all countries again if clusters are stored: any one figure can move every centre."""
+    stored = warehouse.result("clusters")
+    if stored.exists():
+        build_clusters(warehouse.national_daily.read(), sources, warehouse, **stored.settings())

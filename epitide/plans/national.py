@@ -1,14 +1,17 @@
-"""Building and reading the stored national daily table."""
+"""Building and reading the stored national daily table.
+
+The table stands for the source's reports, those that arrived since, and all corrections to either.
+"""
 
 import datetime
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from epitide.model import CONFIRMED
 from epitide.operators import corrections, rollup, series
-from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,20 +22,61 @@ class BuildCounts(NamedTuple):
     written_rows: int
 
 
-def build_national(sources: RawSources, warehouse: Warehouse) -> BuildCounts:
-    """Replace the national table with a full rollup, keeping the corrections applied so far."""
+def build_national(
+    sources: RawSources, warehouse: Warehouse, keep_reports: bool = False
+) -> BuildCounts:
+    """Replace the national table with a full rollup, keeping arrivals and corrections so far.
+
+    With ``keep_reports`` the warehouse from now on holds a partitioned copy of the source, of
+    which corrections read only the partitions they touch.
+    """
     sources.check("case_reports")
-    reports = sources.read("case_reports")
-    if warehouse.corrections.is_ready():
+    if keep_reports or warehouse.source_reports.exists():
+        warehouse.source_reports.replace(sources.read("case_reports"))
+    scan = Observation()
+    reports = known_reports(sources, warehouse).observe(scan, F.count("*").alias("rows"))
+    if warehouse.corrections.exists():
         parts = corrections.corrected_parts(reports, warehouse.corrections.read())
     else:
         parts = rollup.national_parts(reports)
-    stored = warehouse.national_daily.replace(parts)
-    counts = BuildCounts(*run_together(warehouse.spark, reports.count, stored.count))
+    written = warehouse.national_daily.replace(parts).count()
+    # Spark drops the metrics of a stage that proves empty.
+    counts = BuildCounts(scan.get["rows"] if written and scan.get else reports.count(), written)
     log.info("rolled %d reports up to %d national rows", *counts)
     return counts
 
 
+def add_reports(warehouse: Warehouse, reports: DataFrame, update_id: str) -> None:
+    """Keep a delivery of reports and add it to the national table, once per ``update_id``."""
+    warehouse.arrived_reports.append(reports, update_id)
+    count_arrivals(warehouse)
+
+
+def count_arrivals(warehouse: Warehouse) -> None:
+    """Add the sums of every kept delivery that the national table lacks, as after a stop."""
+    arrived, national = warehouse.arrived_reports, warehouse.national_daily
+    for update_id in sorted(arrived.update_ids() - national.update_ids()):
+        standing = corrections.uncorrected(
+            arrived.read_update(update_id), warehouse.corrections.read()
+        )
+        national.append(rollup.national_parts(standing), update_id)
+
+
+def known_reports(
+    sources: RawSources, warehouse: Warehouse, near: DataFrame | None = None
+) -> DataFrame:
+    """The source's reports and the arrived ones; at least those in the groups ``near``."""
+    count_arrivals(warehouse)
+    kept, arrived = warehouse.source_reports, warehouse.arrived_reports
+    if kept.exists() and near is not None:
+        reports = kept.read_near(near)
+    else:
+        reports = sources.read("case_reports")
+    if arrived.exists():
+        reports = reports.union(arrived.read() if near is None else arrived.read_near(near))
+    return reports
+
+
 def lookup_series(
     warehouse: Warehouse,
     country: str,

@@ -3,18 +3,21 @@
 import logging
 import re
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitide import files
-from epitide.model import CONFIRMED
+from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators.documents import KINDS
 from epitide.operators.exploration import row_counts
+from epitide.operators.outcomes import FEATURES
 from epitide.plans import audit, documents, enrichment, models, national, waves
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
-from epitide.sources.tables import Collection, Table
+from epitide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +25,14 @@ INPUTS = (*enrichment.INPUTS, "demographics", *KINDS, "starter_documents")
 
 
 class Stage(NamedTuple):
-    table: Table | Collection
+    table: Table
     build: Callable[[], object]
 
 
 def full_rebuild(sources: RawSources, warehouse: Warehouse, run_id: str = "initial") -> DataFrame:
     """Build all tables and return their row counts.
 
-    A stage is skipped if it finished under the same ``run_id`` and its table is still whole.
+    A stage is skipped if it finished under the same ``run_id`` and its table is still there.
     Pass a new id to rebuild from changed sources.
     """
     if not re.fullmatch(r"\w[\w.-]*", run_id):
@@ -41,7 +44,7 @@ def full_rebuild(sources: RawSources, warehouse: Warehouse, run_id: str = "initi
         for name in names:
             marker = warehouse.path(f"_rebuilds/{run_id}/{name}")
             finished = files.exists(spark, marker)
-            if finished and stages[name].table.is_ready():
+            if finished and stages[name].table.exists():
                 log.info("%s is already built", name)
                 continue
             log.info("building %s", name)
@@ -49,25 +52,65 @@ def full_rebuild(sources: RawSources, warehouse: Warehouse, run_id: str = "initi
             if not finished:
                 files.write_text(spark, marker, "")
 
-    def national_and_dependants() -> None:
-        build("national_daily")
-        run_together(
-            spark,
-            lambda: build("trend_flags", "waves"),
-            lambda: build("enriched_cases"),
-            lambda: build("forecasts"),
-            lambda: build("clusters"),
-        )
-
     run_together(
         spark,
-        national_and_dependants,
+        lambda: _in_dependency_order(warehouse, build),
         lambda: build(audit.SCORECARD),
         lambda: build(*KINDS),
     )
     return row_counts({name: stage.table.read() for name, stage in stages.items()})
 
 
+def build_case_tables(sources: RawSources, warehouse: Warehouse) -> None:
+    """Build the national table and its flags, waves, enriched cases, forecasts and clusters."""
+    stages = _stages(sources, warehouse)
+
+    def build(*names: str) -> None:
+        for name in names:
+            stages[name].build()
+
+    _in_dependency_order(warehouse, build)
+
+
+def country_inventory(warehouse: Warehouse) -> DataFrame:
+    """Per country, what the tables of ``build_case_tables`` hold, to see whether they agree."""
+    one = F.lit(1)
+    rates = [*FEATURES, "cluster"]
+    contents = [
+        warehouse.national_daily.read().select(*COUNTRY, one.alias("national_rows")),
+        warehouse.trend_flags.read().select(
+            *COUNTRY, F.when(F.col("is_up"), one).alias("rising_days")
+        ),
+        warehouse.waves.read().select(*COUNTRY, one.alias("wave_count")),
+        warehouse.enriched_cases.read().select(
+            *COUNTRY, one.alias("enriched_rows"), "cases", "new_cases"
+        ),
+        warehouse.forecasts.read().select(*COUNTRY, "date", "forecast_new_cases", "fit_rmse"),
+        warehouse.result("clusters").read().select(*COUNTRY, *rates),
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contents)
+    counts = "national_rows", "rising_days", "wave_count", "enriched_rows"
+    return rows.groupBy(*COUNTRY).agg(
+        *(F.count(name).alias(name) for name in counts),
+        F.sum("cases").alias("enriched_cases"),
+        F.sum("new_cases").alias("enriched_new_cases"),
+        F.min("date").alias("forecast_start"),
+        F.sum("forecast_new_cases").alias("forecast_total"),
+        *(F.max(name).alias(name) for name in ("fit_rmse", *rates)),
+    )
+
+
+def _in_dependency_order(warehouse: Warehouse, build: Callable[..., None]) -> None:
+    build("national_daily")
+    run_together(
+        warehouse.spark,
+        lambda: build("trend_flags", "waves"),
+        lambda: build("enriched_cases"),
+        lambda: build("forecasts"),
+        lambda: build("clusters"),
+    )
+
+
 def _stages(sources: RawSources, warehouse: Warehouse) -> dict[str, Stage]:
     def confirmed() -> DataFrame:
         return warehouse.national_partitions(CONFIRMED)
@@ -93,7 +136,7 @@ def _stages(sources: RawSources, warehouse: Warehouse) -> dict[str, Stage]:
             lambda: enrichment.build_enriched(sources, warehouse, confirmed()),
         ),
         "forecasts": Stage(
-            warehouse.result("forecasts"), lambda: models.build_forecasts(confirmed(), warehouse)
+            warehouse.forecasts, lambda: models.build_forecasts(confirmed(), warehouse)
         ),
         "clusters": Stage(
             warehouse.result("clusters"),

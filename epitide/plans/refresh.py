@@ -1,24 +1,85 @@
-"""Carrying corrections through to the stored tables without rebuilding them."""
+"""Carrying new reports and corrections through to the stored tables without rebuilding them."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from epitide.files import materialized
+from epitide.files import materialize, scratch_scope
+from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators.corrections import corrected_groups, touched_groups
-from epitide.plans.waves import redo_countries
+from epitide.operators.joins import matching
+from epitide.operators.rollup import series_rows
+from epitide.plans import enrichment, models, national, waves
+from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
 
 
-def apply_corrections(sources: RawSources, warehouse: Warehouse, changes: DataFrame) -> None:
-    """Recompute the national rows that new changes touch, and any waves stored for them.
+def take_in(
+    sources: RawSources,
+    warehouse: Warehouse,
+    reports: DataFrame | None = None,
+    changes: DataFrame | None = None,
+    update_id: str | None = None,
+) -> None:
+    """Bring the national table, and every stored table that depends on it, up to date.
 
-    The rows come from the reports and from all corrections so far, so changes may arrive in any
-    order and in any batches. They are logged as applied only at the very end: a stopped run is
-    therefore redone by the next, while changes that are merely delivered again cost no rewrite.
+    New ``reports`` count once per ``update_id``, unless a correction overrides their key. The rows
+    that new ``changes`` touch are recomputed from all reports and corrections so far, so both may
+    come in any order and in any batches. Changes are logged as applied only at the very end: a
+    stopped run is redone by the next, while those that are merely delivered again cost no write.
     """
+    if reports is not None and not update_id:
+        raise ValueError("reports need an update_id, by which a repeated delivery is recognised")
+    with scratch_scope():
+        if reports is not None:
+            national.add_reports(warehouse, reports, update_id)
+        fresh = None if changes is None else _correct_national(sources, warehouse, changes)
+        if touched := [touched_groups(rows) for rows in (reports, fresh) if rows is not None]:
+            _redo_dependants(sources, warehouse, reduce(DataFrame.union, touched).distinct())
+        if fresh is not None:
+            warehouse.corrections.append(fresh)
+
+
+def apply_corrections(sources: RawSources, warehouse: Warehouse, changes: DataFrame) -> None:
+    """``take_in`` for corrections alone."""
+    take_in(sources, warehouse, changes=changes)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Fold every table's updates into a whole version, which is quicker to read."""
+    national.count_arrivals(warehouse)
+    run_together(warehouse.spark, *(table.compact for table in warehouse.updatable_tables()))
+
+
+def _correct_national(
+    sources: RawSources, warehouse: Warehouse, changes: DataFrame
+) -> DataFrame | None:
+    """Replace the national rows that unapplied changes touch, and return those changes, if any."""
     applied = warehouse.corrections
-    with materialized(applied.absent(changes), "changes") as fresh:
-        groups, known = touched_groups(fresh), applied.read().unionByName(fresh)
-        rows = corrected_groups(sources.read("case_reports"), known, groups)
-        warehouse.national_daily.replace_groups(groups, rows)
-        redo_countries(warehouse, fresh)
-        applied.append(fresh)
+    fresh = materialize(applied.absent(changes), "changes")
+    if fresh.isEmpty():
+        return None
+    groups = touched_groups(fresh)
+    reports = national.known_reports(sources, warehouse, near=groups)
+    rows = corrected_groups(reports, applied.read().union(fresh), groups)
+    warehouse.national_daily.replace_groups(groups, rows)
+    return fresh
+
+
+def _redo_dependants(sources: RawSources, warehouse: Warehouse, touched: DataFrame) -> None:
+    """One old figure can renumber all later waves or move a fit, so countries are redone whole."""
+    tables = warehouse.trend_flags, warehouse.waves, warehouse.enriched_cases, warehouse.forecasts
+    steps = [partial(models.redo_clusters, sources, warehouse)]
+    if any(table.exists() for table in tables):
+        groups = materialize(touched.where(F.col("case_type") == CONFIRMED), "groups")
+        confirmed = warehouse.national_partitions(CONFIRMED)
+        daily = materialize(matching(confirmed, groups.select(*COUNTRY).distinct()), "series")
+        countries = series_rows(groups).select(*COUNTRY).distinct()
+        series = daily.join(countries, [*COUNTRY], "left_semi")
+        steps += [
+            partial(waves.redo_waves, warehouse, countries, series),
+            partial(models.redo_forecasts, warehouse, countries, series),
+            partial(enrichment.redo_enriched, sources, warehouse, groups, matching(daily, groups)),
+        ]
+    run_together(warehouse.spark, *steps)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from epitide.model import CONFIRMED, COUNTRY
-from epitide.operators.rollup import series_rows
 from epitide.operators.waves import detect_waves, trend_flags
 from epitide.sources import Warehouse
 
@@ -18,22 +16,10 @@ def build_waves(warehouse: Warehouse) -> DataFrame:
     return warehouse.waves.replace(detect_waves(warehouse.trend_flags.read()))
 
 
-def redo_countries(warehouse: Warehouse, changed: DataFrame) -> None:
-    """Redo any stored flags and waves of the countries with confirmed rows in ``changed``.
-
-    One old figure can move, split or renumber all later waves, so a country is redone whole.
-    """
-    countries = series_rows(changed, CONFIRMED).select(*COUNTRY).distinct()
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return rows.join(countries, [*COUNTRY], "left_semi")
-
-    def new_flags() -> DataFrame:
-        return trend_flags(theirs(warehouse.national_partitions(CONFIRMED)))
-
-    has_flags = warehouse.trend_flags.exists()
-    if has_flags:
-        warehouse.trend_flags.replace_groups(countries, new_flags())
+def redo_waves(warehouse: Warehouse, countries: DataFrame, daily: DataFrame) -> None:
+    """Replace any stored flags and waves of some countries, given all their national rows."""
+    flags = trend_flags(daily)
+    if warehouse.trend_flags.exists():
+        warehouse.trend_flags.replace_groups(countries, flags)
     if warehouse.waves.exists():
-        flags = theirs(warehouse.trend_flags.read()) if has_flags else new_flags()
         warehouse.waves.replace_groups(countries, detect_waves(flags))

@@ -4,25 +4,36 @@ Each returns the maintained table once the stream has caught up. Those without S
 end with the same table as their batch counterpart.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.files import scratch_scope
 from epitide.model import CONFIRMED
 from epitide.plans.national import build_national
-from epitide.queries.common import workspace
+from epitide.queries.common import UPKEEP_CUTOFF, split_reports, workspace
 from epitide.queries.documents import (
     POSTED_ANNOTATIONS_SQL,
     POSTED_EXTERNAL_SOURCES_SQL,
     stored_documents,
 )
+from epitide.sources import RawSources, Warehouse
 from epitide.streaming import jobs
-from epitide.streaming.arrivals import read_backlog
+from epitide.streaming.arrivals import replay
+
+
+def _backlog(sources: RawSources, name: str) -> DataFrame:
+    sources.check(name)
+    return replay(sources.read(name), name)
 
 
 def national_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national table, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    jobs.stream_national_daily(read_backlog(sources, "case_reports"), warehouse).awaitTermination()
+    with scratch_scope():
+        reports = _backlog(sources, "case_reports")
+        jobs.stream_national_daily(reports, sources, warehouse).awaitTermination()
     return warehouse.national_daily.read()
 
 
@@ -30,24 +41,39 @@ def national_daily_change_stream(spark: SparkSession, data_dir: str) -> DataFram
     """The national table, built once and then kept current as corrections arrive."""
     sources, warehouse = workspace(spark, data_dir)
     build_national(sources, warehouse)
-    changes = read_backlog(sources, "report_changes")
-    jobs.stream_corrections(changes, sources, warehouse).awaitTermination()
+    with scratch_scope():
+        changes = _backlog(sources, "report_changes")
+        jobs.stream_corrections(changes, sources, warehouse).awaitTermination()
+    return warehouse.national_daily.read()
+
+
+def national_daily_upkeep(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = UPKEEP_CUTOFF
+) -> DataFrame:
+    """The national table as of a day, kept current as both later reports and corrections arrive."""
+    (sources, later), warehouse = split_reports(spark, data_dir, cutoff), Warehouse.scratch(spark)
+    build_national(sources, warehouse)
+    with scratch_scope():
+        reports, changes = replay(later, "case_reports"), _backlog(sources, "report_changes")
+        jobs.stream_upkeep(reports, changes, sources, warehouse).awaitTermination()
     return warehouse.national_daily.read()
 
 
 def waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's waves, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    reports = read_backlog(sources, "case_reports").where(F.col("case_type") == CONFIRMED)
-    jobs.stream_waves(reports, warehouse).awaitTermination()
+    with scratch_scope():
+        reports = _backlog(sources, "case_reports").where(F.col("case_type") == CONFIRMED)
+        jobs.stream_waves(reports, sources, warehouse).awaitTermination()
     return warehouse.waves.read()
 
 
 def enriched_cases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched confirmed cases, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    reports = read_backlog(sources, "case_reports")
-    jobs.stream_enriched_cases(reports, sources, warehouse).awaitTermination()
+    with scratch_scope():
+        reports = _backlog(sources, "case_reports")
+        jobs.stream_enriched_cases(reports, sources, warehouse).awaitTermination()
     return warehouse.enriched_cases.read()
 
 
@@ -64,15 +90,17 @@ QUALITY_COUNTERS_SQL = """
 def quality_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counters per country, kept current as reports arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    reports = read_backlog(sources, "case_reports")
-    jobs.stream_quality_counters(reports, warehouse).awaitTermination()
+    with scratch_scope():
+        reports = _backlog(sources, "case_reports")
+        jobs.stream_quality_counters(reports, warehouse).awaitTermination()
     return warehouse.quality_counters.read()
 
 
 def latest_indicators_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every indicator, kept current as observations arrive."""
     sources, warehouse = workspace(spark, data_dir)
-    jobs.stream_latest_indicators(read_backlog(sources, "indicators"), warehouse).awaitTermination()
+    with scratch_scope():
+        jobs.stream_latest_indicators(_backlog(sources, "indicators"), warehouse).awaitTermination()
     return warehouse.latest_indicators.read()
 
 
@@ -90,7 +118,8 @@ POST_DESTINATIONS_SQL = f"""
 def document_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each arriving post was stored: in its collection or among the rejects."""
     sources, warehouse = workspace(spark, data_dir)
-    jobs.stream_posts(read_backlog(sources, "api_requests"), warehouse).awaitTermination()
+    with scratch_scope():
+        jobs.stream_posts(_backlog(sources, "api_requests"), warehouse).awaitTermination()
     accepted = stored_documents(warehouse).select(
         F.col("origin_no").alias("request_id"),
         F.col("collection").alias("destination"),

@@ -1,6 +1,9 @@
 """Inputs and SQL fragments that several queries share."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitide.operators import rollup
 from epitide.sources import RawSources, Warehouse
@@ -8,6 +11,9 @@ from epitide.sources import RawSources, Warehouse
 # The country that reports by county, which the single-country queries look at by default.
 COUNTY_COUNTRY = "Kelmarra"
 
+# The queries on upkeep build from the reports loaded before this day, and take in the rest later.
+UPKEEP_CUTOFF = datetime.date(2023, 2, 1)
+
 
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return RawSources(spark, data_dir).read(name)
@@ -29,12 +35,15 @@ def coded_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[RawSources, Warehouse]:
     """The sources, and an empty warehouse for a job to write to."""
-    sources = RawSources(spark, data_dir)
-    return sources, Warehouse.scratch(sources)
+    return RawSources(spark, data_dir), Warehouse.scratch(spark)
 
 
-def scratch(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.scratch(RawSources(spark, data_dir))
+def split_reports(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date
+) -> tuple[RawSources, DataFrame]:
+    """The sources as they stood when a day began, and the reports that were loaded since."""
+    later = reports(spark, data_dir).where(F.col("loaded_at") >= cutoff)
+    return RawSources(spark, data_dir, loaded_before=cutoff), later
 
 
 def rollup_sql(table: str = "case_reports", area: str = "country_region") -> str:
@@ -51,6 +60,13 @@ def series_sql(table: str = "case_reports", area: str = "country_region") -> str
     return f"SELECT * FROM ({rollup_sql(table, area)}) WHERE {filled}"
 
 
+def with_tables_sql(sql: str, **tables: str) -> str:
+    """A statement over tables that are replaced by queries of the original ones."""
+    drafts = ", ".join(f"new_{name} AS ({query})" for name, query in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
+    return f"WITH {drafts} FROM (WITH {renamed} FROM ({sql}))"
+
+
 def trailing_week_sql(keys: str) -> str:
     return f"(PARTITION BY {keys} ORDER BY date ROWS 6 PRECEDING)"
 

@@ -2,19 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitide.files import materialize
+from epitide.files import materialize, stores_result
 from epitide.model import COUNTY
 from epitide.operators import enrichment, outcomes, rollup
 from epitide.plans import models
-from epitide.plans.enrichment import build_enriched, figures_by_code
-from epitide.queries.common import (
-    DAILY_COVERAGE_SQL,
-    coded_daily,
-    reports,
-    series_sql,
-    source,
-    workspace,
-)
+from epitide.plans.enrichment import build_enriched
+from epitide.queries.common import DAILY_COVERAGE_SQL, reports, series_sql, source, workspace
 from epitide.queries.national import CONFIRMED_DAILY_SQL, confirmed_daily
 from epitide.sources import RawSources
 
@@ -117,8 +110,7 @@ COUNTRY_OUTCOMES_SQL = f"""
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    by_code = figures_by_code(RawSources(spark, data_dir))
-    return outcomes.country_outcomes(coded_daily(spark, data_dir), by_code)
+    return models.country_outcomes(RawSources(spark, data_dir))
 
 
 def country_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +129,10 @@ OUTCOME_FEATURES_SQL = f"""
           FROM ({COUNTRY_OUTCOMES_SQL}) WHERE total_cases <> 0 AND peak_new_cases IS NOT NULL)"""
 
 
+@stores_result
 def outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three outcome rates by which countries are clustered, raw and standardised."""
-    features = models.country_features(coded_daily(spark, data_dir), RawSources(spark, data_dir))
+    features = models.country_features(RawSources(spark, data_dir))
     return outcomes.standardize(materialize(features, "features"))
 
 

@@ -38,16 +38,19 @@ def source_catalog(spark: SparkSession, data_dir: str, like: str = "%") -> DataF
 WEEKLY_DEATHS_SQL = """
     SELECT country_region, date - (isodow(date) - 1)::INT AS week,
            sum(difference)::BIGINT AS new_deaths
-    FROM case_reports WHERE case_type = 'Deaths' GROUP BY ALL"""
+    FROM case_reports
+    WHERE case_type = 'Deaths' AND country_region IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
 
 
 def weekly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """New deaths per country and week, asked in SQL with the case type and period bound."""
-    catalog.register_sources(RawSources(spark, data_dir), ["case_reports"])
     statement = """
         SELECT country_region, trunc(date, :period) AS week, sum(difference) AS new_deaths
-        FROM case_reports WHERE case_type = :case_type GROUP BY ALL"""
-    return catalog.bound_query(spark, statement, case_type=DEATHS, period="week")
+        FROM {reports}
+        WHERE case_type = :case_type AND country_region IS NOT NULL AND date IS NOT NULL
+        GROUP BY ALL"""
+    rows = reports(spark, data_dir)
+    return catalog.bound_query(spark, statement, reports=rows, case_type=DEATHS, period="week")
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.files import materialize, stores_result
 from epitide.model import CLUSTERS, COUNTY, HORIZON
 from epitide.operators import clusters, forecast
 from epitide.operators.outcomes import FEATURES
 from epitide.plans import models
-from epitide.queries.common import coded_daily, daily, scratch, workspace
+from epitide.queries.common import daily, workspace
 from epitide.queries.enrichment import county_outcome_features
-from epitide.sources import RawSources
+from epitide.sources import RawSources, Warehouse
 
 
 def case_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON.default) -> DataFrame:
     """Fit every country's history and forecast its new confirmed cases for ``horizon`` days."""
-    return models.build_forecasts(daily(spark, data_dir), scratch(spark, data_dir), horizon)
+    return models.build_forecasts(daily(spark, data_dir), Warehouse.scratch(spark), horizon)
 
 
 def county_forecast(
@@ -23,16 +24,22 @@ def county_forecast(
     return models.build_county_forecasts(*workspace(spark, data_dir), horizon)
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(forecast.histories(daily(spark, data_dir)), "histories")
+
+
+@stores_result
 def case_forecast_fixed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every country with the default smoothing weights instead of fitting them."""
-    series = forecast.histories(daily(spark, data_dir))
+    series = _histories(spark, data_dir)
     weights = forecast.Weights()
     return forecast.forecast_cases(series, weights=weights).drop(*weights._fields)
 
 
+@stores_result
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each country's last 14 days without seeing them, and show what happened."""
-    return forecast.backtest(forecast.histories(daily(spark, data_dir)))
+    return forecast.backtest(_histories(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _country_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.country_features(coded_daily(spark, data_dir), RawSources(spark, data_dir))
+    return models.country_features(RawSources(spark, data_dir))
 
 
 def country_clusters(

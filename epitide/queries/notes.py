@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.model import CONFIRMED
-from epitide.operators import notes
-from epitide.operators.documents import flatten_date_range
+from epitide.operators import notes, rollup
+from epitide.operators.documents import KINDS, flatten_date_range
+from epitide.plans import documents as jobs
 from epitide.queries.common import (
     CONFIRMED_SERIES_SQL,
     COUNTY_COUNTRY,
@@ -12,8 +13,15 @@ from epitide.queries.common import (
     coded_daily,
     daily,
     source,
+    workspace,
+)
+from epitide.queries.documents import (
+    ANNOTATION_FORM_SUBMIT_SQL,
+    DOCUMENT_STORE_SETUP_SQL,
+    FLAT_EXTERNAL_SOURCES_SQL,
+    POSTED_ANNOTATIONS_SQL,
+    POSTED_EXTERNAL_SOURCES_SQL,
 )
-from epitide.queries.documents import FLAT_EXTERNAL_SOURCES_SQL
 
 FIND_ANNOTATIONS_SQL = f"""
     SELECT * EXCLUDE (annotation_id) FROM annotations
@@ -51,11 +59,9 @@ def find_external_sources(
     return flatten_date_range(notes.find_external_sources(sources, country))
 
 
-ANNOTATION_LABELS_SQL = """
-    SELECT annotation_id, country_region,
-           concat('[', date, '] ', comment_text, ' — ', coalesce(author, 'unknown'),
-                  ' (tags: ', list_aggregate(tags, 'string_agg', ', '), ')') AS label
-    FROM annotations"""
+_LABEL = """concat('[', date, '] ', comment_text, ' — ', coalesce(author, 'unknown'),
+    ' (tags: ', list_aggregate(tags, 'string_agg', ', '), ')')"""
+ANNOTATION_LABELS_SQL = f"SELECT annotation_id, country_region, {_LABEL} AS label FROM annotations"
 
 
 def annotation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +98,38 @@ def source_case_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed cases within each external source's countries and date range."""
     sources = source(spark, data_dir, "external_sources")
     return notes.source_case_context(sources, daily(spark, data_dir))
+
+
+DOCUMENTS_BY_COUNTRY_SQL = f"""
+    WITH starters AS (
+        SELECT *, 'starter' AS origin, list_no::VARCHAR AS origin_id
+        FROM starter_documents SEMI JOIN ({DOCUMENT_STORE_SETUP_SQL}) USING (list_no)),
+    noted AS (
+        SELECT *, 'existing' AS origin, annotation_id AS origin_id FROM annotations
+        UNION ALL BY NAME FROM starters WHERE collection = 'annotations'
+        UNION ALL BY NAME SELECT *, 'post' AS origin, request_id::VARCHAR AS origin_id
+            FROM ({POSTED_ANNOTATIONS_SQL})
+        UNION ALL BY NAME SELECT *, 'form' AS origin, entry_id::VARCHAR AS origin_id
+            FROM ({ANNOTATION_FORM_SUBMIT_SQL}) WHERE status = 'added'),
+    linked AS (
+        SELECT *, 'existing' AS origin, source_id AS origin_id FROM external_sources
+        UNION ALL BY NAME FROM starters WHERE collection = 'external_sources'
+        UNION ALL BY NAME SELECT *, 'post' AS origin, request_id::VARCHAR AS origin_id
+            FROM ({POSTED_EXTERNAL_SOURCES_SQL}))
+    SELECT 'annotations' AS collection, origin, origin_id, country_region, case_type,
+           {_LABEL} AS label, author AS written_by, NULL::VARCHAR AS url
+    FROM noted
+    UNION ALL
+    SELECT 'external_sources', origin, origin_id, unnest(if(len(named) > 0, named, [NULL])), NULL,
+           title, added_by, url
+    FROM (SELECT *, list_distinct(related_countries) AS named FROM linked)"""
+
+
+def stored_documents_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store starters, posts and form entries, then list all stored documents by country."""
+    sources, warehouse = workspace(spark, data_dir)
+    jobs.set_up_collections(sources, warehouse)
+    jobs.ingest_posts(sources.read("api_requests"), warehouse)
+    countries = rollup.list_countries(sources.read("case_reports"))
+    jobs.submit_forms(sources.read("annotation_forms"), countries, warehouse)
+    return notes.documents_by_country(*(warehouse.documents(name).read() for name in KINDS))

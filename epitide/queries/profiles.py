@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.files import stores_result
 from epitide.operators import sketches
 from epitide.operators.profile import PERCENTILES, AlertThresholds, Profile
 from epitide.operators.series import COVERAGE
@@ -47,6 +48,7 @@ PROFILE_OVERVIEW_SQL = f"""
     FROM columns LEFT JOIN labelled USING (column_name) GROUP BY column_name, kind"""
 
 
+@stores_result
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, missing and distinct values and text lengths of every enriched column."""
     return _profile(spark, data_dir).overview()
@@ -71,6 +73,7 @@ PROFILE_NUMERIC_SQL = f"""
     GROUP BY column_name"""
 
 
+@stores_result
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every numeric column of the enriched cases."""
     return _profile(spark, data_dir).numeric()
@@ -86,6 +89,7 @@ PROFILE_TOP_VALUES_SQL = f"""
     GROUP BY column_name, kind, t, x QUALIFY position <= 10"""
 
 
+@stores_result
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of every column of the enriched cases."""
     return _profile(spark, data_dir).top_values()
@@ -104,6 +108,7 @@ PROFILE_HISTOGRAMS_SQL = f"""
     FROM bins LEFT JOIN placed USING (column_name, bin) GROUP BY ALL"""
 
 
+@stores_result
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty equal-width bins for every numeric and date column of the enriched cases."""
     return _profile(spark, data_dir).histograms()
@@ -124,6 +129,7 @@ PROFILE_ALERTS_SQL = f"""
     WHERE measure IS NOT NULL"""
 
 
+@stores_result
 def profile_alerts(
     spark: SparkSession, data_dir: str, thresholds: AlertThresholds = AlertThresholds()
 ) -> DataFrame:

@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import quality
-from epitide.plans import audit
-from epitide.queries.common import COUNTY_COUNTRY, SERIES_SQL, daily, reports, scratch, workspace
-from epitide.queries.exploration import VACCINATION_NAME_COVERAGE_SQL
+from epitide.plans import audit, repairs
+from epitide.queries.common import (
+    COUNTY_COUNTRY,
+    SERIES_SQL,
+    daily,
+    reports,
+    with_tables_sql,
+    workspace,
+)
+from epitide.queries.exploration import (
+    FIPS_REPAIRS_SQL,
+    VACCINATION_NAME_COVERAGE_SQL,
+    VACCINATION_NAME_REPAIRS_SQL,
+)
+from epitide.sources import Warehouse
 
 _STEPS = f"""
     SELECT *, lag(total_cases) OVER series AS previous_total, lag(date) OVER series AS previous_date
@@ -59,7 +71,7 @@ CUMULATIVE_DECREASES_SQL = f"""
 
 def cumulative_decreases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a national running total fell. The 50 newest are also stored apart."""
-    return audit.report_decreases(daily(spark, data_dir), scratch(spark, data_dir))
+    return audit.report_decreases(daily(spark, data_dir), Warehouse.scratch(spark))
 
 
 REPORTING_GAPS_SQL = f"""
@@ -72,7 +84,7 @@ REPORTING_GAPS_SQL = f"""
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every national series with missing days. The 20 worst are also stored apart."""
-    return audit.report_gaps(daily(spark, data_dir), scratch(spark, data_dir))
+    return audit.report_gaps(daily(spark, data_dir), Warehouse.scratch(spark))
 
 
 QUALITY_SUMMARY_SQL = f"""
@@ -156,3 +168,23 @@ SOURCE_AUDIT_SQL = " UNION ALL ".join(
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all quality and join-key checks, store the findings and return their scorecard."""
     return audit.audit_sources(*workspace(spark, data_dir))
+
+
+def _repaired_sql(table: str, key: str, suggestions: str) -> str:
+    return f"""SELECT t.* REPLACE (coalesce(suggestion, t.{key}) AS {key})
+               FROM {table} t LEFT JOIN ({suggestions}) s ON t.{key} = s.{key}"""
+
+
+_REPAIRED_AUDIT = with_tables_sql(
+    SOURCE_AUDIT_SQL,
+    case_reports=_repaired_sql("case_reports", "fips", FIPS_REPAIRS_SQL),
+    vaccinations=_repaired_sql("vaccinations", "country_region", VACCINATION_NAME_REPAIRS_SQL),
+)
+REPAIR_EFFECTS_SQL = f"""
+    SELECT check_name, b.found AS found_before, a.found AS found_after
+    FROM ({SOURCE_AUDIT_SQL}) b JOIN ({_REPAIRED_AUDIT}) a USING (check_name)"""
+
+
+def source_keys_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sources with near-miss names and codes repaired; audit them before and after."""
+    return repairs.repair_sources(*workspace(spark, data_dir))

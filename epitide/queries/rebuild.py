@@ -1,14 +1,17 @@
-"""The whole warehouse, built in one go."""
+"""The whole warehouse, built in one go or brought up to date."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitide.plans import rebuild
-from epitide.queries.common import CONFIRMED_SERIES_SQL, workspace
+from epitide.plans import rebuild, refresh
+from epitide.queries.common import CONFIRMED_SERIES_SQL, UPKEEP_CUTOFF, split_reports, workspace
 from epitide.queries.documents import DOCUMENT_STORE_SETUP_SQL
 from epitide.queries.enrichment import ENRICHED_CASES_SQL, OUTCOME_FEATURES_SQL
 from epitide.queries.national import NATIONAL_DAILY_SQL
 from epitide.queries.quality import SOURCE_AUDIT_SQL
 from epitide.queries.waves import TREND_FLAGS_SQL, WAVES_SQL
+from epitide.sources import Warehouse
 
 _CONTENTS = {
     "audit": SOURCE_AUDIT_SQL,
@@ -31,3 +34,14 @@ FULL_REBUILD_SQL = " UNION ALL ".join(
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every derived table and collection, and list them with their stored row counts."""
     return rebuild.full_rebuild(*workspace(spark, data_dir))
+
+
+def derived_tables_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = UPKEEP_CUTOFF
+) -> DataFrame:
+    """Build the case tables as of a day, take in what came later, and sum them up by country."""
+    (sources, later), warehouse = split_reports(spark, data_dir, cutoff), Warehouse.scratch(spark)
+    sources.check("report_changes")
+    rebuild.build_case_tables(sources, warehouse)
+    refresh.take_in(sources, warehouse, later, sources.read("report_changes"), f"since-{cutoff}")
+    return rebuild.country_inventory(warehouse)

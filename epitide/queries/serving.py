@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.files import materialize
 from epitide.operators import dashboard, requests
+from epitide.plans import serving
+from epitide.plans.national import build_national
+from epitide.plans.refresh import apply_corrections
 from epitide.queries.common import (
     CONFIRMED_SERIES_SQL,
     COVERAGE_SQL,
@@ -13,7 +17,10 @@ from epitide.queries.common import (
     rollup_sql,
     source,
     trailing_week_sql,
+    with_tables_sql,
+    workspace,
 )
+from epitide.queries.national import CORRECTED_REPORTS_SQL
 from epitide.queries.series import FATALITY_RATE_SERIES_SQL
 
 DASHBOARD_PANELS_SQL = f"""
@@ -38,7 +45,7 @@ DASHBOARD_PANELS_SQL = f"""
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The infection, mortality and vaccination charts of every country and date preset."""
     vaccinations = source(spark, data_dir, "vaccinations")
-    return dashboard.dashboard_panels(daily(spark, data_dir), vaccinations)
+    return dashboard.dashboard_panels(materialize(daily(spark, data_dir), "daily"), vaccinations)
 
 
 DATE_PRESET_SQL = f"""
@@ -106,3 +113,35 @@ def read_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = source(spark, data_dir, "api_requests")
     vaccinations = source(spark, data_dir, "vaccinations")
     return requests.request_status(calls, daily(spark, data_dir), vaccinations)
+
+
+CORRECTED_RESPONSES_SQL = with_tables_sql(
+    f"""
+    SELECT * EXCLUDE (result_rows) FROM ({READ_REQUEST_STATUS_SQL}) LEFT JOIN (
+        FROM ({CASE_REQUESTS_ANSWER_SQL}) UNION ALL BY NAME FROM ({VACCINATION_REQUESTS_ANSWER_SQL})
+    ) USING (request_id)""",
+    case_reports=CORRECTED_REPORTS_SQL,
+)
+
+
+def stored_tables_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and correct the national table, then answer every read request from it alone."""
+    sources, warehouse = workspace(spark, data_dir)
+    sources.check("report_changes", "api_requests", "vaccinations")
+    build_national(sources, warehouse)
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
+    return serving.serve(sources.read("api_requests"), sources.read("vaccinations"), warehouse)
+
+
+OBSERVED_INFECTIONS_SQL = f"""
+    SELECT preset, country_region, date, new_cases, rolling_avg_new_cases
+    FROM ({DASHBOARD_PANELS_SQL}) SEMI JOIN ({CONFIRMED_SERIES_SQL}) USING (country_region, date)"""
+
+
+def infection_forecast_panel(
+    spark: SparkSession, data_dir: str, with_forecast: bool = True
+) -> DataFrame:
+    """The infection chart of every country and preset, continued by its 14-day forecast."""
+    sources, warehouse = workspace(spark, data_dir)
+    build_national(sources, warehouse)
+    return serving.build_infection_panel(warehouse, with_forecast)

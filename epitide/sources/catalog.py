@@ -15,17 +15,29 @@ def register_sources(sources: RawSources, names: Iterable[str]) -> None:
         sources.read_as_stored(name).createOrReplaceTempView(name)
 
 
-def publish(rows: DataFrame, database: str, table: str) -> DataFrame:
-    """Store rows as a catalog table, creating the database and replacing the table as needed."""
+def publish(
+    rows: DataFrame, database: str, table: str, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store a snapshot as a catalog table, creating the database and replacing the last one.
+
+    Each file covers a narrow range of ``sort_by``, so that filters on those columns skip the rest.
+    """
     spark = rows.sparkSession
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    if sort_by:
+        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     rows.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 
-def bound_query(spark: SparkSession, statement: str, **values: object) -> DataFrame:
-    """Run SQL with ``:name`` markers. The values never become part of the statement's text."""
-    return spark.sql(statement, values)
+def bound_query(spark: SparkSession, statement: str, **bound: object) -> DataFrame:
+    """Run SQL with ``:name`` markers for values and ``{name}`` for frames.
+
+    The values never become part of the statement's text, and no view of the caller's is touched.
+    """
+    frames = {name: it for name, it in bound.items() if isinstance(it, DataFrame)}
+    values = {name: it for name, it in bound.items() if name not in frames}
+    return spark.sql(statement, values, **frames)
 
 
 def list_tables(spark: SparkSession, like: str = "%", database: str | None = None) -> DataFrame:

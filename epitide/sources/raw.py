@@ -1,10 +1,12 @@
 """The read-only source tables."""
 
+import datetime
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitide import files
 from epitide.session import run_together
@@ -17,20 +19,24 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class RawSources:
-    """A folder that holds each source as a Parquet file or folder called ``<name>.parquet``."""
+    """A folder that holds each source as a Parquet file or folder called ``<name>.parquet``.
+
+    With ``loaded_before``, the case reports are read as they stood when that day began.
+    """
 
     spark: SparkSession
     folder: str
+    loaded_before: datetime.date | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size(self, name: str) -> int:
-        return files.size(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """A source under its declared schema."""
-        return self.spark.read.schema(SOURCES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SOURCES[name]).parquet(self.path(name))
+        if name == "case_reports" and self.loaded_before is not None:
+            rows = rows.where(F.col("loaded_at") < self.loaded_before)
+        return rows
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A source with whatever columns its files have."""

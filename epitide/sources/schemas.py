@@ -1,4 +1,4 @@
-"""Declared schemas of the raw sources and of the tables that are updated in place."""
+"""Declared schemas of the raw sources and of the tables that receive updates."""
 
 _REPORT_FIELDS = """
     country_region string, province_state string, fips string, iso3166_1 string,
@@ -47,6 +47,10 @@ ENRICHED_CASES = """
     country_region string, date date, iso3166_1 string, cases bigint, new_cases bigint,
     people_fully_vaccinated_per_hundred double, iso_alpha2 string,
     gdp_per_capita_ppp double, population_total double"""
+FORECASTS = """
+    country_region string, date date, forecast_new_cases bigint,
+    alpha double, beta double, gamma double, fit_rmse double"""
+SKIPPED_FORECASTS = "country_region string, reported_days bigint, last_date date"
 QUALITY_COUNTERS = """
     country_region string, total_rows bigint, earliest_date date, latest_date date,
     null_date_rows bigint, null_case_type_rows bigint, null_cases_rows bigint,

@@ -1,36 +1,53 @@
-"""Derived tables as plain partitioned Parquet folders, written so that a stop loses nothing.
+"""Derived tables as Parquet folders that are written once and never changed.
 
-Each table expects one writer at a time.
+Every write goes to a fresh folder, which readers ignore until a marker file names it. A stop at any
+point so leaves the table as it was. An update writes only what it changes; readers lay the updates
+over the last whole version, until ``compact`` folds them in. A table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import files
-from epitide.operators.joins import not_matching
-from epitide.session import run_together
+
+_WHOLE, _ADDED, _REPLACED = "whole", "added", "replaced"
 
 
 class TableNotReady(RuntimeError):
-    """A table is absent, half written, or was written with another layout."""
+    """A table is absent, or was written with another layout."""
+
+
+class _Write(NamedTuple):
+    """A finished write. Its marker is named after these fields."""
+
+    number: str
+    kind: str
+    folder: str
+    update_id: str
+
+
+def _since_last_whole(writes: list[_Write]) -> list[_Write]:
+    return writes[max((i for i, write in enumerate(writes) if write.kind == _WHOLE), default=0) :]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced as a whole or a few partitions at a time.
+    """A table that is replaced as a whole, added to, or replaced a few groups at a time.
 
     Attributes:
-        schema: The columns. An unpartitioned table may leave them to be read from its files.
+        schema: The columns. A table that is never updated may leave them to its files.
         partitions: Folder names and the SQL expressions that fill them. They are derived, not
-            data columns, because a folder name cannot tell null from empty text.
+            data columns, because a folder name cannot tell null from empty text. Updates are too
+            small for folders, and hold these values as columns.
         sort_by: Columns of which every file covers a narrow range, so that filters skip the rest.
-        combine: Reduces rows that agree in the given columns to one. It is applied to
-            ``sort_by`` within the layout's own shuffle and sort, which saves one of each.
+        key: The columns that define a group; null equals null.
+        combine: Reduces rows that agree in the given columns to one.
     """
 
     spark: SparkSession
@@ -38,146 +55,183 @@ class Table:
     schema: str | None = None
     partitions: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
+    key: Sequence[str] = ()
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
-    def is_ready(self) -> bool:
-        """Whether the last write finished."""
-        return self._has_layout() and not files.exists(self.spark, self._marker("pending"))
-
-    def read(self, folder: str = "", partitions: Column | None = None) -> DataFrame:
-        """The rows, or those under a partition ``folder`` whose ``partitions`` meet a condition."""
-        self._require(self.is_ready())
-        if not files.exists(self.spark, f"{self.path}/{folder}"):
-            return _empty(self.spark, self.schema)
-        return self._scan(folder, F.lit(True) if partitions is None else partitions)
+        """Whether any write has finished."""
+        return bool(self._writes())
+
+    def update_ids(self) -> set[str]:
+        """The ids under which rows were appended, also those that were folded in since."""
+        return {write.update_id for write in self._writes() if write.kind == _ADDED}
+
+    def settings(self) -> dict:
+        """The parameters that were passed with the last whole version."""
+        return json.loads(files.read_text(self.spark, self._marker(self._current()[0])))
+
+    def read(self, prefix: Sequence[str] = (), partitions: Column | None = None) -> DataFrame:
+        """The rows, or those whose partition values begin with ``prefix`` and meet a condition."""
+        current = self._current()
+        wanted = F.lit(True) if partitions is None else partitions
+        rows = self._read_whole(current[0], prefix, wanted)
+        updates = [write for write in current if write.kind != _WHOLE]
+        if not updates:
+            return rows
+
+        for name, value in zip(self.partitions, prefix):
+            wanted &= F.col(name) == value
+        changes, columns = self._read_updates(updates).where(wanted), rows.columns
+        rows = rows.withColumn("_number", F.lit(0))
+        rows = rows.union(changes.where(~F.col("_clears")).select(*rows.columns))
+        if any(write.kind == _REPLACED for write in updates):
+            cleared = changes.where("_clears").select(
+                F.struct(*self.key).alias("_group"), F.col("_number").alias("_since")
+            )
+            in_group = F.struct(*self.key) == F.col("_group")
+            rows = rows.join(cleared, in_group & (F.col("_number") < F.col("_since")), "left_anti")
+        if self.combine is not None and any(write.kind == _ADDED for write in updates):
+            rows = self.combine(rows, self.key)
+        return rows.select(*columns)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that some rows could lie in. The layout bounds the values collected."""
+        values = rows.agg(*(F.collect_set(F.expr(sql)) for sql in self.partitions.values())).first()
+        wanted = F.lit(True)
+        for name, touched in zip(self.partitions, values):
+            wanted &= F.col(name).isin(touched)
+        return self.read(partitions=wanted)
+
+    def read_update(self, update_id: str) -> DataFrame:
+        """The rows that were appended under an id."""
+        appended = [write for write in self._writes() if write.update_id == update_id]
+        return self._read_updates(appended).drop(*self.partitions, "_number", "_clears")
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            files.claim(self.spark, self.path)
-            self._record_layout()
+            self._prepare()
+            self._publish(_WHOLE, "empty")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **settings: object) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        files.claim(self.spark, self.path)
-        self._write(rows, "static")
-        self._record_layout()
-        return self.read()
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that belong to one of ``groups``."""
-        self.update(groups, lambda old: not_matching(old, groups).unionByName(rows))
-
-    def update(
-        self,
-        groups: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        update_id: str | None = None,
-    ) -> None:
-        """Pass the partitions that hold ``groups`` through ``merge``, once per ``update_id``.
-
-        Overwriting several partitions is not atomic. Their new content is therefore staged
-        first, and an update that stopped midway is published again before the next one starts.
-        """
-        self._require(self._has_layout())
-        self._publish_pending()
-        update_id = update_id or uuid.uuid4().hex
-        if files.exists(self.spark, self._marker(update_id)):
-            return
-        touched = self._folders(groups)
-        if not touched:
-            return
-
-        staging = files.WorkFolder(self.spark, f"{self.path}/_updates", "rows")
-        stored_folder = self._folder({name: F.col(name) for name in self.partitions})
-        merge(self._scan("", stored_folder.isin(touched))).write.parquet(staging.path)
-        pending = {"id": update_id, "rows": staging.path, "folders": touched}
-        files.write_text(self.spark, self._marker("pending"), json.dumps(pending))
-        self._publish_pending()
-        staging.discard()
-
-    def _publish_pending(self) -> None:
-        text = files.read_text(self.spark, self._marker("pending"))
-        if text is None:
-            return
-        pending = json.loads(text)
-        rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        filled, _ = run_together(
-            self.spark, lambda: self._folders(rows), lambda: self._write(rows, "dynamic")
-        )
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for emptied in set(pending["folders"]) - set(filled):
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        files.rename(self.spark, self._marker("pending"), self._marker(pending["id"]))
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self._prepare()
         rows = rows.withColumns(self._partition_values())
         if self.sort_by:
             order = [*self.partitions, *self.sort_by]
             rows = rows.repartitionByRange(*order)
             if self.combine is not None:
+                # Combining within the layout's own shuffle and sort saves one of each.
                 rows = self.combine(rows, order).select(*rows.columns)
             rows = rows.sortWithinPartitions(*order)
         elif self.partitions:
             rows = rows.hint("rebalance", *self.partitions)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partitions).parquet(self.path)
+        self._publish(_WHOLE, self._write(rows, self.partitions), settings=settings)
+        return self.read()
 
-    def _scan(self, folder: str, partitions: Column) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+    def append(self, rows: DataFrame, update_id: str | None = None) -> None:
+        """Add rows, once per ``update_id``; ``combine`` merges them with those of their group."""
+        self._prepare()
+        if update_id not in self.update_ids():
+            self._update(_ADDED, rows.withColumn("_clears", F.lit(False)), update_id)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that belong to one of ``groups``."""
+        self._current()
+        if self.combine is not None:
+            rows = self.combine(rows, self.key)
+        cleared = groups.select(*self.key, F.lit(True).alias("_clears"))
+        rows = rows.withColumn("_clears", F.lit(False))
+        self._update(_REPLACED, rows.unionByName(cleared, allowMissingColumns=True))
+
+    def compact(self) -> None:
+        """Fold the updates, if there are any, into a new whole version."""
+        if self.exists() and self._current()[-1].kind != _WHOLE:
+            self.replace(self.read(), **self.settings())
+
+    def unused_folders(self) -> list[str]:
+        """Superseded versions and the remains of killed writes, which may be removed."""
+        used = {write.folder for write in _since_last_whole(self._writes())}
+        names = files.names_in(self.spark, self.path)
+        return [f"{self.path}/{it}" for it in names if it.startswith("rows-") and it not in used]
+
+    def _update(self, kind: str, rows: DataFrame, update_id: str | None = None) -> None:
+        rows = rows.withColumns(self._partition_values() | {"_number": F.lit(self._next_number())})
+        if order := self.sort_by or self.partitions:
+            rows = rows.sortWithinPartitions(*order)
+        self._publish(kind, self._write(rows), update_id)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = files.WorkFolder(self.spark, self.path, "rows")
+        try:
+            rows.write.partitionBy(*partition_by).parquet(folder.path)
+        except Exception:
+            folder.discard()
+            raise
+        return folder.name
+
+    def _publish(
+        self, kind: str, folder: str, update_id: str | None = None, settings: dict | None = None
+    ) -> None:
+        write = _Write(f"{self._next_number():09}", kind, folder, update_id or uuid.uuid4().hex)
+        files.write_text(self.spark, self._marker(write), json.dumps(settings or {}))
+
+    def _read_whole(self, first: _Write, prefix: Sequence[str], wanted: Column) -> DataFrame:
+        root = f"{self.path}/{first.folder}"
+        folder = "/".join([root, *map("{}={}".format, self.partitions, prefix)])
+        if first.kind != _WHOLE or not files.exists(self.spark, folder):
+            # The limit lets the optimiser see that there are no rows, without starting a task.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.option("basePath", root)
         if self.schema is not None:
-            folder_fields = [f"{name} string" for name in self.partitions]
-            reader = reader.schema(", ".join([self.schema, *folder_fields]))
-        return reader.parquet(f"{self.path}/{folder}").where(partitions).drop(*self.partitions)
+            reader = reader.schema(self._stored_schema())
+        return reader.parquet(folder).where(wanted).drop(*self.partitions)
+
+    def _read_updates(self, updates: Sequence[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._stored_schema()}, _number int, _clears boolean")
+        return reader.parquet(*(f"{self.path}/{write.folder}" for write in updates))
+
+    def _stored_schema(self) -> str:
+        return ", ".join([self.schema, *(f"{name} string" for name in self.partitions)])
 
     def _partition_values(self) -> dict[str, Column]:
         return {name: F.expr(sql) for name, sql in self.partitions.items()}
 
-    def _folders(self, rows: DataFrame) -> list[str]:
-        """The partition folders that rows fall into; the layout bounds their number."""
-        folders = rows.select(self._folder(self._partition_values())).distinct()
-        return sorted(row[0] for row in folders.collect())
+    def _marker(self, write: _Write) -> str:
+        return f"{self.path}/_writes/{'.'.join(write)}"
 
-    @staticmethod
-    def _folder(values: Mapping[str, Column]) -> Column:
-        levels = [F.concat(F.lit(f"{name}="), value) for name, value in values.items()]
-        return F.concat_ws("/", *levels)
+    def _writes(self) -> list[_Write]:
+        names = files.names_in(self.spark, f"{self.path}/_writes")
+        return [_Write(*name.split(".", 3)) for name in names if name[0].isdigit()]
 
-    def _require(self, usable: bool) -> None:
-        if not usable:
-            raise TableNotReady(f"{self.path} is absent, half written or laid out differently")
+    def _next_number(self) -> int:
+        return len(self._writes()) + 1
 
-    def _marker(self, name: str) -> str:
-        return f"{self.path}/_updates/{name}.json"
-
-    def _record_layout(self) -> None:
-        files.write_text(self.spark, f"{self.path}/_layout.json", json.dumps(self.partitions))
+    def _current(self) -> list[_Write]:
+        writes = self._writes()
+        if not writes or not self._has_layout():
+            raise TableNotReady(f"{self.path} has not been built, or is laid out differently")
+        return _since_last_whole(writes)
 
     def _has_layout(self) -> bool:
         recorded = files.read_text(self.spark, f"{self.path}/_layout.json")
         return recorded == json.dumps(self.partitions)
 
+    def _prepare(self) -> None:
+        if not files.exists(self.spark, f"{self.path}/_layout.json"):
+            files.claim(self.spark, self.path)
+            files.write_text(self.spark, f"{self.path}/_layout.json", json.dumps(self.partitions))
+        elif not self._has_layout():
+            raise TableNotReady(f"{self.path} is laid out differently")
 
-@dataclass(frozen=True)
-class Collection:
-    """An append-only table of records with unique ids. Stored records are never rewritten."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    id_column: str
 
-    def is_ready(self) -> bool:
-        """Whether the collection was ever written to."""
-        return files.exists(self.spark, self.path)
+class Collection(Table):
+    """An append-only table of records, whose ``key`` is unique."""
 
-    def read(self) -> DataFrame:
+    def read(self, prefix: Sequence[str] = (), partitions: Column | None = None) -> DataFrame:
         """The records; a collection that was never written to is empty."""
-        if not self.is_ready():
-            return _empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return super().read(prefix, partitions)
 
     def absent(self, records: DataFrame, among: Column | None = None) -> DataFrame:
         """The records whose id is not stored, in the collection's columns.
@@ -187,17 +241,9 @@ class Collection:
         """
         stored = self.read()
         known = stored if among is None else stored.where(among)
-        new = records.join(known.select(self.id_column), self.id_column, "left_anti")
+        new = records.join(known.select(*self.key), [*self.key], "left_anti")
         return stored.limit(0).unionByName(new, allowMissingColumns=True).select(*stored.columns)
 
-    def append(self, absent: DataFrame) -> None:
-        absent.write.mode("append").parquet(self.path)
-
     def add(self, records: DataFrame, among: Column | None = None) -> None:
         """Append the ``absent`` records, so that a stopped load can simply be repeated."""
         self.append(self.absent(records, among))
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows. The limit lets the optimiser see that, so no task is started to find out."""
-    return spark.createDataFrame([], schema).limit(0)

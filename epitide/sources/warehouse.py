@@ -2,30 +2,31 @@
 
 import datetime
 import json
-import math
 import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import files
-from epitide.model import CASE_TYPES
+from epitide.model import CASE_TYPES, COUNTRY, NATIONAL_KEY
+from epitide.operators.enrichment import combine_enriched, latest_indicators
+from epitide.operators.quality import combine_counters
 from epitide.operators.rollup import combine_national
 from epitide.sources import schemas
-from epitide.sources.raw import RawSources
 from epitide.sources.tables import Collection, Table, TableNotReady
 
 PERIODS = ("week", "month", "quarter", "year")
 
-_GIB = 2**30
+_LOOKUP_ORDER = ("case_type", "country_region", "date")
 
 
 @dataclass(frozen=True)
 class Layout:
     """How finely tables are partitioned: by ``period`` of date and into ``buckets`` of areas.
 
-    Updates rewrite whole partitions, while too many partitions make for tiny files.
+    A lookup lists one bucket, while too many partitions make for tiny files.
     """
 
     period: str = "year"
@@ -37,12 +38,6 @@ class Layout:
         if self.buckets < 1:
             raise ValueError(f"buckets must be positive: {self.buckets!r}")
 
-    @classmethod
-    def for_size(cls, report_bytes: int) -> "Layout":
-        """A layout whose national partitions stay within a few GiB for so many raw bytes."""
-        period = "year" if report_bytes < 64 * _GIB else "month"
-        return cls(period, max(cls.buckets, math.ceil(report_bytes / (1024 * _GIB))))
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -63,10 +58,9 @@ class Warehouse:
         return cls(spark, root, Layout(**json.loads(files.read_text(spark, settings))))
 
     @classmethod
-    def scratch(cls, sources: RawSources) -> "Warehouse":
-        """An empty warehouse, sized for some sources, in the cluster's checkpoint folder."""
-        root = files.scratch_folder(sources.spark, "warehouse").path
-        return cls(sources.spark, root, Layout.for_size(sources.size("case_reports")))
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the cluster's checkpoint folder."""
+        return cls(spark, files.scratch_folder(spark, "warehouse").path)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -79,19 +73,54 @@ class Warehouse:
         """A table that is written with ``save``."""
         return Table(self.spark, self.path(name))
 
+    def updatable_tables(self) -> list[Table]:
+        """The tables that jobs add to or change in part, whether or not they exist yet."""
+        return [
+            self.national_daily,
+            self.arrived_reports,
+            self.corrections,
+            self.enriched_cases,
+            self.trend_flags,
+            self.waves,
+            self.forecasts,
+            self.skipped_forecasts,
+            self.quality_counters,
+            self.latest_indicators,
+            self.rejected_posts,
+            self.documents("annotations"),
+            self.documents("external_sources"),
+        ]
+
+    def unused_folders(self, below: str = "") -> list[str]:
+        """The folders that no table reads any more. The library itself never removes them."""
+        names = files.names_in(self.spark, self.path(below))
+        if "_layout.json" in names:
+            return Table(self.spark, self.path(below.rstrip("/"))).unused_folders()
+        groups = [name for name in names if name[0].isalpha() and name.isidentifier()]
+        return [folder for name in groups for folder in self.unused_folders(f"{below}{name}/")]
+
     @property
     def national_daily(self) -> Table:
-        known = ", ".join(f"'{case_type}'" for case_type in CASE_TYPES)
-        by_type = {"case_group": f"if(case_type IN ({known}), case_type, 'other')"}
         return Table(
             self.spark,
             self.path("national_daily"),
             schemas.NATIONAL_DAILY,
-            partitions=by_type | self._by_bucket("country_region") | self._by_period(),
-            sort_by=("case_type", "country_region", "date"),
+            partitions=self._by_series(),
+            sort_by=_LOOKUP_ORDER,
+            key=NATIONAL_KEY,
             combine=combine_national,
         )
 
+    @property
+    def source_reports(self) -> Table:
+        """An optional copy of the source's reports, laid out like the national table."""
+        return self._reports("source_reports")
+
+    @property
+    def arrived_reports(self) -> Table:
+        """The reports that came after the source's, kept so that corrections can recount them."""
+        return self._reports("arrived_reports")
+
     def national_partitions(
         self,
         case_type: str,
@@ -100,53 +129,79 @@ class Warehouse:
         end: datetime.date | None = None,
     ) -> DataFrame:
         """The partitions of the national table that can hold some rows; no others are listed."""
-        folder = f"case_group={case_type if case_type in CASE_TYPES else 'other'}"
+        prefix = [case_type if case_type in CASE_TYPES else "other"]
         if country is not None:
-            folder += f"/bucket={zlib.crc32(country.encode()) % self.layout.buckets}"
+            prefix.append(str(zlib.crc32(country.encode()) % self.layout.buckets))
         periods = F.lit(True)
         if start is not None:
             periods &= F.col("period") >= F.trunc(F.lit(start), self.layout.period).cast("string")
         if end is not None:
             periods &= F.col("period") <= end.isoformat()
-        return self.national_daily.read(folder, periods)
+        return self.national_daily.read(prefix, periods)
 
     @property
     def enriched_cases(self) -> Table:
-        path = self.path("enriched_cases")
-        return Table(self.spark, path, schemas.ENRICHED_CASES, self._by_period())
+        return Table(
+            self.spark,
+            self.path("enriched_cases"),
+            schemas.ENRICHED_CASES,
+            partitions=self._by_period(),
+            key=(*COUNTRY, "date"),
+            combine=combine_enriched,
+        )
 
     @property
     def trend_flags(self) -> Table:
-        return self._bucketed("trend_flags", schemas.TREND_FLAGS, "country_region")
+        return self._bucketed("trend_flags", schemas.TREND_FLAGS, COUNTRY)
 
     @property
     def waves(self) -> Table:
-        return self._bucketed("waves", schemas.WAVES, "country_region")
+        return self._bucketed("waves", schemas.WAVES, COUNTRY)
+
+    @property
+    def forecasts(self) -> Table:
+        return Table(self.spark, self.path("forecasts"), schemas.FORECASTS, key=COUNTRY)
+
+    @property
+    def skipped_forecasts(self) -> Table:
+        path = self.path("findings/skipped_forecasts")
+        return Table(self.spark, path, schemas.SKIPPED_FORECASTS, key=COUNTRY)
 
     @property
     def quality_counters(self) -> Table:
-        return self._bucketed("quality_counters", schemas.QUALITY_COUNTERS, "country_region")
+        schema = schemas.QUALITY_COUNTERS
+        return self._bucketed("quality_counters", schema, COUNTRY, combine_counters)
 
     @property
     def latest_indicators(self) -> Table:
-        return self._bucketed("latest_indicators", schemas.SOURCES["indicators"], "geo_id")
+        schema, key = schemas.SOURCES["indicators"], ("geo_id", "variable")
+        return self._bucketed("latest_indicators", schema, key, latest_indicators)
 
     @property
     def corrections(self) -> Collection:
         """The corrections applied so far; the raw reports themselves are never altered."""
-        schema = schemas.SOURCES["report_changes"]
-        return Collection(self.spark, self.path("corrections"), schema, "change_id")
+        path, schema = self.path("corrections"), schemas.SOURCES["report_changes"]
+        return Collection(self.spark, path, schema, sort_by=["date"], key=["change_id"])
 
     @property
     def rejected_posts(self) -> Collection:
         path = self.path("rejected_posts")
-        return Collection(self.spark, path, schemas.REJECTED_POSTS, "request_id")
+        return Collection(self.spark, path, schemas.REJECTED_POSTS, key=["request_id"])
 
     def documents(self, collection: str) -> Collection:
         """The collection 'annotations' or 'external_sources'."""
         id_column = {"annotations": "annotation_id", "external_sources": "source_id"}[collection]
         schema = f"{schemas.SOURCES[collection]}, {schemas.ORIGIN}"
-        return Collection(self.spark, self.path(collection), schema, id_column)
+        return Collection(self.spark, self.path(collection), schema, key=[id_column])
+
+    def _reports(self, name: str) -> Table:
+        schema = schemas.SOURCES["case_reports"]
+        return Table(self.spark, self.path(name), schema, self._by_series(), _LOOKUP_ORDER)
+
+    def _by_series(self) -> dict[str, str]:
+        known = ", ".join(f"'{case_type}'" for case_type in CASE_TYPES)
+        by_type = {"case_group": f"if(case_type IN ({known}), case_type, 'other')"}
+        return by_type | self._by_bucket("country_region") | self._by_period()
 
     def _by_period(self) -> dict[str, str]:
         return {"period": f"coalesce(string(trunc(date, '{self.layout.period}')), 'undated')"}
@@ -154,5 +209,8 @@ class Warehouse:
     def _by_bucket(self, key: str) -> dict[str, str]:
         return {"bucket": f"string(crc32(coalesce({key}, '')) % {self.layout.buckets})"}
 
-    def _bucketed(self, name: str, schema: str, key: str) -> Table:
-        return Table(self.spark, self.path(name), schema, self._by_bucket(key))
+    def _bucketed(
+        self, name: str, schema: str, key: Sequence[str], combine: Callable | None = None
+    ) -> Table:
+        partitions = self._by_bucket(key[0])
+        return Table(self.spark, self.path(name), schema, partitions, key=key, combine=combine)

@@ -1,18 +1,15 @@
 """Reading arriving files as a stream and handing each batch to a job exactly once."""
 
 import json
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from epitide import files
-from epitide.sources import RawSources, Warehouse
+from epitide.sources import Warehouse
 from epitide.sources.schemas import SOURCES
 
-_ROWS_PER_COPIED_FILE = 300_000
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None
@@ -24,24 +21,19 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def read_backlog(sources: RawSources, source: str, batches: int = 3) -> DataFrame:
-    """A whole stored source as a stream of at least ``batches`` batches, for a backfill.
+def replay(rows: DataFrame, source: str, batches: int = 3) -> DataFrame:
+    """Copy a source's rows into scratch files, and stream those in at least ``batches`` batches.
 
-    Spark cannot split a file between batches, so a source with too few files is first copied
-    into more. Any other source is read in place.
+    Spark cannot split a file between batches. A folder that already has many files needs no copy:
+    give it to ``read_arrivals``.
     """
     if batches < 2:
         raise ValueError(f"batches must be at least 2: {batches!r}")
-    sources.check(source)
-    spark, rows, folder = sources.spark, sources.read(source), sources.path(source)
-    if len(rows.inputFiles()) < batches:
-        folder = files.scratch_folder(spark, source).path
-        rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_COPIED_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    file_count = len(rows.inputFiles())
-    per_batch = min(math.ceil(file_count / batches), (file_count - 1) // (batches - 1))
-    return read_arrivals(spark, folder, source, max(per_batch, 1))
+    spark = rows.sparkSession
+    folder = files.scratch_folder(spark, source).path
+    rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(folder)
+    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_arrivals(spark, folder, source, max(file_count // batches, 1))
 
 
 def for_each_batch(

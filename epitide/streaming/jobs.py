@@ -1,8 +1,8 @@
 """The streaming jobs. Each starts a query and returns it.
 
 Reports can be years late, so no watermark is possible and a streaming aggregate would keep a
-copy of the whole table in executor state. Instead each batch is reduced on its own and merged
-into the partitions it touches: the stored table is the only state.
+copy of the whole table in executor state. Instead each batch is reduced on its own and added to
+the stored table, which is the only state. No stored row is rewritten for that.
 """
 
 from collections.abc import Callable
@@ -11,40 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epitide.files import materialize, materialized
 from epitide.model import CONFIRMED, NATIONAL_KEY
 from epitide.operators import enrichment, quality, rollup, validation
 from epitide.plans.documents import store_posts
 from epitide.plans.enrichment import figures_by_code
-from epitide.plans.refresh import apply_corrections
-from epitide.plans.waves import build_flags, build_waves, redo_countries
+from epitide.plans.refresh import take_in
+from epitide.plans.waves import build_flags, build_waves
 from epitide.sources import RawSources, Warehouse
 from epitide.sources.tables import Table
 from epitide.streaming.arrivals import for_each_batch
 
-Step = Callable[[DataFrame], DataFrame]
-
 # Spark does not prune columns through foreachBatch, so each job selects its own beforehand.
 _ROLLUP_INPUT = (*NATIONAL_KEY, "iso3166_1", "cases", "difference")
 
 
 def stream_national_daily(
-    reports: DataFrame, warehouse: Warehouse, every: str | None = None
+    reports: DataFrame, sources: RawSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving reports to the national table, and redo any stored waves that they touch."""
-    national = warehouse.national_daily
-    national.create_if_absent()
+    """Add arriving reports to the national table and to the stored tables that depend on it."""
+    warehouse.national_daily.create_if_absent()
 
     def apply(batch: DataFrame, update_id: str) -> None:
-        with materialized(rollup.national_parts(batch), "batch") as added:
-            national.update(added, lambda stored: stored.unionByName(added), update_id)
-            redo_countries(warehouse, added)
+        take_in(sources, warehouse, reports=batch, update_id=update_id)
 
-    return for_each_batch(reports.select(*_ROLLUP_INPUT), warehouse, "national_daily", apply, every)
+    return for_each_batch(reports, warehouse, "national_daily", apply, every)
 
 
 def stream_waves(
-    reports: DataFrame, warehouse: Warehouse, every: str | None = None
+    reports: DataFrame, sources: RawSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """``stream_national_daily``, after making sure that there are waves to keep current."""
     if not warehouse.national_daily.exists():
@@ -52,7 +46,7 @@ def stream_waves(
     elif not warehouse.waves.exists():
         build_flags(warehouse.national_partitions(CONFIRMED), warehouse)
         build_waves(warehouse)
-    return stream_national_daily(reports, warehouse, every)
+    return stream_national_daily(reports, sources, warehouse, every)
 
 
 def stream_corrections(
@@ -61,27 +55,48 @@ def stream_corrections(
     """Apply arriving corrections to a national table that was built from ``sources``."""
 
     def apply(batch: DataFrame, _update_id: str) -> None:
-        apply_corrections(sources, warehouse, batch)
+        take_in(sources, warehouse, changes=batch)
 
     return for_each_batch(changes, warehouse, "corrections", apply, every)
 
 
+def stream_upkeep(
+    reports: DataFrame,
+    changes: DataFrame,
+    sources: RawSources,
+    warehouse: Warehouse,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Take in arriving reports and corrections in one query, so that the tables have one writer."""
+
+    def apply(batch: DataFrame, update_id: str) -> None:
+        arrived = batch.where(F.isnull("op")).select(*reports.columns)
+        changed = batch.where(F.isnotnull("op")).select(*changes.columns)
+        take_in(sources, warehouse, arrived, changed, update_id)
+
+    both = reports.unionByName(changes, allowMissingColumns=True)
+    return for_each_batch(both, warehouse, "upkeep", apply, every)
+
+
 def stream_enriched_cases(
     reports: DataFrame, sources: RawSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving reports to the enriched table; a row whose code changes gets a new area."""
+    """Add arriving reports to an enriched table of its own; a row's area follows its code.
+
+    Beside a national table the enriched one follows that instead, so this job is refused there.
+    """
+    if warehouse.national_daily.exists():
+        raise FileExistsError("the enriched cases follow this warehouse's national table")
     sources.check("vaccinations", "geo_index", "indicators")
     vaccinations = sources.read("vaccinations")
-    by_code = materialize(figures_by_code(sources), "figures-by-code")
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return enrichment.enrich_cases(rollup.combine_confirmed(parts), vaccinations, by_code)
+    by_code = warehouse.save("figures_by_code", figures_by_code(sources))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return rollup.confirmed_daily(rollup.national_parts(batch))
+        confirmed = rollup.confirmed_daily(rollup.national_daily(batch))
+        return enrichment.enrich_cases(confirmed, vaccinations, by_code)
 
     confirmed = reports.where(F.col("case_type") == CONFIRMED).select(*_ROLLUP_INPUT)
-    apply = _upserts(warehouse.enriched_cases, summarize, combine)
+    apply = _appends(warehouse.enriched_cases, summarize)
     return for_each_batch(confirmed, warehouse, "enriched_cases", apply, every)
 
 
@@ -90,7 +105,7 @@ def stream_quality_counters(
 ) -> StreamingQuery:
     """Add arriving reports to the per-country quality counters."""
     checked = reports.select(*NATIONAL_KEY, "fips", "cases")
-    apply = _upserts(warehouse.quality_counters, quality.quality_counters, quality.combine_counters)
+    apply = _appends(warehouse.quality_counters, quality.quality_counters)
     return for_each_batch(checked, warehouse, "quality_counters", apply, every)
 
 
@@ -98,8 +113,7 @@ def stream_latest_indicators(
     observations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest observation per area and variable, in whatever order they arrive."""
-    newest = enrichment.latest_indicators
-    apply = _upserts(warehouse.latest_indicators, newest, newest)
+    apply = _appends(warehouse.latest_indicators, enrichment.latest_indicators)
     return for_each_batch(observations, warehouse, "latest_indicators", apply, every)
 
 
@@ -114,12 +128,9 @@ def stream_posts(
     return for_each_batch(validation.validate_posts(requests), warehouse, "posts", apply, every)
 
 
-def _upserts(table: Table, summarize: Step, combine: Step) -> Callable[[DataFrame, str], None]:
-    """A batch handler; ``combine`` reduces stored rows and a batch's summary to one per key."""
+def _appends(
+    table: Table, summarize: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, str], None]:
+    """A batch handler that adds each batch's summary to a table."""
     table.create_if_absent()
-
-    def apply(batch: DataFrame, update_id: str) -> None:
-        with materialized(summarize(batch), "batch") as new:
-            table.update(new, lambda old: combine(old.select(*new.columns).union(new)), update_id)
-
-    return apply
+    return lambda batch, update_id: table.append(summarize(batch), update_id)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from epitide import files
 from epitide.sources import RawSources, Warehouse
 from tests import datasets
 
@@ -57,3 +58,14 @@ def sources(spark, awkward_dir) -> RawSources:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def new_scratch(spark):
+    """Lists the scratch folders that were made, and not removed, since the test began."""
+
+    def listed() -> set[str]:
+        return set(files.names_in(spark, files.scratch_root(spark)))
+
+    before = listed()
+    return lambda: listed() - before

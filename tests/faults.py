@@ -1,12 +1,15 @@
 """Stopping a job at a chosen point, and noticing which files it touched."""
 
 import itertools
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
@@ -26,6 +29,40 @@ def stops_at(owner: object, name: str, call: int = 1, after: bool = False) -> It
             yield
 
 
+class Killed(BaseException):
+    """Passes by every ``except Exception``, so that nothing is tidied up, as in a real kill."""
+
+
+@contextmanager
+def killed_after_a_task(folder: str) -> Iterator[None]:
+    """Expect the block to die when one task of a write under ``folder`` has committed.
+
+    The output is put back into the state that Spark's committer has at that moment: the task's
+    file lies in ``_temporary``, from where any later job in the same folder would publish it.
+    """
+    original = DataFrameWriter.parquet
+
+    def dying(writer, path, *args, **kwargs):
+        before = set(Path(path).glob("part-*"))
+        original(writer, path, *args, **kwargs)
+        if path.startswith(folder):
+            committed, *unfinished = sorted(set(Path(path).glob("part-*")) - before)
+            task = Path(path, "_temporary", "0", "task_202301010000_0001_m_000000")
+            task.mkdir(parents=True)
+            shutil.copy(committed, task)
+            for file in committed, *unfinished, Path(path, "_SUCCESS"):
+                file.unlink()
+            raise Killed
+
+    with mock.patch.object(DataFrameWriter, "parquet", dying), pytest.raises(Killed):
+        yield
+
+
+def rows_on_disk(folder: str) -> int:
+    """How many rows were ever written under a folder, as no write removes another's files."""
+    return sum(pq.read_metadata(Path(folder, file)).num_rows for file in data_files(folder))
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder. Spark names every file it writes anew."""
     return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}

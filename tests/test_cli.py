@@ -3,7 +3,7 @@ import json
 import pytest
 
 from epitide import cli
-from epitide.queries import documents, enrichment, national, series, waves
+from epitide.queries import documents, enrichment, national, series, serving, waves
 from epitide.sources import Layout, Warehouse
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.datasets import report, write_file
@@ -41,7 +41,8 @@ def test_commands_build_correct_and_read_a_warehouse(run, sources, warehouse):
 
 
 def test_commands_that_work_from_the_stored_national_table(run, spark, sources, warehouse):
-    run("national", "--database", "analytics")
+    run("national")
+    run("publish", "analytics")
     published = spark.table("analytics.national_daily_cases")
     assert_matches_sql(published, sources.folder, national.NATIONAL_DAILY_SQL)
 
@@ -61,6 +62,28 @@ def test_commands_that_work_from_the_stored_national_table(run, spark, sources,
     assert printed == rows_of(run_sql(sources.folder, statuses))
 
 
+def test_commands_serve_from_stored_tables_and_leave_no_scratch_data(
+    run, sources, warehouse, new_scratch
+):
+    for command in "national", "cluster", "posts":
+        run(command)
+    assert {line["status"] for line in run("serve")} == {"ok", "not_found", "invalid"}
+    panels = warehouse.result("served/panels").read()
+    assert_matches_sql(panels, sources.folder, serving.DASHBOARD_PANELS_SQL)
+
+    run("chart", "--no-forecast")
+    chart = warehouse.result("served/infection_panel").read()
+    observed = chart.drop("kind", "forecast_new_cases", "fit_rmse")
+    assert_matches_sql(observed, sources.folder, serving.OBSERVED_INFECTIONS_SQL)
+
+    assert "Backlog cleared." in {
+        line["comment_text"] for line in run("notes", "--country=Kelmarra")
+    }
+    assert "Bulletin" in {line["title"] for line in run("links")}
+    assert len(run("compact")) == 3
+    assert not new_scratch()
+
+
 def test_the_stream_command_stops_when_caught_up(run, warehouse, tmp_path):
     write_file(tmp_path / "inbox" / "1.parquet", "case_reports", [report("A", 0, -1)])
     run("stream", "quality", str(tmp_path / "inbox"))

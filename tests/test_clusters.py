@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from epitide.operators import clusters
+from epitide.functions import centroids
+from epitide.operators import clusters, kmeans
 from epitide.operators.outcomes import FEATURES, standardize
 from epitide.queries import enrichment, models
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -105,6 +106,20 @@ def test_shapeless_points_settle_the_same_way_in_any_partitioning(spark):
     assert_same_rows(clusters.cluster_areas(features.repartition(3)), result)
 
 
+def test_a_run_that_needs_hundreds_of_passes_is_returned_only_once_settled(monkeypatch):
+    line = np.linspace(0, 1, 50_000)[:, None]
+    passes = []
+
+    def tally(_points, centre_sets):
+        passes.append(centre_sets)
+        return [centroids.tally(line, np.ones(len(line)), centres) for centres in centre_sets]
+
+    monkeypatch.setattr(kmeans, "_tally", tally)
+    (result,) = kmeans.refine(None, [line[:16]], tolerance=1e-9)
+    assert len(passes) > 300
+    assert np.abs(centroids.shifts(tally(None, [result.centres])[0])).max() <= 1e-9
+
+
 def test_copies_of_three_points_fill_three_clusters(spark):
     features = features_of(spark, [[0.1, 7, 1], [0.2, 7, 1], [0.7, 7, 3]] * 3)
     assert {row[-1] for row in rows_of(clusters.cluster_areas(features))} == {0, 1, 2}

@@ -1,7 +1,7 @@
-"""Building the stored national table and correcting it in place."""
+"""Building the stored national table and keeping it up to date."""
 
 import datetime
-from pathlib import Path
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitide import files
 from epitide.model import CONFIRMED
 from epitide.plans.national import build_national, lookup_series
-from epitide.plans.refresh import apply_corrections
+from epitide.plans.refresh import apply_corrections, compact, take_in
 from epitide.plans.waves import build_flags, build_waves
 from epitide.queries.national import CORRECTED_NATIONAL_DAILY_SQL, NATIONAL_DAILY_SQL
 from epitide.queries.waves import CORRECTED_WAVES_SQL
@@ -17,7 +17,7 @@ from epitide.sources import Layout, RawSources, Warehouse
 from epitide.sources.tables import Table, TableNotReady
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import change, day, frame, report, write_sources
-from tests.faults import data_files, stops_at
+from tests.faults import data_files, rows_on_disk, stops_at
 
 
 @pytest.fixture
@@ -73,17 +73,65 @@ def test_order_batching_and_redelivery_of_changes_do_not_matter(sources, warehou
     assert_matches_sql(stored.read(), sources.folder, CORRECTED_NATIONAL_DAILY_SQL)
 
 
-def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, two_years, warehouse):
-    before = data_files(warehouse.national_daily.path)
+def test_a_refresh_writes_only_the_groups_it_changes(spark, two_years, warehouse):
+    path = warehouse.national_daily.path
+    before = data_files(path)
     changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 0, 10, 10))])
     apply_corrections(two_years, warehouse, changes)
 
     assert totals(warehouse) == [(day(0), 12), (day(60), 5)]
-    after = data_files(warehouse.national_daily.path)
-    assert {path.parent.name for path in before ^ after} == {"period=2022-01-01"}
+    after = data_files(path)
+    assert before < after and rows_on_disk(path) == 2 + 2
 
     apply_corrections(two_years, warehouse, changes)
-    assert data_files(warehouse.national_daily.path) == after
+    assert data_files(path) == after
+
+
+def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, two_years, warehouse):
+    arrival = frame(spark, "case_reports", [report("A", 0, 10), report("A", 61, 7)])
+    changes = frame(spark, "report_changes", [change(1, "delete", report("A", 60))])
+    take_in(two_years, warehouse, arrival, changes, "first")
+    before = rows_of(lookup_series(warehouse, "A"))
+    assert warehouse.unused_folders() == []
+
+    compact(warehouse)
+    for folder in warehouse.unused_folders():
+        shutil.rmtree(folder)
+    take_in(two_years, warehouse, arrival, changes, "first")
+    assert rows_of(lookup_series(warehouse, "A")) == before == [(day(0), 13, 3), (day(61), 7, None)]
+    assert rows_on_disk(warehouse.national_daily.path) == 2
+
+
+@pytest.mark.parametrize("keep_reports", [False, True])
+def test_arrivals_and_corrections_do_not_undo_each_other(spark, two_years, warehouse, keep_reports):
+    def arrive(update_id, *rows):
+        take_in(two_years, warehouse, frame(spark, "case_reports", rows), update_id=update_id)
+
+    def correct(*rows):
+        apply_corrections(two_years, warehouse, frame(spark, "report_changes", rows))
+
+    build_national(two_years, warehouse, keep_reports)
+    arrive("first", report("A", 0, 100, fips="2"), report("A", 0, 1000, fips="3"))
+    correct(
+        change(1, "delete", report("A", 0, fips="9")), change(2, "delete", report("A", 0, fips="3"))
+    )
+    arrive("second", report("A", 0, 5000, fips="9"), report("A", 60, 10))
+    assert totals(warehouse) == [(day(0), 103), (day(60), 15)]
+
+    assert build_national(two_years, warehouse) == (7, 2)
+    assert totals(warehouse) == [(day(0), 103), (day(60), 15)]
+
+
+def test_a_correction_between_a_stopped_arrival_and_its_replay_counts_it_once(
+    spark, two_years, warehouse
+):
+    arrival = frame(spark, "case_reports", [report("A", 0, 100, fips="2")])
+    with stops_at(Table, "append", after=True):
+        take_in(two_years, warehouse, arrival, update_id="first")
+    changes = frame(spark, "report_changes", [change(1, "delete", report("A", 0))])
+    apply_corrections(two_years, warehouse, changes)
+    take_in(two_years, warehouse, arrival, update_id="first")
+    assert totals(warehouse) == [(day(0), 102), (day(60), 5)]
 
 
 def test_a_partition_can_be_emptied_and_filled_again(spark, two_years, warehouse):
@@ -98,8 +146,8 @@ def test_a_partition_can_be_emptied_and_filled_again(spark, two_years, warehouse
 
 @pytest.mark.parametrize(
     ("owner", "step", "after"),
-    [(files, "write_text", False), (Table, "_write", False), (Table, "_write", True)],
-    ids=["while staging", "before publishing", "after publishing"],
+    [(Table, "_write", False), (files, "rename", False), (Table, "_publish", True)],
+    ids=["before writing", "before publishing", "after publishing"],
 )
 def test_a_stopped_refresh_can_be_rerun(spark, two_years, warehouse, owner, step, after):
     rows = [change(1, "upsert", report("A", 1, 4)), change(2, "delete", report("A", 60))]
@@ -110,26 +158,25 @@ def test_a_stopped_refresh_can_be_rerun(spark, two_years, warehouse, owner, step
     assert totals(warehouse) == [(day(0), 3), (day(1), 4)]
 
 
-def test_a_partition_lost_while_publishing_is_restored(spark, two_years, warehouse):
-    changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 61, 6))])
-    with stops_at(Table, "_write"):
-        apply_corrections(two_years, warehouse, changes)
-    for path in Path(warehouse.national_daily.path).glob("*/*/period=2023-01-01/*.parquet"):
-        path.unlink()
+def test_a_replacement_that_fails_midway_leaves_the_old_rows(spark, two_years, warehouse):
+    with stops_at(Table, "_write", after=True):
+        warehouse.national_daily.replace(warehouse.national_daily.read().limit(1))
+    assert totals(warehouse) == [(day(0), 3), (day(60), 5)]
 
-    with pytest.raises(TableNotReady):
-        warehouse.national_daily.read()
-    apply_corrections(two_years, warehouse, changes)
-    assert totals(warehouse) == [(day(0), 3), (day(60), 5), (day(61), 6)]
+    warehouse.save("numbers", spark.range(3))
+    failing = spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        warehouse.save("numbers", failing)
+    assert rows_of(warehouse.result("numbers").read()) == [(0,), (1,), (2,)]
 
 
-def test_a_half_written_table_is_neither_read_nor_updated(two_years, warehouse):
+def test_a_half_written_first_build_is_neither_read_nor_updated(sources, warehouse):
     with stops_at(Table, "_write", after=True):
-        build_national(two_years, warehouse)
+        build_national(sources, warehouse)
     with pytest.raises(TableNotReady):
         lookup_series(warehouse, "A")
     with pytest.raises(TableNotReady):
-        apply_corrections(two_years, warehouse, two_years.read("report_changes"))
+        apply_corrections(sources, warehouse, sources.read("report_changes"))
 
 
 def test_a_table_is_not_opened_with_another_layout(spark, two_years, warehouse):
@@ -138,8 +185,7 @@ def test_a_table_is_not_opened_with_another_layout(spark, two_years, warehouse):
 
 
 def test_a_warehouse_keeps_the_layout_it_was_created_with(spark, tmp_path):
-    large = Layout.for_size(100 * 2**40)
-    assert large == Layout("month", 100) and Layout.for_size(0) == Layout()
+    large = Layout("month", 100)
     Warehouse.open(spark, str(tmp_path), if_new=large)
     assert Warehouse.open(spark, str(tmp_path), if_new=Layout()).layout == large
 
@@ -161,8 +207,11 @@ def test_a_stopped_wave_refresh_ends_right_and_spares_other_countries(spark, sou
     apply_corrections(sources, warehouse, sources.read("report_changes"))
     assert_matches_sql(warehouse.waves.read(), sources.folder, CORRECTED_WAVES_SQL)
 
-    before = data_files(warehouse.trend_flags.path)
+    tables = warehouse.trend_flags, warehouse.waves
+    before = [rows_on_disk(table.path) for table in tables]
     rows = [report("Kelmarra", 3, 1, 1), report("Short", 3, 1, 1, case_type="Deaths")]
     changes = [change(10_000 + number, "upsert", row) for number, row in enumerate(rows)]
     apply_corrections(sources, warehouse, frame(spark, "report_changes", changes))
-    assert len({path.parent for path in before ^ data_files(warehouse.trend_flags.path)}) == 1
+    for table, written in zip(tables, before):
+        own_rows = table.read().where("country_region = 'Kelmarra'").count()
+        assert rows_on_disk(table.path) - written == own_rows + 1 < table.read().count()

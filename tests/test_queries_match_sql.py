@@ -110,6 +110,10 @@ STATED_IN_SQL = {
     backfills.latest_indicators_stream: enrichment.LATEST_INDICATORS_SQL,
     backfills.document_posts_stream: backfills.POST_DESTINATIONS_SQL,
     rebuild.full_rebuild: rebuild.FULL_REBUILD_SQL,
+    backfills.national_daily_upkeep: national.CORRECTED_NATIONAL_DAILY_SQL,
+    serving.stored_tables_serve: serving.CORRECTED_RESPONSES_SQL,
+    notes.stored_documents_by_country: notes.DOCUMENTS_BY_COUNTRY_SQL,
+    quality.source_keys_repair: quality.REPAIR_EFFECTS_SQL,
 }
 
 

@@ -1,13 +1,16 @@
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitide.plans import waves as wave_jobs
-from epitide.plans.rebuild import full_rebuild
-from epitide.queries import enrichment, quality, rebuild, waves
-from epitide.sources import RawSources, SourceError
-from tests.compare import assert_matches_sql
-from tests.datasets import report, write_file
+from epitide.plans.rebuild import build_case_tables, country_inventory, full_rebuild
+from epitide.plans.refresh import take_in
+from epitide.queries import enrichment, models, national, quality, rebuild, serving, waves
+from epitide.sources import RawSources, SourceError, Warehouse
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.datasets import frame, report, write_file
 from tests.faults import data_files, stops_at
 
 
@@ -44,3 +47,48 @@ def test_a_rebuild_checks_all_sources_before_it_writes(spark, warehouse, tmp_pat
     with pytest.raises(SourceError, match="vaccinations.*starter_documents"):
         full_rebuild(RawSources(spark, str(tmp_path)), warehouse)
     assert not Path(warehouse.root).exists()
+
+
+def rebuilt_from_corrected_reports(spark, data_dir, folder) -> Warehouse:
+    shutil.copytree(data_dir, folder / "raw", ignore=shutil.ignore_patterns("case_reports*"))
+    (folder / "raw").chmod(0o700)
+    corrected = run_sql(data_dir, national.CORRECTED_REPORTS_SQL).to_pylist()
+    write_file(folder / "raw" / "case_reports.parquet", "case_reports", corrected)
+    rebuilt = Warehouse(spark, str(folder / "rebuilt"))
+    build_case_tables(RawSources(spark, str(folder / "raw")), rebuilt)
+    return rebuilt
+
+
+def test_all_case_tables_follow_arrivals_and_corrections(spark, sources, warehouse, tmp_path):
+    reports = run_sql(sources.folder, "FROM case_reports")
+    shutil.copytree(sources.folder, tmp_path / "early")
+    write_file(
+        tmp_path / "early" / "case_reports.parquet", "case_reports", reports.to_pylist()[::2]
+    )
+    early = RawSources(spark, str(tmp_path / "early"))
+    late = frame(spark, "case_reports", reports.to_pylist()[1::2])
+    build_case_tables(early, warehouse)
+    for _ in range(2):
+        take_in(early, warehouse, late, sources.read("report_changes"), "late")
+
+    rebuilt = rebuilt_from_corrected_reports(spark, sources.folder, tmp_path)
+    names = "national_daily trend_flags waves enriched_cases forecasts skipped_forecasts"
+    for name in names.split():
+        assert_same_rows(getattr(warehouse, name).read(), getattr(rebuilt, name).read())
+    assert_same_rows(warehouse.result("clusters").read(), rebuilt.result("clusters").read())
+
+
+def test_the_inventory_after_a_refresh_is_that_of_a_rebuild(spark, sample_dir, tmp_path):
+    rebuilt = rebuilt_from_corrected_reports(spark, sample_dir, tmp_path)
+    assert_same_rows(rebuild.derived_tables_refresh(spark, sample_dir), country_inventory(rebuilt))
+
+
+def test_every_preset_of_the_infection_chart_ends_in_the_same_forecast(spark, awkward_dir):
+    panel = serving.infection_forecast_panel(spark, awkward_dir)
+    observed = panel.where("kind = 'observed'").drop("kind", "forecast_new_cases", "fit_rmse")
+    assert_matches_sql(observed, awkward_dir, serving.OBSERVED_INFECTIONS_SQL)
+    presets = F.explode(F.lit(["30d", "90d", "1y", "all"])).alias("preset")
+    ahead = models.case_forecast(spark, awkward_dir).select(presets, "*").drop(
+        "alpha", "beta", "gamma"
+    )
+    assert_same_rows(panel.where("kind = 'forecast'").select(*ahead.columns), ahead)

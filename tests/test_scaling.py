@@ -1,13 +1,19 @@
 """The properties of plans and joins that matter only once the data is large."""
 
+import datetime
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epitide.operators import joins, requests
+from epitide.operators import forecast, joins, kmeans, ranges, requests, rollup
 from epitide.plans.national import build_national, lookup_series
-from epitide.queries import documents, enrichment, models, national, notes, series, serving, waves
+from epitide.plans.refresh import apply_corrections
+from epitide.plans.serving import serve
+from epitide.queries import documents, enrichment, national, notes, series, serving, waves
+from epitide.sources import Warehouse
+from epitide.sources.tables import TableNotReady
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.datasets import daily_counts, day, frame, request
 
@@ -26,6 +32,7 @@ def plan_of(capsys):
     [
         documents.document_validation,
         enrichment.country_context,
+        enrichment.country_outcomes,
         enrichment.outcome_features,
         national.national_daily_changeset,
         notes.annotated_cases,
@@ -58,8 +65,9 @@ def test_raw_reports_are_not_sorted_to_find_their_code(spark, sample_dir, plan_o
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
 
 
-def test_each_series_is_fitted_once(spark, sample_dir, plan_of):
-    assert plan_of(models.forecast_backtest(spark, sample_dir)).count("ArrowEvalPython") == 1
+def test_each_series_is_fitted_once(spark, plan_of):
+    histories = forecast.histories(daily_counts(spark, {"A": range(40)}))
+    assert plan_of(forecast.backtest(histories)).count("ArrowEvalPython") == 1
 
 
 def test_a_lookup_prunes_folders_and_pushes_its_filters_down(sources, warehouse, plan_of):
@@ -70,6 +78,56 @@ def test_a_lookup_prunes_folders_and_pushes_its_filters_down(sources, warehouse,
     assert re.search(r"PartitionFilters: .*>= 2023-01-01", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(country_region,Arvo\)", plan)
 
+    apply_corrections(sources, warehouse, sources.read("report_changes"))
+    plan = plan_of(lookup_series(warehouse, "Arvo", start=day(50)), "formatted")
+    assert re.search(r"PartitionFilters: .*>= 2023-01-01", plan)
+    pruned_updates = re.findall(r"PushedFilters: .*EqualTo\(case_group,Confirmed\)", plan)
+    assert len(pruned_updates) == plan.count("PushedFilters") - 1 > 0
+
+
+def test_serving_needs_a_national_table_and_scans_no_raw_report(
+    sources, warehouse, monkeypatch
+):
+    calls, vaccinations = sources.read("api_requests"), sources.read("vaccinations")
+    with pytest.raises(TableNotReady):
+        serve(calls, vaccinations, warehouse)
+    build_national(sources, warehouse)
+    scanned = {}
+    monkeypatch.setattr(
+        Warehouse, "save", lambda _, name, rows: scanned.update({name: rows.inputFiles()})
+    )
+    serve(calls, vaccinations, warehouse)
+    assert len(scanned) == 3
+    for paths in map(" ".join, scanned.values()):
+        assert "national_daily" in paths and "case_reports" not in paths
+
+
+def test_the_dashboard_rolls_the_reports_up_only_once(spark, sample_dir, plan_of):
+    assert "difference" not in plan_of(serving.dashboard_panels(spark, sample_dir), "formatted")
+
+
+def test_country_outcomes_sort_no_daily_rows(spark, sample_dir, plan_of):
+    plan = plan_of(enrichment.country_outcomes(spark, sample_dir))
+    assert not re.search(r"Sort(Aggregate\(key=| )\[[^\]]*date#", plan)
+
+
+def test_distances_to_centres_are_taken_without_python(spark, plan_of):
+    points = spark.range(3).select(F.array(F.col("id") / 2).alias("point"))
+    assigned = points.select(kmeans.nearest_centres([np.array([[0.0], [1.0]])]))
+    assert "Python" not in plan_of(assigned) and assigned.collect() == [([0],), ([0],), ([1],)]
+
+
+def test_forecast_tasks_grow_with_the_number_of_series():
+    assert list(map(forecast.fit_tasks, [0, 40, 10**4, 10**8])) == [1, 3, 100, 10_000]
+
+
+def test_a_far_off_date_does_not_lengthen_a_packed_series(spark):
+    far = (datetime.date.max - day(0)).days
+    packed = ranges.pack_series(
+        daily_counts(spark, {"A": {0: 1, far: 2}}), ["country_region"], [], {}
+    )
+    assert packed.collect() == [("A", [day(0), datetime.date.max])]
+
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
@@ -85,13 +143,6 @@ def test_keys_that_would_hash_differently_are_refused(spark):
         joins.salted_join(spark.range(3), narrow, ["id"], "inner")
 
 
-def test_a_screen_flags_every_match_and_hardly_anything_else(spark):
-    rows = spark.range(400_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
-    flagged = joins.screen(rows, rows.where("id % 2 = 0").select("key"), "flag").where("flag")
-    counts = dict(flagged.groupBy(F.col("id") % 2).count().collect())
-    assert counts[0] == 200_000 and counts.get(1, 0) < 200
-
-
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""
@@ -116,11 +167,8 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     assert len(joined.collect()) == 50_000 and "skew=true" in plan_of(joined)
 
 
-def test_corrections_stay_exact_when_the_screen_is_full_and_nothing_fits_a_broadcast(
-    spark, awkward_dir, configure, monkeypatch
-):
+def test_corrections_stay_exact_when_nothing_fits_a_broadcast(spark, awkward_dir, configure):
     configure("autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "_FILTER_WORDS", 16)
     for query, sql in {
         national.national_daily_changeset: national.NATIONAL_DAILY_CHANGESET_SQL,
         national.national_daily_refresh: national.CORRECTED_NATIONAL_DAILY_SQL,
@@ -128,6 +176,13 @@ def test_corrections_stay_exact_when_the_screen_is_full_and_nothing_fits_a_broad
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_reports_without_a_country_are_spread_over_tasks(spark, configure):
+    configure("adaptive.coalescePartitions.enabled", "false")
+    reports = frame(spark, "case_reports", [{"date": day(offset)} for offset in range(800)])
+    tasks = rollup.national_daily(reports).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < 800 / 4
+
+
 def test_the_answers_for_one_hot_country_are_spread_over_tasks(spark, configure):
     configure("adaptive.coalescePartitions.enabled", "false")
     calls = frame(spark, "api_requests", [request(n, "cases", country="A") for n in range(20_000)])

@@ -10,10 +10,10 @@ from epitide.queries import backfills, documents, enrichment, national, waves
 from epitide.sources import RawSources
 from epitide.sources.tables import Collection, Table
 from epitide.streaming import jobs
-from epitide.streaming.arrivals import for_each_batch, read_arrivals, read_backlog
+from epitide.streaming.arrivals import for_each_batch, read_arrivals, replay
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.datasets import day, report, write_file, write_sources
-from tests.faults import stops_at
+from tests.faults import rows_on_disk, stops_at
 
 
 def deliver(sources: RawSources, name: str, inbox: Path, third: int) -> None:
@@ -23,9 +23,10 @@ def deliver(sources: RawSources, name: str, inbox: Path, third: int) -> None:
 
 
 def start_job(table, arrivals, sources, warehouse):
-    if table == "enriched_cases":
-        return jobs.stream_enriched_cases(arrivals, sources, warehouse)
-    return getattr(jobs, f"stream_{table}")(arrivals, warehouse)
+    context = [warehouse] if table in (
+        "quality_counters", "latest_indicators"
+    ) else [sources, warehouse]
+    return getattr(jobs, f"stream_{table}")(arrivals, *context)
 
 
 STREAMS = {
@@ -38,7 +39,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_a_stream_stopped_twice_counts_every_row_once(spark, sources, warehouse, tmp_path, table):
+def test_a_stream_stopped_twice_counts_every_row_once_and_rewrites_none(
+    spark, sources, warehouse, tmp_path, table
+):
     source, sql = STREAMS[table]
 
     def catch_up():
@@ -46,14 +49,20 @@ def test_a_stream_stopped_twice_counts_every_row_once(spark, sources, warehouse,
         start_job(table, arrivals, sources, warehouse).awaitTermination()
 
     deliver(sources, source, tmp_path / "inbox", 0)
-    with stops_at(Table, "update", after=True):
+    with stops_at(Table, "append", after=True):
         catch_up()
     deliver(sources, source, tmp_path / "inbox", 1)
     with stops_at(Table, "_write", after=True):
         catch_up()
     deliver(sources, source, tmp_path / "inbox", 2)
     catch_up()
-    assert_matches_sql(getattr(warehouse, table).read(), sources.folder, sql)
+    stored = getattr(warehouse, table)
+    assert_matches_sql(stored.read(), sources.folder, sql)
+
+    written = rows_on_disk(stored.path)
+    write_file(tmp_path / "inbox" / "one.parquet", source, [report("Short", 3)])
+    catch_up()
+    assert rows_on_disk(stored.path) == written + 1
 
 
 def test_corrections_survive_a_stop(spark, sources, warehouse, tmp_path):
@@ -61,7 +70,7 @@ def test_corrections_survive_a_stop(spark, sources, warehouse, tmp_path):
         changes = read_arrivals(spark, str(tmp_path / "inbox"), "report_changes", files_per_batch=1)
         jobs.stream_corrections(changes, sources, warehouse).awaitTermination()
 
-    build_national(sources, warehouse)
+    built = build_national(sources, warehouse)
     for third in range(3):
         deliver(sources, "report_changes", tmp_path / "inbox", third)
     with stops_at(Collection, "append", call=2):
@@ -69,6 +78,27 @@ def test_corrections_survive_a_stop(spark, sources, warehouse, tmp_path):
     catch_up()
     stored = warehouse.national_daily.read()
     assert_matches_sql(stored, sources.folder, national.CORRECTED_NATIONAL_DAILY_SQL)
+    changes = sources.read("report_changes").count()
+    assert rows_on_disk(warehouse.national_daily.path) <= built.written_rows + 2 * changes
+
+
+def test_reports_and_corrections_in_one_stream_survive_a_stop(spark, sources, warehouse, tmp_path):
+    nothing = RawSources(spark, write_sources(tmp_path / "raw"))
+
+    def catch_up():
+        names = "case_reports", "report_changes"
+        streams = [read_arrivals(spark, str(tmp_path / name), name, 1) for name in names]
+        jobs.stream_upkeep(*streams, nothing, warehouse).awaitTermination()
+
+    build_national(nothing, warehouse)
+    for third in range(3):
+        deliver(sources, "case_reports", tmp_path / "case_reports", third)
+        deliver(sources, "report_changes", tmp_path / "report_changes", third)
+    with stops_at(Table, "replace_groups", call=2, after=True):
+        catch_up()
+    catch_up()
+    stored = warehouse.national_daily.read()
+    assert_matches_sql(stored, sources.folder, national.CORRECTED_NATIONAL_DAILY_SQL)
 
 
 def test_each_post_lies_in_one_store_once_after_a_stop(spark, sources, warehouse, tmp_path):
@@ -95,7 +125,7 @@ def test_a_timed_stream_carries_on_from_a_built_table(spark, warehouse, tmp_path
     write_file(tmp_path / "inbox" / "late.parquet", "case_reports", late)
 
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "case_reports")
-    query = jobs.stream_national_daily(arrivals, warehouse, every="1 second")
+    query = jobs.stream_national_daily(arrivals, RawSources(spark, folder), warehouse, "1 second")
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -107,7 +137,7 @@ def test_a_backlog_comes_whole_in_several_batches(spark, warehouse, tmp_path, fi
     for number in range(file_count):
         rows = [report("A", offset) for offset in range(9)]
         write_file(tmp_path / "case_reports.parquet" / f"{number}.parquet", "case_reports", rows)
-    backlog = read_backlog(RawSources(spark, str(tmp_path)), "case_reports")
+    backlog = replay(RawSources(spark, str(tmp_path)).read("case_reports"), "case_reports")
     sizes = []
     query = for_each_batch(backlog, warehouse, "sizes", lambda rows, _: sizes.append(rows.count()))
     query.awaitTermination()
