@@ -21,8 +21,14 @@ _LEAST_SECTION_SHARE = 0.2
 
 
 def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
-    """Characters per tag. Links, and what the markup itself calls furniture, count as no text."""
-    return np.array([_plain_chars(line) / max(line.tags, 1) for line in lines])
+    """Characters per tag. Links, and what the markup itself rules out, count as no text.
+
+    That is its furniture, and all outside the articles of a page whose headline stands in one.
+    """
+    ratios = np.array([_plain_chars(line) / max(line.tags, 1) for line in lines])
+    if any(line.block == "h1" and line.in_article and _plain_chars(line) for line in lines):
+        ratios *= [line.in_article for line in lines]
+    return ratios
 
 
 def _plain_chars(line: Line) -> int:

@@ -63,6 +63,7 @@ class Line:
     link_chars: int
     block: str
     container: Container
+    in_article: bool
     is_furniture: bool
 
 
@@ -132,7 +133,9 @@ class _LineReader(HTMLParser):
             at = self._open[-1]
             furniture = at.furniture or (at.in_title_area and at.block not in HEADINGS)
             self.lines.append(
-                Line(text, self._tags, self._link_chars, at.block, at.home, furniture)
+                Line(
+                    text, self._tags, self._link_chars, at.block, at.home, at.in_article, furniture
+                )
             )
             self._tags = 0
         self._parts, self._link_chars = [], 0
@@ -147,7 +150,7 @@ class _LineReader(HTMLParser):
             parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
             parent.furniture and tag != "main",
             (parent.in_link and tag not in PROSE) or (tag == "a" and "href" in attributes),
-            parent.in_article or tag == "article",
+            parent.in_article or tag in ("article", "main"),
             parent.in_title_area,
         )
         if tag in _CONTAINERS:

@@ -42,6 +42,7 @@ LAYOUTS = {
     "furniture inside": f"""<article class="post has-comments tag-social">{TITLE}
         <div class="ad-slot">{OTHER}</div><form>{OTHER}</form><div hidden>{OTHER}</div>{BODY}{MENU}
         <script>let end = "</p></article>"</script><!-- {OTHER} --></article>""",
+    "a longer unnamed notice": f"<div>{OTHER}</div><article>{TITLE}{BODY}</article>",
     "wrapped in a form": f"<form>{MENU}<main>{TITLE}{BODY}</main></form>",
     "missing and stray end tags": f"</div><article>{TITLE}{BODY.replace('</p>', '<b><br></i>')}",
 }
@@ -62,6 +63,12 @@ def test_sample_pages_give_their_articles(spark, larger_dir):
     assert in_order(queries.page_texts(spark, larger_dir).collect()) == in_order(expected)
 
 
+def test_density_alone_finds_the_articles_once_all_names_are_stripped(larger_dir):
+    pages = stored(larger_dir, "pages")["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(article|div|footer|nav)\b[^>]*", r"<\1div", page) for page in pages]
+    assert np.mean([main_text(a) == main_text(b) for a, b in zip(pages, bare)]) > 0.9
+
+
 def test_ratios_smoothing_and_threshold():
     lines = read_lines('<p>twelve chars</p><li><a href="/">a link</a> too<nav>a long menu</nav>')
     assert text_to_tag_ratios(lines).tolist() == [12, 1, 0]
