@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitide.llm.columns import bind, gaps_between, text_or_empty
+from epitide.llm.columns import bind, gaps_between, running, text_or_empty
 from epitide.llm.pii_labelers import (
     CERTAIN_PATTERNS,
+    FORMAT_LABELER,
     KINDS,
     LABELERS,
     TRAITS,
@@ -70,37 +71,57 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     )
 
 
-def _span(kind: Column, place: Column, probability: Column) -> Column:
+def _span(kind: Column, place: Column, probability: Column | None = None) -> Column:
     return F.struct(
         place["start"].alias("start"),
         place["end"].alias("end"),
         kind.alias("kind"),
-        probability.alias("probability"),
+        F.lit(probability is None).alias("is_certain"),
+        (F.lit(1.0) if probability is None else probability).alias("probability"),
     )
 
 
 def personal_spans(text: Column, classifier: SpanClassifier, threshold: float = 0.5) -> Column:
     """A text's spans of personal data, by kind and then by start, in code points.
 
-    The kinds email, ip, card and phone are the well-formed matches of their certain patterns.
-    The classifier adds the spans of all other kinds whose probability exceeds ``threshold``.
+    The well-formed matches of the email, ip, card and phone patterns are certain. The classifier
+    adds the spans whose probability exceeds ``threshold``: those of all other kinds, and
+    well-formed ones that the patterns miss, such as a card number right after a phone number.
     """
 
-    def certain(kind: Kind) -> Column:
+    def is_accepted(span: Column) -> Column:
+        is_eligible = ~span["kind"].isin(*CERTAIN_PATTERNS) | span["fired"][FORMAT_LABELER]
+        return is_eligible & (classifier.probability(span) > threshold)
+
+    def of_kind(kind: Kind, accepted: Column) -> Column:
+        added = F.filter(accepted, lambda span: span["kind"] == kind.name)
+        if kind.name not in CERTAIN_PATTERNS:
+            return added
         found = locate(text, CERTAIN_PATTERNS[kind.name])
         valid = F.filter(found, lambda match: kind.well_formed(match["value"]))
-        return F.transform(valid, lambda match: _span(F.lit(kind.name), match, F.lit(1.0)))
+        certain = F.transform(valid, lambda match: _span(F.lit(kind.name), match))
+        return bind(F.sort_array(F.concat(certain, added)), _without_second_guesses)
 
-    def accepted(kind: Kind, scored: Column) -> Column:
-        return F.filter(scored, lambda s: (s["kind"] == kind.name) & (s["probability"] > threshold))
+    accepted = F.transform(
+        F.filter(candidates(text), is_accepted),
+        lambda span: _span(span["kind"], span, classifier.probability(span)),
+    )
+    return bind(accepted, lambda bound: F.concat(*(of_kind(kind, bound) for kind in KINDS)))
 
-    def by_kind(scored: Column) -> Column:
-        return F.concat(
-            *(certain(k) if k.name in CERTAIN_PATTERNS else accepted(k, scored) for k in KINDS)
-        )
 
-    scored = F.transform(candidates(text), lambda c: _span(c["kind"], c, classifier.probability(c)))
-    return bind(scored, by_kind)
+def _without_second_guesses(ordered: Column) -> Column:
+    """Of spans sorted by start, the certain ones and those that overlap no other."""
+
+    def keep(reach: Column) -> Column:
+        def stays(span: Column, i: Column) -> Column:
+            overlaps = (F.get(reach, i - 1) > span["start"]) | (
+                F.get(ordered, i + 1)["start"] < span["end"]
+            )
+            return span["is_certain"] | ~overlaps.eqNullSafe(True)
+
+        return F.filter(ordered, stays)
+
+    return bind(running(ordered["end"], F.greatest), keep)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:

@@ -201,6 +201,7 @@ LABELERS = (
     Labeler("context_cue", 1, lambda k, s: _announced_by(k.cues, s) & ~_is_filler(s)),
     Labeler("context_decoy", -1, lambda _, s: _announced_by(_DECOY_CUES, s)),
 )
+FORMAT_LABELER = [labeler.name for labeler in LABELERS].index("regex_format")
 
 # What the classifier sees of a span besides the votes: a field and a pattern that it may match.
 TRAITS = {

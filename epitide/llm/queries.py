@@ -38,13 +38,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(described, ",")
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    def certain(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["is_certain"] & span["kind"].isin(*kinds))
 
     return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_PATTERNS),
-        F.sha2(listed(of_kinds(*CERTAIN_PATTERNS)), 256).alias("base_sha256"),
+        *(F.size(certain(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_PATTERNS),
+        F.sha2(listed(certain(*CERTAIN_PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

@@ -38,6 +38,14 @@ def brute_force(text):
     ]
 
 
+SAMPLE_FORMATS = {
+    "email": CERTAIN["email"][0],
+    "ip": CERTAIN["ip"][0],
+    "card": r"\b4\d{15}\b",
+    "phone": r"\+1 \(\d{3}\) 555-\d{4}",
+    "secret": r'(?i)\bAKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+',
+}
+
 PRIVATE = [
     ("name", "Dear ", "Maria {surname}"),
     ("name", "signed by Dr. ", "James {surname}"),
@@ -90,25 +98,38 @@ def spans_found(docs, classifier=None):
     return [(row.doc_id, [(it.kind, it.start, it.end) for it in row.spans]) for row in rows]
 
 
-def test_sample_documents_keep_their_certain_spans_and_gain_their_secrets(spark, larger_dir):
+def test_sample_documents_keep_their_certain_spans_and_gain_the_rest(spark, larger_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, larger_dir).collect()}
     for doc_id, text in stored_texts(larger_dir):
         row, certain = found[doc_id], brute_force(text)
         listed = ["{}:{}:{}".format(*span) for span in certain]
         assert row[1:5] == tuple(sum(span[0] == kind for span in certain) for kind in CERTAIN)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        secrets = re.finditer(r'(?i)\bAKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+', text)
-        assert row.spans == ",".join(listed + ["secret:{}:{}".format(*it.span()) for it in secrets])
+        planted = [
+            "{}:{}:{}".format(kind, *match.span())
+            for kind, pattern in SAMPLE_FORMATS.items()
+            for match in re.finditer(pattern, text)
+        ]
+        assert row.spans == ",".join(planted) and set(listed) <= set(planted)
 
 
 def test_certain_spans_of_random_fragments_match_plain_regular_expressions(spark, classifier):
     chance = random.Random(0)
     fragments = [*"a_@@..++-( )\n😀é", "0", "25", "256", "007", "1.2.", "4111 1111 ", "1111", "x.y"]
     texts = ["".join(chance.choices(fragments, k=60)) for _ in range(3000)]
-    found = spans_found(documents(spark, enumerate(texts)), classifier)
+    found = pii.find_personal_data(documents(spark, enumerate(texts)), classifier).collect()
     for doc_id, spans in found:
-        assert [span for span in spans if span[0] in CERTAIN] == brute_force(texts[doc_id])
-    assert {span[0] for _, spans in found for span in spans} >= set(CERTAIN)
+        certain = [(span.kind, span.start, span.end) for span in spans if span.is_certain]
+        assert certain == brute_force(texts[doc_id])
+    assert {span.kind for _, spans in found for span in spans if span.is_certain} == set(CERTAIN)
+
+
+def test_numbers_that_run_together_are_added_but_malformed_ones_are_not(spark):
+    phone, card = "+1 (202) 555-0100", "4556737586899855"
+    texts = [f"{phone} {card}", "card 4556737586899856 at 300.1.2.3", *[phone, card] * 20]
+    found = dict(spans_found(documents(spark, enumerate(texts))))
+    assert brute_force(texts[0]) == [] and found[0] == [("card", 18, 34), ("phone", 0, 17)]
+    assert found[1] == [] and found[2] == [("phone", 0, 17)]
 
 
 def test_the_classifier_is_right_on_unseen_texts_without_any_label(spark, classifier):
