@@ -114,10 +114,9 @@ def _without_second_guesses(ordered: Column) -> Column:
 
     def keep(reach: Column) -> Column:
         def stays(span: Column, i: Column) -> Column:
-            overlaps = (F.get(reach, i - 1) > span["start"]) | (
-                F.get(ordered, i + 1)["start"] < span["end"]
-            )
-            return span["is_certain"] | ~overlaps.eqNullSafe(True)
+            meets_earlier = F.get(reach, i - 1) > span["start"]
+            meets_next = F.get(ordered, i + 1)["start"] < span["end"]
+            return span["is_certain"] | ~(meets_earlier | meets_next).eqNullSafe(True)
 
         return F.filter(ordered, stays)
 

@@ -41,7 +41,7 @@ def brute_force(text):
 SAMPLE_FORMATS = {
     "email": CERTAIN["email"][0],
     "ip": CERTAIN["ip"][0],
-    "card": r"\b4\d{15}\b",
+    "card": r"\b\d{16}\b",
     "phone": r"\+1 \(\d{3}\) 555-\d{4}",
     "secret": r'(?i)\bAKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+',
 }
@@ -109,6 +109,7 @@ def test_sample_documents_keep_their_certain_spans_and_gain_the_rest(spark, larg
             "{}:{}:{}".format(kind, *match.span())
             for kind, pattern in SAMPLE_FORMATS.items()
             for match in re.finditer(pattern, text)
+            if kind not in CERTAIN or CERTAIN[kind][1](match[0])
         ]
         assert row.spans == ",".join(planted) and set(listed) <= set(planted)
 

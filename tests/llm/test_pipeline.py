@@ -61,7 +61,7 @@ def test_a_stage_takes_odd_rows_or_none_and_keeps_their_columns(spark, corpus_di
     result = materialize(stage(spark, docs, corpus_dir), "stage")
     expected = [row for place, row in enumerate(ROWS) if place not in dropped]
     if name == "pii":
-        expected[8] = 7, MASKED
+        expected[8] = 7, MASKED, None, None, len(MASKED)
     assert result.dtypes == docs.dtypes
     assert in_order(result.collect()) == in_order(documents(spark, expected).collect())
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
