@@ -4,6 +4,7 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,7 @@ def _rebuild(sources: RawSources, warehouse: Warehouse, options: Options) -> Dat
 
 def _national(sources: RawSources, warehouse: Warehouse, options: Options) -> None:
     """Build the national daily table."""
+    sources = replace(sources, loaded_before=options.loaded_before)
     national.build_national(sources, warehouse, options.keep_reports)
 
 
@@ -214,7 +216,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("rebuild", _rebuild).add_argument("--run-id", default="initial")
-    command("national", _national).add_argument(
+    build = command("national", _national)
+    build.add_argument(
+        "--loaded-before", type=datetime.date.fromisoformat, help="leave later reports to a stream"
+    )
+    build.add_argument(
         "--keep-reports", action="store_true", help="keep a partitioned copy for corrections"
     )
     command("publish", _publish).add_argument("database")

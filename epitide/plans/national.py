@@ -5,6 +5,7 @@ The table stands for the source's reports, those that arrived since, and all cor
 
 import datetime
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -34,12 +35,14 @@ def build_national(
     if keep_reports or warehouse.source_reports.exists():
         warehouse.source_reports.replace(sources.read("case_reports"))
     scan = Observation()
-    reports = known_reports(sources, warehouse).observe(scan, F.count("*").alias("rows"))
+    reports = _with_arrivals(sources.read("case_reports"), warehouse)
+    reports = reports.observe(scan, F.count("*").alias("rows"))
     if warehouse.corrections.exists():
         parts = corrections.corrected_parts(reports, warehouse.corrections.read())
     else:
         parts = rollup.national_parts(reports)
-    written = warehouse.national_daily.replace(parts).count()
+    cutoff = sources.loaded_before and sources.loaded_before.isoformat()
+    written = warehouse.national_daily.replace(parts, from_source=True, cutoff=cutoff).count()
     # Spark drops the metrics of a stage that proves empty.
     counts = BuildCounts(scan.get["rows"] if written and scan.get else reports.count(), written)
     log.info("rolled %d reports up to %d national rows", *counts)
@@ -62,19 +65,30 @@ def count_arrivals(warehouse: Warehouse) -> None:
         national.append(rollup.national_parts(standing), update_id)
 
 
-def known_reports(
-    sources: RawSources, warehouse: Warehouse, near: DataFrame | None = None
+def counted_reports(sources: RawSources, warehouse: Warehouse, near: DataFrame) -> DataFrame:
+    """The reports that the national table stands for; at least those in the groups ``near``.
+
+    They include the source's only as far as the last build read it, and so none after no build.
+    """
+    built = warehouse.national_daily.settings()
+    if not built.get("from_source"):
+        reports = warehouse.source_reports.empty()
+    elif warehouse.source_reports.exists():
+        reports = warehouse.source_reports.read_near(near)
+    else:
+        cutoff = built["cutoff"] and datetime.date.fromisoformat(built["cutoff"])
+        reports = replace(sources, loaded_before=cutoff).read("case_reports")
+    return _with_arrivals(reports, warehouse, near)
+
+
+def _with_arrivals(
+    reports: DataFrame, warehouse: Warehouse, near: DataFrame | None = None
 ) -> DataFrame:
-    """The source's reports and the arrived ones; at least those in the groups ``near``."""
+    arrived = warehouse.arrived_reports
+    if not arrived.exists():
+        return reports
     count_arrivals(warehouse)
-    kept, arrived = warehouse.source_reports, warehouse.arrived_reports
-    if kept.exists() and near is not None:
-        reports = kept.read_near(near)
-    else:
-        reports = sources.read("case_reports")
-    if arrived.exists():
-        reports = reports.union(arrived.read() if near is None else arrived.read_near(near))
-    return reports
+    return reports.union(arrived.read() if near is None else arrived.read_near(near))
 
 
 def lookup_series(

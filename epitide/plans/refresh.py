@@ -61,7 +61,7 @@ def _correct_national(
     if fresh.isEmpty():
         return None
     groups = touched_groups(fresh)
-    reports = national.known_reports(sources, warehouse, near=groups)
+    reports = national.counted_reports(sources, warehouse, near=groups)
     rows = corrected_groups(reports, applied.read().union(fresh), groups)
     warehouse.national_daily.replace_groups(groups, rows)
     return fresh

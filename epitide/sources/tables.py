@@ -94,6 +94,10 @@ class Table:
             rows = self.combine(rows, self.key)
         return rows.select(*columns)
 
+    def empty(self) -> DataFrame:
+        """No rows. The limit lets the optimiser see that, so no task is started to find out."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The partitions that some rows could lie in. The layout bounds the values collected."""
         values = rows.agg(*(F.collect_set(F.expr(sql)) for sql in self.partitions.values())).first()
@@ -179,8 +183,7 @@ class Table:
         root = f"{self.path}/{first.folder}"
         folder = "/".join([root, *map("{}={}".format, self.partitions, prefix)])
         if first.kind != _WHOLE or not files.exists(self.spark, folder):
-            # The limit lets the optimiser see that there are no rows, without starting a task.
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.empty()
         reader = self.spark.read.option("basePath", root)
         if self.schema is not None:
             reader = reader.schema(self._stored_schema())
@@ -230,7 +233,7 @@ class Collection(Table):
     def read(self, prefix: Sequence[str] = (), partitions: Column | None = None) -> DataFrame:
         """The records; a collection that was never written to is empty."""
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.empty()
         return super().read(prefix, partitions)
 
     def absent(self, records: DataFrame, among: Column | None = None) -> DataFrame:

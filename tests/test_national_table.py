@@ -122,6 +122,18 @@ def test_arrivals_and_corrections_do_not_undo_each_other(spark, two_years, wareh
     assert totals(warehouse) == [(day(0), 103), (day(60), 15)]
 
 
+def test_a_correction_brings_in_no_report_that_the_table_was_not_built_from(
+    spark, two_years, warehouse, tmp_path
+):
+    streamed = Warehouse(spark, str(tmp_path / "streamed"))
+    build_national(RawSources(spark, two_years.folder, loaded_before=day(0)), warehouse)
+    arrival = frame(spark, "case_reports", [report("A", 0, 100, fips="2")])
+    changes = frame(spark, "report_changes", [change(1, "upsert", report("A", 0, 10))])
+    for target in streamed, warehouse:
+        take_in(two_years, target, arrival, changes, "first")
+        assert totals(target) == [(day(0), 110)]
+
+
 def test_a_correction_between_a_stopped_arrival_and_its_replay_counts_it_once(
     spark, two_years, warehouse
 ):
