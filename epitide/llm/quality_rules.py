@@ -149,9 +149,8 @@ def calibrate(
             .agg(*(F.sum(F.col("count") * c.cast("long")).alias(n) for n, c in tallies.items()))
         )
 
-        errors, trials, risk = F.col("good_rejected"), F.col("n_good"), F.lit(
-            budget.false_rejection
-        )
+        errors, trials = F.col("good_rejected"), F.col("n_good")
+        risk = F.lit(budget.false_rejection)
         p_value = F.when(errors < trials * risk, binomial.lower_tail(errors, trials, risk))
         is_off = F.col("candidate") == 0
         preference = F.struct(errors - F.col("bad_rejected"), sum(steps), "candidate")
