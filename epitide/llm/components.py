@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide import files
+from epitide.operators.joins import lookup_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,14 +33,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours on to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = lookup_join(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to its lowest one."""
     follower = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    moved = lookup_join(edges, _lowest_neighbours(edges), "node", "inner")
     return moved.select(follower.alias("node"), F.col("lowest").alias("root"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from epitide import files
 from epitide.llm.linking import link_within_groups
+from epitide.session import task_count
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,9 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_size: int) -
     Signatures do not travel with their keys. Most keys have one owner and are dropped first,
     and of the many keys that the same near copies share, one is enough.
     """
-    distinct = signatures.select("node", "signature").distinct()
+    # A signature is few bytes but many keys, so the tasks must not be merged by their size.
+    dealt = signatures.repartition(task_count(signatures.sparkSession), "node")
+    distinct = dealt.select("node", "signature").distinct()
     keys = index_keys(distinct.withColumn("mark", F.xxhash64("node", "signature")), index)
     buckets = (
         keys.groupBy("key")
@@ -84,6 +87,6 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_size: int) -
     members = keys.join(buckets, "key", "left_semi").select(
         F.col("key").alias("group"), "node", F.lit(1.0).alias("weight")
     )
-    payloads = distinct.withColumnRenamed("signature", "payload")
+    payloads = signatures.select("node", F.col("signature").alias("payload"))
     members = files.materialize(members, "buckets")
     return link_within_groups(members, payloads, index.within_radius, block_size)

@@ -38,11 +38,12 @@ def link_within_groups(
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_size).alias("blocks"), F.array(*lanes).alias("pivots")
     )
+    large = files.materialize(sizes.where(F.col("blocks") > 1), "large-groups")
     is_split = F.col("blocks").isNotNull()
     is_pivot = F.coalesce(F.array_contains("pivots", node), F.lit(False))
     own_block = F.array(F.coalesce(_lot(F.col("blocks"), "block"), F.lit(0)))
     tiles = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    dealt = members.join(sizes.where(F.col("blocks") > 1), "group", "left").select(
+    dealt = members.join(large, "group", "left").select(
         *members.columns,
         is_split.alias("is_split"),
         is_pivot.alias("leads"),
@@ -51,10 +52,9 @@ def link_within_groups(
     local = files.materialize(_link_tiles(dealt, payloads, similar), "block-links")
 
     links = local.select("node", "root")
-    split = local.where("is_split")
-    if split.isEmpty():
+    if large.isEmpty():
         return links
-    across = _link_tiles(_leftover_tiles(split, block_size), payloads, similar)
+    across = _link_tiles(_leftover_tiles(local.where("is_split"), block_size), payloads, similar)
     return links.union(across.select("node", "root"))
 
 
@@ -67,7 +67,7 @@ def _leftover_tiles(split: DataFrame, block_size: int) -> DataFrame:
     parts = split.groupBy("group", "root").count()
     largest = parts.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("core"))
     sided = (
-        split.join(largest, "group")
+        split.join(files.materialize(largest, "cores"), "group")
         .groupBy("group", "node")
         .agg(F.max(F.col("root") == F.col("core")).alias("leads"), F.max("weight").alias("weight"))
     )
@@ -82,7 +82,7 @@ def _leftover_tiles(split: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
     return (
-        sided.join(blocks.where(outer > 0), "group")
+        sided.join(files.materialize(blocks.where(outer > 0), "blocks"), "group")
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
         .select("group", "node", "leads", tile.alias("tile"))
     )
