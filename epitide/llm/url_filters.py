@@ -1,10 +1,11 @@
 """Judging web captures by the block and allow lists that were in force when they were fetched."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitide import files
 from epitide.llm.frames import staged_job
+from epitide.operators.joins import lookup_join
 
 _ENTRY = ["list_name", "domain", "path"]
 
@@ -44,17 +45,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         "action",
     ).where((F.col("domain") != "") & F.col("valid_from").isNotNull() & (strictness > 0))
 
+    strictest = F.max_by("action", strictness).alias("action")
+    decided = dated.groupBy(*_ENTRY, "valid_from").agg(strictest)
+    # Restatements are first dropped day by day, so no task gets all those of a busy entry.
+    within_day = Window.partitionBy(*_ENTRY, F.to_date("valid_from")).orderBy("valid_from")
     history = Window.partitionBy(*_ENTRY).orderBy("valid_from")
-    return (
-        dated.groupBy(*_ENTRY, "valid_from")
-        .agg(F.max_by("action", strictness).alias("action"))
-        .withColumn("previous", F.lag("action").over(history))
-        .where(~F.col("action").eqNullSafe(F.col("previous")))
-        .select(
-            *_ENTRY, "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to")
-        )
-        .where(F.col("action") != "remove")
-    )
+    changes = _changes_only(_changes_only(decided, within_day), history)
+    ended = changes.withColumn("valid_to", F.lead("valid_from").over(history))
+    return ended.where(F.col("action") != "remove")
+
+
+def _changes_only(entries: DataFrame, order: WindowSpec) -> DataFrame:
+    marked = entries.withColumn("previous", F.lag("action").over(order))
+    changed = marked.where(~F.col("action").eqNullSafe(F.col("previous")))
+    return changed.select(*_ENTRY, "action", "valid_from")
 
 
 def judge_captures(
@@ -92,7 +96,7 @@ def judge_captures(
             .groupBy("fetch")
             .agg(F.min_by(F.struct(*intervals.columns), precedence).alias("entry"))
         )
-        judged = captures.select(*keep, fetch).join(decisions, "fetch", "left")
+        judged = lookup_join(captures.select(*keep, fetch), decisions, "fetch", "left")
         blocked = F.col("entry.action").eqNullSafe("block").alias("blocked")
         return job.keep(judged.select(*keep, "fetch.*", blocked, "entry.*"), "judged-captures")
 
