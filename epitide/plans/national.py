@@ -59,9 +59,8 @@ def count_arrivals(warehouse: Warehouse) -> None:
     """Add the sums of every kept delivery that the national table lacks, as after a stop."""
     arrived, national = warehouse.arrived_reports, warehouse.national_daily
     for update_id in sorted(arrived.update_ids() - national.update_ids()):
-        standing = corrections.uncorrected(
-            arrived.read_update(update_id), warehouse.corrections.read()
-        )
+        delivered = arrived.read_update(update_id)
+        standing = corrections.uncorrected(delivered, warehouse.corrections.read())
         national.append(rollup.national_parts(standing), update_id)
 
 

@@ -31,6 +31,8 @@ def take_in(
     """
     if reports is not None and not update_id:
         raise ValueError("reports need an update_id, by which a repeated delivery is recognised")
+    if warehouse.enriched_cases.update_ids():
+        raise FileExistsError("this warehouse's enriched cases are kept by a stream of their own")
     with scratch_scope():
         if reports is not None:
             national.add_reports(warehouse, reports, update_id)
@@ -57,7 +59,8 @@ def _correct_national(
 ) -> DataFrame | None:
     """Replace the national rows that unapplied changes touch, and return those changes, if any."""
     applied = warehouse.corrections
-    fresh = materialize(applied.absent(changes), "changes")
+    not_older = F.col("change_id") >= changes.agg(F.min("change_id")).scalar()
+    fresh = materialize(applied.absent(changes, among=not_older), "changes")
     if fresh.isEmpty():
         return None
     groups = touched_groups(fresh)

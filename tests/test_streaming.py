@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epitide.plans.national import build_national
+from epitide.plans.refresh import apply_corrections
 from epitide.queries import backfills, documents, enrichment, national, waves
 from epitide.sources import RawSources
 from epitide.sources.tables import Collection, Table
@@ -101,6 +102,16 @@ def test_reports_and_corrections_in_one_stream_survive_a_stop(spark, sources, wa
     assert_matches_sql(stored, sources.folder, national.CORRECTED_NATIONAL_DAILY_SQL)
 
 
+def test_streamed_enriched_cases_and_a_national_table_are_never_mixed(sources, warehouse):
+    reports = replay(sources.read("case_reports").limit(2), "case_reports", batches=2)
+    jobs.stream_enriched_cases(reports, sources, warehouse).awaitTermination()
+    build_national(sources, warehouse)
+    with pytest.raises(FileExistsError):
+        apply_corrections(sources, warehouse, sources.read("report_changes"))
+    with pytest.raises(FileExistsError):
+        jobs.stream_enriched_cases(reports, sources, warehouse)
+
+
 def test_each_post_lies_in_one_store_once_after_a_stop(spark, sources, warehouse, tmp_path):
     def catch_up():
         posts = read_arrivals(spark, str(tmp_path / "inbox"), "api_requests", files_per_batch=1)
