@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from epitide import files
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOB_SETTINGS = {
+    # Steps hand over through tables in the shared folder, so recovery never needs the shuffle
+    # files of a step that has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole texts, and each batch is held by both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -38,14 +44,16 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 
 @contextmanager
 def staged_job(spark: SparkSession) -> Iterator[files.ScratchScope]:
-    """A scratch scope in which each step also frees its shuffle files as soon as it ends.
-
-    Steps hand over through tables in the shared folder, so recovery never needs those files.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A scratch scope whose steps free their shuffle files as they end, and use small batches."""
+    before = {name: spark.conf.get(name) for name in _JOB_SETTINGS}
+    _configure(spark, _JOB_SETTINGS)
     try:
         with files.scratch_scope() as scope:
             yield scope
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

@@ -157,6 +157,8 @@ def _head(vocabulary: DataFrame, most_words: int) -> pa.Table:
 
 
 def _unit_bigrams(texts: DataFrame, head: Broadcast, settings: ModelSettings) -> DataFrame:
+    pair_type = np.min_scalar_type(settings.units**2)
+
     def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
         pairs = np.concatenate(pending)
         pairs.sort()
@@ -176,7 +178,7 @@ def _unit_bigrams(texts: DataFrame, head: Broadcast, settings: ModelSettings) ->
             tokens = _tokens(batch["text"])
             units = settings.look_up(tokens.vocabulary, head.value)[1][tokens.codes]
             # Every text closes with the end token, which is thus the context of the next one.
-            pending.append(np.roll(units, 1) * settings.units + units)
+            pending.append((np.roll(units, 1) * settings.units + units).astype(pair_type))
             if sum(map(len, pending)) >= _BIGRAMS_AT_ONCE:
                 yield tally(pending)
                 pending = []
