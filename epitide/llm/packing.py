@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.llm.batches import offsets_of, ranges, text_slices
@@ -24,6 +24,7 @@ SEQUENCE_TOKENS = 2048
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _ID_TYPE = np.dtype("<u4")
+_ROW_BITS = 33
 
 
 def cut_into_pieces(
@@ -132,15 +133,26 @@ def pack_pieces(
     numbered = pieces.select(F.monotonically_increasing_id().alias("serial"), row)
     with staged_job(pieces.sparkSession) as job:
         stored = job.keep(numbered, "pieces")
-    shard = F.pmod(F.xxhash64("serial"), max(math.ceil(stored.count() / shard_pieces), 1))
     places = (
-        stored.select("serial", "row.length", shard.alias("shard"))
+        stored.select("serial", "row.length", _dealt_in_turn(stored, shard_pieces).alias("shard"))
         .groupBy("shard")
         .applyInArrow(pack_shard, "serial long, sequence_id long, offset long")
     )
     return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
+def _dealt_in_turn(stored: DataFrame, shard_pieces: int) -> Column:
+    """The shard that a piece's place in the input gives it, however that input was partitioned.
+
+    A serial number is a partition number followed by a row number, and each partition is counted.
+    """
+    partition = F.shiftright("serial", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
+    first = F.from_json(F.lit(str(firsts.tolist())), "array<long>")[partition]
+    return (first + F.col("serial") % 2**_ROW_BITS) % max(math.ceil(firsts[-1] / shard_pieces), 1)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``offsets`` at which its pieces begin."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

@@ -105,6 +105,14 @@ def test_odd_rows_survive_packing_in_shards_and_come_back_from_their_sequences(s
     assert in_order(restored) == in_order(expected_pieces(rows, 64))
 
 
+def test_the_packing_does_not_depend_on_how_the_input_is_partitioned(spark):
+    def packed(partitions):
+        pieces = spark.range(0, 300, 1, partitions).selectExpr("id", "1 + id * id % 61 AS length")
+        return in_order(packing.pack_pieces(pieces, capacity=64, shard_pieces=70).collect())
+
+    assert packed(1) == packed(7)
+
+
 def test_no_rows_give_none(spark):
     assert packing.pack_pieces(packing.cut_into_pieces(documents(spark, []))).isEmpty()
 
