@@ -31,9 +31,13 @@ def row_key() -> Column:
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame, drop_repeats: bool = False) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is not among the rejected ones."""
+    """The documents, with all their columns, whose ``row_key`` is not among the rejected ones.
+
+    Those are counted, to spare the texts a shuffle if they are few, so pass rows that are stored.
+    """
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = keyed.join(rejected.select("row_key"), "row_key", "left_anti")
+    keys = broadcast_if_small(rejected.select("row_key"), rejected.count())
+    kept = keyed.join(keys, "row_key", "left_anti")
     return (kept.dropDuplicates(["row_key"]) if drop_repeats else kept).select("row.*")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from epitide import files
 from epitide.llm import binomial
 from epitide.llm.columns import WHITE_SPACE, bind, text_or_empty, words_of
-from epitide.llm.frames import row_key, staged_job, without_rows
+from epitide.llm.frames import row_key, staged_job
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -73,10 +73,13 @@ class RiskBudget:
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The counts that the rules look at, and the base verdict, for every row."""
+    """Every ``row`` as it came, with the counts that the rules look at and the base verdict."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     keyed = docs.select(
-        row_key(), F.col(stratum).cast("string").alias("stratum"), text_or_empty().alias("text")
+        F.struct("*").alias("row"),
+        row_key(),
+        F.col(stratum).cast("string").alias("stratum"),
+        text_or_empty().alias("text"),
     )
     split = keyed.withColumns(
         {
@@ -92,9 +95,8 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
     }
-    counted = split.select(
-        "row_key", "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
-    )
+    longs = (count.cast("long").alias(name) for name, count in counts.items())
+    counted = split.select("row", "row_key", "stratum", *longs)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
@@ -211,21 +213,28 @@ def judge_quality(
     Other columns are ignored.
     """
     with staged_job(docs.sparkSession) as job:
-        signals = files.materialize(measure(docs, stratum), "signals")
-        chosen = calibrate(signals, labels, budget).select("stratum", "cutoffs")
-        pooled = chosen.where(F.col("stratum").isNull()).select("cutoffs").scalar()
-        limited = signals.join(chosen, "stratum", "left")
-        limited = limited.withColumn("cutoffs", F.coalesce("cutoffs", pooled))
-        failures = (F.when(~rule.passes(F.col("cutoffs")[rule.name]), rule.name) for rule in RULES)
-        judged = limited.select(
-            "row_key.doc_id",
-            *signals.columns,
-            F.array_compact(F.array(*failures)).alias("failed_rules"),
-        )
-        kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
-        return job.keep(judged.withColumn("kept", kept), "quality")
+        signals = files.materialize(measure(docs, stratum).drop("row"), "signals")
+        judged = _apply(signals, calibrate(signals, labels, budget))
+        return job.keep(judged.select("row_key.doc_id", "*"), "quality")
+
 
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", budget: RiskBudget = RiskBudget()
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns.
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    return without_rows(docs, judge_quality(docs, labels, **options).where(~F.col("kept")))
+    Rows are stored beside their counts, so they need no shuffle to meet their verdicts.
+    """
+    signals = files.materialize(measure(docs, stratum), "measured")
+    return _apply(signals, calibrate(signals, labels, budget)).where("kept").select("row.*")
+
+
+def _apply(signals: DataFrame, calibrated: DataFrame) -> DataFrame:
+    chosen = calibrated.select("stratum", "cutoffs")
+    pooled = chosen.where(F.col("stratum").isNull()).select("cutoffs").scalar()
+    limited = signals.join(chosen, "stratum", "left")
+    limited = limited.withColumn("cutoffs", F.coalesce("cutoffs", pooled))
+    failures = (F.when(~rule.passes(F.col("cutoffs")[rule.name]), rule.name) for rule in RULES)
+    failed_rules = F.array_compact(F.array(*failures)).alias("failed_rules")
+    kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    return limited.select(*signals.columns, failed_rules).withColumn("kept", kept)
