@@ -18,7 +18,7 @@ from epitide.llm import (
     substring_dedup,
     toxicity,
 )
-from epitide.llm.columns import text_or_empty, words_of
+from epitide.llm.columns import text_or_empty
 from epitide.llm.pii_labelers import CERTAIN_PATTERNS
 
 
@@ -105,7 +105,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
-    digest = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256)
+    single_spaced = F.regexp_replace(text_or_empty(), r"\s(?:\s++|(?<! ))", " ")
+    digest = F.sha2(F.trim(single_spaced), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
