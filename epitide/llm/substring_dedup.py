@@ -134,7 +134,7 @@ def _match(
     part = F.pmod(F.xxhash64("row_key", _section(F.col("start"), sharding)), "parts")
     matched = (
         cut.where(is_open)
-        .join(split, "shard", "left")
+        .join(files.materialize(split, "split-shards"), "shard", "left")
         .withColumn("part", part)
         .repartition("shard", "part")
         .sortWithinPartitions("shard", "part", "row_key", "start")
