@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epitide import files
 from epitide.llm.columns import ascii_lower, text_or_empty, words_of
 from epitide.llm.frames import broadcast_if_small, row_key
+from epitide.operators.joins import lookup_join
 
 # Every ASCII character but digits and small letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -91,12 +92,9 @@ class PositionalIndex:
         terms = phrases.select("phrase_id", F.size("words").alias("length"), words)
         frequencies = self.postings.groupBy("term").count()
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        return (
-            terms.withColumn("term", F.xxhash64("word"))
-            .join(frequencies, "term", "left")
-            .withColumn("rank", F.row_number().over(by_rarity))
-            .drop("word", "count")
-        )
+        hashed = terms.withColumn("term", F.xxhash64("word"))
+        counted = lookup_join(hashed, frequencies, "term", "left")
+        return counted.withColumn("rank", F.row_number().over(by_rarity)).drop("word", "count")
 
 
 def _occurrences(places: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
