@@ -111,4 +111,5 @@ def _occurrences(places: DataFrame, terms: DataFrame, postings: DataFrame, slop:
     wanted = places.select(*_PLACE).join(terms, "phrase_id").withColumn("block", blocks)
     listed = postings.withColumn("block", block(F.col("position")))
     met = wanted.join(listed, ["row_key", "term", "block"])
-    return met.withColumn("shift", F.abs(F.col("position") - expected)).where(F.col("shift") <= slop)
+    shifted = met.withColumn("shift", F.abs(F.col("position") - expected))
+    return shifted.where(F.col("shift") <= slop)

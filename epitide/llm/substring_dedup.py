@@ -50,7 +50,9 @@ def repeated_spans(docs: DataFrame, window: int = 20, sharding: Sharding = Shard
     """Spans of words (``row_key``, ``start``, ``end``) that cover the windows seen earlier."""
     if window < 1:
         raise ValueError(f"window must be positive: {window!r}")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(row_key(), F.lit(0).alias("start"), "text")
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        row_key(), F.lit(0).alias("start"), "text"
+    )
     with staged_job(docs.sparkSession) as job:
         runs, owners = _route(texts, window, max(2 * window // 5, 1), sharding)
         references = _most_copied_shards(texts, owners, window, sharding)
@@ -155,7 +157,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, sharding: Sharding = Shard
     Null and empty texts have no words and stay as they are; long ones are matched whole. A row
     without an id has no place in the order: it stays, and removes nothing elsewhere. A repeated
     row is one document, returned as often as it came. Different texts under one id are ordered by
-    their hashes. No rows give none.
+    their hashes. No rows give none. Other columns are ignored.
     """
 
     def nonempty(spans: Column) -> Column:
@@ -176,7 +178,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, sharding: Sharding = Shard
         .withColumn("kept", nonempty(gaps_between(F.col("found"), n_words)))
         .withColumn("spans", nonempty(gaps_between(F.col("kept"), n_words)))
     )
-    kept = F.flatten(F.transform("kept", lambda span: F.slice(words, span["start"] + 1, size(span))))
+    kept = F.flatten(
+        F.transform("kept", lambda span: F.slice(words, span["start"] + 1, size(span)))
+    )
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + size(span))
     return divided.select(
         "row_key.doc_id",
