@@ -14,11 +14,13 @@ SLICE_BYTES = 2 * 2**20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds one text or about ``SLICE_BYTES`` of them."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds one text or about ``size`` bytes of them."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(np.cumsum(sizes) // SLICE_BYTES)):
+        for start, end in pairwise(run_bounds(np.cumsum(sizes) // size)):
             yield batch.slice(start, end - start)
 
 

@@ -26,6 +26,9 @@ _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _ID_TYPE = np.dtype("<u4")
 _ROW_BITS = 33
 
+# Every slice is looked up in the whole word cache, so few large ones are cheaper.
+_SLICE_BYTES = 6 * 2**20
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -49,7 +52,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             encoder = encoder or WordwiseEncoder(shared.value)
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False)

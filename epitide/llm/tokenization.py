@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from epitide.llm.batches import offsets_of
 
 _CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 64
 
 # Bytes that may begin a white-space character in UTF-8.
 _SPACE_OPENERS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -68,7 +68,10 @@ class WordwiseEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _CACHED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch's words, which are far fewer than the cached ones.
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
