@@ -10,6 +10,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Beside a replaced folder: its unfinished and its superseded versions.
+ASIDE = "_aside"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -76,6 +79,14 @@ class WorkFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Call ``write`` with the folder's path, and discard what it leaves if it fails."""
+        try:
+            write(self.path)
+        except Exception:
+            self.discard()
+            raise
+
     def store(self, frame: DataFrame) -> DataFrame:
         """Write a frame to the folder and return it as stored."""
         frame.write.parquet(self.path)
@@ -86,6 +97,20 @@ class WorkFolder:
         system.delete(location, True)
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a fresh folder, which takes the place of ``path`` once it is whole.
+
+    The folder that was there is kept under ``ASIDE``, so a stop at any point loses nothing.
+    """
+    claim(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = WorkFolder(spark, posixpath.join(parent, ASIDE), name)
+    draft.fill(write)
+    if exists(spark, path):
+        rename(spark, path, f"{draft.path}-superseded")
+    rename(spark, draft.path, path)
+
+
 class ScratchScope:
     """The scratch folders made inside a ``scratch_scope`` block."""
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide import files
 from epitide.sources.raw import RawSources
 
 
@@ -18,7 +19,10 @@ def register_sources(sources: RawSources, names: Iterable[str]) -> None:
 def publish(
     rows: DataFrame, database: str, table: str, sort_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store a snapshot as a catalog table, creating the database and replacing the last one.
+    """Store a snapshot under a name in the catalog, creating the database if need be.
+
+    The name is a view, which turns to the new snapshot only once that is whole. Earlier snapshots
+    stay in the database's folder for the queries that still read them.
 
     Each file covers a narrow range of ``sort_by``, so that filters on those columns skip the rest.
     """
@@ -26,8 +30,15 @@ def publish(
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     if sort_by:
         rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    rows.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{table}")
-    return spark.table(f"{database}.{table}")
+    snapshot = files.WorkFolder(spark, spark.catalog.getDatabase(database).locationUri, table)
+    snapshot.fill(rows.write.parquet)
+    name = f"{_quoted(database)}.{_quoted(table)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(snapshot.path)}")
+    return spark.table(name)
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
 
 
 def bound_query(spark: SparkSession, statement: str, **bound: object) -> DataFrame:

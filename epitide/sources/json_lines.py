@@ -20,8 +20,7 @@ def to_records(rows: DataFrame) -> DataFrame:
 
 def write_records(rows: DataFrame, path: str) -> None:
     """Export ``to_records`` as one object per line, replacing the last export."""
-    files.claim(rows.sparkSession, path)
-    to_records(rows).write.mode("overwrite").text(path)
+    files.replace_folder(rows.sparkSession, path, to_records(rows).write.text)
 
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -32,10 +31,9 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Dump nested documents, leaving out their null fields."""
-    files.claim(documents.sparkSession, path)
-    writer = documents.write.option("timestampNTZFormat", _MICROSECONDS)
-    writer.json(path, mode="overwrite", ignoreNullFields=True)
+    """Dump nested documents without their null fields, replacing the last dump."""
+    writer = documents.write.options(timestampNTZFormat=_MICROSECONDS, ignoreNullFields=True)
+    files.replace_folder(documents.sparkSession, path, writer.json)
 
 
 def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -166,11 +166,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = files.WorkFolder(self.spark, self.path, "rows")
-        try:
-            rows.write.partitionBy(*partition_by).parquet(folder.path)
-        except Exception:
-            folder.discard()
-            raise
+        folder.fill(rows.write.partitionBy(*partition_by).parquet)
         return folder.name
 
     def _publish(

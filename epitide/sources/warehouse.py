@@ -97,7 +97,9 @@ class Warehouse:
         if "_layout.json" in names:
             return Table(self.spark, self.path(below.rstrip("/"))).unused_folders()
         groups = [name for name in names if name[0].isalpha() and name.isidentifier()]
-        return [folder for name in groups for folder in self.unused_folders(f"{below}{name}/")]
+        unused = [folder for name in groups for folder in self.unused_folders(f"{below}{name}/")]
+        aside = self.path(below + files.ASIDE)
+        return unused + [f"{aside}/{name}" for name in files.names_in(self.spark, aside)]
 
     @property
     def national_daily(self) -> Table:

@@ -49,6 +49,42 @@ def test_publishing_creates_the_database_and_replaces_the_table(spark):
     assert rows_of(catalog.list_tables(spark, "num%", "published")) == [("numbers",)]
 
 
+def failing_midway(spark):
+    check = F.assert_true(F.col("id") < 7, "stopped on purpose")
+    return spark.range(8, numPartitions=4).where(check.isNull())
+
+
+def test_a_snapshot_outlives_a_failed_and_a_finished_publication(spark):
+    first = catalog.publish(spark.range(3), "snapshots", "numbers")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        catalog.publish(failing_midway(spark), "snapshots", "numbers")
+    assert spark.table("snapshots.numbers").count() == 3
+
+    second = catalog.publish(spark.range(1).toDF("renamed"), "snapshots", "numbers")
+    assert (first.count(), second.count(), second.columns) == (3, 1, ["renamed"])
+
+
+def test_publishing_leaves_a_table_of_that_name_alone(spark):
+    spark.range(3).write.saveAsTable("default.ledger")
+    with pytest.raises(Exception, match="(?i)view"):
+        catalog.publish(spark.range(1), "default", "ledger")
+    assert spark.table("default.ledger").count() == 3
+    spark.sql("DROP TABLE default.ledger")
+
+
+@pytest.mark.parametrize("export", [json_lines.write_records, json_lines.write_documents])
+def test_an_export_is_replaced_only_by_a_whole_one(spark, warehouse, export):
+    path = warehouse.path("exports/numbers")
+    export(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export(failing_midway(spark), path)
+    assert spark.read.text(path).count() == 3
+    assert warehouse.unused_folders() == []
+
+    export(spark.range(5), path)
+    assert [spark.read.text(it).count() for it in (path, *warehouse.unused_folders())] == [5, 3]
+
+
 def test_bound_values_are_never_read_as_sql(spark):
     value = "x' OR '1'='1"
     assert catalog.bound_query(spark, "SELECT :name", name=value).first()[0] == value
