@@ -25,16 +25,12 @@ def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
 
     That is its furniture, and all outside the articles of a page whose headline stands in one.
     """
-    ratios = np.array([_plain_chars(line) / max(line.tags, 1) for line in lines])
-    if any(line.block == "h1" and line.in_article and _plain_chars(line) for line in lines):
+    ratios = np.array([line.plain_chars / max(line.tags, 1) for line in lines])
+    if any(line.block == "h1" and line.in_article and line.plain_chars for line in lines):
         ratios *= [line.in_article for line in lines]
     return ratios
 
 
-def _plain_chars(line: Line) -> int:
-    return 0 if line.is_furniture else max(len(line.text) - line.link_chars, 0)
-
-
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
@@ -69,7 +65,7 @@ def _content_region(lines: list[Line], dense: list[int]) -> list[Line]:
     """The lines of the container with most dense text; of equal ones, the first."""
     mass = Counter()
     for index in dense:
-        mass[lines[index].container] += _plain_chars(lines[index])
+        mass[lines[index].container] += lines[index].plain_chars
     best = max(mass, key=mass.get)
     if article := _enclosing_article(best):
         return lines[article.first : article.end]

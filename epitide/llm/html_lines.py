@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -56,7 +56,10 @@ class Container:
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """A block's text, the number of tags since the line before, and where in the page it lies."""
+    """A block's text, the number of tags since the line before, and where in the page it lies.
+
+    ``furniture`` is the innermost element around it that the markup rules out.
+    """
 
     text: str
     tags: int
@@ -64,7 +67,16 @@ class Line:
     block: str
     container: Container
     in_article: bool
-    is_furniture: bool
+    furniture: Container | None
+    is_byline: bool
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.is_byline or self.furniture is not None
+
+    @property
+    def plain_chars(self) -> int:
+        return 0 if self.is_furniture else max(len(self.text) - self.link_chars, 0)
 
 
 @dataclass(slots=True)
@@ -79,7 +91,7 @@ class _Element:
     home: Container
     inner: Container
     unseen: bool = False
-    furniture: bool = False
+    furniture: Container | None = None
     in_link: bool = False
     in_article: bool = False
     in_title_area: bool = False
@@ -131,26 +143,24 @@ class _LineReader(HTMLParser):
         text = " ".join("".join(self._parts).split())
         if text:
             at = self._open[-1]
-            furniture = at.furniture or (at.in_title_area and at.block not in HEADINGS)
-            self.lines.append(
-                Line(
-                    text, self._tags, self._link_chars, at.block, at.home, at.in_article, furniture
-                )
-            )
+            place = at.block, at.home, at.in_article, at.furniture
+            is_byline = at.in_title_area and at.block not in HEADINGS
+            self.lines.append(Line(text, self._tags, self._link_chars, *place, is_byline))
             self._tags = 0
         self._parts, self._link_chars = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
+        is_main = "main" in (tag, attributes.get("role"))
         element = _Element(
             tag,
             tag if tag in _BLOCKS else parent.block,
             parent.inner if tag in _BLOCKS else parent.home,
             parent.inner,
             parent.unseen or tag in _UNSEEN or _is_hidden(attributes),
-            parent.furniture and tag != "main",
+            None if is_main else parent.furniture,
             (parent.in_link and tag not in PROSE) or (tag == "a" and "href" in attributes),
-            parent.in_article or tag in ("article", "main"),
+            parent.in_article or is_main or tag == "article",
             parent.in_title_area,
         )
         if tag in _CONTAINERS:
@@ -160,11 +170,13 @@ class _LineReader(HTMLParser):
             if tag not in ("div", "td"):
                 element.home = element.inner
 
-        roles = set() if tag in ("html", "body", "main") else _furniture_roles(tag, attributes)
+        # In a code listing, a class such as "comment" names a colour.
+        is_exempt = is_main or tag in ("html", "body") or parent.block == "pre"
+        roles = set() if is_exempt else _furniture_roles(tag, attributes)
         if roles == {"header"} and parent.in_article:
             element.in_title_area = True
         elif roles and tag in _BLOCKS:
-            element.furniture = True
+            element.furniture = Container(tag, "", parent.furniture, len(self.lines))
         elif roles:
             element.unseen = True
         return element
@@ -177,6 +189,8 @@ class _LineReader(HTMLParser):
             self._open_tags[element.tag] -= 1
             if element.tag in _CONTAINERS:
                 element.inner.end = len(self.lines)
+            if element.furniture not in (None, self._open[-1].furniture):
+                element.furniture.end = len(self.lines)
             if element.tag == tag:
                 return
 
@@ -186,9 +200,27 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _furniture_roles(tag: str, attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    """What an element calls itself. A heading's id is only an anchor made of its own words."""
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name, "") for name in naming).split()
     parts = _NAME_PART.findall(" ".join(name for name in names if not _NO_ROLE.search(name)))
-    return ({tag} & _FURNITURE) | (set(map(str.lower, parts)) & _FURNITURE_WORDS)
+    roles = ({tag} & _FURNITURE) | (set(map(str.lower, parts)) & _FURNITURE_WORDS)
+    return roles - {"header"} if tag in HEADINGS else roles
+
+
+def _page_frame(lines: list[Line]) -> Container | None:
+    """The wrapper that only looks like furniture, if ruling it out would leave no text.
+
+    It holds the headline, and either that headline's article or the whole page.
+    """
+    if any(line.plain_chars for line in lines):
+        return None
+    for line in lines:
+        frame = line.furniture
+        if line.block == "h1" and frame and frame.tag in _CONTAINERS | {"form"}:
+            if line.in_article or (frame.first == 0 and frame.end in (None, len(lines))):
+                return frame
+    return None
 
 
 def read_lines(html: str) -> list[Line]:
@@ -197,4 +229,6 @@ def read_lines(html: str) -> list[Line]:
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_line()
+    if frame := _page_frame(reader.lines):
+        return [replace(it, furniture=None) if it.furniture is frame else it for it in reader.lines]
     return reader.lines

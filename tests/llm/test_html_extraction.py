@@ -44,6 +44,11 @@ LAYOUTS = {
         <script>let end = "</p></article>"</script><!-- {OTHER} --></article>""",
     "a longer unnamed notice": f"<div>{OTHER}</div><article>{TITLE}{BODY}</article>",
     "wrapped in a form": f"<form>{MENU}<main>{TITLE}{BODY}</main></form>",
+    "one form for the page": f"<form>{MENU}<div>{TITLE}{BODY}</div><footer>{OTHER}</footer></form>",
+    "a wrapper named for its sidebar": f"""<nav>{OTHER}</nav><div class="content-sidebar-wrap">
+        <article>{TITLE}{BODY}</article><aside>{OTHER}</aside></div><footer>{OTHER}</footer>""",
+    "main by role": f"{TEASER}<div class=menu-open><div role=main>{TITLE}{BODY}</div>{OTHER}</div>",
+    "named headline": f'<div><h1 class="page-header" id="cookies">{BLOCKS[0]}</h1>{BODY}</div>',
     "missing and stray end tags": f"</div><article>{TITLE}{BODY.replace('</p>', '<b><br></i>')}",
 }
 
@@ -53,6 +58,25 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<title>Site</title>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=header>{TITLE}{OTHER}</div><article></article><footer>{OTHER}</footer>",
+        f"<aside><article>{TITLE}{OTHER}</article></aside>",
+        f"<form>{OTHER}</form>",
+    ],
+    ids=["site name", "teaser", "form"],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
+def test_a_listing_keeps_its_comments():
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    text = main_text(f"<article>{TITLE}{BODY}{listing}</article>")
+    assert text.split("\n") == [*BLOCKS, "x = 1 # one"]
+
+
 def test_sample_pages_give_their_articles(spark, larger_dir):
     expected = []
     for page in stored(larger_dir, "pages").to_pylist():
