@@ -21,10 +21,12 @@ class SampleBound:
     """The most texts, and the most bytes of them, that training sees of each label.
 
     Distinct texts are taken whole, in the order of their hashes, until either bound is reached.
+    One of over ``longest_bytes`` is passed over, so that a few cannot crowd out all others.
     """
 
     texts: int = 2000
     text_bytes: int = 6 * 2**20
+    longest_bytes: int = 2**18
 
 
 def train_toxicity_model(
@@ -64,7 +66,7 @@ def train_toxicity_model(
 
 
 def _sample(labelled: DataFrame, label: int, bound: SampleBound) -> list[int]:
-    eligible = labelled.where((F.col("toxic") == label) & (F.col("size") <= bound.text_bytes))
+    eligible = labelled.where((F.col("toxic") == label) & (F.col("size") <= bound.longest_bytes))
     rows = eligible.orderBy("text_hash").limit(bound.texts).collect()
     totals = accumulate(row["size"] for row in rows)
     return [row["text_hash"] for row, total in zip(rows, totals) if total <= bound.text_bytes]

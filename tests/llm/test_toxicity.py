@@ -85,6 +85,13 @@ def test_training_sees_no_more_than_its_bound(spark, monkeypatch, bound):
     assert seen == [False] * 5 + [True] * 5
 
 
+def test_very_long_texts_do_not_crowd_out_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_model, "fit", lambda texts, *_: len(texts))
+    docs = documents(spark, [(i, f"text {i:03}" * (50_000 if i < 10 else 1)) for i in range(60)])
+    marks = labels(spark, [(i, 1) for i in range(60)])
+    assert train_toxicity_model(docs, marks, SampleBound(text_bytes=2**19)) == 50
+
+
 def test_held_out_sample_documents_are_ranked_well(spark, larger_dir):
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, larger_dir).collect()}
     assert len(scored) == stored(larger_dir).num_rows
