@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from epitide import files
 from epitide.llm import binomial
 from epitide.llm.columns import WHITE_SPACE, bind, text_or_empty, words_of
-from epitide.llm.frames import row_key, staged_job
+from epitide.llm.frames import MAX_BROADCAST_ROWS, row_key, staged_job
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -223,10 +223,23 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns.
 
-    Rows are stored beside their counts, so they need no shuffle to meet their verdicts.
+    A first pass finds the cutoffs. Rows are then judged as they are read, so no text is stored or
+    shuffled.
     """
-    signals = files.materialize(measure(docs, stratum), "measured")
-    return _apply(signals, calibrate(signals, labels, budget)).where("kept").select("row.*")
+    with staged_job(docs.sparkSession) as job:
+        holdout = measure(_possibly_labelled(docs, labels), stratum).drop("row")
+        signals = files.materialize(holdout, "signals")
+        cutoffs = job.keep(calibrate(signals, labels, budget), "cutoffs")
+    judged = _apply(measure(docs, stratum), cutoffs)
+    # A filter would be pushed below the counts, and split the text again for each use of its words.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
+
+
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows, or all rows if picking those out would take a shuffle of the texts."""
+    if labels.count() > MAX_BROADCAST_ROWS:
+        return docs
+    return docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
 
 
 def _apply(signals: DataFrame, calibrated: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from epitide.llm import binomial, queries
+from epitide.llm import binomial, quality_rules, queries
 from epitide.llm.quality_rules import (
     RiskBudget,
     calibrate,
@@ -109,6 +109,18 @@ def test_each_stratum_gets_cutoffs_that_spare_its_own_good_documents(spark):
     assert dict(kept.groupBy("lang").count().collect()) == sizes
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_filter_agrees_with_the_verdicts_and_stores_only_cutoffs(
+    spark, monkeypatch, new_scratch, broadcast_rows
+):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_ROWS", broadcast_rows)
+    docs = documents(spark, [(i, with_symbols(i, 50 * (i % 10 == 0)), "en") for i in range(500)])
+    marks = labels(spark, [(i, int(i % 10 > 0)) for i in range(400)])
+    kept = drop_low_quality(docs, marks).collect()
+    assert sorted(row.doc_id for row in kept) == [i for i in range(500) if i % 10]
+    assert [name.partition("-")[0] for name in new_scratch()] == ["cutoffs"]
+
+
 def test_cutoffs_just_over_the_budget_are_certified_in_none_of_many_strata(spark):
     chance = random.Random(0)
     cases = [(str(s), 50 * (chance.random() < 0.22), 1) for s in range(30) for _ in range(60)]
