@@ -30,15 +30,22 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
-def without_rows(docs: DataFrame, rejected: DataFrame, drop_repeats: bool = False) -> DataFrame:
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the rejected ones.
 
     Those are counted, to spare the texts a shuffle if they are few, so pass rows that are stored.
     """
+    return _join_keys(docs, rejected, "left_anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document, with all its columns, for each ``row_key`` among the stored ``wanted`` rows."""
+    return _join_keys(docs, wanted, "left_semi").dropDuplicates(["row_key"]).select("row.*")
+
+
+def _join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    keys = broadcast_if_small(rejected.select("row_key"), rejected.count())
-    kept = keyed.join(keys, "row_key", "left_anti")
-    return (kept.dropDuplicates(["row_key"]) if drop_repeats else kept).select("row.*")
+    return keyed.join(broadcast_if_small(keys.select("row_key"), keys.count()), "row_key", how)
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from epitide import files
 from epitide.llm.batches import Words, hash_grams, run_bounds, text_slices
 from epitide.llm.components import connected_components
-from epitide.llm.frames import ROW_KEY_FIELD, row_key, staged_job, without_rows
+from epitide.llm.frames import ROW_KEY_FIELD, one_row_each, row_key, staged_job, without_rows
 from epitide.llm.hamming import HammingIndex, hamming_links
 from epitide.llm.linking import link_within_groups
 
@@ -171,6 +171,10 @@ def _confirm(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, with all its columns; a repeated row stays once."""
-    later = find_near_duplicates(docs, similarity).where(~F.col("kept"))
-    return without_rows(docs, later, drop_repeats=True)
+    """The first document of each group, with all its columns; a repeated row stays once.
+
+    Only the repeated rows are grouped to that end, so the other texts need no shuffle for it.
+    """
+    counted = find_near_duplicates(docs, similarity).groupBy("row_key", "kept").count()
+    surplus = files.materialize(counted.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
+    return without_rows(docs, surplus).union(one_row_each(docs, surplus.where("kept")))
