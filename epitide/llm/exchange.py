@@ -1,122 +1,282 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
 The things clustered are numbered units. A pass offers half of them every other class, and each
-takes the one under which the class bigram model fits the corpus best. The units' bigram counts stay
-on the executors; only the class of each unit and the class bigram counts are exchanged.
+takes the one under which the class bigram model fits the corpus best. Units are dealt over shards
+in turn. Their classes are a table with a row per shard, which each pass joins to the bigram counts,
+a table with a row per pair of shards. Only the class bigram counts leave the executors.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide import files
+from epitide.llm.batches import hash_grams, run_bounds
+
+TALLIES = "shard long, places binary, followers binary, counts binary"
+
+_SHARD_UNITS = 2**16
+_SHARD_BIGRAMS = 1_500_000
+_UNITS_AT_ONCE = 512
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from zero up, in the narrowest type that holds them, followed by its width."""
+    narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), copy=False)
+    return narrow.tobytes() + bytes([narrow.itemsize])
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    return np.frombuffer(data[:-1], f"u{data[-1]}")
+
+
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack, column)], dtype=np.int64)
+
+
+def _rows_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per key, with its part of each column packed."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+    bounds = run_bounds(keys[order])
+    parts = [order[start:end] for start, end in pairwise(bounds)]
+    packed = {field: [pack(values[part]) for part in parts] for field, values in columns.items()}
+    return pa.record_batch({name: keys[order[bounds[:-1]]], **packed})
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Unit u has place ``u // shards`` in shard ``u % shards``. This affects cost only."""
+
+    units: int
+    shards: int
+
+    @classmethod
+    def fitting(cls, units: int, bigrams: int) -> "Sharding":
+        return cls(units, math.ceil(max(units / _SHARD_UNITS, bigrams / _SHARD_BIGRAMS, 1)))
+
+    def members(self, shard: int) -> np.ndarray:
+        return np.arange(shard, self.units, self.shards)
+
+    def tally(self, units: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """The counts of some bigrams, given as indices into ``units``, as rows of ``TALLIES``."""
+        pairs, counts = np.unique(left.astype(np.int64) * len(units) + right, return_counts=True)
+        leaders, followers = units[pairs // len(units)], units[pairs % len(units)]
+        places, shards = np.divmod(leaders, self.shards)
+        return _rows_by("shard", shards, places=places, followers=followers, counts=counts)
 
 
 def exchange_classes(
-    bigrams: DataFrame, units: int, classes: int, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, from ``left``, ``right`` and ``count``.
+    tiles: DataFrame, sharding: Sharding, classes: int, passes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each ``unit`` with its ``class``, and the class bigram counts, from stored ``bigram_tiles``.
 
     Unit 0 is the text boundary and has class 0 to itself. Units move at the same time and may
     spoil each other's gain, so the best assignment of any pass is returned.
     """
-    with files.materialized(_neighbour_lists(bigrams, units), "neighbours") as lists:
-        assignment = np.concatenate([[0], 1 + np.arange(units - 1) % (classes - 1)])
-        transitions = _class_bigrams(lists, assignment, classes)
-        best = assignment, transitions
-        for number in range(passes):
-            movable = lists.where((F.col("unit") > 0) & (F.pmod(F.hash("unit"), 2) == number % 2))
-            assignment = _reassign(movable, assignment, transitions)
-            transitions = _class_bigrams(lists, assignment, classes)
-            best = max(best, (assignment, transitions), key=lambda state: log_likelihood(state[1]))
-        return best
+    assignment = files.materialize(_first_classes(tiles.sparkSession, sharding, classes), "classes")
+    states = []
+    for number in range(passes + 1):
+        turn = number % 2 if number < passes else None
+        contexts = _contexts(tiles, assignment, sharding, classes, turn)
+        with files.materialized(contexts, "contexts") as stored:
+            transitions = _class_bigrams(stored, classes)
+            states.append((assignment, transitions))
+            if turn is not None:
+                assignment = files.materialize(_reassign(stored, transitions), "classes")
+    assignment, transitions = max(states, key=lambda state: log_likelihood(state[1]))
+    placed = assignment.select("shard", F.posexplode("classes").alias("place", "class"))
+    unit = F.col("place").cast("long") * sharding.shards + F.col("shard")
+    return placed.select(unit.alias("unit"), "class"), transitions
+
+
+def bigram_tiles(tallies: DataFrame, sharding: Sharding) -> DataFrame:
+    """Summed ``counts`` of ``places`` in a ``shard`` before ``neighbours`` in an ``other`` one."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        pairs = _unpack_all(rows["followers"]) * _SHARD_UNITS + _unpack_all(rows["places"])
+        order = np.argsort(pairs)
+        starts = run_bounds(pairs[order])[:-1]
+        counts = np.add.reduceat(_unpack_all(rows["counts"])[order], starts)
+        followers, places = np.divmod(pairs[order[starts]], _SHARD_UNITS)
+        neighbours, others = np.divmod(followers, sharding.shards)
+        tiles = _rows_by("other", others, places=places, neighbours=neighbours, counts=counts)
+        return pa.table(tiles).append_column("shard", pa.repeat(rows["shard"][0], len(tiles)))
+
+    return tallies.groupBy("shard").applyInArrow(
+        add_up, "other long, places binary, neighbours binary, counts binary, shard long"
+    )
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rise(counts: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + extra) - _n_log_n(counts)
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes."""
     return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum()
 
 
 def best_class(
-    transitions: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: float
-) -> int:
-    """Where a unit fits best, given the classes ``after`` and ``before`` it and its own repeats."""
-    rest = transitions.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-
-    def rise(counts: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        return _n_log_n(counts + extra) - _n_log_n(counts)
-
-    within = np.diagonal(rest)
-    gains = rise(rest, after).sum(axis=1) + rise(rest.T, before).sum(axis=1)
-    gains += rise(within, after + before + loops) - rise(within, after) - rise(within, before)
-    gains -= 2 * rise(rest.sum(axis=1) + before, after.sum() + loops)
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[current] else current
-
-
-def _neighbour_lists(bigrams: DataFrame, units: int) -> DataFrame:
-    """Per unit, its followers and, numbered from ``units`` on, its predecessors, with counts."""
-    sides = F.array(
-        F.struct(F.col("left").alias("unit"), F.col("right").alias("neighbour")),
-        F.struct(F.col("right").alias("unit"), (F.col("left") + units).alias("neighbour")),
+    transitions: np.ndarray,
+    current: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """Where each unit fits best, given the classes ``after`` and ``before`` it and its repeats."""
+    current, loops = np.atleast_1d(current), np.reshape(loops, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    is_current = current[:, None] == np.arange(len(transitions))
+    within, total = after + before + loops, after.sum(axis=1, keepdims=True) + loops
+
+    gains = _gains_between(transitions, current, after, before)
+    gains += _gains_between(transitions.T, current, before, after)
+    gains += _rise(np.diagonal(transitions) - is_current * within, within)
+    gains -= 2 * _rise(transitions.sum(axis=1) - is_current * total, total)
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[np.arange(len(best)), best] > gains[is_current], best, current)
+
+
+def _gains_between(
+    transitions: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """Per unit and class it may join: what its followers in all other classes add to the fit."""
+    gains, rows = np.zeros(after.shape), np.arange(len(after))
+    units, others = np.nonzero((after > 0) & (current[:, None] != np.arange(len(transitions))))
+    counts = after[units, others].astype(np.int64)
+
+    # Cells outside a unit's own class hold none of its bigrams, so equal counts gain the same.
+    cases, which = np.unique(counts * len(transitions) + others, return_inverse=True)
+    extra, column = np.divmod(cases, len(transitions))
+    rises = _rise(transitions.T[column], extra[:, None])
+    rises[np.arange(len(cases)), column] = 0
+    starts = run_bounds(units)[:-1]
+    gains[units[starts]] = np.add.reduceat(rises[which], starts)
+
+    near = np.flatnonzero(after[rows, current])
+    own = current[near]
+    gains[near] += _rise(transitions.T[own] - before[near], after[near, own, None])
+    staying = _rise(transitions[current[units], others] - counts, counts)
+    gains[rows, current] = np.bincount(units, staying, len(after))
+    return gains
+
+
+def _first_classes(spark: SparkSession, sharding: Sharding, classes: int) -> DataFrame:
+    members = F.sequence("id", F.lit(sharding.units - 1), F.lit(sharding.shards))
+    dealt = F.transform(members, lambda u: F.when(u > 0, 1 + (u - 1) % (classes - 1)).otherwise(0))
+    shards = spark.range(min(sharding.shards, sharding.units))
+    return shards.select(F.col("id").alias("shard"), dealt.cast("array<int>").alias("classes"))
+
+
+def _join_classes(
+    rows: DataFrame, assignment: DataFrame, apply: Callable, schema: str
+) -> DataFrame:
+    """Call ``apply`` with each shard's number, its rows and the classes of its units."""
+
+    def call(own: pa.Table, assigned: pa.Table) -> pa.Table:
+        current = assigned["classes"][0].values.to_numpy()
+        return apply(assigned["owner"][0].as_py(), own, current)
+
+    owners = assignment.select(F.col("shard").alias("owner"), F.col("classes").alias("classes"))
+    return rows.groupBy("shard").cogroup(owners.groupBy("owner")).applyInArrow(call, schema)
+
+
+def _contexts(
+    tiles: DataFrame, assignment: DataFrame, sharding: Sharding, classes: int, turn: int | None
+) -> DataFrame:
+    """Per shard: its class bigram counts, and the contexts of the units whose ``turn`` it is.
+
+    A context counts the classes after a unit and those before it, each followed by its repeats.
+    """
+    width = classes + 1
+
+    def label(shard: int, own: pa.Table, current: np.ndarray) -> pa.Table:
+        def columns(other, side, places, neighbours) -> bytes:
+            labels = current[unpack(places)]
+            if other.as_py() == shard:
+                labels[unpack(places) == unpack(neighbours)] = classes
+            return pack(labels + side.as_py() * width)
+
+        labels = list(map(columns, own["other"], own["side"], own["places"], own["neighbours"]))
+        sent = own.select(["other", "neighbours", "counts"])
+        sent = sent.rename_columns(["shard", "places", "counts"])
+        return sent.append_column("columns", pa.array(labels, pa.binary()))
+
+    def gather(shard: int, own: pa.Table, current: np.ndarray) -> pa.Table:
+        cells = _unpack_all(own["places"]) * (2 * width) + _unpack_all(own["columns"])
+        contexts = np.bincount(cells, _unpack_all(own["counts"]), len(current) * 2 * width)
+        contexts = contexts.reshape(len(current), -1)
+        sums = np.array([contexts[current == it, :width].sum(axis=0) for it in range(classes)])
+        turns = hash_grams(sharding.members(shard).astype(np.uint64), 1) % 2
+        movable = np.flatnonzero(turns == turn)
+        moving = contexts[movable].ravel()
+        is_filled = moving > 0
+        row = {
+            "shard": shard,
+            "classes": current,
+            "transitions": (sums[:, :-1] + np.diag(sums[:, -1])).ravel().astype(float),
+            "movable": pack(movable),
+            "filled": pack(np.packbits(is_filled)),
+            "counts": pack(moving[is_filled]),
+        }
+        return pa.table({name: [value] for name, value in row.items()})
+
+    sides = tiles.select(
+        F.col("other").alias("shard"),
+        F.col("shard").alias("other"),
+        F.col("neighbours").alias("places"),
+        F.col("places").alias("neighbours"),
+        "counts",
+        F.lit(0).alias("side"),
+    )
+    if turn is not None:
+        sides = sides.unionByName(tiles.withColumn("side", F.lit(1)))
+    labelled = _join_classes(
+        sides, assignment, label, "shard long, places binary, counts binary, columns binary"
     )
-    sided = bigrams.select(F.inline(sides), "count").repartition("unit")
-    return sided.groupBy("unit").agg(
-        F.collect_list("neighbour").alias("neighbours"), F.collect_list("count").alias("counts")
+    return _join_classes(
+        labelled,
+        assignment,
+        gather,
+        "shard long, classes array<int>, transitions array<double>, movable binary, "
+        "filled binary, counts binary",
     )
 
 
-def _contexts(
-    batches: Iterable[pa.RecordBatch], assignment: np.ndarray, classes: int
-) -> Iterator[tuple]:
-    """Each unit with the class counts after and before it, and how often it follows itself."""
-    columns = np.concatenate([assignment, assignment + classes])
-    for batch in batches:
-        for unit, others, counts in zip(
-            batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]
-        ):
-            others, counts = others.values.to_numpy(), counts.values.to_numpy()
-            sides = np.bincount(columns[others], counts, 2 * classes).reshape(2, classes)
-            loops = counts[others == unit].sum()
-            sides[:, assignment[unit]] -= loops
-            yield unit, *sides, loops
-
-
-def _class_bigrams(lists: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros((classes, classes))
-        for unit, after, _, loops in _contexts(batches, assignment, classes):
-            partial[assignment[unit]] += after
-            partial[assignment[unit], assignment[unit]] += loops
-        cells = np.flatnonzero(partial)
-        yield pa.record_batch({"cell": cells, "count": partial.ravel()[cells]})
-
-    totals = lists.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count")
+def _class_bigrams(contexts: DataFrame, classes: int) -> np.ndarray:
+    cells = contexts.select(F.posexplode("transitions").alias("cell", "count"))
     transitions = np.zeros(classes**2)
-    for cell, total in totals.collect():
+    for cell, total in cells.groupBy("cell").sum("count").collect():
         transitions[cell] = total
     return transitions.reshape(classes, classes)
 
 
-def _reassign(lists: DataFrame, assignment: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def _reassign(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    def move(current, movable, filled, counts) -> np.ndarray:
+        chosen, movable = current.values.to_numpy().copy(), unpack(movable)
+        sides = np.zeros((len(movable), 2, len(transitions) + 1))
+        sides.ravel()[np.unpackbits(unpack(filled), count=sides.size).view(bool)] = unpack(counts)
+        for start in range(0, len(movable), _UNITS_AT_ONCE):
+            part = slice(start, start + _UNITS_AT_ONCE)
+            context = sides[part, 0, :-1], sides[part, 1, :-1], sides[part, 0, -1]
+            chosen[movable[part]] = best_class(transitions, chosen[movable[part]], *context)
+        return chosen
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = assignment.copy()
-        for unit, *context in _contexts(batches, assignment, len(transitions)):
-            chosen[unit] = best_class(transitions, assignment[unit], *context)
-        moved = np.flatnonzero(chosen != assignment)
-        yield pa.record_batch({"unit": moved, "class": chosen[moved]})
-
-    updated = assignment.copy()
-    for unit, chosen in lists.mapInArrow(choose, "unit long, class long").collect():
-        updated[unit] = chosen
-    return updated
+        for batch in batches:
+            for shard, *state in zip(*batch.columns):
+                yield pa.record_batch({"shard": [shard.as_py()], "classes": [move(*state)]})
+
+    states = contexts.select("shard", "classes", "movable", "filled", "counts")
+    return states.mapInArrow(choose, "shard long, classes array<int>")

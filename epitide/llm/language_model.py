@@ -2,9 +2,8 @@
 
 A token's probability is that of its class after the previous class, times that of the word within
 its class. Tokens are words split at ASCII white space with A-Z lowered, and one end per text. Every
-word of the corpus is counted and has its own emission probability. In the clustering, frequent
-words move on their own and rarer ones together with others of the same ending, which also gives
-unseen words a class.
+word of the corpus is counted, has its own emission probability and is clustered by its own bigrams.
+An unseen word takes the class that is most common among words of its ending.
 """
 
 import math
@@ -20,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide import files
-from epitide.llm.batches import Words, offsets_of, run_bounds, text_slices
-from epitide.llm.exchange import exchange_classes
+from epitide.llm.batches import Words, offsets_of, text_slices
+from epitide.llm.exchange import TALLIES, Sharding, bigram_tiles, exchange_classes, pack, unpack
 from epitide.llm.frames import staged_job
 
 END = ""
 
 _ENDING_CHARS = 3
 _MAX_BROADCAST_WORD_BYTES = 64
-_BIGRAMS_AT_ONCE = 4_000_000
+_SERIAL_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -37,36 +36,20 @@ class ModelSettings:
 
     Attributes:
         classes: Word classes, the one for the end of a text included.
-        frequent_words: The most words that are clustered on their own.
-        ending_groups: The groups, by a hash of their last letters, that other words move in.
+        ending_groups: The groups, by a hash of their last letters, that give unseen words a class.
         passes: Passes of the exchange clustering.
-        broadcast_words: The most words whose counts are sent to every task. The counts of all
-            others are joined, so this affects cost only, if it is not below ``frequent_words``.
+        broadcast_words: The most words that are sent to every task. All others are joined, so this
+            affects cost only.
     """
 
     classes: int = 48
-    frequent_words: int = 6000
     ending_groups: int = 4096
     passes: int = 8
     broadcast_words: int = 250_000
 
     def __post_init__(self) -> None:
-        if self.classes < 2 or self.frequent_words < 1 or self.ending_groups < 1:
-            raise ValueError("a model needs two classes, a frequent word and an ending group")
-
-    @property
-    def units(self) -> int:
-        return self.frequent_words + self.ending_groups
-
-    def look_up(self, words: pa.Array, head: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank among the broadcast ones, or -1, and the unit it is clustered in."""
-        ranks = pc.index_in(words, head["word"]).fill_null(-1).to_numpy()
-        endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
-        hashes = np.array(
-            [zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()]
-        )
-        groups = (self.frequent_words + hashes % self.ending_groups)[endings.indices.to_numpy()]
-        return ranks, np.where((ranks >= 0) & (ranks < self.frequent_words), ranks, groups)
+        if self.classes < 2 or self.ending_groups < 1:
+            raise ValueError("a model needs two classes and an ending group")
 
 
 @dataclass(frozen=True)
@@ -74,38 +57,44 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: The ``count`` of every ``word`` seen in training.
-        head: The end token and the most frequent words, with their counts, in falling order.
-        unit_classes: The class of each frequent word and ending group.
+        words: The ``count`` and ``class`` of every ``word`` seen in training.
+        head: The same for the end token and the most frequent words.
+        ending_classes: The class of an unseen word in each ending group.
         transitions: How often each class followed each other.
         class_words: How many distinct words each class has.
     """
 
     settings: ModelSettings
-    vocabulary: DataFrame
+    words: DataFrame
     head: Broadcast
-    unit_classes: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_words: np.ndarray
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        return self.words.select("word", "count")
+
     @property
     def tokens(self) -> int:
         return int(self.transitions.sum())
 
     def word_classes(self) -> DataFrame:
         """The vocabulary with each word's ``class``."""
-        return _classified(self.vocabulary, self.head, self.unit_classes, self.settings)
+        return self.words.select("word", "count", "class")
 
     def step_scores(self) -> np.ndarray:
         """The log10 probability of an unseen word of each class (column) after each class (row).
 
-        Transitions are interpolated with the classes' frequencies by Witten and Bell's rule.
+        Transitions are interpolated with the classes' frequencies by Witten and Bell's rule. Each
+        word counts as one more novel event in its class, as that was chosen to fit the word's own
+        bigrams: a class of words seen once predicts them perfectly, and new text no better for it.
         Emissions add one to the count of every word, and of one unseen word per class; so a word
         seen c times is c + 1 times as likely as this.
         """
         slots = self.transitions.sum(axis=0) + self.class_words + 1
         followers = np.maximum((self.transitions > 0).sum(axis=1, keepdims=True), 1)
-        smoothed = self.transitions + followers * slots / slots.sum()
+        smoothed = self.transitions + (followers + self.class_words[:, None]) * slots / slots.sum()
         return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / slots)
 
 
@@ -126,142 +115,175 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
             tokens = _tokens(batch["text"])
             yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
-    texts = docs.select("text")
+    texts, context = docs.select("text"), docs.sparkSession.sparkContext
     with staged_job(docs.sparkSession) as job:
         counted = texts.mapInArrow(count_words, "word string, count long")
-        vocabulary = job.keep(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
-        head = docs.sparkSession.sparkContext.broadcast(_head(vocabulary, settings.broadcast_words))
-        unit_classes, transitions = exchange_classes(
-            _unit_bigrams(texts, head, settings), settings.units, settings.classes, settings.passes
+        vocabulary, sharding = _numbered(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        assignment, transitions = exchange_classes(
+            _word_bigrams(texts, vocabulary, sharding, settings),
+            sharding,
+            settings.classes,
+            settings.passes,
         )
-        class_words = np.zeros(settings.classes)
-        sizes = _classified(vocabulary, head, unit_classes, settings).groupBy("class").count()
-        for word_class, size in sizes.collect():
-            class_words[word_class] = size
-    return ClassModel(settings, vocabulary, head, unit_classes, transitions, class_words)
-
-
-def _head(vocabulary: DataFrame, most_words: int) -> pa.Table:
-    """The end token, then the words above the lowest count that at most ``most_words`` exceed.
+        words = vocabulary.join(assignment, "unit").withColumn("class", F.col("class").cast("long"))
+        words = job.keep(words, "words")
+        head = context.broadcast(_head(words, settings))
+        ending_classes, class_words = _class_sizes(words, settings)
+    return ClassModel(settings, words, head, ending_classes, transitions, class_words)
+
+
+def _numbered(vocabulary: DataFrame) -> tuple[DataFrame, Sharding]:
+    """Give each word its rank as ``unit``: the end token first, then by falling count."""
+    ordered = vocabulary.orderBy(F.col("word") != END, F.desc("count"), "word")
+    stored = files.materialize(ordered.withColumn("unit", F.monotonically_increasing_id()), "ranks")
+    part = F.shiftright("unit", _SERIAL_BITS).cast("int")
+    parts = sorted(stored.groupBy(part).agg(F.count("*"), F.sum("count")).collect())
+    gaps, units, tokens = [0] * (parts[-1][0] + 1 if parts else 1), 0, 0
+    for number, size, total in parts:
+        gaps[number] = (number << _SERIAL_BITS) - units
+        units, tokens = units + size, tokens + total
+    rank = F.col("unit") - F.lit(np.array(gaps))[part]
+    return stored.withColumn("unit", rank), Sharding.fitting(units, tokens)
+
+
+def _head(words: DataFrame, settings: ModelSettings) -> pa.Table:
+    """The end token and the most frequent words, but for very long ones."""
+    short = words.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    return short.where(F.col("unit") <= settings.broadcast_words).toArrow().sort_by("unit")
+
+
+def _coded_slices(
+    docs: DataFrame, words: DataFrame, head: Broadcast, settings: ModelSettings
+) -> DataFrame:
+    """A row per slice of texts, from which ``_look_up`` gives tokens the fields of their words.
 
-    N tokens have fewer than the root of 2N distinct counts, so those can be brought together.
+    ``codes`` number the broadcast words and then the slice's other words, of which ``endings`` has
+    the groups. Only those are joined with ``words``; ``rare`` lists the ones that are there.
     """
-    short = vocabulary.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    beyond = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > most_words]
-    is_end = F.col("word") == END
-    chosen = short.where(is_end | (F.col("count") > int(beyond.max(initial=0))))
-    order = [("is_end", "descending"), ("count", "descending"), ("word", "ascending")]
-    return chosen.withColumn("is_end", is_end).toArrow().sort_by(order).select(["word", "count"])
-
-
-def _unit_bigrams(texts: DataFrame, head: Broadcast, settings: ModelSettings) -> DataFrame:
-    pair_type = np.min_scalar_type(settings.units**2)
-
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(pending)
-        pairs.sort()
-        bounds = run_bounds(pairs)
-        left, right = np.divmod(pairs[bounds[:-1]], settings.units)
-        return pa.record_batch(
-            {
-                "left": left.astype(np.int32),
-                "right": right.astype(np.int32),
-                "count": np.diff(bounds),
-            }
-        )
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens = _tokens(batch["text"])
-            units = settings.look_up(tokens.vocabulary, head.value)[1][tokens.codes]
-            # Every text closes with the end token, which is thus the context of the next one.
-            pending.append((np.roll(units, 1) * settings.units + units).astype(pair_type))
-            if sum(map(len, pending)) >= _BIGRAMS_AT_ONCE:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
+            places = pc.index_in(head.value["word"], tokens.vocabulary).fill_null(-1).to_numpy()
+            codes = np.full(len(tokens.vocabulary), -1)
+            codes[places[places >= 0]] = np.flatnonzero(places >= 0)
+            rare_words = tokens.vocabulary.filter(codes < 0)
+            codes[codes < 0] = len(head.value) + np.arange(len(rare_words))
+            row = {
+                "lengths": pack(tokens.counts),
+                "codes": pack(codes[tokens.codes]),
+                "endings": pack(_ending_groups(rare_words, settings)),
+            }
+            yield pa.record_batch(
+                {
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "rare_words": pa.ListArray.from_arrays([0, len(rare_words)], rare_words),
+                    **{name: [value] for name, value in row.items()},
+                }
+            )
+
+    slices = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode,
+        "doc_ids array<long>, rare_words array<string>, lengths binary, codes binary, "
+        "endings binary",
+    )
+    # Serial numbers are stable, also after the loss of an executor, once they are stored.
+    slices = files.materialize(slices.withColumn("slice", F.monotonically_increasing_id()), "codes")
+    fields = ["found", *words.drop("word").columns]
+    rare = (
+        slices.select("slice", F.posexplode("rare_words").alias("found", "word"))
+        .join(words.hint("shuffle_hash"), "word")
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct(*fields)).alias("rare"))
+    )
+    joined = slices.drop("rare_words").join(rare, "slice", "left")
+    return joined.withColumn("rare", F.coalesce("rare", F.array()))
 
-    counted = texts.mapInArrow(count, "left int, right int, count long")
-    return counted.groupBy("left", "right").agg(F.sum("count").alias("count"))
 
+def _ending_groups(words: pa.Array, settings: ModelSettings) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
+    hashes = np.array([zlib.crc32(it.encode()) for it in endings.dictionary.to_pylist()], np.int64)
+    return (hashes % settings.ending_groups)[endings.indices.to_numpy()]
 
-def _classified(
-    vocabulary: DataFrame, head: Broadcast, unit_classes: np.ndarray, settings: ModelSettings
+
+def _each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def _look_up(coded: pa.StructScalar, head: pa.Table, field: str, unseen=0) -> np.ndarray:
+    """A field of the word behind each of a slice's codes, or ``unseen`` where there is none."""
+    rare, values = coded["rare"].values, np.full(len(unpack(coded["endings"])), unseen)
+    values[rare.field("found").to_numpy()] = rare.field(field).to_numpy()
+    return np.concatenate([head[field].to_numpy(), values])
+
+
+def _word_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, sharding: Sharding, settings: ModelSettings
 ) -> DataFrame:
-    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, units = settings.look_up(batch["word"], head.value[: settings.frequent_words])
-            yield batch.append_column("class", pa.array(unit_classes[units]))
+    """The count of every pair of words, as stored ``bigram_tiles``."""
+    numbers = vocabulary.select("word", "unit")
+    head = texts.sparkSession.sparkContext.broadcast(_head(numbers, settings))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for coded in _each_slice(batches):
+            codes = unpack(coded["codes"])
+            # Every text closes with the end token, which is thus the context of the next one.
+            yield sharding.tally(_look_up(coded, head.value, "unit"), np.roll(codes, 1), codes)
+
+    with files.scratch_scope() as step:
+        slices = _coded_slices(texts.withColumn("doc_id", F.lit(None)), numbers, head, settings)
+        tiles = step.keep(bigram_tiles(slices.mapInArrow(count, TALLIES), sharding), "bigrams")
+    head.unpersist()
+    return tiles
+
 
-    return vocabulary.mapInArrow(classify, "word string, count long, class long")
+def _class_sizes(words: DataFrame, settings: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The class with most words in each ending group, or else overall, and each class's words."""
+    group = F.crc32(F.right("word", F.lit(_ENDING_CHARS))) % settings.ending_groups
+    counted = words.groupBy(group.alias("group"), "class").count().toArrow()
+    sizes = np.zeros((settings.ending_groups, settings.classes))
+    sizes[counted["group"].to_numpy(), counted["class"].to_numpy()] = counted["count"].to_numpy()
+    class_words = sizes.sum(axis=0)
+    sizes[~sizes[:, 1:].any(axis=1)] = class_words
+    return 1 + sizes[:, 1:].argmax(axis=1), class_words
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per row: its log10 probability as ``score``, its ``perplexity``, and a ``unigram_score``.
 
     The last is the log10 probability under add-one word frequencies, as a yardstick. Frequent
-    words are scored where the text is read; only rare ones are joined with the vocabulary.
+    words are looked up where the text is read; only rare ones are joined with the vocabulary.
 
     A null or empty text is just its end token, and long texts are scored whole. A model trained on
     no rows knows no word. Each row, repeated or without an id, gets its own score; no rows give
     none. Other columns are ignored.
     """
-    with staged_job(docs.sparkSession) as job:
-        # Serial numbers are stable, also after the loss of an executor, once they are stored.
-        partial = _score_frequent(docs, model).withColumn("serial", F.monotonically_increasing_id())
-        partial = files.materialize(partial, "partial-scores")
-        rare = (
-            partial.select("serial", F.explode("rare_words").alias("word"))
-            .join(model.vocabulary, "word")
-            .groupBy("serial")
-            .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-        )
-        count_logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0))
-        score, n_tokens = count_logs + F.col("step_logs"), F.col("n_tokens")
-        unigram_slots = model.tokens + model.class_words.sum() + 1
-        scored = partial.join(rare, "serial", "left").select(
-            "doc_id",
-            n_tokens,
-            (F.col("frequent") + F.coalesce("rare", F.lit(0))).alias("n_known"),
-            (count_logs - n_tokens * math.log10(unigram_slots)).alias("unigram_score"),
-            score.alias("score"),
-            F.pow(10, -score / n_tokens).alias("perplexity"),
-        )
-        return job.keep(scored, "scores")
-
-
-def _score_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """All of each text's score but for the counts of its ``rare_words``."""
-    settings, head, unit_classes = model.settings, model.head, model.unit_classes
-    step_scores = model.step_scores()
+    head, ending_classes, step_scores = model.head, model.ending_classes, model.step_scores()
+    unigram_slots = model.tokens + model.class_words.sum() + 1
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens = _tokens(batch["text"])
-            ranks, units = settings.look_up(tokens.vocabulary, head.value)
-            counts = np.append(head.value["count"].to_numpy(), 0)[ranks]
-            classes = unit_classes[units][tokens.codes]
-            is_rare = (ranks < 0)[tokens.codes]
-            rare_offsets = offsets_of(is_rare)[tokens.offsets].astype(np.int32)
-            rare_words = tokens.vocabulary.take(tokens.codes[is_rare])
-            starts = tokens.offsets[:-1]
+        for coded in _each_slice(batches):
+            codes, lengths = unpack(coded["codes"]), unpack(coded["lengths"]).astype(np.int64)
+            by_ending = ending_classes[unpack(coded["endings"])]
+            classes = _look_up(coded, head.value, "class", by_ending)[codes]
+            counts = _look_up(coded, head.value, "count")[codes]
+            starts = offsets_of(lengths)[:-1]
+            count_logs = np.add.reduceat(np.log10(counts + 1), starts)
+            step_logs = np.add.reduceat(step_scores[np.roll(classes, 1), classes], starts)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": tokens.counts,
-                    "frequent": tokens.counts - np.diff(rare_offsets),
-                    "count_logs": np.add.reduceat(np.log10(counts + 1)[tokens.codes], starts),
-                    "step_logs": np.add.reduceat(step_scores[np.roll(classes, 1), classes], starts),
-                    "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
+                    "doc_id": coded["doc_ids"].values,
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                    "unigram_score": count_logs - lengths * math.log10(unigram_slots),
+                    "score": count_logs + step_logs,
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score,
-        "doc_id long, n_tokens long, frequent long, count_logs double, step_logs double, "
-        "rare_words array<string>",
-    )
+    with staged_job(docs.sparkSession) as job:
+        scored = _coded_slices(docs, model.word_classes(), head, model.settings).mapInArrow(
+            score, "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+        )
+        perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+        return job.keep(scored.withColumn("perplexity", perplexity), "scores")

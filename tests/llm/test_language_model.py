@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from epitide.llm.language_model import END, ModelSettings, score_documents, trai
 from tests.llm.corpus import ascii_lower, documents, split, stored_texts, words
 
 ARTICLES, NOUNS, VERBS = words(1, 3), words(2, 12), words(3, 9)
-SMALL = ModelSettings(classes=6, frequent_words=25, ending_groups=5, passes=6, broadcast_words=25)
+SMALL = ModelSettings(classes=6, ending_groups=5, passes=6, broadcast_words=25)
 
 
 def tokens(text):
@@ -57,6 +58,22 @@ def test_exchange_clustering_separates_the_parts_of_speech(classes):
     assert sum(map(len, found)) == len(set().union(*found))
 
 
+def test_rare_words_of_one_ending_are_classed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{part}{number}ing" for number in range(4000)] for part in "nv")
+    texts = [*(f"the {noun} fell" for noun in nouns), *(f"we {verb} it" for verb in verbs)]
+    trained = train_class_model(documents(spark, enumerate(texts)))
+    found = dict(trained.word_classes().select("word", "class").collect())
+    assert not {found[noun] for noun in nouns} & {found[verb] for verb in verbs}
+
+
+def test_shards_and_broadcast_words_do_not_change_the_model(spark, model, classes, monkeypatch):
+    monkeypatch.setattr(exchange, "_SHARD_BIGRAMS", 800)
+    docs = documents(spark, enumerate(TRAINING))
+    other = train_class_model(docs, replace(SMALL, broadcast_words=2))
+    assert dict(other.word_classes().select("word", "class").collect()) == classes
+    assert (other.transitions == model.transitions).all()
+
+
 def test_a_unit_moves_to_the_class_with_the_highest_recounted_likelihood():
     chance = np.random.default_rng(0)
     stream, bigrams = chance.integers(12, size=300), np.zeros((12, 12))
