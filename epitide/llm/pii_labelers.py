@@ -68,7 +68,7 @@ class Kind:
     """A kind of personal data.
 
     Attributes:
-        proposal: A loose pattern of bounded length for the spans that are put to the vote.
+        proposal: A loose pattern, searched in linear time, for the spans that are put to the vote.
         well_formed: The strict check of a span's format, if there is one.
         known_terms: A pattern of gazetteer entries that speak for the span, if there are any.
         cues: Words that tend to come shortly before it.
@@ -84,6 +84,15 @@ class Kind:
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
 _NAME_CUES = "Author Contact Dear Dr Frau Herr Mme Mr Mrs Ms Name Patient Prof Signed Sr Sra"
 
+# Secrets have any length, so no run may be scanned again from each of its hyphens. A key starts
+# where its run does. An inner one follows another span or a non-ASCII letter, or opens with
+# capitals; it takes the rest of its word along, so that it cannot fail after a long scan.
+_KEY = r"(?<![\w-])(?=[A-Za-z_-]*+\d|[A-Z]{16})[\w-]{16,}+"
+_INNER_KEY = (
+    r"(?<=[_-])(?:(?<=\G.|[^\w-].)(?=[A-Za-z_-]*+\d)|(?=[A-Z]{16}))[\w-]{16,}+[\p{L}\d]*+"
+)
+_ASSIGNED_VALUE = r"""(?<=[=:]["' ]|=|[=:] ["'])(?=[A-Za-z]*+[\d!#$%&*@])[^\s"']{6,}+"""
+
 # Where proposals overlap, the leftmost wins, and then the first kind.
 KINDS = (
     Kind(
@@ -146,8 +155,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"""(?=[A-Za-z_-]{0,63}+\d|[A-Z]{16})[\w-]{16,200}+"""
-        r"""|(?<=[=:]["' ]|=|[=:] ["'])(?=[A-Za-z]{0,63}+[\d!#$%&*@])[^\s"']{6,200}+""",
+        f"{_KEY}|{_INNER_KEY}|{_ASSIGNED_VALUE}",
         _like(r"^(?:[A-Z\d]{20}|[a-f\d]{16,}|[a-z]{2,4}[_-][\w-]{20,})$"),
         "^(?:AIza|AKIA|ASIA|gh[opsu]_|sk[_-]|xox[abp]-)",
         "apikey bearer credential key passwd password pwd secret token",

@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epitide.llm import pii, queries
+from epitide.llm.pii_labelers import candidates
 from epitide.llm.weak_supervision import fit_label_model, fit_logistic
 from tests.llm.corpus import documents, in_order, prose, stored_texts
 
@@ -140,6 +142,26 @@ def test_the_classifier_is_right_on_unseen_texts_without_any_label(spark, classi
     assert len(wrong) <= 0.02 * len(texts), wrong[:10]
 
 
+def test_secrets_of_any_length_are_masked(spark, classifier):
+    # The tokens are made up for the test.
+    tokens = ["7f3a9c" * 50, "ghp_" + "x7Kq2Z" * 50, "x7Kq2Z" * 50, "fade" * 20 + "7f3a9c" * 9000]
+    forms = ["token={} etc", 'api_token = "{}"', "Bearer {} etc"]
+    cases = [(form.format(it), form.format("[SECRET]")) for form in forms for it in tokens]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    masked = dict(pii.redact_personal_data(docs, classifier).select("doc_id", "text").collect())
+    assert masked == dict(enumerate(text for _, text in cases))
+
+
+def test_keys_inside_a_run_are_proposed_and_long_runs_are_not_rescanned(spark):
+    # The keys are made up for the test.
+    keys = {"2020-04-17-": "7f3a9c" * 50, "clé_": "7f3a9c" * 50, "key_": "AKIA" + "QWER" * 75}
+    texts = [*map("".join, keys.items()), "a1-" * 300_000 + "é"]
+    proposed = documents(spark, enumerate(texts)).select("doc_id", candidates(F.col("text")))
+    found = [[texts[i][it.start : it.end] for it in row] for i, row in sorted(proposed.collect())]
+    after_date, after_accent, capitals = keys.values()
+    assert found == [["2020-04-17", after_date], [after_accent], [capitals], []]
+
+
 def test_expectation_maximisation_finds_the_unreliable_labeler():
     chance = np.random.default_rng(0)
     truth = chance.random(50_000) < 0.3
