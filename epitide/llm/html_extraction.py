@@ -1,13 +1,14 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Articles have many characters per tag, and menus few. The ratios of a page's lines are smoothed
-with a Gaussian, and a threshold found by clustering them marks the dense lines. The region that
-most of their text falls into is then widened to the element around it, so that an article keeps
-its headings and its short paragraphs.
+with a Gaussian, and a threshold found by clustering them marks the dense lines. Each region of
+them is then widened to the element around it, so that an article keeps its headings and its short
+paragraphs, over however many wrappers it is split.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import compress, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from epitide.llm.batches import text_slices
 from epitide.llm.html_lines import HEADINGS, PROSE, Container, Line, read_lines
 
-_LEAST_SECTION_SHARE = 0.2
-
 
 def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag. Links, and what the markup itself rules out, count as no text.
@@ -51,8 +50,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, sigma)
-    is_dense = (ratios > 0) & (smoothed >= cluster_threshold(smoothed[ratios > 0]))
-    region = _content_region(lines, np.flatnonzero(is_dense).tolist())
+    threshold = cluster_threshold(smoothed[ratios > 0])
+    is_dense = (ratios > 0) & (smoothed >= threshold)
+    region = _content_region(lines, np.flatnonzero(is_dense).tolist(), ratios >= threshold)
     return "\n".join(line.text for line in region if _is_content(line))
 
 
@@ -61,47 +61,72 @@ def _is_content(line: Line) -> bool:
     return not (line.is_furniture or is_menu)
 
 
-def _content_region(lines: list[Line], dense: list[int]) -> list[Line]:
-    """The lines of the container with most dense text; of equal ones, the first."""
+def _content_region(lines: list[Line], dense: list[int], dense_alone: np.ndarray) -> list[Line]:
+    """In page order, all dense regions of the content element that has the heaviest of them.
+
+    That element is an article, which is kept whole, or else ``main``, or else the page.
+    """
     mass = Counter()
     for index in dense:
         mass[lines[index].container] += lines[index].plain_chars
     best = max(mass, key=mass.get)
-    if article := _enclosing_article(best):
+    around = list(_outwards(best))
+    if article := next((it for it in around if it.tag == "article"), None):
         return lines[article.first : article.end]
 
-    if best.tag in ("body", "html"):
-        own = [index for index in dense if lines[index].container is best]
-        first, end = own[0], own[-1] + 1
-        while first and _continues(lines[first - 1], best):
-            first -= 1
-        while end < len(lines) and _continues(lines[end], best):
-            end += 1
-        return lines[first:end]
-
-    sections = [it for it in {line.container for line in lines} if _is_next_of_kin(it, best)]
-    if not (best.style or best.tag == "section"):
-        # Bare elements all look alike, so only their share of the dense text can tie them together.
-        sections = [it for it in sections if mass[it] >= _LEAST_SECTION_SHARE * mass[best]]
-    first = min(section.first for section in sections)
-    while first and lines[first - 1].block in HEADINGS:
+    content = next((it for it in around if it.tag == "main"), around[-1])
+    inside = range(content.first, content.end or len(lines))
+    # A loose snippet beside the article is no region if it owes its density to the smoothing.
+    seeds = [
+        i
+        for i in dense
+        if i in inside and (dense_alone[i] or lines[i].block in PROSE or lines[i].container is best)
+    ]
+    # What surrounds the article also holds the rest of the page, and is not taken whole.
+    frames = {*around[1:], *(it for it in mass if it.tag in ("body", "html"))}
+    kept = np.zeros(len(lines), bool)
+    for first, end in _sections(lines, {lines[index].container for index in seeds} - frames):
+        kept[first:end] = True
+    kept[seeds] = True
+    own = [index for index in seeds if lines[index].container is best]
+    kept[own[0] : own[-1]] = True
+
+    first, last = np.flatnonzero(kept)[[0, -1]]
+    top, bottom = lines[first].container, lines[last].container
+    while first and (lines[first - 1].block in HEADINGS or _continues(lines[first - 1], top)):
         first -= 1
-    return lines[first : max(section.end or len(lines) for section in sections)]
-
-
-def _is_next_of_kin(container: Container, other: Container) -> bool:
-    same_looks = (container.tag, container.style) == (other.tag, other.style)
-    return same_looks and container.parent is other.parent
+    while last + 1 < len(lines) and _continues(lines[last + 1], bottom):
+        last += 1
+    kept[first : last + 1] |= [line.block in PROSE for line in lines[first : last + 1]]
+    return list(compress(lines, kept))
+
+
+def _sections(lines: list[Line], dense: set[Container]) -> Iterator[tuple[int, int]]:
+    """The line ranges of dense containers and of those named and nested alike; siblings as one."""
+    looks, known = {None: -1}, {}
+    for line in lines:
+        new = list(takewhile(lambda it: it not in looks, _outwards(line.container)))
+        for it in reversed(new):
+            looks[it] = known.setdefault((looks[it.parent], it.tag, it.style), len(known))
+
+    # Bare elements all look alike, so only their own dense text speaks for them.
+    named = {looks[it] for it in dense if it.style or it.tag == "section"}
+    siblings = defaultdict(list)
+    for it in {line.container for line in lines}:
+        if it in dense or looks[it] in named:
+            siblings[it.parent, looks[it]].append(it)
+    for group in siblings.values():
+        yield min(it.first for it in group), max(it.end or len(lines) for it in group)
 
 
 def _continues(line: Line, container: Container) -> bool:
     return line.container is container and line.block in PROSE and _is_content(line)
 
 
-def _enclosing_article(container: Container | None) -> Container | None:
-    while container and container.tag != "article":
+def _outwards(container: Container | None) -> Iterator[Container]:
+    while container:
+        yield container
         container = container.parent
-    return container
 
 
 def extract_main_text(
@@ -110,7 +135,7 @@ def extract_main_text(
     """The columns to ``keep`` and the main ``text`` of each row's whole ``html``; no shuffle.
 
     The text is empty for null or empty HTML and for a page of only furniture and links. Broken
-    markup is read as far as it goes. Of equally dense regions the first wins. Other nulls pass
+    markup is read as far as it goes. Of equally dense articles the first wins. Other nulls pass
     through and other columns are ignored. Each row, repeated or not, gives one row; no rows give
     none.
     """

@@ -58,6 +58,25 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<title>Site</title>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("frame", ["{}", "<body>{}</body>", "<div>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize(
+    "wrappers",
+    [
+        ["<div class=lead>{}</div>", "<div class=body>{}</div>", "<section>{}</section>"],
+        ["<div class=row><div class=text>{}</div></div>"] * 3,
+        ["<div>{}</div>"] * 3,
+        ["{}", "<div class=body><div>{}</div></div>", "{}"],
+    ],
+    ids=["differently named", "nested", "bare", "partly unwrapped"],
+)
+def test_an_article_split_over_wrappers_is_kept_whole(frame, wrappers):
+    parts = [[prose(7, 120)], [prose(n, 90) for n in range(10, 20)], [prose(8, 120), "The end."]]
+    paragraphs = ("".join(f"<p>{block}</p>" for block in part) for part in parts)
+    lead, body, rest = map(str.format, wrappers, paragraphs)
+    page = frame.format(f"{TITLE}{lead}{body}{rest}<aside>{OTHER}</aside>")
+    assert main_text(f"{MENU}{page}{MENU}{TEASER}").split("\n") == sum(parts, [BLOCKS[0]])
+
+
 @pytest.mark.parametrize(
     "page",
     [
