@@ -125,8 +125,9 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
             settings.classes,
             settings.passes,
         )
-        words = vocabulary.join(assignment, "unit").withColumn("class", F.col("class").cast("long"))
-        words = job.keep(words, "words")
+        # Spark sizes the assignment by its files, a few bits a word, and would broadcast it whole.
+        words = vocabulary.join(assignment.hint("merge"), "unit")
+        words = job.keep(words.withColumn("class", F.col("class").cast("long")), "words")
         head = context.broadcast(_head(words, settings))
         ending_classes, class_words = _class_sizes(words, settings)
     return ClassModel(settings, words, head, ending_classes, transitions, class_words)
@@ -196,7 +197,7 @@ def _coded_slices(
         .groupBy("slice")
         .agg(F.collect_list(F.struct(*fields)).alias("rare"))
     )
-    joined = slices.drop("rare_words").join(rare, "slice", "left")
+    joined = slices.drop("rare_words").join(rare.hint("merge"), "slice", "left")
     return joined.withColumn("rare", F.coalesce("rare", F.array()))
 
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from epitide import files
 from epitide.llm import exchange, queries
 from epitide.llm.language_model import END, ModelSettings, score_documents, train_class_model
 from tests.llm.corpus import ascii_lower, documents, split, stored_texts, words
@@ -74,6 +75,20 @@ def test_shards_and_broadcast_words_do_not_change_the_model(spark, model, classe
     assert (other.transitions == model.transitions).all()
 
 
+def test_no_table_of_all_words_is_broadcast(spark, monkeypatch, capsys):
+    store = files.WorkFolder.store
+
+    def explain_and_store(folder, frame):
+        frame.explain()
+        return store(folder, frame)
+
+    monkeypatch.setattr(files.WorkFolder, "store", explain_and_store)
+    docs = documents(spark, enumerate(TRAINING))
+    score_documents(docs, train_class_model(docs, replace(SMALL, passes=1)))
+    plans = capsys.readouterr().out
+    assert "Join [unit" in plans and "Broadcast" not in plans
+
+
 def test_a_unit_moves_to_the_class_with_the_highest_recounted_likelihood():
     chance = np.random.default_rng(0)
     stream, bigrams = chance.integers(12, size=300), np.zeros((12, 12))
