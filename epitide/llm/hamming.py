@@ -71,7 +71,9 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_size: int) -
     """Links (``node``, ``root``) that connect every two nodes with close signatures.
 
     Signatures do not travel with their keys. Most keys have one owner and are dropped first,
-    and of the many keys that the same near copies share, one is enough.
+    and of the many keys that the same near copies share, one is enough. A crowd of near copies
+    fills many buckets with almost the same nodes, so buckets that agree in their lowest-hashed
+    member are compared as one group, which holds each node once.
     """
     # A signature is few bytes but many keys, so the tasks must not be merged by their size.
     dealt = signatures.repartition(task_count(signatures.sparkSession), "node")
@@ -79,14 +81,18 @@ def hamming_links(signatures: DataFrame, index: HammingIndex, block_size: int) -
     keys = index_keys(distinct.withColumn("mark", F.xxhash64("node", "signature")), index)
     buckets = (
         keys.groupBy("key")
-        .agg(F.count("*").alias("size"), F.bit_xor("mark").alias("owners"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor("mark").alias("owners"),
+            F.min("mark").alias("group"),
+        )
         .where(F.col("size") > 1)
-        .groupBy("size", "owners")
+        .groupBy("size", "owners", "group")
         .agg(F.min("key").alias("key"))
     )
-    members = keys.join(buckets, "key", "left_semi").select(
-        F.col("key").alias("group"), "node", F.lit(1.0).alias("weight")
-    )
+    # Without the hint Spark would size the keys by their signatures, and might broadcast them.
+    shared = keys.join(buckets.hint("shuffle_hash"), "key")
+    members = shared.select("group", "node").distinct().withColumn("weight", F.lit(1.0))
     payloads = signatures.select("node", F.col("signature").alias("payload"))
     members = files.materialize(members, "buckets")
     return link_within_groups(members, payloads, index.within_radius, block_size)

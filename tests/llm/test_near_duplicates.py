@@ -128,6 +128,15 @@ def test_a_crowd_of_near_copies_is_linked_in_linear_work(spark):
     assert len(links) < 1.1 * 5000 and len({root for _, root in links}) == 1
 
 
+def test_a_crowd_is_not_compared_anew_for_every_key_it_shares(spark):
+    chance, index = np.random.default_rng(0), HammingIndex(symbols=96, radius=31)
+    symbols = chance.integers(2**16, size=(600, 96), dtype=np.uint16)
+    symbols[chance.random(symbols.shape) > 0.03] = 0
+    links = hamming_links(signature_table(spark, symbols), index, block_size=256).collect()
+    assert set(smallest_reachable(range(600), links).values()) == {0}
+    assert len(links) < 5 * 600
+
+
 def test_components_follow_long_paths(spark):
     shuffled = random.Random(0).sample(range(100, 200), 100)
     links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), (70, 70), (1, 0)]
