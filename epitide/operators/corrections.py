@@ -2,17 +2,27 @@
 
 Per report key only the change with the greatest ``change_id`` counts. A 'delete' removes all
 the key's reports; any other operation replaces them with the change's own row.
+
+Reports are summed before they meet the changes, so they need no shuffle even if the changes are
+too many to broadcast. Only those that a change may override are kept apart in these sums.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.model import NATIONAL_KEY, REPORT_KEY
-from epitide.operators.joins import matching, not_matching, null_safe_join
+from epitide.operators.joins import (
+    flag_candidates,
+    matching,
+    not_matching,
+    null_safe_join,
+    possibly_matching,
+)
 from epitide.operators.rollup import national_parts
 
 _FIGURES = {"iso3166_1": F.max, "total_cases": F.sum, "new_cases": F.sum}
 _REPORT = (*REPORT_KEY, "iso3166_1", "cases", "difference")
+_UNIT = tuple(key for key in REPORT_KEY if key not in NATIONAL_KEY)
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:
@@ -53,8 +63,8 @@ def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:
         for name, combine in _FIGURES.items()
         for side in ("before", "after")
     }
-    affected = matching(reports.where(_on_days_of(changes)), touched_groups(changes))
-    parts = national_parts(_before_and_after(affected, changes), "before", "after")
+    affected = possibly_matching(reports.where(_on_days_of(changes)), touched_groups(changes))
+    parts = _before_and_after(affected, changes)
     groups = parts.groupBy(*NATIONAL_KEY).agg(
         F.bool_or("before").alias("existed"),
         F.bool_or("after").alias("exists"),
@@ -77,13 +87,24 @@ def _replacements(changes: DataFrame) -> DataFrame:
     return effective_changes(changes).where(F.col("op") != "delete").select(*_REPORT)
 
 
+def _changed_units(changes: DataFrame) -> DataFrame:
+    return changes.select(*NATIONAL_KEY, F.struct(*_UNIT).alias("_unit"))
+
+
+def _parts_by_unit(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """``national_parts`` by reporting ``_unit``, which is null where surely no change applies."""
+    flagged = flag_candidates(reports, changes.select(*REPORT_KEY), "_candidate")
+    return national_parts(flagged, F.when(F.col("_candidate"), F.struct(*_UNIT)).alias("_unit"))
+
+
 def _before_and_after(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """Old and new reports, flagged by whether they count ``before`` and ``after`` the changes."""
-    latest = effective_changes(changes).select(*REPORT_KEY, "op")
-    old = null_safe_join(reports, latest, REPORT_KEY, "left").select(
-        *_REPORT, F.lit(True).alias("before"), F.isnull("op").alias("after")
-    )
-    return old.union(_replacements(changes).select("*", F.lit(False), F.lit(True)))
+    """Old and new parts, flagged by whether they count ``before`` and ``after`` the changes."""
+    changed = _changed_units(changes)
+    overridden = changed.distinct().withColumn("after", F.lit(False))
+    old = null_safe_join(_parts_by_unit(reports, changes), overridden, changed.columns, "left")
+    old = old.select(*NATIONAL_KEY, *_FIGURES, F.lit(True).alias("before"), "after")
+    new = national_parts(_replacements(changes)).select("*", F.lit(False), F.lit(True))
+    return old.fillna({"after": True}).union(new)
 
 
 def _on_days_of(rows: DataFrame) -> Column:

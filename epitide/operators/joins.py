@@ -1,6 +1,7 @@
 """Joins on keys that may be null or may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from epitide.session import task_count
 _SHARDS_PER_TASK = 8
 _MIN_ROWS_PER_SHARD = 256
 
+_SCREEN_WORDS = 2**20
+_SCREEN_BITS_PER_KEY = 4
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The keys in the result are those of ``left``."""
@@ -28,6 +32,32 @@ def not_matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return null_safe_join(rows, groups, groups.columns, "left_anti")
 
 
+def flag_candidates(rows: DataFrame, groups: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows ``matching`` and some others, without a shuffle.
+
+    Each group sets a few bits in one word of a Bloom filter, which is broadcast and has a fixed
+    greatest size. Rows with equal keys get the same flag. More groups flag more strangers but
+    never hide a match, so an exact join must follow and the size affects cost only.
+    """
+    digest = _digest(rows, groups, groups.columns)
+    word = F.pmod("_digest", F.lit(_SCREEN_WORDS))
+    places = (F.shiftright("_digest", 32 + 6 * it) for it in range(_SCREEN_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    ones = (F.call_function("shiftleft", one, place.bitwiseAND(63).cast("int")) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+
+    words = groups.withColumn("_digest", digest).groupBy(word.alias("_word"))
+    screen = F.broadcast(words.agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_digest", digest).join(screen, word == F.col("_word"), "left")
+    are_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, are_set.alias(flag))
+
+
+def possibly_matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that ``flag_candidates`` flags."""
+    return flag_candidates(rows, groups, "_candidate").where("_candidate").drop("_candidate")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Column | str, how: str) -> DataFrame:
     """Join rows that are costly to count to a lookup that was just reduced by the join key.
 
