@@ -37,23 +37,21 @@ def touched_groups(changes: DataFrame) -> DataFrame:
     return changes.select(*NATIONAL_KEY).distinct()
 
 
-def uncorrected(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reports whose key no change overrides."""
-    return not_matching(reports.select(*_REPORT), changes.select(*REPORT_KEY))
+def uncorrected_parts(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """``national_parts`` of the reports whose key no change overrides; a code may have several."""
+    return not_matching(_parts_by_unit(reports, changes), _changed_units(changes)).drop("_unit")
 
 
 def corrected_parts(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """``national_parts`` of the reports as they stand once the changes are applied."""
-    return national_parts(uncorrected(reports, changes).union(_replacements(changes)))
+    """The parts, for ``combine_national``, of the reports once the changes are applied."""
+    return uncorrected_parts(reports, changes).union(national_parts(_replacements(changes)))
 
 
 def corrected_groups(reports: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``corrected_parts`` of some national keys only. Emptied groups have no row."""
     on_their_days = _on_days_of(groups)
-    return corrected_parts(
-        matching(reports.where(on_their_days), groups),
-        matching(changes.where(on_their_days), groups),
-    )
+    near = possibly_matching(reports.where(on_their_days), groups)
+    return matching(corrected_parts(near, matching(changes.where(on_their_days), groups)), groups)
 
 
 def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:

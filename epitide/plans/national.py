@@ -60,8 +60,8 @@ def count_arrivals(warehouse: Warehouse) -> None:
     arrived, national = warehouse.arrived_reports, warehouse.national_daily
     for update_id in sorted(arrived.update_ids() - national.update_ids()):
         delivered = arrived.read_update(update_id)
-        standing = corrections.uncorrected(delivered, warehouse.corrections.read())
-        national.append(rollup.national_parts(standing), update_id)
+        standing = corrections.uncorrected_parts(delivered, warehouse.corrections.read())
+        national.append(standing, update_id)
 
 
 def counted_reports(sources: RawSources, warehouse: Warehouse, near: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def paths_of(spark, tmp_path, monkeypatch, capsys):
     "query",
     [
         national.national_daily_changeset,
+        national.national_daily_refresh,
     ],
 )
 def test_reports_are_summed_before_they_are_shuffled_to_meet_corrections(paths_of, query):
@@ -75,8 +76,9 @@ def test_the_screen_passes_every_match_and_few_strangers(spark):
     ("query", "sql"),
     [
         (national.national_daily_changeset, national.NATIONAL_DAILY_CHANGESET_SQL),
+        (national.national_daily_refresh, national.CORRECTED_NATIONAL_DAILY_SQL),
     ],
-    ids=["changeset"],
+    ids=["changeset", "refresh"],
 )
 def test_corrections_stay_exact_when_the_screen_is_full(
     spark, awkward_dir, monkeypatch, query, sql
