@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from epitide.model import CONFIRMED
+from epitide.model import CONFIRMED, COUNTRY
 from epitide.operators import corrections, rollup, series
 from epitide.sources import RawSources, Warehouse
 
@@ -51,7 +51,8 @@ def build_national(
 
 def add_reports(warehouse: Warehouse, reports: DataFrame, update_id: str) -> None:
     """Keep a delivery of reports and add it to the national table, once per ``update_id``."""
-    warehouse.arrived_reports.append(reports, update_id)
+    # Each task sorts what it stores, and a split of compressed files can be too many rows for that.
+    warehouse.arrived_reports.append(reports.hint("rebalance", *COUNTRY, "date"), update_id)
     count_arrivals(warehouse)
 
 

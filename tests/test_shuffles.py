@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitide.operators import joins
+from epitide.plans.national import add_reports
 from epitide.queries import national
 from tests.compare import assert_matches_sql
-from tests.datasets import change, report, write_sources
+from tests.datasets import change, frame, report, write_sources
 
 
 def steps_above_reports(plans: str) -> list[list[str]]:
@@ -85,3 +87,20 @@ def test_corrections_stay_exact_when_the_screen_is_full(
 ):
     monkeypatch.setattr(joins, "_SCREEN_WORDS", 1)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+def test_a_delivery_is_sorted_in_tasks_of_bounded_size_however_it_was_split(spark, warehouse):
+    template = frame(spark, "case_reports", [report("A", 0, 1, 1)])
+    copies = spark.range(20_000, numPartitions=1).crossJoin(F.broadcast(template))
+    delivery = copies.withColumn("date", F.expr("date + int(id % 500)")).drop("id")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        add_reports(warehouse, delivery, "first")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    stored = warehouse.arrived_reports.read().groupBy(F.input_file_name()).count()
+    sizes = [row["count"] for row in stored.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < sum(sizes) / 4
+    assert [row.total_cases for row in warehouse.national_daily.read().collect()] == [40] * 500
