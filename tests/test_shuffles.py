@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epitide.operators import joins
 from epitide.plans.national import add_reports
-from epitide.queries import national, serving, waves
+from epitide.queries import national, rebuild, serving, waves
 from tests.compare import assert_matches_sql
 from tests.datasets import change, frame, report, write_sources
 
@@ -64,6 +64,7 @@ def paths_of(spark, tmp_path, monkeypatch, capsys):
         national.national_daily_refresh,
         waves.waves_refresh,
         serving.stored_tables_serve,
+        rebuild.derived_tables_refresh,
     ],
 )
 def test_reports_are_summed_before_they_are_shuffled_to_meet_corrections(paths_of, query):
