@@ -10,6 +10,9 @@ from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY, REPORT_KEY, SERIES_K
 from epitide.operators.ranking import top
 from epitide.operators.rollup import series_rows
 from epitide.operators.series import previous_total
+from epitide.session import task_count
+
+_KEYS_PER_TASK = 1_000_000
 
 # Row counters, each with the condition under which a report counts.
 _COUNTERS = {
@@ -62,8 +65,14 @@ def quality_summary(reports: DataFrame, county_country: str) -> DataFrame:
 
 
 def duplicate_keys(reports: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
-    """The keys that occur more than once, and so count twice in national totals."""
-    counts = reports.groupBy(*keys).agg(F.count("*").alias("dup_count"))
+    """The keys that occur more than once, and so count twice in national totals.
+
+    Keys are nearly unique, so counting before the shuffle would hold a whole input split in memory
+    and save nothing. They are dealt first, over as many tasks as the number of reports calls for.
+    """
+    tasks = max(task_count(reports.sparkSession), -(-reports.count() // _KEYS_PER_TASK))
+    dealt = reports.select(*keys).repartition(tasks, *keys)
+    counts = dealt.groupBy(*keys).agg(F.count("*").alias("dup_count"))
     return counts.where(F.col("dup_count") > 1)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.operators import joins
+from epitide.operators.quality import duplicate_keys
 from epitide.plans.national import add_reports
-from epitide.queries import national, rebuild, serving, waves
+from epitide.queries import national, quality, rebuild, serving, waves
 from tests.compare import assert_matches_sql
 from tests.datasets import change, frame, report, write_sources
 
@@ -107,3 +108,21 @@ def test_a_delivery_is_sorted_in_tasks_of_bounded_size_however_it_was_split(spar
     sizes = [row["count"] for row in stored.collect()]
     assert sum(sizes) == 20_000 and max(sizes) < sum(sizes) / 4
     assert [row.total_cases for row in warehouse.national_daily.read().collect()] == [40] * 500
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.duplicate_report_keys,
+    ],
+)
+def test_report_keys_are_dealt_before_they_are_counted(paths_of, query):
+    by_key = re.compile(r"HashAggregate\(keys=\[country_region#\d+, province_state")
+    counted = [path for path in paths_of(query) if any(map(by_key.match, path))]
+    assert counted and all(first_wide_step(path).startswith("Exchange") for path in counted)
+
+
+def test_the_tasks_that_count_keys_grow_with_the_reports(spark, monkeypatch):
+    monkeypatch.setattr("epitide.operators.quality._KEYS_PER_TASK", 100)
+    repeated = duplicate_keys(spark.range(5000).selectExpr("id % 4999 AS key"), ["key"])
+    assert repeated.rdd.getNumPartitions() >= 50 and repeated.collect() == [(0, 2)]
