@@ -115,6 +115,7 @@ def test_a_delivery_is_sorted_in_tasks_of_bounded_size_however_it_was_split(spar
     [
         quality.duplicate_report_keys,
         quality.source_audit,
+        quality.source_keys_repair,
     ],
 )
 def test_report_keys_are_dealt_before_they_are_counted(paths_of, query):
