@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitide.functions.dates import by_date, so_far
 from epitide.model import CONFIRMED, COUNTRY, NATIONAL_KEY, REPORT_KEY, SERIES_KEY
+from epitide.operators.joins import possibly_matching
 from epitide.operators.ranking import top
 from epitide.operators.rollup import series_rows
 from epitide.operators.series import previous_total
@@ -67,11 +68,19 @@ def quality_summary(reports: DataFrame, county_country: str) -> DataFrame:
 def duplicate_keys(reports: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
     """The keys that occur more than once, and so count twice in national totals.
 
-    Keys are nearly unique, so counting before the shuffle would hold a whole input split in memory
-    and save nothing. They are dealt first, over as many tasks as the number of reports calls for.
+    Keys are wide and nearly unique, and a task may buffer all that it sends to a shuffle. So only
+    their hashes are counted for all reports. The keys themselves are counted where a hash may have
+    repeated, which keeps the result exact if hashes collide.
     """
     tasks = max(task_count(reports.sparkSession), -(-reports.count() // _KEYS_PER_TASK))
-    dealt = reports.select(*keys).repartition(tasks, *keys)
+    hashed = reports.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    suspects = possibly_matching(hashed, _repeated(hashed, ["_hash"], tasks).select("_hash"))
+    return _repeated(suspects, keys, tasks)
+
+
+def _repeated(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Counting before the shuffle would hold a whole split in memory, so keys are dealt first."""
+    dealt = rows.select(*keys).repartition(tasks, *keys)
     counts = dealt.groupBy(*keys).agg(F.count("*").alias("dup_count"))
     return counts.where(F.col("dup_count") > 1)
 

@@ -1,6 +1,7 @@
 """What jobs do with the raw reports on the way to a shuffle, once nothing fits a broadcast."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -128,3 +129,31 @@ def test_the_tasks_that_count_keys_grow_with_the_reports(spark, monkeypatch):
     monkeypatch.setattr("epitide.operators.quality._KEYS_PER_TASK", 100)
     repeated = duplicate_keys(spark.range(5000).selectExpr("id % 4999 AS key"), ["key"])
     assert repeated.rdd.getNumPartitions() >= 50 and repeated.collect() == [(0, 2)]
+
+
+def test_a_key_that_occurs_once_is_shuffled_as_a_hash_however_wide_it_is(spark, capsys):
+    rows = spark.range(20_000).selectExpr("lpad(string(id % 19999), 500, '0') AS key")
+    repeated = duplicate_keys(rows, ["key"])
+    assert repeated.collect() == [("0" * 500, 2)]
+    repeated.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", capsys.readouterr().out)
+    assert 0 < sum(float(size) * 1024 ** "BKM".index(unit) for size, unit in sizes) < 20 * 20_000
+
+
+@pytest.mark.parametrize("screen_words", [1, joins._SCREEN_WORDS])
+def test_keys_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch, screen_words):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", screen_words)
+    # Spark's hashes skip nulls, so each pair collides with its mirror image.
+    twice = [(str(number), None) for number in range(100)]
+    once = [(right, left) for left, right in twice] + [("x", None), (None, "x")]
+    rows = spark.createDataFrame(twice * 2 + once + [(None, None)] * 3, "a string, b string")
+    expected = [(*key, 2) for key in twice] + [(None, None, 3)]
+    assert Counter(duplicate_keys(rows, ["a", "b"]).collect()) == Counter(expected)
+
+
+@pytest.mark.parametrize("query", [quality.source_audit])
+def test_whole_report_keys_are_screened_before_they_are_shuffled(paths_of, query):
+    by_key = re.compile(r"Exchange hashpartitioning\(country_region#\d+, province_state")
+    dealt = [path for path in paths_of(query) if by_key.match(first_wide_step(path))]
+    before_shuffle = [" ".join(path[: path.index(first_wide_step(path))]) for path in dealt]
+    assert dealt and all(re.search(r"BroadcastHashJoin.*_word", it) for it in before_shuffle)
