@@ -151,7 +151,7 @@ def test_keys_that_share_only_a_hash_are_no_duplicates(spark, monkeypatch, scree
     assert Counter(duplicate_keys(rows, ["a", "b"]).collect()) == Counter(expected)
 
 
-@pytest.mark.parametrize("query", [quality.source_audit])
+@pytest.mark.parametrize("query", [quality.source_audit, quality.source_keys_repair])
 def test_whole_report_keys_are_screened_before_they_are_shuffled(paths_of, query):
     by_key = re.compile(r"Exchange hashpartitioning\(country_region#\d+, province_state")
     dealt = [path for path in paths_of(query) if by_key.match(first_wide_step(path))]
