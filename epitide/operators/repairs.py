@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitide.operators.joins import lookup_join
+from epitide.operators.joins import flag_candidates, lookup_join
 
 
 def name_repairs(vaccinations: DataFrame, reports: DataFrame) -> DataFrame:
@@ -32,10 +32,17 @@ def fips_repairs(reports: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def apply_repairs(rows: DataFrame, repairs: DataFrame, key: str) -> DataFrame:
-    """The same rows, with each key replaced that has a ``suggestion``."""
+    """The same rows, with each key replaced that has a ``suggestion``.
+
+    Rows that cannot have one are not shuffled, as null alone may be the key of most of them. The
+    others stream past a hash table of suggestions, so no task has to hold its rows to sort them.
+    """
     suggested = repairs.where(F.col("suggestion").isNotNull()).select(key, "suggestion")
-    repaired = rows.join(suggested, key, "left").withColumn(key, F.coalesce("suggestion", key))
-    return repaired.select(*rows.columns)
+    flagged = flag_candidates(rows, suggested.select(key), "_candidate")
+    may_change = F.col("_candidate") & F.col(key).isNotNull()
+    joined = flagged.where(may_change).join(suggested.hint("shuffle_hash"), key, "left")
+    repaired = joined.withColumn(key, F.coalesce("suggestion", key)).select(*rows.columns)
+    return flagged.where(~may_change).select(*rows.columns).union(repaired)
 
 
 def _repairs(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epitide.operators import joins
 from epitide.operators.quality import duplicate_keys
+from epitide.operators.repairs import apply_repairs
 from epitide.plans.national import add_reports
 from epitide.queries import national, quality, rebuild, serving, waves
 from tests.compare import assert_matches_sql
@@ -157,3 +158,36 @@ def test_whole_report_keys_are_screened_before_they_are_shuffled(paths_of, query
     dealt = [path for path in paths_of(query) if by_key.match(first_wide_step(path))]
     before_shuffle = [" ".join(path[: path.index(first_wide_step(path))]) for path in dealt]
     assert dealt and all(re.search(r"BroadcastHashJoin.*_word", it) for it in before_shuffle)
+
+
+def test_reports_are_screened_and_never_sorted_to_meet_their_repairs(paths_of):
+    by_code = re.compile(r"Exchange hashpartitioning\(fips#")
+    paths = paths_of(quality.source_keys_repair)
+    dealt = [path for path in paths if by_code.match(first_wide_step(path))]
+    before_shuffle = [" ".join(path[: path.index(first_wide_step(path))]) for path in dealt]
+    assert dealt and all(re.search(r"BroadcastHashJoin.*_word", it) for it in before_shuffle)
+    assert not any(step.startswith("Sort") for path in dealt for step in path)
+
+
+@pytest.mark.parametrize("common_code", [None, "unknown"])
+def test_rows_that_need_no_repair_do_not_gather_in_one_task(spark, common_code):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    code = F.when(F.col("id") % 100 == 0, "1003").otherwise(F.lit(common_code))
+    rows = session.range(8000, numPartitions=8).withColumn("fips", code)
+    listed = session.sql("VALUES ('1003', '01003'), ('unknown', NULL) AS t(fips, suggestion)")
+    tasks = apply_repairs(rows, listed, "fips").groupBy(F.spark_partition_id(), "fips").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("screen_words", [1, joins._SCREEN_WORDS])
+def test_repairs_keep_every_row_however_full_the_screen_is(spark, monkeypatch, screen_words):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", screen_words)
+    suggestions = {str(number): f"0{number}" for number in range(500)} | {"lost": None}
+    listed = spark.createDataFrame([*suggestions.items()], "fips string, suggestion string")
+    given = [*enumerate([*suggestions, "01", "", None])] * 2
+    repaired = apply_repairs(spark.createDataFrame(given, "id long, fips string"), listed, "fips")
+    expected = [(number, suggestions.get(code) or code) for number, code in given]
+    assert repaired.columns == ["id", "fips"] and Counter(repaired.collect()) == Counter(expected)
