source_keys_repair: share scans between the repair and its audits

Symptom: A repair passed over the case reports or their copy 16 times, and worked out the same national series and nearly the same repeated key hashes twice.
Evidence: On 12 million reports it read 200,688,702 rows, shuffled 431 MB in 67 exchanges and took 1,964 CPU seconds a GB. Four passes only counted rows, codes or names that the county counters already hold.
Fix: Suggestions and task counts come from the stored counters. The copies are audited in full; the source's audit takes over their decreases and gaps, which a repair cannot alter, and counts only keys that may have become one of their duplicates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1826 -> 1371 s, shuffle 4.35 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.27 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8836 -> 6902 s, shuffle 34.02 -> 21.57 GB, spill 0.74 -> 0.74 GB, read 36.71 -> 32.19 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1854 -> 1536 s, shuffle 4.43 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 5.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -65,16 +65,28 @@ def quality_summary(reports: DataFrame, county_country: str) -> DataFrame:
     )
 
 
-def duplicate_keys(reports: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
+def duplicate_keys(
+    reports: DataFrame,
+    keys: Sequence[str] = REPORT_KEY,
+    row_count: int | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """The keys that occur more than once, and so count twice in national totals.
 
     Keys are wide and nearly unique, and a task may buffer all that it sends to a shuffle. So only
     their hashes are counted for all reports. The keys themselves are counted where a hash may have
     repeated, which keeps the result exact if hashes collide.
+
+    A caller saves one scan by giving the ``row_count``, which sizes the tasks, and another by
+    giving keys ``among`` which are all that repeat.
     """
-    tasks = max(task_count(reports.sparkSession), -(-reports.count() // _KEYS_PER_TASK))
-    hashed = reports.select(*keys, F.xxhash64(*keys).alias("_hash"))
-    suspects = possibly_matching(hashed, _repeated(hashed, ["_hash"], tasks).select("_hash"))
+    row_count = reports.count() if row_count is None else row_count
+    tasks = max(task_count(reports.sparkSession), -(-row_count // _KEYS_PER_TASK))
+    if among is None:
+        hashed = reports.select(*keys, F.xxhash64(*keys).alias("_hash"))
+        suspects = possibly_matching(hashed, _repeated(hashed, ["_hash"], tasks).select("_hash"))
+    else:
+        suspects = possibly_matching(reports, among.select(*keys))
     return _repeated(suspects, keys, tasks)
 
 

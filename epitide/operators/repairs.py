@@ -21,14 +21,19 @@ def name_repairs(vaccinations: DataFrame, reports: DataFrame) -> DataFrame:
     return _repairs(vaccinations, reports, "country_region", loose_name)
 
 
-def fips_repairs(reports: DataFrame, demographics: DataFrame) -> DataFrame:
+def fips_repairs(
+    reports: DataFrame, demographics: DataFrame, counted_in: str | None = None
+) -> DataFrame:
     """Unmatched county codes, with the census code that differs only as numbers stored as text
-    do: by leading zeros or a trailing '.0'."""
+    do: by leading zeros or a trailing '.0'.
+
+    If a row stands for several reports, ``counted_in`` names the column that says for how many.
+    """
 
     def loose_code(code: Column) -> Column:
         return F.regexp_replace(code, r"\A0+|\.0\z", "")
 
-    return _repairs(reports, demographics, "fips", loose_code)
+    return _repairs(reports, demographics, "fips", loose_code, counted_in)
 
 
 def apply_repairs(rows: DataFrame, repairs: DataFrame, key: str) -> DataFrame:
@@ -45,17 +50,29 @@ def apply_repairs(rows: DataFrame, repairs: DataFrame, key: str) -> DataFrame:
     return flagged.where(~may_change).select(*rows.columns).union(repaired)
 
 
+def possible_originals(repaired: DataFrame, repairs: DataFrame, key: str) -> DataFrame:
+    """What some rows may have been before ``apply_repairs``: the same, or with a replaced key."""
+    undone = repairs.select(F.col("suggestion").alias(key), F.col(key).alias("_original"))
+    earlier = repaired.join(undone, key).withColumn(key, F.col("_original"))
+    return repaired.union(earlier.select(*repaired.columns))
+
+
 def _repairs(
-    rows: DataFrame, known: DataFrame, key: str, loosen: Callable[[Column], Column]
+    rows: DataFrame,
+    known: DataFrame,
+    key: str,
+    loosen: Callable[[Column], Column],
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Each key that ``known`` lacks, its rows, and a ``suggestion`` if exactly one key is alike."""
     loose = loosen(F.col(key)).alias("loose")
     keys = known.select(key).where(F.col(key).isNotNull()).distinct()
     alike = keys.groupBy(loose).agg(F.count("*").alias("candidates"), F.min(key).alias("first"))
+    row_count = F.count("*") if counted_in is None else F.sum(counted_in)
     lost = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count("*").alias("lost_rows"))
+        .agg(row_count.alias("lost_rows"))
         .join(keys, key, "left_anti")
     )
     return lookup_join(lost.select("*", loose), alike, "loose", "left").select(

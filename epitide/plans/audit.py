@@ -1,6 +1,8 @@
 """The data-quality audit: every finding in a side table, and a scorecard that counts them."""
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,41 +17,71 @@ from epitide.sources import RawSources, Warehouse
 SCORECARD = "audit"
 
 
+class SeriesFindings(NamedTuple):
+    """The findings that depend on the national running totals alone."""
+
+    decreases: DataFrame
+    gaps: DataFrame
+
+
+class Audit(NamedTuple):
+    """An audit's scorecard and the findings that another audit can build on, all as stored."""
+
+    scorecard: DataFrame
+    duplicates: DataFrame
+    series: SeriesFindings
+
+
 def report_decreases(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every fall of a running total, and the newest ones as a short list. Returns all."""
-    decreases = warehouse.save("findings/decreases", quality.cumulative_decreases(daily))
-    warehouse.save("findings/newest_decreases", quality.newest_decreases(decreases))
-    return decreases
+    return _store_decreases(quality.cumulative_decreases(daily), warehouse)
 
 
 def report_gaps(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every series with missing days, and the worst ones as a short list. Returns all."""
-    gaps = warehouse.save("findings/gaps", quality.reporting_gaps(daily))
-    warehouse.save("findings/worst_gaps", quality.worst_gaps(gaps))
-    return gaps
+    return _store_gaps(quality.reporting_gaps(daily), warehouse)
+
+
+def county_counters(reports: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The quality counters per country and fips, stored for the length of a block."""
+    return materialized(quality.quality_counters(reports, COUNTY), "counters")
 
 
 def audit_sources(sources: RawSources, warehouse: Warehouse) -> DataFrame:
     """Run all checks on the raw sources, replace the stored findings and return the scorecard."""
     names = "case_reports", "vaccinations", "demographics"
     sources.check(*names)
-    return audit_tables(*map(sources.read, names), warehouse)
+    return audit_tables(*map(sources.read, names), warehouse).scorecard
 
 
 def audit_tables(
-    reports: DataFrame, vaccinations: DataFrame, demographics: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """``audit_sources`` for tables from anywhere."""
-    with (
-        materialized(daily_totals(reports).drop("new_cases"), "daily") as daily,
-        materialized(quality.quality_counters(reports, COUNTY), "counters") as counters,
-    ):
+    reports: DataFrame,
+    vaccinations: DataFrame,
+    demographics: DataFrame,
+    warehouse: Warehouse,
+    counted: DataFrame | None = None,
+    known_series: SeriesFindings | None = None,
+    duplicates_among: DataFrame | None = None,
+) -> Audit:
+    """``audit_sources`` for tables from anywhere.
+
+    What the caller already has is not worked out again: the reports as ``counted`` by
+    ``county_counters``, the findings of their series, and keys among which are all that repeat.
+    """
+
+    def series_findings() -> SeriesFindings:
+        if known_series is None:
+            return _check_series(reports, warehouse)
+        return _store_series(known_series, warehouse)
+
+    with county_counters(reports) if counted is None else nullcontext(counted) as counters:
+        (row_count,) = counters.agg(F.zeroifnull(F.sum("total_rows"))).first()
+        repeated = quality.duplicate_keys(reports, row_count=row_count, among=duplicates_among)
         lost = exploration.unmatched_keys(vaccinations, counters, "country_region")
-        duplicates, decreases, gaps, lost_names, _ = run_together(
+        duplicates, series, lost_names, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.save("findings/duplicate_keys", quality.duplicate_keys(reports)),
-            lambda: report_decreases(daily, warehouse),
-            lambda: report_gaps(daily, warehouse),
+            lambda: warehouse.save("findings/duplicate_keys", repeated),
+            series_findings,
             lambda: warehouse.save("findings/unmatched_names", lost),
             lambda: warehouse.save("findings/negative_rows", quality.negative_reports(reports)),
         )
@@ -65,12 +97,41 @@ def audit_tables(
                 negative_cases="negative_case_rows",
             ),
             _totals(duplicates, duplicate_keys=F.lit(1)),
-            _totals(decreases, cumulative_decreases=F.lit(1)),
-            _totals(gaps, series_with_gaps=F.lit(1)),
+            _totals(series.decreases, cumulative_decreases=F.lit(1)),
+            _totals(series.gaps, series_with_gaps=F.lit(1)),
             _totals(census, fips_matches="matched_rows"),
             _totals(lost_names, unmatched_vaccination_names=F.lit(1)),
         ]
-        return warehouse.save(SCORECARD, reduce(DataFrame.unionByName, scores))
+        scorecard = warehouse.save(SCORECARD, reduce(DataFrame.unionByName, scores))
+        return Audit(scorecard, duplicates, series)
+
+
+def _check_series(reports: DataFrame, warehouse: Warehouse) -> SeriesFindings:
+    with materialized(daily_totals(reports).drop("new_cases"), "daily") as daily:
+        decreases, gaps = run_together(
+            warehouse.spark,
+            lambda: report_decreases(daily, warehouse),
+            lambda: report_gaps(daily, warehouse),
+        )
+    return SeriesFindings(decreases, gaps)
+
+
+def _store_series(series: SeriesFindings, warehouse: Warehouse) -> SeriesFindings:
+    return SeriesFindings(
+        _store_decreases(series.decreases, warehouse), _store_gaps(series.gaps, warehouse)
+    )
+
+
+def _store_decreases(decreases: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.save("findings/decreases", decreases)
+    warehouse.save("findings/newest_decreases", quality.newest_decreases(stored))
+    return stored
+
+
+def _store_gaps(gaps: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.save("findings/gaps", gaps)
+    warehouse.save("findings/worst_gaps", quality.worst_gaps(stored))
+    return stored
 
 
 def _totals(rows: DataFrame, **checks: Column | str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from epitide.operators import repairs
-from epitide.plans.audit import audit_tables
+from epitide.plans.audit import audit_tables, county_counters
 from epitide.session import run_together
 from epitide.sources import RawSources, Warehouse
 
@@ -21,25 +21,32 @@ def repair_sources(sources: RawSources, warehouse: Warehouse) -> DataFrame:
     reports, vaccinations, demographics = map(sources.read, names)
     target = replace(warehouse, root=warehouse.path("repaired"))
 
-    def store_repaired(name: str, rows: DataFrame, key: str, suggestions: DataFrame) -> DataFrame:
+    def store_repaired(
+        name: str, rows: DataFrame, key: str, suggestions: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         listed = target.save(f"{key}_replacements", suggestions)
-        return target.save(name, repairs.apply_repairs(rows, listed, key))
+        return target.save(name, repairs.apply_repairs(rows, listed, key)), listed
 
-    def audit_repaired() -> DataFrame:
-        codes = repairs.fips_repairs(reports, demographics)
-        spellings = repairs.name_repairs(vaccinations, reports)
-        copies = run_together(
+    with county_counters(reports) as counters:
+        codes = repairs.fips_repairs(counters, demographics, counted_in="total_rows")
+        spellings = repairs.name_repairs(vaccinations, counters)
+        (new_reports, listed_codes), (new_vaccinations, _) = run_together(
             warehouse.spark,
             lambda: store_repaired("case_reports", reports, "fips", codes),
             lambda: store_repaired("vaccinations", vaccinations, "country_region", spellings),
         )
-        return audit_tables(*copies, demographics, target)
-
-    before, after = run_together(
-        warehouse.spark,
-        lambda: audit_tables(reports, vaccinations, demographics, warehouse),
-        audit_repaired,
-    )
-    return before.withColumnRenamed("found", "found_before").join(
-        after.withColumnRenamed("found", "found_after"), "check_name"
+        after = audit_tables(new_reports, new_vaccinations, demographics, target)
+        # A repair alters only a report's fips, and equal codes alike. So the source has the same
+        # national series as its copy, and each key that it repeats is repeated there too.
+        before = audit_tables(
+            reports,
+            vaccinations,
+            demographics,
+            warehouse,
+            counted=counters,
+            known_series=after.series,
+            duplicates_among=repairs.possible_originals(after.duplicates, listed_codes, "fips"),
+        )
+    return before.scorecard.withColumnRenamed("found", "found_before").join(
+        after.scorecard.withColumnRenamed("found", "found_after"), "check_name"
     )

@@ -1,5 +1,10 @@
 from epitide.operators import repairs
-from tests.compare import rows_of
+from epitide.plans.audit import audit_sources
+from epitide.plans.repairs import repair_sources
+from epitide.queries.quality import REPAIR_EFFECTS_SQL
+from epitide.sources import RawSources, Warehouse
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.datasets import report, write_sources
 
 
 def keys(spark, name, *values):
@@ -29,3 +34,35 @@ def test_codes_that_passed_through_a_number_are_traced_back(spark):
         ("1003", "01003"),
         ("10030", None),
     ]
+
+
+def test_a_repair_stores_the_same_findings_for_the_source_as_an_audit(spark, warehouse, tmp_path):
+    once = [report("A", 0, 9, fips=code) for code in ("1003", "01003", "01003.0")]
+    twice = [
+        report("A", 2, 1, fips="1003"),
+        report("A", 3, -1, fips="01003"),
+        report("", 3, fips=""),
+        report(None, None, fips="1003", case_type=None),
+        report(None, None, case_type=None),
+    ]
+    folder = write_sources(
+        tmp_path / "raw",
+        case_reports=once + twice * 2,
+        vaccinations=[{"country_region": name} for name in ("a", "a", None)],
+        demographics=[{"fips": code} for code in ("01003", "01003", None)],
+    )
+    sources, audited = RawSources(spark, folder), Warehouse(spark, str(tmp_path / "audited"))
+    scorecard = repair_sources(sources, warehouse)
+    audit_sources(sources, audited)
+
+    assert_matches_sql(scorecard, folder, REPAIR_EFFECTS_SQL)
+    assert ("duplicate_keys", 5, 6) in rows_of(scorecard)
+    findings = [path.name for path in (tmp_path / "audited/findings").iterdir() if path.is_dir()]
+    assert len(findings) == 7
+    for name in ("audit", *(f"findings/{name}" for name in findings)):
+        assert_same_rows(warehouse.result(name).read(), audited.result(name).read())
+    assert rows_of(warehouse.result("repaired/fips_replacements").read()) == [
+        ("", 2, 0, None),
+        ("01003.0", 1, 1, "01003"),
+        ("1003", 5, 1, "01003"),
+    ]

@@ -169,6 +169,12 @@ def test_reports_are_screened_and_never_sorted_to_meet_their_repairs(paths_of):
     assert not any(step.startswith("Sort") for path in dealt for step in path)
 
 
+def test_a_repair_shares_its_scans_of_the_reports_with_the_audit(spark, paths_of, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a scan to count"))
+    # The counters, the two halves of the copy, the negative rows and the repeated keys.
+    assert len(paths_of(quality.source_keys_repair)) <= 5
+
+
 @pytest.mark.parametrize("common_code", [None, "unknown"])
 def test_rows_that_need_no_repair_do_not_gather_in_one_task(spark, common_code):
     session = spark.newSession()
