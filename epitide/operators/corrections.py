@@ -48,10 +48,17 @@ def corrected_parts(reports: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def corrected_groups(reports: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``corrected_parts`` of some national keys only. Emptied groups have no row."""
+    """The ``corrected_parts`` of some national keys only. Emptied groups have no row.
+
+    Reports and changes pass the same screen, and only their sums are joined to the groups exactly.
+    Joining the changes too would shuffle all of them anew for each of their three uses.
+    """
     on_their_days = _on_days_of(groups)
-    near = possibly_matching(reports.where(on_their_days), groups)
-    return matching(corrected_parts(near, matching(changes.where(on_their_days), groups)), groups)
+
+    def near(rows: DataFrame) -> DataFrame:
+        return possibly_matching(rows.where(on_their_days), groups)
+
+    return matching(corrected_parts(near(reports), near(changes)), groups)
 
 
 def changeset(reports: DataFrame, changes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitide import files
@@ -82,15 +82,23 @@ class Table:
         for name, value in zip(self.partitions, prefix):
             wanted &= F.col(name) == value
         changes, columns = self._read_updates(updates).where(wanted), rows.columns
-        rows = rows.withColumn("_number", F.lit(0))
-        rows = rows.union(changes.where(~F.col("_clears")).select(*rows.columns))
-        if any(write.kind == _REPLACED for write in updates):
+        rows = rows.withColumns({"_number": F.lit(0), "_clears": F.lit(False)})
+        rows = rows.union(changes.select(*rows.columns))
+        replaces = any(write.kind == _REPLACED for write in updates)
+        combines = self.combine is not None and any(write.kind == _ADDED for write in updates)
+        if replaces and combines:
+            # Combining shuffles by key anyway, so rows meet their replacements without a join.
+            cleared_by = F.when(F.col("_clears"), F.col("_number")).otherwise(0)
+            since = F.max(cleared_by).over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("_since", since).where(F.col("_number") >= F.col("_since"))
+        elif replaces:
             cleared = changes.where("_clears").select(
                 F.struct(*self.key).alias("_group"), F.col("_number").alias("_since")
             )
             in_group = F.struct(*self.key) == F.col("_group")
             rows = rows.join(cleared, in_group & (F.col("_number") < F.col("_since")), "left_anti")
-        if self.combine is not None and any(write.kind == _ADDED for write in updates):
+        rows = rows.where(~F.col("_clears"))
+        if combines:
             rows = self.combine(rows, self.key)
         return rows.select(*columns)
 

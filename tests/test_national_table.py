@@ -122,6 +122,29 @@ def test_arrivals_and_corrections_do_not_undo_each_other(spark, two_years, wareh
     assert totals(warehouse) == [(day(0), 103), (day(60), 15)]
 
 
+def test_arrivals_and_corrections_are_laid_over_the_table_in_one_shuffle(
+    spark, two_years, warehouse, capsys
+):
+    def take(update_id, reports, changes):
+        delivered = frame(spark, "case_reports", reports), frame(spark, "report_changes", changes)
+        take_in(two_years, warehouse, *delivered, update_id)
+
+    keyless, blank = report(None, None, 7, case_type=None), report("", None)
+    take("first", [keyless, keyless, blank], [change(1, "delete", report("A", 60))] * 2)
+    take("second", [report("A", 0, 10)], [change(2, "upsert", keyless | {"cases": 20})])
+    take("third", [keyless | {"fips": "1"}], [change(3, "delete", report("A", 0, fips="1"))])
+
+    table = warehouse.national_daily.read()
+    table.explain()
+    plan = capsys.readouterr().out
+    assert rows_of(table.select("country_region", "date", "total_cases")) == [
+        ("", None, None),
+        ("A", day(0), 11),
+        (None, None, 27),
+    ]
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1
+
+
 def test_a_correction_brings_in_no_report_that_the_table_was_not_built_from(
     spark, two_years, warehouse, tmp_path
 ):

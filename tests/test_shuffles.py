@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitide.operators import joins
+from epitide.operators import corrections, joins
 from epitide.operators.quality import duplicate_keys
 from epitide.operators.repairs import apply_repairs
 from epitide.plans.national import add_reports
 from epitide.queries import national, quality, rebuild, serving, waves
-from tests.compare import assert_matches_sql
-from tests.datasets import change, frame, report, write_sources
+from tests.compare import assert_matches_sql, rows_of
+from tests.datasets import change, day, frame, report, write_sources
 
 
 def steps_above_reports(plans: str) -> list[list[str]]:
@@ -95,6 +95,21 @@ def test_corrections_stay_exact_when_the_screen_is_full(
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_changes_meet_the_touched_groups_only_as_sums(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", 1)
+    rows = [report(country, offset, 1) for country in (None, "A") for offset in range(100)]
+    upserts = [change(number, "upsert", row | {"cases": 5}) for number, row in enumerate(rows)]
+    reports, changes = frame(spark, "case_reports", rows), frame(spark, "report_changes", upserts)
+    groups = corrections.touched_groups(frame(spark, "report_changes", upserts[:100]))
+    parts = corrections.corrected_groups(reports, changes, groups)
+    parts.explain()
+    assert rows_of(parts.select("country_region", "date", "total_cases")) == [
+        (None, day(offset), 5) for offset in range(100)
+    ]
+    # One join for the sums of the reports that stand, and one for those of the replacements.
+    assert capsys.readouterr().out.count("LeftSemi") <= 2
+
+
 def test_a_delivery_is_sorted_in_tasks_of_bounded_size_however_it_was_split(spark, warehouse):
     template = frame(spark, "case_reports", [report("A", 0, 1, 1)])
     copies = spark.range(20_000, numPartitions=1).crossJoin(F.broadcast(template))
