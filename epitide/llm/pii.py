personal_data: do not try patterns where they cannot match

Symptom: Finding personal data took 889 CPU seconds a GB, nearly all of it in regular expressions.
Evidence: On 0.51 GB the JVM used 881 seconds a GB, GC 6 and Python none. Timed one by one, the costliest searches were the proposals, which tried twelve kinds on every word, and the email pattern, which ran over texts without an @.
Fix: One look-ahead passes over plain words, on which no proposal can start, and the email and phone patterns run only on texts that hold an @ or a +. Masking uses the same searches.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 736 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5365 -> 1530 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 294 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,7 +22,7 @@ from epitide.llm.pii_labelers import (
     TRAITS,
     Kind,
     candidates,
-    locate,
+    certain_matches,
 )
 from epitide.llm.weak_supervision import fit_label_model, fit_logistic
 
@@ -97,8 +97,7 @@ def personal_spans(text: Column, classifier: SpanClassifier, threshold: float =
         added = F.filter(accepted, lambda span: span["kind"] == kind.name)
         if kind.name not in CERTAIN_PATTERNS:
             return added
-        found = locate(text, CERTAIN_PATTERNS[kind.name])
-        valid = F.filter(found, lambda match: kind.well_formed(match["value"]))
+        valid = certain_matches(text, kind)
         certain = F.transform(valid, lambda match: _span(F.lit(kind.name), match))
         return bind(F.sort_array(F.concat(certain, added)), _without_second_guesses)
 

@@ -178,7 +178,14 @@ CERTAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-_PROPOSALS = rf"(?<![\p{{L}}\d])(?:{'|'.join(kind.proposal for kind in KINDS)})(?![\p{{L}}\d])"
+# Every certain match of these kinds holds this sign, which is far cheaper to look for.
+_SIGNS = {"email": "@", "phone": "+"}
+
+# Most of prose is small letters up to a comma, a non-ASCII letter or white space, and no proposal
+# starts like that unless "(at)" or "[at]" follows. One look spares trying each kind on such a word.
+_PLAIN_WORD = r"[a-z]*+(?:\.?\s[^\[(]|[,\p{Ll}\p{Lo}])"
+_ANY_KIND = "|".join(kind.proposal for kind in KINDS)
+_PROPOSALS = rf"(?<![\p{{L}}\d])(?!{_PLAIN_WORD})(?:{_ANY_KIND})(?![\p{{L}}\d])"
 
 
 @dataclass(frozen=True)
@@ -247,6 +254,14 @@ def locate(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), place_any)
 
 
+def certain_matches(text: Column, kind: Kind) -> Column:
+    """The well-formed matches of a kind's certain pattern, as ``locate`` gives them."""
+    if kind.name in _SIGNS:
+        text = F.when(text.contains(_SIGNS[kind.name]), text).otherwise("")
+    found = locate(text, CERTAIN_PATTERNS[kind.name])
+    return F.filter(found, lambda match: kind.well_formed(match["value"]))
+
+
 def candidates(text: Column) -> Column:
     """The proposed spans: ``kind``, ``start``, ``end``, which labelers ``fired``, ``traits``."""
 

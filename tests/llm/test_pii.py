@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epitide.llm import pii, queries
+from epitide.llm import pii, pii_labelers, queries
 from epitide.llm.pii_labelers import candidates
 from epitide.llm.weak_supervision import fit_label_model, fit_logistic
 from tests.llm.corpus import documents, in_order, prose, stored_texts
@@ -162,6 +162,32 @@ def test_keys_inside_a_run_are_proposed_and_long_runs_are_not_rescanned(spark):
     assert found == [["2020-04-17", after_date], [after_accent], [capitals], []]
 
 
+def test_skipping_plain_words_changes_no_proposal(spark, monkeypatch):
+    # The fragments of addresses and keys are made up for the test.
+    fragments = [*"ab ,.\n\t_-=:@!'([éÉ字😀7", " ", ". ", "kim", "(at)", "[at]", " [dot] ", "x.org"]
+    fragments += ["Maria Quill", "Émile Zo", "AKIA" * 4, "7f3a9c" * 3, "a" * 70, "202-555-0100"]
+    chance = random.Random(0)
+    texts = [None, "", "kim. (at) x.org", *(text for text, _ in examples(2, 300))]
+    texts += ["".join(chance.choices(fragments, k=40)) for _ in range(3000)]
+    docs = documents(spark, enumerate(texts))
+    guard = f"(?!{pii_labelers._PLAIN_WORD})"
+    assert guard in pii_labelers._PROPOSALS
+
+    proposed = dict(docs.select("doc_id", candidates(F.col("text"))).collect())
+    monkeypatch.setattr(pii_labelers, "_PROPOSALS", pii_labelers._PROPOSALS.replace(guard, ""))
+    assert proposed == dict(docs.select("doc_id", candidates(F.col("text"))).collect())
+    kinds = {span.kind for spans in proposed.values() for span in spans}
+    assert kinds >= {"email", "spelled_email", "secret", "name"}
+
+
+def test_a_text_without_its_sign_is_not_searched_for_an_email(spark, monkeypatch):
+    monkeypatch.setitem(pii_labelers.CERTAIN_PATTERNS, "email", "kim")
+    email = next(kind for kind in pii_labelers.KINDS if kind.name == "email")
+    found = F.size(pii_labelers.certain_matches(F.col("text"), email))
+    docs = documents(spark, enumerate([None, "", "kim", "kim@"]))
+    assert dict(docs.select("doc_id", found).collect()) == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
 def test_expectation_maximisation_finds_the_unreliable_labeler():
     chance = np.random.default_rng(0)
     truth = chance.random(50_000) < 0.3
