personal_data: search each text once for training and finding

Symptom: Every text was read and searched for proposed spans twice, to train the classifier and again to apply it.
Evidence: On 0.51 GB the training pass took 86 and the second pass 126 seconds of JVM CPU, 424 CPU seconds a GB in all.
Fix: One pass stores the offsets and votes of each text's spans, without any text, and both training and classification read that table. personal_spans now takes certain_spans(text) and candidates(text) in place of the text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 736 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5365 -> 1530 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 294 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,8 +2,8 @@
 
 Regex, gazetteer and context labelers vote on proposed spans. Spark counts how often each
 combination of votes occurs in the corpus. From those counts expectation-maximisation estimates
-the labelers' reliabilities, and its verdicts train the span classifier. Both passes over the texts
-use only Spark's built-in functions, and neither shuffles a text.
+the labelers' reliabilities, and its verdicts train the span classifier. All work on the texts uses
+only Spark's built-in functions, and no text is shuffled.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitide.files import materialize
 from epitide.llm.columns import bind, gaps_between, running, text_or_empty
 from epitide.llm.pii_labelers import (
     CERTAIN_PATTERNS,
@@ -47,13 +48,14 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def train_span_classifier(docs: DataFrame) -> SpanClassifier:
+def train_span_classifier(docs: DataFrame, proposed: Column | None = None) -> SpanClassifier:
     """Fit the label model and the classifier to all proposed spans of a corpus.
 
     The counts have at most one row per kind and subset of labelers and traits, under 50,000
-    whatever the corpus. Without any proposed span the classifier accepts nothing.
+    whatever the corpus. Without any proposed span the classifier accepts nothing. The texts are
+    searched unless a column ``proposed`` already holds their ``candidates``.
     """
-    spans = docs.select(F.inline(candidates(text_or_empty())))
+    spans = docs.select(F.inline(candidates(text_or_empty()) if proposed is None else proposed))
     cells = sorted(spans.groupBy("kind", "fired", "traits").count().collect())
 
     def table(field: str, width: int) -> np.ndarray:
@@ -81,31 +83,42 @@ def _span(kind: Column, place: Column, probability: Column | None = None) -> Col
     )
 
 
-def personal_spans(text: Column, classifier: SpanClassifier, threshold: float = 0.5) -> Column:
+def certain_spans(text: Column) -> Column:
+    """The spans of a text's well-formed matches of the email, ip, card and phone patterns."""
+
+    def of_kind(kind: Kind) -> Column:
+        matches = certain_matches(text, kind)
+        return F.transform(matches, lambda match: _span(F.lit(kind.name), match))
+
+    return F.concat(*(of_kind(kind) for kind in KINDS if kind.name in CERTAIN_PATTERNS))
+
+
+def personal_spans(
+    certain: Column, proposed: Column, classifier: SpanClassifier, threshold: float = 0.5
+) -> Column:
     """A text's spans of personal data, by kind and then by start, in code points.
 
-    The well-formed matches of the email, ip, card and phone patterns are certain. The classifier
-    adds the spans whose probability exceeds ``threshold``: those of all other kinds, and
-    well-formed ones that the patterns miss, such as a card number right after a phone number.
+    To its ``certain_spans`` the classifier adds the ``candidates`` whose probability exceeds
+    ``threshold``: those of all other kinds, and well-formed ones that the patterns miss, such as a
+    card number right after a phone number.
     """
 
     def is_accepted(span: Column) -> Column:
         is_eligible = ~span["kind"].isin(*CERTAIN_PATTERNS) | span["fired"][FORMAT_LABELER]
         return is_eligible & (classifier.probability(span) > threshold)
 
-    def of_kind(kind: Kind, accepted: Column) -> Column:
-        added = F.filter(accepted, lambda span: span["kind"] == kind.name)
+    def of_kind(kind: Kind, spans: Column) -> Column:
+        own = F.filter(spans, lambda span: span["kind"] == kind.name)
         if kind.name not in CERTAIN_PATTERNS:
-            return added
-        valid = certain_matches(text, kind)
-        certain = F.transform(valid, lambda match: _span(F.lit(kind.name), match))
-        return bind(F.sort_array(F.concat(certain, added)), _without_second_guesses)
+            return own
+        return bind(F.sort_array(own), _without_second_guesses)
 
     accepted = F.transform(
-        F.filter(candidates(text), is_accepted),
+        F.filter(proposed, is_accepted),
         lambda span: _span(span["kind"], span, classifier.probability(span)),
     )
-    return bind(accepted, lambda bound: F.concat(*(of_kind(kind, bound) for kind in KINDS)))
+    found = F.concat(certain, accepted)
+    return bind(found, lambda bound: F.concat(*(of_kind(kind, bound) for kind in KINDS)))
 
 
 def _without_second_guesses(ordered: Column) -> Column:
@@ -128,9 +141,18 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     Null and empty texts have no spans, and long ones are searched whole. Spans of different kinds
     may overlap. Each row, repeated or without an id, gets its own result; no rows give none.
     Other columns are ignored.
+
+    Each text is searched once. For training, the spans' offsets and votes go to a scratch table,
+    which holds nothing of the texts themselves.
     """
-    classifier = classifier or train_span_classifier(docs)
-    return docs.select("doc_id", personal_spans(text_or_empty(), classifier).alias("spans"))
+    text, certain, proposed = text_or_empty(), F.col("certain"), F.col("proposed")
+    searched = docs.select(
+        "doc_id", certain_spans(text).alias("certain"), candidates(text).alias("proposed")
+    )
+    if classifier is None:
+        searched = materialize(searched, "spans")
+        classifier = train_span_classifier(searched, proposed)
+    return searched.select("doc_id", personal_spans(certain, proposed, classifier).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
@@ -163,7 +185,8 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = No
     A null text stays null. ``n_chars``, if there is one, follows the texts that change.
     """
     classifier = classifier or train_span_classifier(docs)
-    masked = mask(F.col("text"), personal_spans(text_or_empty(), classifier))
+    text = text_or_empty()
+    masked = mask(F.col("text"), personal_spans(certain_spans(text), candidates(text), classifier))
     paired = docs.select(F.struct("*").alias("row"), masked.alias("masked"))
     row = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:

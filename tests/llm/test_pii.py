@@ -224,6 +224,24 @@ def test_odd_rows_are_found_and_masked(spark, classifier):
     assert in_order(masked.select("doc_id", "text", "n_chars").collect()) == in_order(expected)
 
 
+def test_training_and_finding_share_one_search_of_the_texts(spark):
+    rows = [(0, None), (1, ""), (2, "a@b.org"), (2, "a@b.org"), (2, "192.0.2.1"), (None, "c@d.org")]
+    rows += enumerate((text for text, _ in examples(3, 200)), 3)
+    docs, reads = documents(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    found = spans_found(docs.mapInArrow(counted, docs.schema))
+    assert reads.value == len(rows)
+    assert in_order(found) == in_order(spans_found(docs, pii.train_span_classifier(docs)))
+    email, ip = [("email", 0, 7)], [("ip", 0, 9)]
+    odd = [(0, []), (1, []), (2, email), (2, email), (2, ip), (None, email)]
+    assert in_order(row for row in found if row[0] in (0, 1, 2, None)) == odd
+
+
 def test_a_corpus_without_support_for_any_span_gains_none(spark):
     texts = [
         None,
